@@ -30,14 +30,15 @@ def utf16_length(text: Column) -> Column:
     return F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1).cast("long")
 
 
-def split_lines(text: Column, *, at_file_start: bool = True) -> Column:
+def split_lines(text: Column, *, at_file_start: Column | bool = True) -> Column:
     """The lines of a text, without their endings.
 
     LF, CRLF and CR end a line, and an unended last line counts unless it is empty. One
     byte-order mark is dropped at the start of a file.
     """
-    mark = rf"(?:\A{BYTE_ORDER_MARK})?+" if at_file_start else ""
-    return F.regexp_extract_all(text, F.lit(mark + _LINE), 1)
+    after_mark = F.regexp_extract_all(text, F.lit(rf"(?:\A{BYTE_ORDER_MARK})?+{_LINE}"), 1)
+    as_they_are = F.regexp_extract_all(text, F.lit(_LINE), 1)
+    return F.when(F.lit(at_file_start), after_mark).otherwise(as_they_are)
 
 
 def split_words(text: Column) -> Column:

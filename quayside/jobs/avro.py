@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -50,20 +50,24 @@ def _shard_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def compact(
-    spark: SparkSession, source: str, output: str, *, target_bytes: int = TASK_BYTES
+    spark: SparkSession,
+    source: str | Sequence[str],
+    output: str,
+    *,
+    target_bytes: int = TASK_BYTES,
 ) -> DataFrame:
-    """Rewrite the Avro files below a folder into files of about `target_bytes`.
+    """Rewrite the Avro files below one or more folders into files of about `target_bytes`.
 
     The files must share one header schema, which the new ones keep. The scan packs them into
     tasks of the target size, so no record is shuffled. The output appears only once the new files
-    have been found to hold as many records as were read.
+    have been found to hold as many records as the old ones.
     """
     store = storage.Store(spark, output)
     if store.exists(output):
-        raise FileExistsError(output)
-    shards = _shard_reader(spark).load(storage.literal(source))
-    (some_file,) = shards.inputFiles()[:1]
-    header = storage.Store(spark, source).avro_header_schema(some_file)
+        raise FileExistsError(f"{output} exists already")
+    folders = [source] if isinstance(source, str) else source
+    shards = _shard_reader(spark).load([storage.literal(folder) for folder in folders])
+    header = storage.Store(spark, folders[0]).avro_header_schema(shards._jdf.inputFiles()[0])
     packing = {
         "spark.sql.files.maxPartitionBytes": str(target_bytes),
         "spark.sql.files.openCostInBytes": "1",
@@ -80,6 +84,6 @@ def compact(
             writer.option("avroSchema", header).mode("append").save(staging)
         n_read, n_written = seen.get["n"], read_compacted(staging).count()
         if n_read != n_written:
-            raise RuntimeError(f"Read {n_read} records from {source}, but wrote {n_written}")
+            raise RuntimeError(f"Read {n_read} records, but the new files hold {n_written}")
         store.move(staging, output)
     return read_compacted(output)

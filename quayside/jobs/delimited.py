@@ -27,12 +27,16 @@ def csv_to_avro(
     record_name: str = LINE_RECORD_NAME,
     compression: Compression = "auto",
     strict: bool = False,
+    cache: bool = False,
 ) -> DataFrame:
-    """Convert delimited lines to Avro records, skipping empty lines."""
+    """Convert delimited lines to Avro records, skipping empty lines.
+
+    The quarantine takes a pass of its own. Plain lines are cheaper to read again than to store;
+    set `cache` when they are costly to come by, as from archives.
+    """
     avro = AvroLayout(layout.schema, record_name)
     parsed = parse_lines(read_lines(spark, source, compression), layout)
-    # Splitting lines costs less than storing them, so they are read again instead of cached.
-    with screened(parsed, output, strict=strict, cache=False) as records:
+    with screened(parsed, output, strict=strict, cache=cache) as records:
         write_avro(records, output, avro)
     return read_avro(spark, output, layout=avro)
 

@@ -1,27 +1,22 @@
-"""Jobs over single files too large for one task, which are read as byte ranges."""
+"""Jobs over single files too large for one task, which are read as byte ranges.
+
+The conversions need no counterpart here: `delimited.csv_to_avro` takes files of any size, and the
+jobs in `quayside.jobs.xml` do so with `split=True`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
-from quayside.layouts import (
-    LINE_RECORD_NAME,
-    PERSON_LINES,
-    PERSON_XML,
-    XML_RECORD_NAME,
-    AvroLayout,
-    DelimitedLayout,
-    XmlLayout,
-)
+from quayside.layouts import PERSON_XML, XmlLayout
 from quayside.operators import blocks
 from quayside.operators.compression import Compression
-from quayside.operators.delimited import parse_lines
-from quayside.sinks.avro import write_avro
-from quayside.sinks.quarantine import screened
+from quayside.operators.rejects import fail_on_reject
+from quayside.operators.xml_audits import read_totals
 from quayside.sinks.text import as_lines, write_lines
 from quayside.sources.files import Source, read_blocks
-from quayside.sources.shards import read_avro, read_text_shards
+from quayside.sources.shards import read_text_shards
 from quayside.workspace import checkpoint
 
 
@@ -46,37 +41,15 @@ def copy_lines(
     return read_text_shards(spark, output)
 
 
-def csv_to_avro(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    *,
-    layout: DelimitedLayout = PERSON_LINES,
-    record_name: str = LINE_RECORD_NAME,
-    compression: Compression = "auto",
-    strict: bool = False,
-) -> DataFrame:
-    """Convert delimited files of any size to Avro records."""
-    avro = AvroLayout(layout.schema, record_name)
-    parsed = parse_lines(blocks.to_lines(read_blocks(spark, source, compression)), layout)
-    with screened(parsed, output, strict=strict) as records:
-        write_avro(records, output, avro)
-    return read_avro(spark, output, layout=avro)
-
-
-def xml_to_avro(
+def scan_xml(
     spark: SparkSession,
     source: Source,
-    output: str,
     *,
     layout: XmlLayout = PERSON_XML,
-    record_name: str = XML_RECORD_NAME,
     compression: Compression = "auto",
     strict: bool = False,
 ) -> DataFrame:
-    """Convert XML exports of any size to Avro records. Damage costs only the record it is in."""
-    avro = AvroLayout(layout.schema, record_name)
-    parsed = blocks.parse_records(read_blocks(spark, source, compression), layout)
-    with screened(parsed, output, strict=strict) as records:
-        write_avro(records, output, avro)
-    return read_avro(spark, output, layout=avro)
+    """Parse every record of XML exports of any size, keep nothing, and report totals in one row."""
+    pieces = blocks.parse_pieces(read_blocks(spark, source, compression), layout)
+    totals = read_totals(fail_on_reject(pieces) if strict else pieces, layout)
+    return totals.drop("n_files").withColumnRenamed("n_unsound", "n_damaged")

@@ -1,4 +1,8 @@
-"""Jobs over XML files that are read whole. An unsound file contributes no records at all."""
+"""Jobs over XML files.
+
+An unsound file contributes no records at all. With `split`, files of any size are read in byte
+ranges instead, and damage costs only the record it is in.
+"""
 
 from __future__ import annotations
 
@@ -9,20 +13,16 @@ from quayside.layouts import PERSON_XML, RECORD_XML, XML_RECORD_NAME, AvroLayout
 from quayside.operators.compression import Compression
 from quayside.operators.counting import count_keeping_rejects
 from quayside.operators.rejects import accepted, fail_on_reject
-from quayside.operators.xml import parse_documents, parse_records
+from quayside.operators.xml import parse_documents
 from quayside.operators.xml_audits import read_totals
 from quayside.sinks.avro import write_avro
 from quayside.sinks.quarantine import quarantine, screened
 from quayside.sinks.text import as_lines, write_lines, write_lines_with_prefix
-from quayside.sources.files import Source, read_documents
+from quayside.sources.files import Source, read_documents, read_records
 from quayside.sources.shards import read_avro, read_text_shards
 from quayside.workspace import checkpoint
 
 
-def _read_texts(spark: SparkSession, source: Source, compression: Compression) -> DataFrame:
-    return read_documents(spark, source, compression).select("file_path", "raw_text")
-
-
 def count_records(
     spark: SparkSession,
     source: Source,
@@ -31,6 +31,7 @@ def count_records(
     layout: XmlLayout = RECORD_XML,
     key: str = "name",
     compression: Compression = "auto",
+    split: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Count records by one field, into `value,count` shards named `<output>-00000-of-0000N`.
@@ -38,7 +39,7 @@ def count_records(
     Returns each value with its `n_records` and written `line_text`. Records that lack the field
     form one null group, which is printed as `null`.
     """
-    records = parse_records(_read_texts(spark, source, compression), layout.only(key))
+    records = read_records(spark, source, layout.only(key), compression, split=split)
     if strict:
         records = fail_on_reject(records)
     counted = checkpoint(count_keeping_rejects(records, key, name="n_records"))
@@ -57,7 +58,8 @@ def scan_xml(
     strict: bool = False,
 ) -> DataFrame:
     """Parse every field of every record, keep nothing, and report totals in one row."""
-    parsed = parse_documents(_read_texts(spark, source, compression), layout)
+    documents = read_documents(spark, source, compression).select("file_path", "raw_text")
+    parsed = parse_documents(documents, layout)
     return read_totals(fail_on_reject(parsed) if strict else parsed, layout)
 
 
@@ -69,6 +71,7 @@ def xml_to_csv(
     layout: XmlLayout = PERSON_XML,
     separator: str = ";",
     compression: Compression = "auto",
+    split: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Convert XML records to unquoted delimited lines.
@@ -76,7 +79,7 @@ def xml_to_csv(
     An absent string is printed as `null`, and a separator or line break in a value as it is.
     `xml_audits.text_route_losses` tells what that costs.
     """
-    parsed = parse_records(_read_texts(spark, source, compression), layout)
+    parsed = read_records(spark, source, layout, compression, split=split)
     with screened(parsed, output, strict=strict) as records:
         write_lines(as_lines(records, separator, *layout.schema.names), output)
     return read_text_shards(spark, output)
@@ -90,11 +93,12 @@ def xml_to_avro(
     layout: XmlLayout = PERSON_XML,
     record_name: str = XML_RECORD_NAME,
     compression: Compression = "auto",
+    split: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Convert XML records to Avro records."""
     avro = AvroLayout(layout.schema, record_name)
-    parsed = parse_records(_read_texts(spark, source, compression), layout)
+    parsed = read_records(spark, source, layout, compression, split=split)
     with screened(parsed, output, strict=strict) as records:
         write_avro(records, output, avro)
     return read_avro(spark, output, layout=avro)

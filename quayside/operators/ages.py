@@ -1,50 +1,17 @@
-"""What the ages of persons say about their names, and the other way."""
+"""Learning age from name."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.counting import count_values
-from quayside.operators.running_totals import with_preceding_total
 from quayside.workspace import checkpoint
 
 PLAUSIBLE_AGES = (0, 120)
 
-# Two levels of 16 bits cover every 32-bit age with at most 65536 rows in a window.
-_AGE_RANGE_BITS = 16
-
-
-def age_profile(persons: DataFrame) -> DataFrame:
-    """Per name: `n_persons` and the least, exact lower median, greatest and mean age.
-
-    The median is read off each name's histogram of ages, so no name's persons are ever sorted.
-    """
-    age, n = F.col("age"), F.col("n")
-    histogram = count_values(persons.where(age.isNotNull()), "name", "age", name="n")
-    totals = histogram.groupBy(F.col("name").alias("total_of")).agg(
-        F.sum(n).alias("n_persons"),
-        F.min(age).alias("min_age"),
-        F.max(age).alias("max_age"),
-        (F.sum(age.cast("decimal(10,0)") * n).cast("double") / F.sum(n)).alias("mean_age"),
-    )
-    ranked = with_preceding_total(
-        histogram, "name", ["age"], "n", levels=2, range_bits=_AGE_RANGE_BITS
-    )
-    middle = F.shiftright(F.col("n_persons") + 1, 1)
-    holds_middle = (F.col("preceding") < middle) & (middle <= F.col("preceding") + n)
-    return ranked.join(totals, F.col("name").eqNullSafe(F.col("total_of")) & holds_middle).select(
-        "name", "n_persons", "min_age", age.alias("median_age"), "max_age", "mean_age"
-    )
-
-
-class AgeModel(NamedTuple):
-    """`estimates` has one row per name, and `evaluation` one row for all held-out ages."""
-
-    estimates: DataFrame
-    evaluation: DataFrame
+# How many labels a given name's mean may be worth beside those of one of its spellings.
+_GIVEN_NAME_WEIGHTS = [0.5, 4.0, 32.0]
 
 
 def _given_name(name: Column) -> Column:
@@ -53,85 +20,133 @@ def _given_name(name: Column) -> Column:
     return F.regexp_extract(F.lower(after_comma), r"[\p{L}\p{M}]+", 0)
 
 
-def _moments(labels: DataFrame, key: str) -> DataFrame:
-    label, n = F.col("label").cast("double"), F.col("n")
-    return labels.groupBy(key).agg(
-        F.sum(n).cast("double").alias("size"),
+def _training_sums(histogram: DataFrame, is_learned: Column) -> DataFrame:
+    """For each pair of given name and first word, the `size` and `total` of three sets of labels.
+
+    They are those of the `pair` itself, of its `given` name and of its first `word`.
+    """
+    n, label = F.when(is_learned, F.col("n")).otherwise(0), F.coalesce("label", F.lit(0))
+    pairs = histogram.groupBy("given_name", "first_word").agg(
+        F.sum(n).alias("size"),
         F.sum(n * label).alias("total"),
         F.sum(n * label * label).alias("squares"),
     )
+    moments = ("size", "total", "squares")
+    sums = F.struct(*(F.sum(name).alias(name) for name in moments))
+    return (
+        pairs.select("given_name", "first_word", F.struct(*moments).alias("pair"))
+        .join(pairs.groupBy("given_name").agg(sums.alias("given")), "given_name")
+        .join(pairs.groupBy("first_word").agg(sums.alias("word")), "first_word")
+    )
 
 
-def _prior(moments: DataFrame) -> tuple[float | None, float]:
-    """The overall mean, and how many labels it is worth beside those of one given name.
+def _overall_prior(sums: DataFrame) -> tuple[float | None, float]:
+    """The mean of all labels, and how many labels it is worth beside those of one given name.
 
-    The weight is the variance within given names over that between them, by one-way analysis of
-    variance.
+    That is the variance within given names over the variance between them, by one-way analysis
+    of variance.
     """
-    size, total = F.col("size"), F.col("total")
-    n_groups, n, grand_total, squares, explained, size_squares = moments.agg(
-        F.count("*"),
+    size, given_size = F.col("pair.size").cast("double"), F.col("given.size")
+    labelled = sums.where(size > 0)
+    n, total, squares, n_groups, explained, size_squares = labelled.agg(
         F.sum(size),
-        F.sum(total),
-        F.sum("squares"),
-        F.sum(total * total / size),
-        F.sum(size * size),
+        F.sum("pair.total"),
+        F.sum("pair.squares"),
+        F.rint(F.sum(size / given_size)),
+        F.sum(F.col("pair.total") * (F.col("given.total") / given_size)),
+        F.sum(size * given_size),
     ).first()
-    if n_groups == 0:
+    if n is None:
         return None, 0.0
-    mean = grand_total / n
     if n_groups in (1, n):
-        return mean, 0.0
+        return total / n, 0.0
     within = max(squares - explained, 0.0) / (n - n_groups)
-    between = (explained - n * mean**2 - (n_groups - 1) * within) / (n - size_squares / n)
-    return mean, min(within / between, n) if between > 0 else n
+    between = (explained - total**2 / n - (n_groups - 1) * within) / (n - size_squares / n)
+    return total / n, min(within / between, n) if between > 0 else n
+
+
+def _drawn_mean(sums: str, prior: Column, weight: Column | float, leave_out: bool) -> Column:
+    """The mean of some labels and `weight` copies of `prior`, perhaps without the row's label."""
+    size, total = F.col(sums)["size"], F.col(sums)["total"]
+    if leave_out:
+        size, total = size - 1, total - F.col("label")
+    return F.coalesce(F.try_divide(total + weight * prior, size + weight), prior)
+
+
+def _fit(sums: DataFrame, training: DataFrame) -> tuple[Column, Column]:
+    """The estimate and the baseline, as expressions over the training sums.
+
+    The estimate is whichever pooling, or else the baseline, best predicts each training label
+    from the others.
+    """
+    mean, overall_weight = _overall_prior(sums)
+    overall = F.lit(mean).cast("double")
+
+    def baseline(leave_out: bool = False) -> Column:
+        return _drawn_mean("word", overall, 0.0, leave_out)
+
+    def pooled(weight: Column | float, leave_out: bool = False) -> Column:
+        by_given_name = _drawn_mean("given", overall, overall_weight, leave_out)
+        return _drawn_mean("pair", by_given_name, weight, leave_out)
+
+    def error(estimate: Column) -> Column:
+        mean_error = F.sum(F.col("n") * F.abs(estimate - F.col("label"))) / F.sum("n")
+        # At a fixed precision, the order of summing cannot decide between equally good ones.
+        return mean_error.cast("decimal(9,6)")
 
+    trials = (
+        training.withColumn("weight", F.explode(F.lit(_GIVEN_NAME_WEIGHTS)))
+        .groupBy("weight")
+        .agg(
+            error(pooled(F.col("weight"), leave_out=True)).alias("error"),
+            error(baseline(leave_out=True)).alias("baseline_error"),
+        )
+    )
+    best = trials.orderBy("error", "weight").first()
+    if best is None or best.baseline_error < best.error:
+        return baseline(), baseline()
+    return pooled(best.weight), baseline()
 
-def fit_age_model(persons: DataFrame, is_training: Column) -> AgeModel:
+
+def estimate_ages(persons: DataFrame, is_training: Column) -> DataFrame:
     """Estimate an age for every name, from persons whose `age` is null where none was given.
 
-    The estimate is the mean plausible age of the training persons with the same given name, drawn
-    towards the overall mean the fewer they are. It is evaluated on all other persons, beside a
-    baseline that takes the plain mean of those who share the text before the first space.
+    The estimate starts from the mean plausible age of the training persons whose name begins the
+    same way. The fewer they are, the more it is drawn towards the mean over all spellings of that
+    given name, and that in turn towards the overall mean. How strongly is settled on the
+    training persons alone.
+
+    Beside `n_missing` and `estimated_age`, each name gets its `n_held_out` ages and the summed
+    absolute `model_error` and `baseline_error` on them. The baseline is the plain training mean of
+    the persons who share the text before the first space.
     """
-    name, age, n = F.col("name"), F.col("age"), F.col("n")
+    name, age, label, n = map(F.col, ("name", "age", "label", "n"))
     described = persons.where(name.isNotNull()).select(
         name,
         F.coalesce(is_training, F.lit(False)).alias("training"),
         F.when(age.between(*PLAUSIBLE_AGES), age).alias("label"),
         age.isNull().alias("missing"),
     )
-    histogram = checkpoint(count_values(described, *described.columns, name="n")).withColumns(
-        {"given_name": _given_name(name), "first_word": F.substring_index(name, " ", 1)}
-    )
-    labels = histogram.where(F.col("label").isNotNull())
-    training, held_out = labels.where("training"), labels.where("NOT training")
-
-    moments = _moments(training, "given_name")
-    mean, weight = _prior(moments)
-    overall = F.lit(mean).cast("double")
-    shrunk = (F.col("total") + weight * overall) / (F.col("size") + weight)
-    model = moments.select("given_name", F.least(shrunk, F.lit(PLAUSIBLE_AGES[1])).alias("fitted"))
-    baseline = _moments(training, "first_word").select(
-        "first_word", (F.col("total") / F.col("size")).alias("plain_mean")
-    )
-
-    def mean_error(estimate: str) -> Column:
-        return F.sum(n * F.abs(F.coalesce(estimate, overall) - F.col("label"))) / F.sum(n)
-
-    evaluation = (
-        held_out.join(model, "given_name", "left")
-        .join(baseline, "first_word", "left")
-        .agg(
-            F.coalesce(F.sum(n), F.lit(0)).alias("n_held_out"),
-            mean_error("fitted").alias("model_error"),
-            mean_error("plain_mean").alias("baseline_error"),
-        )
-    )
-    estimates = (
-        histogram.groupBy("name", "given_name")
-        .agg(F.sum(F.when(F.col("missing"), n).otherwise(0)).alias("n_missing"))
-        .join(model, "given_name", "left")
-        .select("name", "n_missing", F.coalesce("fitted", overall).alias("estimated_age"))
+    features = {"given_name": _given_name(name), "first_word": F.substring_index(name, " ", 1)}
+    counts = count_values(described, *described.columns, name="n")
+    histogram = checkpoint(counts.withColumns(features))
+
+    is_learned = F.col("training") & label.isNotNull()
+    is_held_out = ~F.col("training") & label.isNotNull()
+    sums = checkpoint(_training_sums(histogram, is_learned))
+    informed = histogram.join(sums, list(features))
+    estimate, baseline = _fit(sums, informed.where(is_learned))
+
+    def summed(value: Column, where: Column) -> Column:
+        return F.sum(F.when(where, value).otherwise(0))
+
+    # A weighted mean of ages at the limit can come out a hair above it.
+    oldest = PLAUSIBLE_AGES[1]
+    estimate = F.when(estimate > oldest, oldest).otherwise(estimate)
+    return informed.groupBy(name).agg(
+        summed(n, F.col("missing")).alias("n_missing"),
+        F.max(estimate).alias("estimated_age"),
+        summed(n, is_held_out).alias("n_held_out"),
+        summed(n * F.abs(estimate - label), is_held_out).alias("model_error"),
+        summed(n * F.abs(baseline - label), is_held_out).alias("baseline_error"),
     )
-    return AgeModel(estimates, evaluation)

@@ -20,7 +20,7 @@ from quayside.functions.values import XML_WHITE_SPACE
 from quayside.layouts import PERSON_LINES, PERSON_XML, DelimitedLayout, XmlLayout
 from quayside.operators import xml
 from quayside.operators.delimited import parse_lines
-from quayside.operators.running_totals import with_preceding_total
+from quayside.operators.running_totals import with_running_total
 from quayside.workspace import checkpoint
 
 RUN_BITS = 12
@@ -126,9 +126,7 @@ def _realign(blocks: DataFrame, boundary: str, levels: int, run_bits: int) -> Da
 
 
 def _segment_lines() -> Column:
-    text = F.col("text")
-    later_lines = split_lines(text, at_file_start=False)
-    return F.when(F.col("at_file_start"), split_lines(text)).otherwise(later_lines)
+    return split_lines(F.col("text"), at_file_start=F.col("at_file_start"))
 
 
 def to_lines(blocks: DataFrame, *, run_bits: int = RUN_BITS) -> DataFrame:
@@ -151,7 +149,7 @@ def to_numbered_lines(
     segments = _realign(blocks, _LINE_BOUNDARY, levels, run_bits)
     segment = ["file_path", "block_no", "position"]
     counts = checkpoint(segments.select(*segment, F.size(_segment_lines()).alias("n_lines")))
-    starts = with_preceding_total(
+    starts = with_running_total(
         counts, "file_path", segment[1:], "n_lines", levels=levels, range_bits=run_bits
     )
     lines = segments.select(*segment, F.posexplode(_segment_lines()).alias("nth", "line_text"))
@@ -180,10 +178,10 @@ def measure_files(blocks: DataFrame, *, run_bits: int = RUN_BITS) -> DataFrame:
     )
 
 
-def parse_records(
+def parse_pieces(
     blocks: DataFrame, layout: XmlLayout = PERSON_XML, *, run_bits: int = RUN_BITS
 ) -> DataFrame:
-    """One typed row per record, and one rejected row per damaged record.
+    """Cut XML files before each record and parse the pieces, as `xml.parse_pieces` does.
 
     No task sees a whole document, so the root is not checked and every start tag of a record
     begins a piece, even one inside a comment. Damage costs only the piece it is in.
@@ -192,4 +190,4 @@ def parse_records(
     segments = _realign(blocks, boundary, _count_levels(blocks, run_bits), run_bits)
     pieces = segments.select("file_path", F.explode(F.split("text", boundary)).alias("raw_text"))
     pieces = pieces.where(F.col("raw_text").rlike(rf"\A{boundary}"))
-    return xml.explode_records(xml.parse_pieces(pieces, layout), layout)
+    return xml.parse_pieces(pieces, layout)

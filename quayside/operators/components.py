@@ -36,7 +36,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame) -> DataFrame:
     """Map nodes to the lowest node they are connected to, given two columns of linked nodes.
 
-    Returns `node` and `component`. The lowest node of a component has no row of its own.
+    Returns each `node` that is linked to another one, with its `component`.
     """
     one, other = links.columns
     edges = links.where(F.col(one) != F.col(other)).select(
@@ -45,4 +45,5 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = checkpoint(edges.distinct())
     while not _only_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)).distinct())
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    centres = edges.select("low").distinct().select("low", "low")
+    return edges.select("high", "low").union(centres).toDF("node", "component")

@@ -12,21 +12,24 @@ import logging
 import lzma
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 from typing import BinaryIO, Literal
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.paths import file_suffix
+from quayside.operators.arrow_batches import expand_rows
 
 log = logging.getLogger(__name__)
 
 Compression = Literal["auto", "gzip", "none"]
 
+RAW_BYTES = T.StructType().add("raw_bytes", T.BinaryType())
+
 GZIP_MAGIC = b"\x1f\x8b"
 CODEC_BY_SUFFIX = {
     "gz": "gzip",
@@ -47,9 +50,10 @@ READ_ERRORS = (
     zipfile.BadZipFile,
 )
 
-_PACKED_CHUNK_BYTES = 64 * 1024
-_PLAIN_CHUNK_BYTES = 1024 * 1024
-_BATCH_BYTES = 16 * 1024 * 1024
+_CHUNK_BYTES = 4 * 1024 * 1024
+
+# A decoder is fed this much at a time, which bounds what it inflates in one go.
+_FEED_BYTES = 64 * 1024
 
 
 def codec_for(path: Column, compression: Compression) -> Column:
@@ -72,10 +76,14 @@ def _new_decoder(codec: str):
     return zlib.decompressobj(zlib.MAX_WBITS + (16 if codec == "gzip" else 0))
 
 
+def _chunks(stream: BinaryIO, n_bytes: int = _CHUNK_BYTES) -> Iterator[bytes]:
+    return iter(partial(stream.read, n_bytes), b"")
+
+
 def _member_chunks(stream: BinaryIO, codec: str) -> Iterator[bytes]:
     """Inflate one member after another. Only zero padding may stand between or after them."""
     decoder = _new_decoder(codec)
-    while packed := stream.read(_PACKED_CHUNK_BYTES):
+    for packed in chain.from_iterable(_chunks(io.BytesIO(c), _FEED_BYTES) for c in _chunks(stream)):
         while packed := packed.lstrip(b"\0") if decoder.eof else packed:
             if decoder.eof:
                 decoder = _new_decoder(codec)
@@ -90,15 +98,18 @@ def opened_chunks(stream: BinaryIO, codec: str) -> Iterator[bytes]:
 
     An empty file opens as empty under every codec, and `gzip` lets other data through unchanged.
     """
-    start = stream.read(len(GZIP_MAGIC))
+    start = stream.read(_CHUNK_BYTES)
+    if len(start) < _CHUNK_BYTES:
+        # That was all of it, so the store need not be asked again.
+        stream = io.BytesIO(start)
     stream.seek(0)
-    if codec == "none" or not start or (codec == "gzip" and start != GZIP_MAGIC):
-        yield from iter(lambda: stream.read(_PLAIN_CHUNK_BYTES), b"")
+    if codec == "none" or not start or (codec == "gzip" and not start.startswith(GZIP_MAGIC)):
+        yield from _chunks(stream)
     elif codec == "zip":
         with zipfile.ZipFile(stream) as archive:
             for entry in archive.infolist():
                 with archive.open(entry) as content:
-                    yield from opened_chunks(content, "none")
+                    yield from _chunks(content)
     else:
         yield from _member_chunks(stream, codec)
 
@@ -113,38 +124,8 @@ def read_or_none(path: str, codec: str, open_stream: Callable[[], BinaryIO]) ->
         return None
 
 
-def with_contents(
-    labels: pa.RecordBatch, contents: Iterable[tuple[int, bytes | None]]
-) -> Iterator[pa.RecordBatch]:
-    """Add `raw_bytes` to rows of `labels`, in batches that stay small however much files grow.
-
-    `contents` holds pairs of a row's position and the bytes that belong to it.
-    """
-
-    def batch_of(pairs: list[tuple[int, bytes | None]]) -> pa.RecordBatch:
-        positions, values = zip(*pairs)
-        return labels.take(list(positions)).append_column("raw_bytes", pa.array(values, "binary"))
-
-    pending, n_bytes = [], 0
-    for position, content in contents:
-        pending.append((position, content))
-        n_bytes += len(content or b"")
-        if n_bytes >= _BATCH_BYTES:
-            yield batch_of(pending)
-            pending, n_bytes = [], 0
-    if pending:
-        yield batch_of(pending)
-
-
-def _decompressed(batch: pa.RecordBatch) -> Iterator[bytes | None]:
-    for file in batch.select(["file_path", "codec", "raw_bytes"]).to_pylist():
-        raw = file["raw_bytes"]
-        yield raw and read_or_none(file["file_path"], file["codec"], partial(io.BytesIO, raw))
-
-
-def _decompress_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from with_contents(batch.drop_columns("raw_bytes"), enumerate(_decompressed(batch)))
+def _decompress(path: str, codec: str, raw: bytes | None) -> Iterator[tuple[bytes | None]]:
+    yield (raw and read_or_none(path, codec, partial(io.BytesIO, raw)),)
 
 
 def decompress(files: DataFrame, compression: Compression = "auto") -> DataFrame:
@@ -152,9 +133,8 @@ def decompress(files: DataFrame, compression: Compression = "auto") -> DataFrame
     files = files.withColumn("codec", codec_for(F.col("file_path"), compression))
     if compression == "none":
         return files
-    labels = files.drop("raw_bytes").schema
-    schema = T.StructType([*labels, T.StructField("raw_bytes", T.BinaryType())])
-    return files.mapInArrow(_decompress_batches, schema)
+    given = ["file_path", "codec", "raw_bytes"]
+    return expand_rows(files, _decompress, given=given, adding=RAW_BYTES, dropping=["raw_bytes"])
 
 
 def fingerprint(files: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def estimate_frequent(rows: DataFrame, key: str, min_share: float = 0.001) -> Da
         F.call_function("approx_top_k_accumulate", F.col(key), n_tracked).alias("sketch"),
         F.count("*").alias("n_rows"),
     )
-    merged = partial.agg(
+    # With a key, no input gives no row; a global aggregate would fail for want of a sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked).alias("sketch"),
         F.sum("n_rows").alias("n_rows"),
     )

@@ -22,12 +22,14 @@ EMPTY = "empty"
 def _split_fields(line: Column, layout: DelimitedLayout) -> Column:
     """The fields of a line as written. A lone quote stands for a field that is badly quoted."""
     separator = quote_regex(layout.separator)
+    at_every_separator = F.split(line, separator, len(layout.schema) + 1)
     if not layout.quoted:
-        return F.split(line, separator, len(layout.schema) + 1)
+        return at_every_separator
     in_quotes = f'"(?:[^"]++|"")*+"(?={separator})'
     bare = f".*?(?={separator})"
     field = rf'(?s)\G({in_quotes}|"|{bare})(?:{separator})?'
-    return F.regexp_extract_all(F.concat(line, F.lit(layout.separator)), F.lit(field), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(layout.separator)), F.lit(field), 1)
+    return F.when(line.contains('"'), minding_quotes).otherwise(at_every_separator)
 
 
 def _content(written: Column, layout: DelimitedLayout) -> Column:

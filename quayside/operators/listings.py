@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.paths import (
@@ -14,84 +14,95 @@ from quayside.functions.paths import (
     path_prefixes,
     pattern_regex,
 )
-from quayside.operators.partitioning import BROADCAST_BYTES
 
-_SALTS = 256
-_PATTERN_OVERHEAD_BYTES = 128
-_QUANTILE_ACCURACY = 10_000
+MAX_INLINE_PATTERNS = 64
 
+_SALTS = 64
+_QUANTILE_ACCURACY = 10_000
 
-def _match_entries(patterns: DataFrame, listing: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """Pair each pattern with the files and directories it matches.
 
-    An entry meets only the patterns whose text before the first wildcard it starts with, which
-    makes this an equi-join. The patterns are broadcast if they measure small enough. Otherwise
-    the join is salted, since one bucket's prefix may lead most of the listing.
-    """
+def _compile(patterns: DataFrame) -> DataFrame:
+    """Each pattern's `regex`, and three plain texts that every match of it must hold."""
     pieces = literal_pieces(F.col("file_pattern"))
     later_pieces = F.slice(pieces, 2, F.size(pieces))
     by_length = F.transform(later_pieces, lambda text: F.struct(F.length(text), text.alias("text")))
-    compiled = patterns.select(
+    return patterns.select(
         "pattern_id",
         pieces[0].alias("prefix"),
         F.element_at(pieces, -1).alias("ending"),
-        F.coalesce(F.array_max(by_length)["text"], F.lit("")).alias("longest_piece"),
+        F.coalesce(F.array_max(by_length)["text"], F.lit("")).alias("infix"),
         pattern_regex(F.col("file_pattern")).alias("regex"),
     )
-    texts = F.concat("prefix", "ending", "longest_piece", "regex")
-    prefix_lengths, n_bytes = compiled.agg(
-        F.collect_set(F.length("prefix")), F.sum(F.octet_length(texts) + _PATTERN_OVERHEAD_BYTES)
-    ).first()
 
+
+def _is_match(prefix: Column, ending: Column, infix: Column, regex: Column) -> Column:
     path = F.col("file_path")
+    plausible = F.startswith(path, prefix) & F.endswith(path, ending) & F.contains(path, infix)
+    return F.when(plausible, F.rlike(path, regex))
+
+
+def _match_inline(compiled: list[Row], listing: DataFrame) -> DataFrame:
+    """Test a few patterns during the scan of the listing, with nothing shuffled."""
+    matching_ids = [F.when(_is_match(*map(F.lit, texts)), id_) for id_, *texts in compiled]
+    ids = F.array(*matching_ids).cast("array<bigint>")
+    return listing.select(F.explode(ids).alias("pattern_id"), "*").dropna(subset="pattern_id")
+
+
+def _match_by_join(compiled: DataFrame, listing: DataFrame) -> DataFrame:
+    """Match any number of patterns, by an equi-join on the text before their first wildcard.
+
+    Each entry is offered once per length that such a text has. The join is salted, since one
+    bucket's prefix may lead most of the listing.
+    """
+    path = F.col("file_path")
+    (lengths,) = compiled.agg(F.collect_set(F.length("prefix"))).first()
     entries = (
-        listing.withColumn("length", F.explode(F.lit(prefix_lengths).cast("array<int>")))
+        listing.withColumn("length", F.explode(F.lit(lengths)))
         .where(F.col("length") <= F.length(path))
         .withColumn("prefix", F.left(path, "length"))
+        .withColumn("salt", F.pmod(F.hash(path), F.lit(_SALTS)))
     )
-    if (n_bytes or 0) <= broadcast_bytes:
-        candidates = entries.join(F.broadcast(compiled), "prefix")
-    else:
-        salted = entries.withColumn("salt", F.pmod(F.hash(path), F.lit(_SALTS)))
-        copies = compiled.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        candidates = salted.join(copies.hint("merge"), ["prefix", "salt"])
-
-    # Spark compiles a regular expression from a column for every row, so plain tests go first.
-    plausible = path.endswith(F.col("ending")) & path.contains(F.col("longest_piece"))
-    matches = candidates.where(F.when(plausible, F.rlike(path, "regex")))
+    copies = compiled.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    is_match = _is_match(*map(F.col, ("prefix", "ending", "infix", "regex")))
+    matches = entries.join(copies.hint("merge"), ["prefix", "salt"]).where(is_match)
     return matches.select("pattern_id", *listing.columns)
 
 
+def _match_entries(patterns: DataFrame, listing: DataFrame, max_inline: int) -> DataFrame:
+    """Pair each pattern with the files and directories it matches."""
+    compiled = _compile(patterns)
+    few = compiled.take(max_inline + 1)
+    if len(few) <= max_inline:
+        return _match_inline(few, listing)
+    return _match_by_join(compiled, listing)
+
+
 def match_files(
-    patterns: DataFrame, listing: DataFrame, *, broadcast_bytes: int = BROADCAST_BYTES
+    patterns: DataFrame, listing: DataFrame, *, max_inline: int = MAX_INLINE_PATTERNS
 ) -> DataFrame:
     """The files that each `file_pattern` would read. A matching directory is not entered."""
     files = listing.where(~F.col("is_dir")).select("file_path", "size_bytes")
-    return _match_entries(patterns, files, broadcast_bytes)
+    return _match_entries(patterns, files, max_inline)
 
 
 def check_patterns(
-    patterns: DataFrame, listing: DataFrame, *, broadcast_bytes: int = BROADCAST_BYTES
+    patterns: DataFrame, listing: DataFrame, *, max_inline: int = MAX_INLINE_PATTERNS
 ) -> DataFrame:
     """How much each pattern matches, and its `status`: `ok`, `only_directories` or `no_match`."""
-    is_file = ~F.col("is_dir")
-    totals = (
-        _match_entries(patterns, listing, broadcast_bytes)
+    is_dir = F.col("is_dir")
+    n_files, n_dirs = F.count_if(~is_dir), F.count_if(is_dir)
+    status = F.when(n_files > 0, "ok").when(n_dirs > 0, "only_directories").otherwise("no_match")
+    matches = _match_entries(patterns, listing, max_inline)
+    return (
+        matches.unionByName(patterns.select("pattern_id"), allowMissingColumns=True)
         .groupBy("pattern_id")
         .agg(
-            F.count_if(is_file).alias("n_files"),
-            F.count_if(~is_file).alias("n_dirs"),
-            F.sum(F.when(is_file, F.col("size_bytes"))).alias("total_bytes"),
+            status.alias("status"),
+            n_files.alias("n_files"),
+            n_dirs.alias("n_dirs"),
+            F.coalesce(F.sum(F.when(~is_dir, F.col("size_bytes"))), F.lit(0)).alias("total_bytes"),
         )
     )
-    status = (
-        F.when(F.col("n_files") > 0, "ok")
-        .when(F.col("n_dirs") > 0, "only_directories")
-        .otherwise("no_match")
-    )
-    measures = ["n_files", "n_dirs", "total_bytes"]
-    checked = patterns.join(totals, "pattern_id", "left").fillna(0, measures)
-    return checked.select("pattern_id", status.alias("status"), *measures)
 
 
 def size_rollup(listing: DataFrame) -> DataFrame:

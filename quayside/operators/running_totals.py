@@ -2,38 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_preceding_total(
+def with_running_total(
     rows: DataFrame, key: str, order: list[str], value: str, *, levels: int, range_bits: int
 ) -> DataFrame:
-    """Add `preceding`: the sum of `value` over the earlier rows of the same `key`.
+    """Add the sum of `value` over the earlier rows of a `key` (`preceding`) and over all (`total`).
 
     The first column of `order` is an integer. With more than one level it is cut into ranges of
     `2 ** range_bits`. Each range is summed by its own window, and starts from the running total
     of the ranges before it, which the next level works out in the same way.
     """
 
-    def earlier_in(*partition: str):
-        window = Window.partitionBy(*partition).orderBy(*order)
-        frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(value).over(frame) - F.col(value)
+    def summed(partition: list[str], until: int) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        return F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, until))
+
+    def preceding_in(*partition: str) -> Column:
+        return summed(list(partition), Window.currentRow) - F.col(value)
 
     if levels == 1:
-        return rows.withColumn("preceding", earlier_in(key))
+        total = summed([key], Window.unboundedFollowing)
+        return rows.withColumns({"preceding": preceding_in(key), "total": total})
 
     ranged = rows.withColumn("_range", F.shiftright(order[0], range_bits))
-    totals = ranged.groupBy(key, F.col("_range").alias(order[0])).agg(F.sum(value).alias(value))
-    starts = with_preceding_total(
-        totals, key, order[:1], value, levels=levels - 1, range_bits=range_bits
-    ).select(
-        F.col(key).alias("_key"),
-        F.col(order[0]).alias("_start_of"),
-        F.col("preceding").alias("_start"),
-    )
+    ranges = ranged.groupBy(key, F.col("_range").alias(order[0])).agg(F.sum(value).alias(value))
+    starts = with_running_total(
+        ranges, key, order[:1], value, levels=levels - 1, range_bits=range_bits
+    ).select(key, order[0], "preceding", "total")
     same_range = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_start_of"))
-    return ranged.join(starts, same_range).select(
-        *rows.columns, (F.col("_start") + earlier_in(key, "_range")).alias("preceding")
-    )
+    joined = ranged.join(starts.toDF("_key", "_start_of", "_start", "total"), same_range)
+    preceding = F.col("_start") + preceding_in(key, "_range")
+    return joined.select(*rows.columns, preceding.alias("preceding"), "total")

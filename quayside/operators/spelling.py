@@ -47,10 +47,18 @@ def _links(texts: DataFrame, width: int) -> DataFrame:
 
     The texts are distinct, so the alphabet bounds how many can share a rest, whatever the data.
     """
-    same_rest = Window.partitionBy("rest", "start", "outside").orderBy("dropped")
+    rest = ("rest", "start", "outside")
+    # Nearly every rest is alone, and a window on a plain number weeds those out far more cheaply.
+    shared = (
+        _rests(texts, width)
+        .withColumn("hash", F.xxhash64(*rest))
+        .withColumn("n_alike", F.count("*").over(Window.partitionBy("hash")))
+        .where(F.col("n_alike") > 1)
+    )
+    same_rest = Window.partitionBy("hash", *rest).orderBy("dropped")
     as_it_is = F.min(F.when(F.col("dropped") == _NOTHING_DROPPED, F.col("id"))).over(same_rest)
     same_position = F.min("id").over(same_rest.rangeBetween(Window.currentRow, Window.currentRow))
-    return _rests(texts, width).select("id", F.coalesce(as_it_is, same_position).alias("hub"))
+    return shared.select("id", F.coalesce(as_it_is, same_position).alias("hub"))
 
 
 def group_spellings(
@@ -63,12 +71,18 @@ def group_spellings(
     """
     numbered = checkpoint(counts.select(key, count, F.monotonically_increasing_id().alias("id")))
     links = _links(numbered.select("id", F.col(key).alias("text")), window_chars)
-    components = connected_components(links)
-    members = numbered.join(components, F.col("id") == F.col("node"), "left").select(
-        key, count, F.coalesce("component", "id").alias("component")
+    components = connected_components(links).withColumnRenamed("node", "id")
+    groups = (
+        numbered.join(components, "id")
+        .groupBy("component")
+        .agg(
+            F.min_by(key, F.struct(-F.col(count), key)).alias("group_leader"),
+            F.sum(count).alias("group_count"),
+        )
     )
-    groups = members.groupBy("component").agg(
-        F.min_by(key, F.struct(-F.col(count), key)).alias("group_leader"),
-        F.sum(count).alias("group_count"),
+    return numbered.join(components.join(groups, "component"), "id", "left").select(
+        key,
+        count,
+        F.coalesce("group_leader", key).alias("group_leader"),
+        F.coalesce("group_count", count).alias("group_count"),
     )
-    return members.join(groups, "component").drop("component")

@@ -29,19 +29,18 @@ def to_documents(files: DataFrame) -> DataFrame:
     return files.withColumn("raw_text", decode_utf8(F.col("raw_bytes"))).drop("raw_bytes")
 
 
-def to_numbered_lines(documents: DataFrame) -> DataFrame:
-    """One row per `line_text`, with its `line_no` from 1.
+def number_lines(texts: DataFrame, lines: Column, n_before: Column | int = 0) -> DataFrame:
+    """Explode `lines` into `line_text` and its `line_no`, counting on from `n_before` lines.
 
-    An unreadable file leaves one null line, so that it is not forgotten.
+    A null array leaves one null line, so that an unreadable file is not forgotten.
     """
-    lines = F.posexplode(_or_one_null(split_lines(F.col("raw_text"))))
-    numbered = documents.select("*", lines.alias("line_no", "line_text")).drop("raw_text")
-    return numbered.withColumn("line_no", F.col("line_no").cast("long") + 1)
+    numbered = texts.select("*", F.posexplode(_or_one_null(lines)).alias("line_no", "line_text"))
+    return numbered.withColumn("line_no", F.col("line_no").cast("long") + n_before + 1)
 
 
 def to_lines(documents: DataFrame) -> DataFrame:
-    """Like `to_numbered_lines`, without the numbers."""
-    return to_numbered_lines(documents).drop("line_no")
+    """Replace `raw_text` by one row per `line_text`, with its `line_no` from 1."""
+    return number_lines(documents, split_lines(F.col("raw_text"))).drop("raw_text")
 
 
 def to_words(documents: DataFrame) -> DataFrame:

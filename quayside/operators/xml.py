@@ -7,28 +7,24 @@ neither the root's name nor what follows the root, and it copies nested markup i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 from xml.parsers import expat
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 from quayside.functions.values import xml_value
 from quayside.layouts import XmlLayout
+from quayside.operators.arrow_batches import expand_rows
 from quayside.operators.rejects import UNREADABLE
 
 MALFORMED = "malformed"
 WRONG_ROOT = "wrong_root"
 
-_Found = tuple[str | None, list[Element] | None]
-
 
 def _feeding(builder: TreeBuilder) -> expat.XMLParserType:
     """A parser that takes tags as written and never loads an external entity."""
@@ -40,119 +36,103 @@ def _feeding(builder: TreeBuilder) -> expat.XMLParserType:
     return parser
 
 
-def _parse(data: bytes) -> Element:
+def _root(data: bytes) -> Element | None:
+    """The root element of a well-formed document."""
     if b"\0" in data[:2]:
-        raise ParseError("a NUL character, which Expat would take as a sign of UTF-16")
-    if b":" in data or b"xmlns" in data:
-        builder = TreeBuilder()
-        _feeding(builder).Parse(data, True)
-        return builder.close()
-    # This parser is faster, but would rewrite tags that are in a namespace.
-    parser = XMLParser(encoding="utf-8")
-    parser.feed(data)
-    return parser.close()
-
-
-def _records_of_document(root_tag: str, record_tag: str, data: bytes | None) -> _Found:
-    if data is None:
-        return UNREADABLE, None
+        # XML allows no NUL, but at the start Expat would take it as a sign of UTF-16.
+        return None
     try:
-        root = _parse(data)
+        if b":" in data or b"xmlns" in data:
+            builder = TreeBuilder()
+            _feeding(builder).Parse(data, True)
+            return builder.close()
+        # This parser is faster, but would rewrite tags that are in a namespace.
+        parser = XMLParser(encoding="utf-8")
+        parser.feed(data)
+        return parser.close()
     except (ParseError, expat.ExpatError):
-        return MALFORMED, None
-    if root.tag != root_tag:
-        return WRONG_ROOT, None
-    return None, [child for child in root if child.tag == record_tag]
+        return None
 
 
-def _leading_record(data: bytes) -> _Found:
-    """The element that `data` begins with. Whatever follows its end does not matter."""
+def _leading_element(data: bytes) -> Element | None:
+    """The well-formed element that `data` begins with, whatever follows its end."""
     builder, opened, closed = TreeBuilder(), [], []
     parser = _feeding(builder)
     parser.StartElementHandler = lambda tag, attrib: opened.append(builder.start(tag, attrib))
     parser.EndElementHandler = lambda tag: closed.append(builder.end(tag))
     with suppress(expat.ExpatError):
         parser.Parse(data, True)
-    return (None, opened[:1]) if opened and len(opened) == len(closed) else (MALFORMED, None)
-
-
-def _field_texts(record: Element) -> dict[str, str]:
-    """The text directly inside the last child of each tag."""
-    return {
-        child.tag: _mixed_text(child) if len(child) else child.text or "" for child in record
-    }
+    return opened[0] if opened and len(opened) == len(closed) else None
 
 
 def _mixed_text(element: Element) -> str:
     return (element.text or "") + "".join(child.tail or "" for child in element)
 
 
+def _field_texts(record: Element) -> dict[str, str]:
+    """The text directly inside the last child of each tag."""
+    return {child.tag: _mixed_text(child) if len(child) else child.text or "" for child in record}
+
+
 def _markup_names(record: Element) -> dict[str, list[str]]:
     return {"elements": sorted({child.tag for child in record}), "attributes": record.keys()}
 
 
-def _with_records(
-    documents: DataFrame,
-    find: Callable[[bytes | None], _Found],
-    describe: Callable[[Element], dict],
-    record_type: T.StructType,
-    *,
-    keep_rejected_text: bool = False,
-) -> DataFrame:
-    """Replace `raw_text` by its `problem` or by the `records` that `find` sees in it."""
-    added = T.StructType().add("problem", T.StringType()).add("records", T.ArrayType(record_type))
-    if keep_rejected_text:
-        added.add("rejected_text", T.StringType())
-    records_type = to_arrow_type(added["records"].dataType)
-
-    def parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            problems, described = [], []
-            for data in batch["raw_text"].cast("binary").to_pylist():
-                problem, records = find(data)
-                problems.append(problem)
-                described.append(records and [describe(record) for record in records])
-            parsed = (
-                batch.drop_columns("raw_text")
-                .append_column("problem", pa.array(problems, "string"))
-                .append_column("records", pa.array(described, records_type))
-            )
-            if keep_rejected_text:
-                texts = pc.if_else(parsed["problem"].is_valid(), batch["raw_text"], None)
-                parsed = parsed.append_column("rejected_text", texts)
-            yield parsed
-
-    labels = documents.drop("raw_text").schema
-    return documents.mapInArrow(parse_batches, T.StructType([*labels, *added]))
+def _read_document(
+    root_tag: str, record_tag: str, describe: Callable[[Element], dict], data: bytes | None
+) -> Iterator[tuple[str | None, list[dict] | None]]:
+    if data is None:
+        yield UNREADABLE, None
+    elif (root := _root(data)) is None:
+        yield MALFORMED, None
+    elif root.tag != root_tag:
+        yield WRONG_ROOT, None
+    else:
+        yield None, [describe(child) for child in root if child.tag == record_tag]
+
+
+def _read_piece(data: bytes) -> Iterator[tuple[str | None, list[dict] | None, bytes | None]]:
+    if (record := _root(data)) is None and (record := _leading_element(data)) is None:
+        yield MALFORMED, None, data
+    else:
+        yield None, [_field_texts(record)], None
+
+
+def _outcome(record_type: T.StructType) -> T.StructType:
+    return T.StructType().add("problem", T.StringType()).add("records", T.ArrayType(record_type))
 
 
 def _texts_type(layout: XmlLayout) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in layout.schema.names])
 
 
+def _replace_text(texts: DataFrame, read: Callable, outcome: T.StructType) -> DataFrame:
+    encoded = texts.withColumn("raw_text", F.col("raw_text").cast("binary"))
+    return expand_rows(encoded, read, given=["raw_text"], adding=outcome, dropping=["raw_text"])
+
+
 def parse_documents(documents: DataFrame, layout: XmlLayout) -> DataFrame:
-    """One row per document, with `records` holding the untyped text of each record's fields.
+    """Replace `raw_text` by `records`, which holds the untyped text of each record's fields.
 
     A document is sound if it is readable, well-formed and has the layout's root. Any other has a
     `problem` and no records, not even those before the damage.
     """
-    find = partial(_records_of_document, layout.root_tag, layout.record_tag)
-    return _with_records(documents, find, _field_texts, _texts_type(layout))
+    read = partial(_read_document, layout.root_tag, layout.record_tag, _field_texts)
+    return _replace_text(documents, read, _outcome(_texts_type(layout)))
 
 
 def parse_markup(documents: DataFrame, layout: XmlLayout) -> DataFrame:
     """Like `parse_documents`, but each record lists its child `elements` and its `attributes`."""
     names = T.ArrayType(T.StringType())
     record_type = T.StructType().add("elements", names).add("attributes", names)
-    find = partial(_records_of_document, layout.root_tag, layout.record_tag)
-    return _with_records(documents, find, _markup_names, record_type)
+    read = partial(_read_document, layout.root_tag, layout.record_tag, _markup_names)
+    return _replace_text(documents, read, _outcome(record_type))
 
 
 def parse_pieces(pieces: DataFrame, layout: XmlLayout) -> DataFrame:
     """Like `parse_documents`, for texts that should each begin with one whole record."""
-    return _with_records(
-        pieces, _leading_record, _field_texts, _texts_type(layout), keep_rejected_text=True
-    )
+    outcome = _outcome(_texts_type(layout)).add("rejected_text", T.StringType())
+    return _replace_text(pieces, _read_piece, outcome)
 
 
 def explode_records(parsed: DataFrame, layout: XmlLayout) -> DataFrame:

@@ -11,7 +11,7 @@ from quayside.functions.values import strict_cast
 from quayside.jobs import delimited as jobs
 from quayside.layouts import QUOTED_PERSON_LINES
 from quayside.operators import text
-from quayside.operators.ages import age_profile
+from quayside.operators.age_profile import age_profile
 from quayside.operators.counting import count_values, estimate_distinct
 from quayside.operators.delimited import parse_lines, reject_report
 from quayside.operators.rejects import accepted
@@ -60,13 +60,13 @@ def quoted_csv_to_avro(spark: SparkSession, tables: str) -> DataFrame:
 
 
 FILE_VERDICTS_SQL = f"""
-    WITH judged AS (SELECT *, line_text <> '' AND age IS NULL AS is_bad FROM {_PARSED})
+    WITH checked AS (SELECT *, line_text <> '' AND age IS NULL AS is_bad FROM {_PARSED})
     SELECT file_path,
            NOT bool_or(is_bad) AS accepted,
            CASE WHEN accepted THEN count(age) ELSE 0 END AS n_written,
            min(line_no) FILTER (is_bad) AS bad_line_no,
            arg_min(line_text, line_no) FILTER (is_bad) AS bad_line_text
-    FROM judged
+    FROM checked
     GROUP BY file_path
 """
 

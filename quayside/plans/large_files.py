@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs import large_files as jobs
+from quayside.jobs.delimited import csv_to_avro
+from quayside.jobs.xml import xml_to_avro
 from quayside.operators.blocks import locate_bad_lines
 from quayside.operators.partitioning import spread
 from quayside.sources.tables import read_table
@@ -29,12 +31,14 @@ def large_text_copy(spark: SparkSession, tables: str) -> DataFrame:
 
 def large_csv_to_avro(spark: SparkSession, tables: str) -> DataFrame:
     """Convert the large delimited files to Avro, and read the records back."""
-    return jobs.csv_to_avro(spark, _blocks(spark, tables, ".csv"), work_folder(spark, "persons"))
+    output = work_folder(spark, "persons")
+    return csv_to_avro(spark, _blocks(spark, tables, ".csv"), output, cache=True)
 
 
 def large_xml_to_avro(spark: SparkSession, tables: str) -> DataFrame:
     """Convert the large XML exports to Avro, and read the records back."""
-    return jobs.xml_to_avro(spark, _blocks(spark, tables, ".xml"), work_folder(spark, "persons"))
+    output = work_folder(spark, "persons")
+    return xml_to_avro(spark, _blocks(spark, tables, ".xml"), output, split=True)
 
 
 def large_file_bad_lines(spark: SparkSession, tables: str) -> DataFrame:

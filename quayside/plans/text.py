@@ -59,7 +59,7 @@ def read_whole_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of every readable file, with the path it came from."""
-    return text.to_lines(_readable_documents(spark, tables))
+    return text.to_lines(_readable_documents(spark, tables)).drop("line_no")
 
 
 def text_lengths(spark: SparkSession, tables: str) -> DataFrame:

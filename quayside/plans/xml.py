@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside import storage
-from quayside.functions.values import xml_cast
 from quayside.jobs import xml as jobs
+from quayside.jobs.ages import estimate_ages
 from quayside.jobs.delimited import csv_to_avro
 from quayside.layouts import PERSON, PERSON_LINES, PERSON_XML, RECORD_XML, XmlLayout
 from quayside.operators import counting, xml_audits
-from quayside.operators.ages import fit_age_model
 from quayside.operators.rejects import accepted
 from quayside.operators.schemas import conform
 from quayside.operators.spelling import group_spellings
@@ -26,8 +23,6 @@ from quayside.sources.files import scan_lines
 from quayside.sources.tables import read_file_table
 from quayside.workspace import checkpoint, work_folder
 
-log = logging.getLogger(__name__)
-
 TRAIN_BEFORE = datetime(2024, 3, 11, tzinfo=UTC)
 
 
@@ -161,12 +156,7 @@ def missing_age_estimates(
 ) -> DataFrame:
     """Estimate an age for each name, to offer where the conversion would silently write 0.
 
-    Only files from before `train_before` are learned from. The error on the others is logged.
+    Only files from before `train_before` are learned from. The error on the others is reported.
     """
-    parsed = parse_documents(_person_files(spark, tables, "modified_at"), PERSON_XML)
-    persons = parsed.select("modified_at", F.inline("records"))
-    persons = persons.withColumn("age", xml_cast(F.col("age"), T.IntegerType()))
-    model = fit_age_model(persons, is_training=F.col("modified_at") < train_before)
-    errors = model.evaluation.first()
-    log.info("Mean absolute error over %s held-out ages: model %s, baseline %s", *errors)
-    return model.estimates.withMetadata("estimated_age", errors.asDict())
+    files = _person_files(spark, tables, "modified_at")
+    return estimate_ages(spark, files, work_folder(spark, "ages"), train_before=train_before)

@@ -25,7 +25,7 @@ def write_rejects(rows: DataFrame, folder: str) -> None:
     """Write the rejected ones among parsed `rows` to a new Parquet folder, and log how many."""
     seen = Observation()
     measures = [F.count("*").alias("n"), F.min("file_path").alias("example")]
-    rejected(rows).observe(seen, *measures).write.parquet(folder)
+    rejected(rows).hint("rebalance").observe(seen, *measures).write.parquet(folder)
     if seen.get["n"]:
         log.warning("Rejected %(n)d, as in %(example)s; see %(to)s", seen.get | {"to": folder})
 

@@ -1,28 +1,34 @@
-"""Tasks that read the files of a listing, whole or in byte ranges."""
+"""Tasks that read the files of a listing: whole, in pieces of whole lines, or in byte ranges."""
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.paths import parent_folder
+from quayside.functions.text import decode_utf8, split_lines
+from quayside.operators.arrow_batches import expand_rows
 from quayside.operators.compression import (
+    RAW_BYTES,
+    READ_ERRORS,
     Compression,
     codec_for,
     opened_chunks,
     read_or_none,
-    with_contents,
 )
 from quayside.operators.partitioning import TASK_BYTES
+from quayside.operators.text import number_lines
 from quayside.sources.listing import ArrowStores
 
+log = logging.getLogger(__name__)
+
 BLOCK_BYTES = 4 * 1024 * 1024
 
 # Opening a file takes about as long as reading this much of it.
@@ -38,47 +44,85 @@ def _deal_out(parts: DataFrame, n_bytes: Column, *keys: str) -> DataFrame:
     return parts.repartition(max(1, n_tasks), *keys)
 
 
-def _with_bytes(labels: DataFrame) -> T.StructType:
-    return T.StructType([*labels.schema, T.StructField("raw_bytes", T.BinaryType())])
-
+def _with_codec(listing: DataFrame, compression: Compression) -> DataFrame:
+    return listing.withColumn("codec", codec_for(F.col("file_path"), compression))
 
-def _read_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stores = ArrowStores()
 
-    def content(file: dict) -> bytes | None:
-        files, path = stores.resolve(file["file_path"])
-        return read_or_none(file["file_path"], file["codec"], partial(files.open_input_file, path))
+def _numbered_bytes(number: str) -> T.StructType:
+    return T.StructType([T.StructField(number, T.LongType()), *RAW_BYTES])
 
-    for batch in batches:
-        wanted = batch.select(["file_path", "codec"]).to_pylist()
-        yield from with_contents(batch, enumerate(map(content, wanted)))
 
-
-def _read_ranges(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    stores = ArrowStores()
-    for part in chain.from_iterable(batch.to_pylist() for batch in batches):
-        files, path = stores.resolve(part["file_path"])
-        with files.open_input_file(path) as stream:
-            if part["codec"] == "none":
-                chunks = [stream.read_at(block_bytes, part["block_no"] * block_bytes)]
-            else:
-                # The empty block keeps an archive without content from vanishing.
-                chunks = chain([b""], opened_chunks(stream, part["codec"]))
-            for block_no, chunk in enumerate(chunks, part["block_no"]):
-                block = [[part["file_path"]], [block_no], [chunk]]
-                yield pa.record_batch(block, names=["file_path", "block_no", "raw_bytes"])
+def _read_whole(stores: ArrowStores, path: str, codec: str) -> Iterator[tuple[bytes | None]]:
+    yield (read_or_none(path, codec, partial(stores.open, path)),)
 
 
 def fetch_files(listing: DataFrame, compression: Compression = "auto") -> DataFrame:
     """Read and open each file. One that cannot be read is logged and gets null `raw_bytes`."""
-    path = F.col("file_path")
-    labels = _deal_out(listing, F.col("size_bytes"), "file_path").select(
-        path,
-        parent_folder(path).alias("folder"),
-        "modified_at",
-        codec_for(path, compression).alias("codec"),
+    files = _deal_out(_with_codec(listing, compression), F.col("size_bytes"), "file_path")
+    read = partial(_read_whole, ArrowStores())
+    return expand_rows(files, read, given=["file_path", "codec"], adding=RAW_BYTES).select(
+        "file_path", parent_folder(F.col("file_path")).alias("folder"), "modified_at", "raw_bytes"
     )
-    return labels.mapInArrow(_read_whole, _with_bytes(labels)).drop("codec")
+
+
+def _whole_lines(stores: ArrowStores, piece_bytes: int, path: str, codec: str) -> Iterator[bytes]:
+    """The content of a file in pieces that end where a line does."""
+    buffer = bytearray()
+    with stores.open(path) as stream:
+        for chunk in opened_chunks(stream, codec):
+            buffer += chunk
+            end = max(buffer.rfind(b"\n"), buffer.rfind(b"\r", 0, -1)) + 1
+            if end >= piece_bytes:
+                yield bytes(buffer[:end])
+                del buffer[:end]
+    yield bytes(buffer)
+
+
+def _read_pieces(
+    stores: ArrowStores, piece_bytes: int, path: str, codec: str
+) -> Iterator[tuple[int, bytes | None]]:
+    """Each piece with the number of lines before it, once the whole file has proved readable."""
+    pieces = partial(_whole_lines, stores, piece_bytes, path, codec)
+    try:
+        n_pieces, last_piece = deque(enumerate(pieces(), 1), maxlen=1).pop()
+    except READ_ERRORS as error:
+        log.warning("Cannot read %s: %s", path, error)
+        yield 0, None
+        return
+    n_lines = 0
+    for piece in [last_piece] if n_pieces == 1 else pieces():
+        yield n_lines, piece
+        n_lines += piece.count(b"\n") + piece.count(b"\r") - piece.count(b"\r\n")
+
+
+def fetch_lines(
+    listing: DataFrame, compression: Compression = "auto", piece_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Stream through each file in one task, giving numbered lines, or one null line on failure.
+
+    A file need not fit in memory. One larger than `piece_bytes` is read twice, so that no line of
+    a damaged archive gets out.
+    """
+    files = _deal_out(_with_codec(listing, compression), F.col("size_bytes"), "file_path")
+    read = partial(_read_pieces, ArrowStores(), piece_bytes)
+    given = ["file_path", "codec"]
+    pieces = expand_rows(files, read, given=given, adding=_numbered_bytes("n_before"))
+    n_before = F.col("n_before")
+    lines = split_lines(decode_utf8(F.col("raw_bytes")), at_file_start=n_before == 0)
+    return number_lines(pieces, lines, n_before).select("file_path", "line_no", "line_text")
+
+
+def _read_range(
+    stores: ArrowStores, block_bytes: int, path: str, codec: str, range_no: int
+) -> Iterator[tuple[int, bytes]]:
+    with stores.open(path) as stream:
+        if codec == "none":
+            stream.seek(range_no * block_bytes)
+            yield range_no, stream.read(block_bytes)
+        else:
+            # The empty block keeps an archive without content from vanishing.
+            yield 0, b""
+            yield from enumerate(opened_chunks(stream, codec), 1)
 
 
 def fetch_blocks(
@@ -90,13 +134,15 @@ def fetch_blocks(
     its start, so one task streams through it.
     """
     size, is_plain = F.col("size_bytes"), F.col("codec") == "none"
-    last_block = F.when(is_plain & (size > 0), F.floor((size - 1) / block_bytes)).otherwise(0)
-    ranges = listing.withColumn("codec", codec_for(F.col("file_path"), compression)).withColumn(
-        "block_no", F.explode(F.sequence(F.lit(0).cast("long"), last_block))
+    last_range = F.when(is_plain & (size > 0), F.floor((size - 1) / block_bytes)).otherwise(0)
+    ranges = _with_codec(listing, compression).withColumn(
+        "range_no", F.explode(F.sequence(F.lit(0), last_range))
     )
     range_bytes = F.when(is_plain, F.least(size, F.lit(block_bytes))).otherwise(size)
-    labels = _deal_out(ranges, range_bytes, "file_path", "block_no")
-    return labels.select("file_path", "block_no", "codec").mapInArrow(
-        partial(_read_ranges, block_bytes=block_bytes),
-        _with_bytes(labels.select("file_path", "block_no")),
+    blocks = expand_rows(
+        _deal_out(ranges, range_bytes, "file_path", "range_no"),
+        partial(_read_range, ArrowStores(), block_bytes),
+        given=["file_path", "codec", "range_no"],
+        adding=_numbered_bytes("block_no"),
     )
+    return blocks.select("file_path", "block_no", "raw_bytes")

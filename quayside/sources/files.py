@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayside import storage
-from quayside.functions.paths import matches_pattern, parent_folder
 from quayside.functions.text import decode_utf8
-from quayside.operators import blocks, text
+from quayside.layouts import XmlLayout
+from quayside.operators import blocks, text, xml
 from quayside.operators.compression import Compression, codec_for, decompress
-from quayside.sources.fetch import BLOCK_BYTES, fetch_blocks, fetch_files
+from quayside.sources.fetch import BLOCK_BYTES, fetch_blocks, fetch_files, fetch_lines
 from quayside.sources.listing import list_files, qualify, split_pattern
 
 Source = str | DataFrame
@@ -25,8 +25,8 @@ Source = str | DataFrame
 # Chooses among files by `file_path` or `modified_at`, before any of them is opened.
 Pick = Callable[[DataFrame], DataFrame]
 
-# Names that Spark's file index passes over, or that Hadoop's paths cannot express.
-_NAME_SPARK_SKIPS = r"/[_.]|:|\._COPYING_(/|\z)"
+# Names that Spark passes over, cannot express as a path, or takes for one of its own codecs.
+_NAME_SPARK_MISREADS = r"(?i)/[_.]|\._COPYING_|:|\.(gzip|lz4|snappy|zstd?)\z"
 
 
 def _is_plain(compression: Compression) -> Column:
@@ -67,69 +67,110 @@ def read_blocks(
     return fetch_blocks(list_files(spark, source), compression, block_bytes)
 
 
+def read_records(
+    spark: SparkSession,
+    source: Source,
+    layout: XmlLayout,
+    compression: Compression = "auto",
+    *,
+    split: bool = False,
+) -> DataFrame:
+    """The parsed rows of XML files.
+
+    Each file is checked and parsed whole by one task. With `split`, files of any size are instead
+    cut into byte ranges, and it is each record that is checked.
+    """
+    if split:
+        pieces = blocks.parse_pieces(read_blocks(spark, source, compression), layout)
+        return xml.explode_records(pieces, layout)
+    documents = read_documents(spark, source, compression)
+    return xml.parse_records(documents.select("file_path", "raw_text"), layout)
+
+
 def scan_natively(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    """Spark's own scan of those matches of a full pattern that it sees, with their `file_path`."""
-    if "**" in pattern:
-        fixed, _ = split_pattern(pattern)
-        scan = reader.option("recursiveFileLookup", True).load(storage.literal(fixed))
-    else:
-        scan = reader.load(storage.literal(pattern, keep="*?"))
+    """Spark's own scan for a full pattern, with each row's `file_path`.
+
+    It covers all matches that Spark can see, and may cover more: Spark enters a directory that
+    matches, and for `**` it has to take everything below the fixed part of the pattern.
+    """
+    fixed, _ = split_pattern(pattern)
+    path = storage.literal(fixed) if "**" in pattern else storage.literal(pattern, keep="*?")
+    scan = reader.option("recursiveFileLookup", True).load(path)
     # The scan's address is percent-encoded, though not its plus signs, and has no empty authority.
     address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    address = F.regexp_replace(address, r"\A([^:/]+):/(?!/)", "$1:///")
-    return scan.withColumn("file_path", address).where(matches_pattern(address, pattern))
+    return scan.withColumn("file_path", F.regexp_replace(address, r"\A([^:/]+):/(?!/)", "$1:///"))
 
 
 def scan_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """The `file_path` and `line_text` of plain files with ordinary names, read in splits."""
+    """The `file_path` and `line_text` of plain files, from Spark's own splitting text scan."""
     scan = scan_natively(spark.read.format("text"), qualify(spark, pattern))
     return scan.select("file_path", decode_utf8(F.col("value")).alias("line_text"))
 
 
-def read_lines(spark: SparkSession, source: Source, compression: Compression = "auto") -> DataFrame:
-    """One row per `line_text`, and one null line for each unreadable file.
-
-    Plain files go through Spark's text scan, which splits a file of any size over many tasks.
-    Only those it would get wrong, the compressed and the hidden ones, are read whole.
-    """
-    if isinstance(source, DataFrame):
-        if "line_text" in source.columns:
-            return source
-        return text.to_lines(read_documents(spark, source, compression))
-
-    pattern = qualify(spark, source)
-    listing = list_files(spark, pattern)
+def _exact_scan(listing: DataFrame, pattern: str, compression: Compression) -> DataFrame | None:
+    """Spark's text scan, if it would read exactly the listed files and read them right."""
     fixed, _ = split_pattern(pattern)
     names = F.substr("file_path", F.lit(fixed.rindex("/") + 1))
-    is_scannable = _is_plain(compression) & ~names.rlike(_NAME_SPARK_SKIPS)
-
-    others = text.to_documents(fetch_files(listing.where(~is_scannable), compression))
-    lines = text.to_lines(others).select("file_path", "line_text")
-    if not listing.where(is_scannable).isEmpty():
-        lines = lines.unionByName(scan_lines(spark, pattern).where(is_scannable))
-    return lines.withColumn("folder", parent_folder(F.col("file_path")))
+    is_ordinary = _is_plain(compression) & _is_plain("auto") & ~names.rlike(_NAME_SPARK_MISREADS)
+    n_files, all_ordinary = listing.agg(F.count("*"), F.bool_and(is_ordinary)).first()
+    if not all_ordinary:
+        return None
+    scan = scan_lines(listing.sparkSession, pattern)
+    return scan if len(scan._jdf.inputFiles()) == n_files else None
+
+
+def _fetch_any_lines(
+    listing: DataFrame,
+    compression: Compression,
+    block_bytes: int,
+    from_blocks: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Lines from byte ranges for the large plain files, and from one task each for the others."""
+    is_large = _is_plain(compression) & (F.coalesce("size_bytes", F.lit(0)) > block_bytes)
+    lines = fetch_lines(listing.where(~is_large), compression, block_bytes)
+    if listing.where(is_large).isEmpty():
+        return lines
+    large = from_blocks(fetch_blocks(listing.where(is_large), compression, block_bytes))
+    return large.unionByName(lines.select(*large.columns))
 
 
-def read_numbered_lines(
+def read_lines(
     spark: SparkSession,
     source: Source,
     compression: Compression = "auto",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Like `read_lines`, with each line's `line_no` in its file.
+    """The `file_path` and `line_text` of files of any size. An unreadable one gives a null line.
 
-    Plain files of more than `block_bytes` are numbered from their byte ranges, others whole.
+    In the usual case of plain files with ordinary names this is Spark's own text scan.
     """
-    if isinstance(source, DataFrame):
-        if "line_no" in source.columns:
-            return source
-        return text.to_numbered_lines(read_documents(spark, source, compression))
-
-    listing = list_files(spark, source)
-    is_large = _is_plain(compression) & (F.col("size_bytes") > block_bytes)
-    small = text.to_documents(fetch_files(listing.where(~is_large), compression))
-    lines = text.to_numbered_lines(small).select("file_path", "line_no", "line_text")
-    if listing.where(is_large).isEmpty():
-        return lines
-    large = fetch_blocks(listing.where(is_large), compression, block_bytes)
-    return lines.unionByName(blocks.to_numbered_lines(large))
+    if isinstance(source, str):
+        pattern = qualify(spark, source)
+        listing = list_files(spark, pattern)
+        lines = _exact_scan(listing, pattern, compression)
+        if lines is None:
+            lines = _fetch_any_lines(listing, compression, block_bytes, blocks.to_lines)
+    elif "line_text" in source.columns:
+        return source
+    elif "block_no" in source.columns:
+        lines = blocks.to_lines(source)
+    else:
+        lines = text.to_lines(read_documents(spark, source, compression))
+    return lines.select("file_path", "line_text")
+
+
+def read_numbered_lines(
+    spark: SparkSession,
+    source: Source,
+    compression: Compression = "auto",
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Like `read_lines`, with each line's `line_no`. For large files that costs a shuffle."""
+    if isinstance(source, str):
+        listing = list_files(spark, source)
+        return _fetch_any_lines(listing, compression, block_bytes, blocks.to_numbered_lines)
+    if "line_no" in source.columns:
+        return source
+    if "block_no" in source.columns:
+        return blocks.to_numbered_lines(source)
+    return text.to_lines(read_documents(spark, source, compression))

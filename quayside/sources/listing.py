@@ -9,28 +9,29 @@ DataFrame, and no single process ever holds the list.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import types as T
 
 from quayside.functions.paths import matches_pattern
+from quayside.operators.arrow_batches import expand_rows
 from quayside.storage import Store
 from quayside.workspace import checkpoint
 
-_ENTRY = pa.schema(
-    {
-        "file_path": pa.string(),
-        "is_dir": pa.bool_(),
-        "size_bytes": pa.int64(),
-        "modified_at": pa.timestamp("us", "UTC"),
-    }
+_ENTRY = (
+    T.StructType()
+    .add("file_path", T.StringType())
+    .add("is_dir", T.BooleanType())
+    .add("size_bytes", T.LongType())
+    .add("modified_at", T.TimestampType())
 )
-_ADDRESS = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*)://(?P<authority>[^/]*)(?P<path>.*)", re.S)
+_ADDRESS = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
 
 # Below `**`, this many levels are dealt out anew before each task walks its folders to the end.
 _FAN_OUT_LEVELS = 2
@@ -49,7 +50,11 @@ class ArrowStores:
         if root not in self._opened:
             self._opened[root] = fs.FileSystem.from_uri(root)
         files, root_path = self._opened[root]
-        return files, root_path.rstrip("/") + path or "/"
+        return files, (root_path.rstrip("/") + path) or "/"
+
+    def open(self, address: str) -> BinaryIO:
+        files, path = self.resolve(address)
+        return files.open_input_file(path)
 
 
 def qualify(spark: SparkSession, pattern: str) -> str:
@@ -66,47 +71,55 @@ def split_pattern(pattern: str) -> tuple[str, list[str]]:
     return f"{scheme}://{authority}{fixed}", path[len(fixed) :].split("/")[1:]
 
 
-def _entry(address: str, info: fs.FileInfo) -> dict:
-    is_dir = info.type == fs.FileType.Directory
-    return dict(zip(_ENTRY.names, (address, is_dir, info.size, info.mtime)))
+def _entry(address: str, info: fs.FileInfo) -> tuple:
+    return address, info.type == fs.FileType.Directory, info.size, info.mtime
+
 
+def _look_up(stores: ArrowStores, address: str) -> Iterator[tuple]:
+    files, path = stores.resolve(address)
+    info = files.get_file_info(path)
+    if info.type != fs.FileType.NotFound:
+        yield _entry(address, info)
 
-def _look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stores = ArrowStores()
-    for batch in batches:
-        for address in batch["file_path"].to_pylist():
-            files, path = stores.resolve(address)
-            info = files.get_file_info(path)
-            if info.type != fs.FileType.NotFound:
-                yield pa.RecordBatch.from_pylist([_entry(address, info)], _ENTRY)
 
+def _list_folder(stores: ArrowStores, folder: str, recursive: bool = False) -> Iterator[tuple]:
+    files, path = stores.resolve(folder)
+    selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+    with suppress(NotADirectoryError):
+        for info in files.get_file_info(selector):
+            yield _entry(folder + info.path.removeprefix(path.rstrip("/")), info)
 
-def _list_folders(batches: Iterable[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-    stores = ArrowStores()
-    for batch in batches:
-        for folder in batch["file_path"].to_pylist():
-            files, path = stores.resolve(folder)
-            selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-            entries = [
-                _entry(folder + info.path.removeprefix(path.rstrip("/")), info)
-                for info in files.get_file_info(selector)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
+def _visit(addresses: DataFrame, visit: Callable[..., Iterator[tuple]]) -> DataFrame:
+    column = ["file_path"]
+    visitor = partial(visit, ArrowStores())
+    return expand_rows(addresses, visitor, given=column, adding=_ENTRY, dropping=column)
 
-def _children(entries: DataFrame, *, recursive: bool = False) -> DataFrame:
-    folders = entries.where("is_dir").select("file_path")
+
+def _folders(entries: DataFrame) -> DataFrame:
     n_tasks = entries.sparkSession.sparkContext.defaultParallelism
-    return folders.repartition(n_tasks, "file_path").mapInArrow(
-        partial(_list_folders, recursive=recursive), entries.schema
-    )
+    return entries.where("is_dir").select("file_path").repartition(n_tasks, "file_path")
 
 
-def _descendants(entries: DataFrame, levels: int = _FAN_OUT_LEVELS) -> DataFrame:
+def _descendants(folders: DataFrame, levels: int = _FAN_OUT_LEVELS) -> DataFrame:
     if levels == 0:
-        return _children(entries, recursive=True)
-    children = checkpoint(_children(entries))
-    return children.unionByName(_descendants(children, levels - 1))
+        return _visit(folders, partial(_list_folder, recursive=True))
+    children = checkpoint(_visit(folders, _list_folder))
+    return children.unionByName(_descendants(_folders(children), levels - 1))
+
+
+def _candidates(spark: SparkSession, pattern: str) -> DataFrame:
+    """All that may match. A folder is entered only if it fits the pattern so far."""
+    reached, names = split_pattern(pattern)
+    folders = spark.range(1, numPartitions=1).select(F.lit(reached).alias("file_path"))
+    entries = _visit(folders, _look_up)
+    for name in names:
+        if "**" in name:
+            return _descendants(folders)
+        reached = f"{reached}/{name}"
+        entries = _visit(folders, _list_folder).where(matches_pattern(F.col("file_path"), reached))
+        folders = _folders(entries)
+    return entries
 
 
 def list_matches(spark: SparkSession, pattern: str) -> DataFrame:
@@ -115,16 +128,8 @@ def list_matches(spark: SparkSession, pattern: str) -> DataFrame:
     The result is stored, so that retried tasks and later passes see the very same files.
     """
     pattern = qualify(spark, pattern)
-    reached, names = split_pattern(pattern)
-    start = spark.range(1, numPartitions=1).select(F.lit(reached).alias("file_path"))
-    entries = start.mapInArrow(_look_up, from_arrow_schema(_ENTRY))
-    for name in names:
-        if "**" in name:
-            entries = _descendants(entries)
-            break
-        reached = f"{reached}/{name}"
-        entries = _children(entries).where(matches_pattern(F.col("file_path"), reached))
-    return checkpoint(entries.where(matches_pattern(F.col("file_path"), pattern)))
+    candidates = _candidates(spark, pattern)
+    return checkpoint(candidates.where(matches_pattern(F.col("file_path"), pattern)))
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:

@@ -18,7 +18,6 @@ from quayside.operators.sessions import merge_runs, single_file_runs
 from quayside.sinks.batches import DATA, BatchedOutput, RunningTable
 from quayside.streaming.first_reports import run_on_first_reports
 from quayside.streaming.watch import DEFAULT_POLLING, Polling, run_stream
-from quayside.workspace import cached
 
 
 def announce_new_files(
@@ -106,6 +105,31 @@ def _sum_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def _count_changes(batch: DataFrame, counted_until: int | None) -> DataFrame:
+    """Count a batch's changed reports. Those up to `counted_until` can only be repeats.
+
+    Beside the reports, the batch has one row per path for the version that was read. Grouped by
+    digest, that row marks the unchanged reports, so even a hot path needs no join.
+    """
+    is_repeat = F.coalesce(F.col("arrival_id") <= F.lit(counted_until), F.lit(False))
+    texts = (
+        batch.where(~is_repeat)
+        .groupBy("file_path", "digest")
+        .agg(
+            F.max("read_arrival_id").alias("read_id"),
+            F.count_distinct("arrival_id").alias("n_reports"),
+            F.max("arrival_id").alias("last_id"),
+        )
+    )
+    is_changed = F.col("read_id").isNull()
+    paths = texts.groupBy("file_path").agg(
+        F.max("read_id").alias("read_arrival_id"),
+        F.sum(F.when(is_changed, F.col("n_reports"))).alias("n_changed"),
+        F.max(F.when(is_changed, F.col("last_id"))).alias("last_changed_id"),
+    )
+    return paths.where(F.col("n_changed") > 0)
+
+
 def flag_missed_rewrites(
     spark: SparkSession,
     reports: DataFrame,
@@ -124,28 +148,14 @@ def flag_missed_rewrites(
     flagged = RunningTable(batches, DATA, schema, _sum_changes, rewrite_every)
 
     digests = reports.select("file_path", "arrival_id", F.sha2("raw_text", 256).alias("digest"))
-    first_version = F.min(F.struct("arrival_id", "digest"))
-    versions_read = digests.groupBy("file_path").agg(first_version.alias("read"))
+    first = F.min(F.struct("arrival_id", "digest"))
+    versions_read = digests.groupBy("file_path").agg(
+        first["arrival_id"].alias("read_arrival_id"), first["digest"].alias("digest")
+    )
 
     def add(batch: DataFrame, batch_no: int) -> None:
-        arrival_id, is_version = F.col("arrival_id"), F.col("read").isNotNull()
-        counted = flagged.read(batch_no - 1).select("file_path", "last_changed_id")
-        with cached(batch):
-            batch.count()
-            changed = (
-                batch.where(~is_version)
-                .drop("read")
-                .join(batch.where(is_version).select("file_path", "read"), "file_path")
-                .where(~F.col("digest").eqNullSafe(F.col("read.digest")))
-                .join(counted, "file_path", "left")
-                .where(F.coalesce(arrival_id > F.col("last_changed_id"), F.lit(True)))
-                .groupBy("file_path", F.col("read.arrival_id").alias("read_arrival_id"))
-                .agg(
-                    F.count_distinct(arrival_id).alias("n_changed"),
-                    F.max(arrival_id).alias("last_changed_id"),
-                )
-            )
-            flagged.update(batch_no, changed)
+        (counted_until,) = flagged.read(batch_no - 1).agg(F.max("last_changed_id")).first()
+        flagged.update(batch_no, _count_changes(batch, counted_until))
 
     run_stream(digests.unionByName(versions_read, allowMissingColumns=True), batches, add, polling)
     return flagged.read()

@@ -24,7 +24,7 @@ from quayside.layouts import (
 from quayside.operators.compression import Compression
 from quayside.operators.delimited import parse_lines
 from quayside.operators.rejects import UNREADABLE, accepted
-from quayside.operators.text import to_numbered_lines
+from quayside.operators.text import to_lines
 from quayside.operators.xml import parse_records
 from quayside.sinks.avro import write_avro
 from quayside.sinks.batches import DATA, QUARANTINE, BatchedOutput
@@ -68,7 +68,7 @@ def store_lines(
 
     def parse(documents: DataFrame) -> DataFrame:
         problem = F.when(F.col("line_text").isNull(), UNREADABLE)
-        return to_numbered_lines(documents).withColumn("problem", problem)
+        return to_lines(documents).withColumn("problem", problem)
 
     def write(lines: DataFrame, folder: str) -> None:
         lines.write.parquet(folder)
@@ -92,7 +92,7 @@ def csv_to_avro(
     avro = AvroLayout(layout.schema, record_name)
 
     def parse(documents: DataFrame) -> DataFrame:
-        return parse_lines(to_numbered_lines(documents), layout)
+        return parse_lines(to_lines(documents), layout)
 
     documents = watch_documents(spark, source, compression)
     batches = _append(documents, output, parse, partial(write_avro, layout=avro), polling)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.functions.paths import parent_folder
+from quayside.functions.paths import matches_pattern, parent_folder
 from quayside.operators.compression import Compression
 from quayside.session import overridden
 from quayside.sinks.batches import BatchedOutput
@@ -61,7 +61,9 @@ def watch_files(spark: SparkSession, pattern: str, max_batch_bytes: int | None =
     reader = reader.option("maxFileAge", _ANY_FILE_AGE)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return scan_natively(reader, qualify(spark, pattern)).select(
+    pattern = qualify(spark, pattern)
+    files = scan_natively(reader, pattern).where(matches_pattern(F.col("file_path"), pattern))
+    return files.select(
         "file_path",
         parent_folder(F.col("file_path")).alias("folder"),
         F.col("modificationTime").alias("modified_at"),

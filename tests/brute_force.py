@@ -127,7 +127,7 @@ class BruteForce:
                 yield path, True, sum(text != "" for _, text in lines), None, None
 
     def drop_empty_lines(self):
-        return [(x.file_path, x.line_no, x.line_text) for x in self.rows("csv_lines") if x.line_text]
+        return [(path, no, text) for path, no, _, text in self.rows("csv_lines") if text]
 
     def parse_delimited(self):
         return [(path, no, *f.parse_line(text)) for path, no, text in self.drop_empty_lines()]
@@ -232,8 +232,9 @@ class BruteForce:
 
     def xml_default_audit(self):
         def flags(record):
-            name, has_age, age = f.field(record, "name"), f.children(record, "age"), f.given_age(record)
-            return 1, name is None, name == "", not has_age, bool(has_age) and age is None, age == 0
+            name, age = f.field(record, "name"), f.given_age(record)
+            has_age = f.field(record, "age") is not None
+            return 1, name is None, name == "", not has_age, has_age and age is None, age == 0
 
         return _summed((file.folder, flags(record)) for file, record in self.person_elements())
 
@@ -425,7 +426,8 @@ class BruteForce:
         return _summed(volumes)
 
     def stream_watch_runs(self):
-        for folder, times in grouped((r.folder, r.landed_at) for r in self._first_reports()).items():
+        landings = grouped((report.folder, report.landed_at) for report in self._first_reports())
+        for folder, times in landings.items():
             runs = []
             for landed in sorted(times):
                 if not runs or landed - runs[-1][-1] > _QUIET:

@@ -3,11 +3,22 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from quayside.session import build_session
 from tests.sample_tables import odd_rows, write_tables
 
+# Each example is a Spark job over many rows, so a few examples go a long way.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=15,
+    deadline=None,
+    database=None,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

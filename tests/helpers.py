@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
+import pytest
 from pyspark.sql import DataFrame
 
+from quayside.storage import Store
+
 BOM = "\N{BYTE ORDER MARK}"
 
 
@@ -48,6 +54,19 @@ def put_files(folder: Path, files: Mapping[str, str | bytes]) -> Path:
     return folder
 
 
+def set_modified(path: Path, instant: datetime) -> None:
+    os.utime(path, (instant.timestamp(), instant.timestamp()))
+
+
+@contextmanager
+def stopping_before_commit() -> Iterator[None]:
+    """Make the block's job fail after it has written a batch and before it has marked it."""
+    stop = RuntimeError("stopped for the test")
+    with mock.patch.object(Store, "mark", side_effect=stop):
+        with pytest.raises(Exception, match=str(stop)):
+            yield
+
+
 def shard_bytes(folder: Path) -> dict[str, bytes]:
     """The content of every data file below a folder, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("part-*")}
