@@ -15,8 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.text import decode_utf8, quote_regex, split_lines, utf16_length
-from quayside.functions.values import XML_WHITE_SPACE
+from quayside.functions.text import decode_utf8, split_lines, utf16_length
 from quayside.layouts import PERSON_LINES, PERSON_XML, DelimitedLayout, XmlLayout
 from quayside.operators import xml
 from quayside.operators.delimited import parse_lines
@@ -25,6 +24,9 @@ from quayside.workspace import checkpoint
 
 RUN_BITS = 12
 
+# The character set in which each byte is one character, so that patterns can be run over bytes.
+_BYTEWISE = "ISO-8859-1"
+
 # Zero-width patterns over bytes. A CR at the very end is no boundary yet, since LF may follow.
 _LINE_BOUNDARY = r"(?<=\n)|(?<=\r)(?=[^\n])"
 _CHARACTER_BOUNDARY = r"(?=[^\x80-\xBF])"
@@ -69,7 +71,7 @@ def _cut(fragments: DataFrame, boundary: str, spacing: int) -> DataFrame:
         "last": F.length(F.regexp_extract("bytewise", rf"(?s)\A.*(?:{boundary})", 0)),
     }
     return (
-        fragments.withColumn("bytewise", F.decode(data, "ISO-8859-1"))
+        fragments.withColumn("bytewise", F.decode(data, _BYTEWISE))
         .withColumns(boundaries)
         .select(
             "file_path",
@@ -186,8 +188,6 @@ def parse_pieces(
     No task sees a whole document, so the root is not checked and every start tag of a record
     begins a piece, even one inside a comment. Damage costs only the piece it is in.
     """
-    boundary = f"(?=<{quote_regex(layout.record_tag)}[>/{XML_WHITE_SPACE}])"
+    boundary = xml.record_boundary(layout).decode(_BYTEWISE)
     segments = _realign(blocks, boundary, _count_levels(blocks, run_bits), run_bits)
-    pieces = segments.select("file_path", F.explode(F.split("text", boundary)).alias("raw_text"))
-    pieces = pieces.where(F.col("raw_text").rlike(rf"\A{boundary}"))
-    return xml.parse_pieces(pieces, layout)
+    return xml.parse_pieces(segments.select("file_path", F.col("text").alias("raw_text")), layout)

@@ -44,8 +44,8 @@ def _is_match(prefix: Column, ending: Column, infix: Column, regex: Column) -> C
 def _match_inline(compiled: list[Row], listing: DataFrame) -> DataFrame:
     """Test a few patterns during the scan of the listing, with nothing shuffled."""
     matching_ids = [F.when(_is_match(*map(F.lit, texts)), id_) for id_, *texts in compiled]
-    ids = F.array(*matching_ids).cast("array<bigint>")
-    return listing.select(F.explode(ids).alias("pattern_id"), "*").dropna(subset="pattern_id")
+    ids = F.array_compact(F.array(*matching_ids).cast("array<bigint>"))
+    return listing.select(F.explode(ids).alias("pattern_id"), "*")
 
 
 def _match_by_join(compiled: DataFrame, listing: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ neither the root's name nor what follows the root, and it copies nested markup i
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from functools import partial
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.values import xml_value
+from quayside.functions.text import quote_regex
+from quayside.functions.values import XML_WHITE_SPACE, xml_value
 from quayside.layouts import XmlLayout
 from quayside.operators.arrow_batches import expand_rows
 from quayside.operators.rejects import UNREADABLE
@@ -25,6 +27,8 @@ from quayside.operators.rejects import UNREADABLE
 MALFORMED = "malformed"
 WRONG_ROOT = "wrong_root"
 
+_PIECES_AT_ONCE = 16
+
 
 def _feeding(builder: TreeBuilder) -> expat.XMLParserType:
     """A parser that takes tags as written and never loads an external entity."""
@@ -91,11 +95,23 @@ def _read_document(
         yield None, [describe(child) for child in root if child.tag == record_tag]
 
 
-def _read_piece(data: bytes) -> Iterator[tuple[str | None, list[dict] | None, bytes | None]]:
-    if (record := _root(data)) is None and (record := _leading_element(data)) is None:
-        yield MALFORMED, None, data
-    else:
-        yield None, [_field_texts(record)], None
+def _read_pieces(
+    record_tag: str, cut: re.Pattern[bytes], data: bytes
+) -> Iterator[tuple[str | None, list[dict] | None, bytes | None]]:
+    """The records that the pieces of `data` begin with, and each piece that begins with none.
+
+    Several pieces are tried as one document first. If that has as many records as there are
+    pieces, each piece is known to begin with one.
+    """
+    pieces = cut.split(data)[1:]
+    for start in range(0, len(pieces), _PIECES_AT_ONCE):
+        some = pieces[start : start + _PIECES_AT_ONCE]
+        holder = _root(b"<pieces>%b</pieces>" % b"".join(some))
+        records = [] if holder is None else [child for child in holder if child.tag == record_tag]
+        if len(records) != len(some):
+            records = [_leading_element(piece) for piece in some]
+            yield from ((MALFORMED, None, p) for p, record in zip(some, records) if record is None)
+        yield None, [_field_texts(record) for record in records if record is not None], None
 
 
 def _outcome(record_type: T.StructType) -> T.StructType:
@@ -129,10 +145,20 @@ def parse_markup(documents: DataFrame, layout: XmlLayout) -> DataFrame:
     return _replace_text(documents, read, _outcome(record_type))
 
 
-def parse_pieces(pieces: DataFrame, layout: XmlLayout) -> DataFrame:
-    """Like `parse_documents`, for texts that should each begin with one whole record."""
+def record_boundary(layout: XmlLayout) -> bytes:
+    """A regular expression over bytes for the place before any start tag of a record."""
+    return f"(?=<{quote_regex(layout.record_tag)}[>/{XML_WHITE_SPACE}])".encode()
+
+
+def parse_pieces(texts: DataFrame, layout: XmlLayout) -> DataFrame:
+    """Like `parse_documents`, for stretches of a document that are cut before each record.
+
+    Text before the first cut is ignored. A piece that does not begin with a whole, well-formed
+    record gets a row of its own, with its `rejected_text`.
+    """
     outcome = _outcome(_texts_type(layout)).add("rejected_text", T.StringType())
-    return _replace_text(pieces, _read_piece, outcome)
+    read = partial(_read_pieces, layout.record_tag, re.compile(record_boundary(layout)))
+    return _replace_text(texts, read, outcome)
 
 
 def explode_records(parsed: DataFrame, layout: XmlLayout) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import listings
+from quayside.operators.partitioning import spread
 from quayside.sources.tables import read_table
 
 _MATCHES = r"""
@@ -30,7 +31,8 @@ MATCHED_FILES_SQL = f"""
 
 def file_match(spark: SparkSession, tables: str) -> DataFrame:
     """Expand each input pattern into the files that a job started with it would read."""
-    return listings.match_files(_patterns(spark, tables), _listing(spark, tables))
+    listing = spread(_listing(spark, tables), "file_path")
+    return listings.match_files(_patterns(spark, tables), listing)
 
 
 PATTERN_CHECK_SQL = f"""
@@ -53,7 +55,8 @@ PATTERN_CHECK_SQL = f"""
 
 def file_match_check(spark: SparkSession, tables: str) -> DataFrame:
     """Before a run: how much each pattern would read, and whether it would match nothing."""
-    return listings.check_patterns(_patterns(spark, tables), _listing(spark, tables))
+    listing = spread(_listing(spark, tables), "file_path")
+    return listings.check_patterns(_patterns(spark, tables), listing)
 
 
 SIZE_ROLLUP_SQL = """

@@ -97,8 +97,14 @@ def scan_natively(reader: DataFrameReader | DataStreamReader, pattern: str) -> D
     path = storage.literal(fixed) if "**" in pattern else storage.literal(pattern, keep="*?")
     scan = reader.option("recursiveFileLookup", True).load(path)
     # The scan's address is percent-encoded, though not its plus signs, and has no empty authority.
-    address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return scan.withColumn("file_path", F.regexp_replace(address, r"\A([^:/]+):/(?!/)", "$1:///"))
+    # This is worked out for every row, so the usual address takes a short cut.
+    address = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    address = F.when(address.contains("%"), decoded).otherwise(address)
+    scheme, no_authority, _ = pattern.partition(":///")
+    if no_authority:
+        address = F.concat(F.lit(f"{scheme}://"), F.substr(address, F.lit(len(scheme) + 2)))
+    return scan.withColumn("file_path", address)
 
 
 def scan_lines(spark: SparkSession, pattern: str) -> DataFrame:

@@ -59,7 +59,7 @@ class ArrowStores:
 
 def qualify(spark: SparkSession, pattern: str) -> str:
     """`pattern` as a full address. A bare path lies in the session's default file system."""
-    return pattern if _ADDRESS.fullmatch(pattern) else Store(spark, pattern).uri(pattern)
+    return Store(spark, pattern).uri(pattern)
 
 
 def split_pattern(pattern: str) -> tuple[str, list[str]]:
