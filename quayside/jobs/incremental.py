@@ -1,7 +1,7 @@
 """Jobs that are run again and again against one output, and do only what is new each time.
 
-Every run that finds work commits one batch of a `BatchedOutput`. A run that is stopped midway
-commits nothing, leaves the earlier state readable, and can simply be repeated.
+Each run commits one batch of a `BatchedOutput`, unless it only repeats earlier work. A run that is
+stopped midway commits nothing, leaves the earlier state readable, and can simply be started again.
 """
 
 from __future__ import annotations
@@ -39,19 +39,22 @@ def _handle_new_files(
     compression: Compression,
     write: Callable[[DataFrame, str], None],
 ) -> None:
-    """Have `write` store the records of the files that are not in the ledger, then enter them."""
+    """Have `write` store the records of the files that are not in the ledger, then enter them.
+
+    A source that has files, but no new one, is a repeat of an earlier run and changes nothing.
+    """
     batch_no = batches.n_batches()
 
     def not_handled(files: DataFrame) -> DataFrame:
         if batch_no == 0:
             return files
-        # Paths alone are compared, so that the content of old files is never shuffled.
+        # Paths alone meet the ledger, so content is shuffled only if very many paths are new.
         new_paths = files.select("file_path").join(read_ledger(batches), "file_path", "left_anti")
         return files.join(broadcast_if_small(new_paths), "file_path", "left_semi")
 
     documents = read_documents(batches.spark, source, compression, pick=not_handled)
     with cached(parse_documents(documents.select("file_path", "raw_text"), layout)) as parsed:
-        if parsed.count() == 0:
+        if parsed.count() == 0 and (isinstance(source, str) or not source.isEmpty()):
             return
         is_sound = F.col("problem").isNull()
         entries = parsed.select(

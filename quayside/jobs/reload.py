@@ -10,7 +10,7 @@ from quayside.layouts import PERSON_LINES, DelimitedLayout
 from quayside.operators.delimited import parse_lines
 from quayside.operators.rejects import accepted
 from quayside.operators.text import to_lines
-from quayside.sinks.batches import DATA, QUARANTINE, BatchedOutput, RunningTable
+from quayside.sinks.batches import DATA, QUARANTINE, REWRITE_EVERY, BatchedOutput, RunningTable
 from quayside.sinks.quarantine import write_rejects
 from quayside.workspace import cached
 
@@ -42,14 +42,12 @@ class ReloadedTable:
         spark: SparkSession,
         output: str,
         layout: DelimitedLayout = PERSON_LINES,
-        rewrite_every: int = 16,
+        rewrite_every: int = REWRITE_EVERY,
     ) -> None:
         self._batches = BatchedOutput(spark, output)
         self._layout = layout
         self._rewrite_every = rewrite_every
-        self._versions = RunningTable(
-            self._batches, "versions", _VERSION_SCHEMA, _newest_per_path, rewrite_every
-        )
+        self._versions = RunningTable(self._batches, "versions", _VERSION_SCHEMA, _newest_per_path)
 
     def apply(self, reports: DataFrame) -> None:
         """Upsert a batch of reports by path. Stale, repeated and unreadable ones change nothing."""
@@ -58,10 +56,10 @@ class ReloadedTable:
             if versions.count() == 0:
                 return
             parsed = parse_lines(to_lines(versions), self._layout)
-            rows = self._rows(batch_no)
+            rows, every = self._rows(batch_no), self._rewrite_every
             with self._batches.committing(batch_no):
-                self._versions.update(batch_no, versions.select(*_VERSION_COLUMNS))
-                rows.update(batch_no, accepted(parsed).select(*rows.schema.names))
+                self._versions.update(batch_no, versions.select(*_VERSION_COLUMNS), every)
+                rows.update(batch_no, accepted(parsed).select(*rows.schema.names), every)
                 write_rejects(parsed, self._batches.folder(QUARANTINE, batch_no))
 
     def read(self) -> DataFrame:
@@ -85,4 +83,4 @@ class ReloadedTable:
 
         origin = T.StructType().add("file_path", T.StringType()).add("arrival_id", T.LongType())
         schema = T.StructType([*origin, *self._layout.schema])
-        return RunningTable(self._batches, DATA, schema, without_replaced, self._rewrite_every)
+        return RunningTable(self._batches, DATA, schema, without_replaced)

@@ -1,8 +1,8 @@
-"""Jobs over text files that are read whole."""
+"""Jobs over text files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
@@ -13,7 +13,7 @@ from quayside.operators.rejects import group_keeping_rejects
 from quayside.operators.text import flag_unreadable, measure_files, to_words
 from quayside.sinks.quarantine import quarantine, screened
 from quayside.sinks.text import as_lines, write_lines, write_verbatim
-from quayside.sources.files import Source, read_documents, read_files
+from quayside.sources.files import Source, read_documents, read_files, read_lines
 from quayside.sources.shards import read_text_shards
 from quayside.workspace import checkpoint, work_folder
 
@@ -52,8 +52,12 @@ def count_words(
     Returns each `word` with its `n_occurrences`. Case matters and nothing is normalized.
     """
     storage.require_unused(spark, output)
-    words = to_words(read_documents(spark, source, compression))
-    counted = checkpoint(count_keeping_rejects(words, "word", name="n_occurrences"))
+    if isinstance(source, str):
+        # No word spans two lines, so files can be of any size.
+        texts = read_lines(spark, source, compression).withColumnRenamed("line_text", "raw_text")
+    else:
+        texts = read_documents(spark, source, compression)
+    counted = checkpoint(count_keeping_rejects(to_words(texts), "word", name="n_occurrences"))
     with screened(counted, output, strict=strict, cache=False) as counts:
         write_lines(as_lines(counts, ",", "word", "n_occurrences"), output)
     return counts.select("word", "n_occurrences")
@@ -75,7 +79,7 @@ def scan_text(
     )
     quarantine(subtotals, work_folder(spark, "scan"))
 
-    def total(name: str):
+    def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
     n_unreadable = F.count("problem").alias("n_unreadable")

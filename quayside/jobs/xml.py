@@ -17,7 +17,12 @@ from quayside.operators.xml import parse_documents
 from quayside.operators.xml_audits import read_totals
 from quayside.sinks.avro import write_avro
 from quayside.sinks.quarantine import quarantine, screened
-from quayside.sinks.text import as_lines, write_lines, write_lines_with_prefix
+from quayside.sinks.text import (
+    as_lines,
+    require_unused_prefix,
+    write_lines,
+    write_lines_with_prefix,
+)
 from quayside.sources.files import Source, read_documents, read_records
 from quayside.sources.shards import read_avro, read_text_shards
 from quayside.workspace import checkpoint
@@ -39,6 +44,7 @@ def count_records(
     Returns each value with its `n_records` and written `line_text`. Records that lack the field
     form one null group, which is printed as `null`.
     """
+    require_unused_prefix(spark, output)
     records = read_records(spark, source, layout.only(key), compression, split=split)
     if strict:
         records = fail_on_reject(records)

@@ -26,7 +26,8 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a table out over all cores if it has too few splits to keep them busy.
 
     This is for work that costs far more than reading, such as parsing. A table that fills the
-    cluster by itself is left as it is, so at most one split per core is ever shuffled.
+    cluster by itself is left as it is, so at most one split per core is ever shuffled. Naming
+    unique `keys` saves the sort that dealing rows out in turn needs.
     """
     n_bytes = estimated_bytes(scan)
     cores = scan.sparkSession.sparkContext.defaultParallelism

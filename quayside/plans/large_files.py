@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside.jobs import large_files as jobs
 from quayside.jobs.delimited import csv_to_avro
-from quayside.jobs.xml import xml_to_avro
+from quayside.jobs.xml import count_records, xml_to_avro, xml_to_csv
+from quayside.layouts import PERSON_XML
 from quayside.operators.blocks import locate_bad_lines
 from quayside.operators.partitioning import spread
 from quayside.sources.tables import read_table
@@ -41,6 +42,23 @@ def large_xml_to_avro(spark: SparkSession, tables: str) -> DataFrame:
     return xml_to_avro(spark, _blocks(spark, tables, ".xml"), output, split=True)
 
 
+def large_xml_to_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Convert the large XML exports to `name;age` text shards, and read the lines back."""
+    output = work_folder(spark, "lines")
+    return xml_to_csv(spark, _blocks(spark, tables, ".xml"), output, split=True)
+
+
+def large_xml_name_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Count the persons of the large XML exports by name, and write `name,count` lines."""
+    exports, output = _blocks(spark, tables, ".xml"), work_folder(spark, "names")
+    return count_records(spark, exports, output, layout=PERSON_XML, split=True).drop("line_text")
+
+
+def large_scan_xml(spark: SparkSession, tables: str) -> DataFrame:
+    """Parse every person of the large XML exports, and report totals and damaged records."""
+    return jobs.scan_xml(spark, _blocks(spark, tables, ".xml"))
+
+
 def large_file_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Locate by line number every line that would fail the conversion of a large file."""
     return locate_bad_lines(_blocks(spark, tables, ".csv"))

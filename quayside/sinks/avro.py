@@ -15,6 +15,6 @@ def write_avro(rows: DataFrame, folder: str, layout: AvroLayout, *subfolders: st
     Each column in `subfolders` adds a level of `name=value` folders. The codec is the session's
     `spark.sql.avro.compression.codec`.
     """
-    storage.require_unused(rows.sparkSession, folder)
+    storage.claim(rows.sparkSession, folder)
     writer = conform(rows, layout.schema, *subfolders).write.partitionBy(*subfolders)
     writer.format(AVRO_FORMAT).option("avroSchema", layout.to_json()).mode("append").save(folder)

@@ -19,6 +19,9 @@ from quayside import storage
 DATA = "data"
 QUARANTINE = "quarantine"
 
+# How often a table that can grow large is rewritten in full, in batches.
+REWRITE_EVERY = 16
+
 
 class BatchedOutput:
     """A folder of datasets that are appended to together, in batches numbered from 0."""
@@ -61,8 +64,7 @@ class BatchedOutput:
         self._store.mark(storage.join(self._commits, str(batch_no)))
 
     def _set_aside_unfinished(self, batch_no: int) -> None:
-        """Keep what an interrupted attempt wrote under `_unfinished`, out of any reader's way."""
-        attempt = storage.join(self.root, "_unfinished", storage.unique_name())
+        attempt = storage.join(self.root, storage.UNFINISHED, storage.unique_name())
         for dataset in self._store.names(self.root, "[!_.]*"):
             if self.has(dataset, batch_no):
                 self._store.move(self.folder(dataset, batch_no), storage.join(attempt, dataset))
@@ -72,20 +74,21 @@ class BatchedOutput:
 class RunningTable:
     """A table that every batch of an output brings up to date.
 
-    `merge` reduces earlier rows and changes, in any order, to the current rows. Every
-    `rewrite_every` batches the whole table is written anew. The batches between store only their
-    changes, so that their cost does not grow with the table, and `read` merges these in.
+    `merge` reduces earlier rows and changes, in any order, to the current rows.
     """
 
     output: BatchedOutput
     name: str
     schema: str | T.StructType
     merge: Callable[[DataFrame], DataFrame]
-    rewrite_every: int = 1
 
-    def update(self, batch_no: int, changes: DataFrame) -> None:
-        """Write the changes of a batch that is being committed."""
-        if batch_no % self.rewrite_every:
+    def update(self, batch_no: int, changes: DataFrame, rewrite_every: int = 1) -> None:
+        """Write the changes of a batch that is being committed.
+
+        Every `rewrite_every` batches the whole table is written anew. The batches between store
+        only their changes, so that their cost does not grow with the table; `read` merges them in.
+        """
+        if batch_no % rewrite_every:
             changes.write.parquet(self.output.folder(f"{self.name}_changes", batch_no))
         else:
             earlier = self.output.read_parquet(self._folders(batch_no - 1), self.schema)

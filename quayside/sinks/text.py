@@ -22,7 +22,7 @@ def as_lines(rows: DataFrame, separator: str, *columns: str) -> DataFrame:
 
 def write_verbatim(texts: DataFrame, folder: str) -> None:
     """Write a single column of texts into a new folder, exactly as they are."""
-    storage.require_unused(texts.sparkSession, folder)
+    storage.claim(texts.sparkSession, folder)
     texts.write.mode("append").text(folder)
 
 
@@ -39,20 +39,26 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     write_verbatim(numbered.select(marked), folder)
 
 
+def require_unused_prefix(spark: SparkSession, prefix: str) -> None:
+    """Fail if there are numbered shards under `prefix` already."""
+    store = storage.Store(spark, prefix)
+    folder, stem = store.uri(f"{prefix}-").rsplit("/", 1)
+    if store.count(folder, f"{storage.literal(stem)}[0-9]*-of-[0-9]*"):
+        raise FileExistsError(f"There are shards named {prefix} already")
+
+
 def write_lines_with_prefix(lines: DataFrame, prefix: str) -> list[str]:
     """Write lines to files named `<prefix>-00000-of-0000N`, and return their addresses.
 
     The shards get these names only after all have been written. On an object store renaming is
     copying, so prefer `write_lines` for bulky output.
     """
+    require_unused_prefix(lines.sparkSession, prefix)
     store = storage.Store(lines.sparkSession, prefix)
-    folder, stem = store.uri(prefix).rsplit("/", 1)
-    if store.count(folder, f"{storage.literal(stem)}-[0-9]*-of-[0-9]*"):
-        raise FileExistsError(f"There are shards named {prefix} already")
     with store.staging_folder(beside=prefix) as staging:
         write_lines(lines, staging)
         parts = [storage.join(staging, name) for name in store.names(staging, "part-*")]
-        shards = [f"{folder}/{stem}-{n:05d}-of-{len(parts):05d}" for n in range(len(parts))]
+        shards = [f"{prefix}-{n:05d}-of-{len(parts):05d}" for n in range(len(parts))]
         with ThreadPoolExecutor(_RENAME_THREADS) as pool:
             list(pool.map(store.move, parts, shards))
     return shards

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
+_MAX_ROW_BYTES = 2**31 - 1
+
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 256 * 1024
 
@@ -58,7 +60,10 @@ def _read_whole(stores: ArrowStores, path: str, codec: str) -> Iterator[tuple[by
 
 def fetch_files(listing: DataFrame, compression: Compression = "auto") -> DataFrame:
     """Read and open each file. One that cannot be read is logged and gets null `raw_bytes`."""
-    files = _deal_out(_with_codec(listing, compression), F.col("size_bytes"), "file_path")
+    size = F.col("size_bytes")
+    refusal = F.raise_error(F.concat(F.lit("Too large to be read whole: "), "file_path"))
+    listing = listing.where(F.when(size > _MAX_ROW_BYTES, refusal).otherwise(True))
+    files = _deal_out(_with_codec(listing, compression), size, "file_path")
     read = partial(_read_whole, ArrowStores())
     return expand_rows(files, read, given=["file_path", "codec"], adding=RAW_BYTES).select(
         "file_path", parent_folder(F.col("file_path")).alias("folder"), "modified_at", "raw_bytes"

@@ -95,6 +95,9 @@ def scan_natively(reader: DataFrameReader | DataStreamReader, pattern: str) -> D
     """
     fixed, _ = split_pattern(pattern)
     path = storage.literal(fixed) if "**" in pattern else storage.literal(pattern, keep="*?")
+    if isinstance(reader, DataStreamReader):
+        # An empty choice makes any path a glob, and only a glob may name what is yet to come.
+        path += "{,}"
     scan = reader.option("recursiveFileLookup", True).load(path)
     # The scan's address is percent-encoded, though not its plus signs, and has no empty authority.
     # This is worked out for every row, so the usual address takes a short cut.
@@ -148,7 +151,8 @@ def read_lines(
 ) -> DataFrame:
     """The `file_path` and `line_text` of files of any size. An unreadable one gives a null line.
 
-    In the usual case of plain files with ordinary names this is Spark's own text scan.
+    In the usual case of plain files with ordinary names this is Spark's own text scan, for which
+    a read error that outlasts the retries fails the run.
     """
     if isinstance(source, str):
         pattern = qualify(spark, source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# The subfolder of an output that keeps what interrupted runs wrote, out of any reader's way.
+UNFINISHED = "_unfinished"
+
 
 def join(folder: str, *names: str) -> str:
     """The address of `names` below `folder`."""
@@ -17,6 +21,9 @@ def join(folder: str, *names: str) -> str:
 
 def sibling(path: str, suffix: str) -> str:
     """An address beside `path`, whose name is that of `path` followed by `suffix`."""
+    below_root = re.sub(r"\A[^:/]+://[^/]*", "", path).rstrip("/")
+    if below_root.rpartition("/")[2] in ("", ".", ".."):
+        raise ValueError(f"There is no room beside {path}; name a folder inside it")
     return path.rstrip("/") + suffix
 
 
@@ -101,3 +108,15 @@ def require_unused(spark: SparkSession, folder: str) -> None:
     """Fail if `folder` already holds output. What a failed run leaves behind does not count."""
     if Store(spark, folder).count(folder, "[!_.]*"):
         raise FileExistsError(f"{folder} already holds output")
+
+
+def claim(spark: SparkSession, folder: str) -> None:
+    """Make an unused folder safe to write to.
+
+    A run that was killed leaves its finished tasks under `_temporary`, and Hadoop would commit
+    them along with those of the next run. So they are set aside first.
+    """
+    require_unused(spark, folder)
+    store, leftovers = Store(spark, folder), join(folder, "_temporary")
+    if store.exists(leftovers):
+        store.move(leftovers, join(folder, UNFINISHED, unique_name()))

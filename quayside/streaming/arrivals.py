@@ -1,7 +1,7 @@
 """Jobs that follow a stream of reports to tell how files arrive.
 
 Reports have an `arrival_id`, `file_path`, `folder`, `landed_at` and `raw_text`. Each job publishes
-under `<output>/data` after every batch, and returns its table when it ends.
+its table after every batch, and returns it when it ends.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from quayside.functions.values import interval_start
 from quayside.layouts import PERSON_LINES, DelimitedLayout
 from quayside.operators.delimited import count_lines
 from quayside.operators.sessions import merge_runs, single_file_runs
-from quayside.sinks.batches import DATA, BatchedOutput, RunningTable
+from quayside.sinks.batches import DATA, REWRITE_EVERY, BatchedOutput, RunningTable
 from quayside.streaming.first_reports import run_on_first_reports
 from quayside.streaming.watch import DEFAULT_POLLING, Polling, run_stream
 
@@ -72,6 +72,13 @@ def track_poll_volumes(
     return volumes.read()
 
 
+def watch_runs_table(spark: SparkSession, output: str, quiet_seconds: int = 120) -> RunningTable:
+    """The runs that `track_watch_runs` publishes. They can be read while it runs."""
+    schema = "folder STRING, started_at TIMESTAMP, stopped_at TIMESTAMP, n_files BIGINT"
+    merge = partial(merge_runs, quiet_seconds=quiet_seconds)
+    return RunningTable(BatchedOutput(spark, output), DATA, schema, merge)
+
+
 def track_watch_runs(
     spark: SparkSession,
     reports: DataFrame,
@@ -79,23 +86,20 @@ def track_watch_runs(
     *,
     quiet_seconds: int = 120,
     polling: Polling = DEFAULT_POLLING,
-    rewrite_every: int = 16,
+    rewrite_every: int = REWRITE_EVERY,
 ) -> DataFrame:
     """Group each folder's new files into the runs of a watcher that stops when it is quiet.
 
     A gap of more than `quiet_seconds` between landing times starts a new run. A late report can
     join two runs that were published apart.
     """
-    batches = BatchedOutput(spark, output)
-    schema = "folder STRING, started_at TIMESTAMP, stopped_at TIMESTAMP, n_files BIGINT"
-    merge = partial(merge_runs, quiet_seconds=quiet_seconds)
-    runs = RunningTable(batches, DATA, schema, merge, rewrite_every)
+    runs = watch_runs_table(spark, output, quiet_seconds)
 
     def add(new_files: DataFrame, batch_no: int) -> None:
-        runs.update(batch_no, single_file_runs(new_files, quiet_seconds))
+        runs.update(batch_no, single_file_runs(new_files, quiet_seconds), rewrite_every)
 
     landings = reports.select("file_path", "arrival_id", "folder", "landed_at")
-    run_on_first_reports(landings, batches, add, polling)
+    run_on_first_reports(landings, runs.output, add, polling)
     return runs.read()
 
 
@@ -130,23 +134,26 @@ def _count_changes(batch: DataFrame, counted_until: int | None) -> DataFrame:
     return paths.where(F.col("n_changed") > 0)
 
 
+def missed_rewrites_table(spark: SparkSession, output: str) -> RunningTable:
+    """The paths that `flag_missed_rewrites` publishes. They can be read while it runs."""
+    schema = "file_path STRING, read_arrival_id BIGINT, n_changed BIGINT, last_changed_id BIGINT"
+    return RunningTable(BatchedOutput(spark, output), DATA, schema, _sum_changes)
+
+
 def flag_missed_rewrites(
     spark: SparkSession,
     reports: DataFrame,
     output: str,
     *,
     polling: Polling = DEFAULT_POLLING,
-    rewrite_every: int = 16,
+    rewrite_every: int = REWRITE_EVERY,
 ) -> DataFrame:
     """Flag the paths that were reported with another text than the one a watcher read first.
 
     Gives the `read_arrival_id`, how many later reports differ (`n_changed`) and the last of those.
     The state is one SHA-256 digest per path.
     """
-    batches = BatchedOutput(spark, output)
-    schema = "file_path STRING, read_arrival_id BIGINT, n_changed BIGINT, last_changed_id BIGINT"
-    flagged = RunningTable(batches, DATA, schema, _sum_changes, rewrite_every)
-
+    flagged = missed_rewrites_table(spark, output)
     digests = reports.select("file_path", "arrival_id", F.sha2("raw_text", 256).alias("digest"))
     first = F.min(F.struct("arrival_id", "digest"))
     versions_read = digests.groupBy("file_path").agg(
@@ -155,7 +162,8 @@ def flag_missed_rewrites(
 
     def add(batch: DataFrame, batch_no: int) -> None:
         (counted_until,) = flagged.read(batch_no - 1).agg(F.max("last_changed_id")).first()
-        flagged.update(batch_no, _count_changes(batch, counted_until))
+        flagged.update(batch_no, _count_changes(batch, counted_until), rewrite_every)
 
-    run_stream(digests.unionByName(versions_read, allowMissingColumns=True), batches, add, polling)
+    both = digests.unionByName(versions_read, allowMissingColumns=True)
+    run_stream(both, flagged.output, add, polling)
     return flagged.read()

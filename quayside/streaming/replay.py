@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import storage
@@ -20,12 +20,6 @@ StreamingJob = Callable[..., DataFrame]
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _delivery_of(table: DataFrame, n_deliveries: int, order_by: str | None) -> Column:
-    if order_by is None:
-        return F.pmod(F.xxhash64("file_path"), F.lit(n_deliveries))
-    return ordered_share(table, order_by, n_deliveries)
-
-
 class Replay:
     """Hands the rows of a table, unchanged, to a watched folder in a few deliveries.
 
@@ -41,8 +35,11 @@ class Replay:
         self._waiting, self._inbox = storage.join(folder, "waiting"), storage.join(folder, "inbox")
         self._store = storage.Store(self._spark, folder)
 
-        delivery = _delivery_of(table, n_deliveries, order_by)
-        labelled = spread(table, "file_path").withColumn("delivery", delivery)
+        if order_by is None:
+            delivery = F.pmod(F.xxhash64("file_path"), F.lit(n_deliveries))
+        else:
+            delivery = ordered_share(table, order_by, n_deliveries)
+        labelled = spread(table).withColumn("delivery", delivery)
         labelled.write.partitionBy("delivery").parquet(self._waiting)
         names = self._store.names(self._waiting, "delivery=*")
         self._pending = sorted(int(name.partition("=")[2]) for name in names)

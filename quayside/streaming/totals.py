@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside import storage
 from quayside.layouts import PERSON_XML, RECORD_XML, XmlLayout
@@ -14,7 +15,7 @@ from quayside.operators.counting import count_keeping_rejects
 from quayside.operators.rejects import accepted
 from quayside.operators.xml import parse_documents, parse_records
 from quayside.operators.xml_audits import read_totals
-from quayside.sinks.batches import DATA, QUARANTINE, BatchedOutput, RunningTable
+from quayside.sinks.batches import DATA, QUARANTINE, REWRITE_EVERY, BatchedOutput, RunningTable
 from quayside.sinks.quarantine import write_rejects
 from quayside.sinks.text import as_lines, write_lines
 from quayside.sources.files import Source
@@ -29,6 +30,15 @@ def _latest(updates: DataFrame, key: str, counter: str) -> DataFrame:
     return latest.select(key, "latest.*")
 
 
+def record_counts_table(
+    spark: SparkSession, output: str, *, layout: XmlLayout = RECORD_XML, key: str = "name"
+) -> RunningTable:
+    """The counts that `count_records` publishes. They can be read while it runs."""
+    schema = T.StructType([layout.schema[key], T.StructField("n_records", T.LongType())])
+    merge = partial(_latest, key=key, counter="n_records")
+    return RunningTable(BatchedOutput(spark, output), DATA, schema, merge)
+
+
 def count_records(
     spark: SparkSession,
     source: Source,
@@ -38,7 +48,7 @@ def count_records(
     key: str = "name",
     compression: Compression = "auto",
     polling: Polling = DEFAULT_POLLING,
-    rewrite_every: int = 16,
+    rewrite_every: int = REWRITE_EVERY,
 ) -> DataFrame:
     """Keep the counts of XML records by one field current while files arrive.
 
@@ -48,15 +58,12 @@ def count_records(
     documents = watch_documents(spark, source, compression).select("file_path", "raw_text")
     records = parse_records(documents, layout.only(key))
     updates = count_keeping_rejects(records, key, name="n_records")
-
-    batches = BatchedOutput(spark, output)
-    schema = updates.select(key, "n_records").schema
-    merge = partial(_latest, key=key, counter="n_records")
-    counts = RunningTable(batches, DATA, schema, merge, rewrite_every)
+    counts = record_counts_table(spark, output, layout=layout, key=key)
+    batches = counts.output
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            counts.update(batch_no, accepted(batch).select(*schema.names))
+            counts.update(batch_no, accepted(batch).select(key, "n_records"), rewrite_every)
             write_rejects(batch, batches.folder(QUARANTINE, batch_no))
 
     run_stream(updates, batches, publish, polling)

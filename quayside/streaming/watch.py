@@ -54,11 +54,11 @@ def watch_files(spark: SparkSession, pattern: str, max_batch_bytes: int | None =
     """A stream with one row for each file that comes to match `pattern`.
 
     A path is read once, so a sender must write under a name that starts with `_` or `.`, which is
-    not picked up, and rename the file when it is complete. An empty file counts as a new file but
-    gives no row.
+    not picked up, and rename the file when it is complete. A file that is empty, or gone again by
+    the time it is opened, counts as a new file but gives no row.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.option("maxFileAge", _ANY_FILE_AGE)
+    reader = reader.options(maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     pattern = qualify(spark, pattern)

@@ -347,6 +347,20 @@ class BruteForce:
         exports = self._large_files(".xml").values()
         return [person for raw in exports for person in f.export_persons(f.decode(raw))]
 
+    def large_xml_to_csv(self):
+        printed = "".join(f"{_printed(name)};{age}\n" for name, age in self.large_xml_to_avro())
+        return [(line,) for line in f.cut_lines(printed)]
+
+    def large_xml_name_counts(self):
+        return Counter(name for name, _ in self.large_xml_to_avro()).items()
+
+    def large_scan_xml(self):
+        exports, persons = self._large_files(".xml").values(), self.large_xml_to_avro()
+        n_pieces = sum(len(re.findall(rb"<person[>/ \t\r\n]", raw)) for raw in exports)
+        names = [name for name, _ in persons if name is not None]
+        totals = len(names), sum(map(len, names)), sum(age for _, age in persons)
+        return [(n_pieces - len(persons), len(persons), *totals)]
+
     # Storage listings
 
     def _matches(self) -> dict[int, list]:

@@ -10,6 +10,7 @@ import pytest
 from quayside.jobs import daily, incremental
 from quayside.jobs.reload import ReloadedTable
 from quayside.layouts import PERSON, XML_RECORD_NAME, AvroLayout
+from quayside.plans.incremental import incremental_xml_to_avro, name_counts_merge
 from quayside.sinks.batches import BatchedOutput
 from quayside.sources.shards import read_avro
 from quayside.sources.tables import TABLE_SCHEMAS
@@ -23,6 +24,7 @@ from tests.helpers import (
     shard_bytes,
     stopping_before_commit,
 )
+from tests.sample_tables import write_tables
 
 
 def converted(spark, output):
@@ -73,6 +75,18 @@ def test_a_merge_counts_each_file_once_and_survives_a_stop(spark, tmp_path):
         assert_same_rows(merge(new), [("a", 1, 2), ("b", 1, 1), ("c", 0, 1), (None, 1, 2)])
 
 
+@pytest.mark.parametrize("day", [1, 14])
+def test_a_run_that_is_given_no_files_still_counts_as_a_run(spark, tmp_path, day):
+    origin = ("s3://b/a.xml", "s3://b", datetime(2024, 3, day, tzinfo=UTC))
+    rows = {
+        "person_files": [(*origin, persons_xml(("a", 1)))],
+        "record_files": [(*origin, records_xml(("a", 1)))],
+    }
+    tables = write_tables(tmp_path, rows)
+    for query in (incremental_xml_to_avro, name_counts_merge):
+        assert_same_rows(query(spark, tables), getattr(BruteForce(tables), query.__name__)())
+
+
 def test_batches_are_committed_in_order_and_only_once(spark, tmp_path):
     batches = BatchedOutput(spark, str(tmp_path))
     with batches.committing(0):

@@ -15,6 +15,7 @@ from quayside.jobs import ages, avro, delimited, large_files, text, xml
 from quayside.layouts import PERSON, PERSON_XML, AvroLayout, DelimitedLayout, XmlLayout
 from quayside.operators.delimited import parse_lines
 from quayside.sinks.avro import write_avro
+from quayside.sinks.quarantine import quarantine_of
 from quayside.sinks.text import write_lines
 from quayside.sources.files import read_lines, read_records
 from quayside.sources.shards import read_avro, read_text_shards
@@ -173,6 +174,19 @@ def test_strict_mode_fails_publishes_nothing_and_can_be_run_again(spark, tmp_pat
         job(spark, f"{inbox}/good", output, strict=True)
 
 
+def test_tasks_left_by_a_killed_run_are_not_published_by_the_next(spark, tmp_path):
+    leftover = "_temporary/0/task_202403010000_0001_m_000000/part-00000-stale.txt"
+    output = put_files(tmp_path / "out", {leftover: "stale\n"})
+    inbox = put_files(tmp_path / "in", {"a": "fresh"})
+    assert_same_rows(text.copy_text(spark, f"{inbox}/*", str(output)), [("fresh",)])
+
+
+@pytest.mark.parametrize("output", ["s3a://bucket", "s3a://bucket/", "file:///", "/", "."])
+def test_a_quarantine_never_lands_outside_the_output_store(output):
+    with pytest.raises(ValueError, match="no room beside"):
+        quarantine_of(output)
+
+
 def test_a_strict_scan_fails_on_an_unsound_file(spark, tmp_path):
     put_files(tmp_path, {"good": persons_xml(("é😀", 5)), "culprit": "<rootTag>"})
     assert_same_rows(xml.scan_xml(spark, f"{tmp_path}/*"), [(2, 1, 1, 1, 2, 5)])

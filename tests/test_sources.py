@@ -96,6 +96,12 @@ def test_a_file_that_vanishes_after_listing_is_unreadable(spark, tmp_path):
     assert_same_rows(fetch_files(listing).select("raw_bytes"), [(None,), (b"y",)])
 
 
+def test_a_file_too_large_for_one_row_is_refused_before_it_is_read(spark):
+    schema = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP"
+    with pytest.raises(Exception, match="Too large to be read whole: file:///huge"):
+        fetch_files(spark.createDataFrame([("file:///huge", 2**31, None)], schema))
+
+
 def test_plain_files_are_read_by_sparks_own_scan(spark, tmp_path):
     contents = {"a b+c%20,é[1]{2}.csv": CONTENT, "empty.csv": b"", "k=v/x.csv": b"x"}
     lines = files.read_lines(spark, f"{put_files(tmp_path, contents)}/**.csv")
