@@ -10,6 +10,7 @@ from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, date, datetime
 from typing import get_args
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -138,3 +139,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(build_session(arguments.master), arguments)
     except (FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"quayside: {error}") from error
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise SystemExit(f"quayside: {error.getMessageParameters()['errorMessage']}") from error

@@ -20,6 +20,9 @@ from quayside.sources.shards import read_avro
 
 SOURCE = T.StructField("source", T.StringType())
 
+# Room for the codec and other metadata that may precede the schema in a header.
+_OTHER_HEADER_BYTES = 64 * 1024
+
 
 def load_sources(
     spark: SparkSession,
@@ -45,8 +48,22 @@ def load_sources(
     return read_avro(spark, output, layout=layout, subfolders=SOURCE)
 
 
-def _shard_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.format(AVRO_FORMAT).option("recursiveFileLookup", True)
+def _scan(reader: DataFrameReader, file_format: str, *folders: str) -> DataFrame:
+    paths = [storage.literal(folder) for folder in folders]
+    return reader.format(file_format).option("recursiveFileLookup", True).load(paths)
+
+
+def _shared_header(spark: SparkSession, folders: Sequence[str]) -> str:
+    """The header schema of the files. Reading one under another could drop fields unnoticed."""
+    files = _scan(spark.read, "binaryFile", *folders)
+    some_file = files.select("_metadata.file_path").first()
+    if some_file is None:
+        raise FileNotFoundError(f"There are no files in {', '.join(folders)}")
+    header = storage.Store(spark, some_file.file_path).avro_header_schema(some_file.file_path)
+    start = F.substring("content", 1, len(header.encode()) + _OTHER_HEADER_BYTES).cast("string")
+    if stray := files.where(~start.contains(header)).agg(F.min("path")).first()[0]:
+        raise ValueError(f"{stray} has another schema than {some_file.file_path}")
+    return header
 
 
 def compact(
@@ -66,8 +83,8 @@ def compact(
     if store.exists(output):
         raise FileExistsError(f"{output} exists already")
     folders = [source] if isinstance(source, str) else source
-    shards = _shard_reader(spark).load([storage.literal(folder) for folder in folders])
-    header = storage.Store(spark, folders[0]).avro_header_schema(shards._jdf.inputFiles()[0])
+    header = _shared_header(spark, folders)
+    shards = _scan(spark.read.option("avroSchema", header), AVRO_FORMAT, *folders)
     packing = {
         "spark.sql.files.maxPartitionBytes": str(target_bytes),
         "spark.sql.files.openCostInBytes": "1",
@@ -75,7 +92,7 @@ def compact(
     }
 
     def read_compacted(folder: str) -> DataFrame:
-        return _shard_reader(spark).schema(shards.schema).load(storage.literal(folder))
+        return _scan(spark.read.schema(shards.schema), AVRO_FORMAT, folder)
 
     with store.staging_folder(beside=output) as staging:
         seen = Observation()

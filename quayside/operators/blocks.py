@@ -3,7 +3,7 @@
 Whatever lies between the first and the last boundary of a block is whole already and is never
 shuffled. Only the loose ends are, to be glued to those of their neighbours: first within runs of
 4096 block numbers, then within runs of 4096 such runs, and so on. A file of any size therefore
-never meets in one task. A single line or record must still fit in one.
+never meets in one task. Only the text between two neighbouring boundaries must fit in one.
 """
 
 from __future__ import annotations
@@ -24,18 +24,24 @@ from quayside.workspace import checkpoint
 
 RUN_BITS = 12
 
+# A source that knows how far its block numbers lie apart says so in this metadata of `block_no`,
+# which saves a pass over the blocks.
+SPAN = "span"
+
 # The character set in which each byte is one character, so that patterns can be run over bytes.
 _BYTEWISE = "ISO-8859-1"
 
 # Zero-width patterns over bytes. A CR at the very end is no boundary yet, since LF may follow.
 _LINE_BOUNDARY = r"(?<=\n)|(?<=\r)(?=[^\n])"
-_CHARACTER_BOUNDARY = r"(?=[^\x80-\xBF])"
+_CHARACTER_BOUNDARY = r"(?=[^\x80-\xBF])|(?<=[\x80-\xBF]{3})"
 
 
 def _count_levels(blocks: DataFrame, run_bits: int) -> int:
     """How many times runs of block numbers must be merged until one run covers every file."""
-    lowest, highest = blocks.agg(F.min("block_no"), F.max("block_no")).first()
-    span = 0 if lowest is None else highest - lowest
+    span = blocks.schema["block_no"].metadata.get(SPAN)
+    if span is None:
+        lowest, highest = blocks.agg(F.min("block_no"), F.max("block_no")).first()
+        span = 0 if lowest is None else highest - lowest
     return max(1, math.ceil(span.bit_length() / run_bits))
 
 

@@ -14,7 +14,6 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
 from typing import BinaryIO, Literal
 
 from pyspark.sql import Column, DataFrame
@@ -80,10 +79,15 @@ def _chunks(stream: BinaryIO, n_bytes: int = _CHUNK_BYTES) -> Iterator[bytes]:
     return iter(partial(stream.read, n_bytes), b"")
 
 
+def _feeds(stream: BinaryIO) -> Iterator[bytes]:
+    for chunk in _chunks(stream):
+        yield from _chunks(io.BytesIO(chunk), _FEED_BYTES)
+
+
 def _member_chunks(stream: BinaryIO, codec: str) -> Iterator[bytes]:
     """Inflate one member after another. Only zero padding may stand between or after them."""
     decoder = _new_decoder(codec)
-    for packed in chain.from_iterable(_chunks(io.BytesIO(c), _FEED_BYTES) for c in _chunks(stream)):
+    for packed in _feeds(stream):
         while packed := packed.lstrip(b"\0") if decoder.eof else packed:
             if decoder.eof:
                 decoder = _new_decoder(codec)

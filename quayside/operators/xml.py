@@ -27,6 +27,7 @@ from quayside.operators.rejects import UNREADABLE
 MALFORMED = "malformed"
 WRONG_ROOT = "wrong_root"
 
+_FEED_BYTES = 64 * 1024
 _PIECES_AT_ONCE = 16
 
 
@@ -40,22 +41,40 @@ def _feeding(builder: TreeBuilder) -> expat.XMLParserType:
     return parser
 
 
-def _root(data: bytes) -> Element | None:
-    """The root element of a well-formed document."""
+def _parse(
+    data: bytes, record_tag: str, describe: Callable[[Element], dict]
+) -> tuple[str | None, list[dict]]:
+    """The root's tag and a description of each record. A malformed document has neither.
+
+    Finished records are taken off the tree as parsing goes along, so the tree stays small.
+    """
     if b"\0" in data[:2]:
         # XML allows no NUL, but at the start Expat would take it as a sign of UTF-16.
-        return None
-    try:
-        if b":" in data or b"xmlns" in data:
-            builder = TreeBuilder()
-            _feeding(builder).Parse(data, True)
-            return builder.close()
+        return None, []
+    builder, records = TreeBuilder(), []
+    document = builder.start("document", {})
+    if b":" in data or b"xmlns" in data:
+        parser = _feeding(builder)
+        feed, finish = parser.Parse, partial(parser.Parse, b"", True)
+    else:
         # This parser is faster, but would rewrite tags that are in a namespace.
-        parser = XMLParser(encoding="utf-8")
-        parser.feed(data)
-        return parser.close()
+        parser = XMLParser(target=builder, encoding="utf-8")
+        feed, finish = parser.feed, parser.close
+
+    def take_off(children: slice) -> None:
+        for root in document:
+            records.extend([describe(child) for child in root[children] if child.tag == record_tag])
+            del root[children]
+
+    try:
+        for start in range(0, len(data), _FEED_BYTES):
+            take_off(slice(-1))
+            feed(data[start : start + _FEED_BYTES])
+        finish()
     except (ParseError, expat.ExpatError):
-        return None
+        return None, []
+    take_off(slice(None))
+    return document[0].tag, records
 
 
 def _leading_element(data: bytes) -> Element | None:
@@ -85,14 +104,13 @@ def _markup_names(record: Element) -> dict[str, list[str]]:
 def _read_document(
     root_tag: str, record_tag: str, describe: Callable[[Element], dict], data: bytes | None
 ) -> Iterator[tuple[str | None, list[dict] | None]]:
-    if data is None:
+    found_tag, records = _parse(data or b"", record_tag, describe)
+    if found_tag == root_tag:
+        yield None, records
+    elif data is None:
         yield UNREADABLE, None
-    elif (root := _root(data)) is None:
-        yield MALFORMED, None
-    elif root.tag != root_tag:
-        yield WRONG_ROOT, None
     else:
-        yield None, [describe(child) for child in root if child.tag == record_tag]
+        yield (WRONG_ROOT if found_tag else MALFORMED), None
 
 
 def _read_pieces(
@@ -106,12 +124,15 @@ def _read_pieces(
     pieces = cut.split(data)[1:]
     for start in range(0, len(pieces), _PIECES_AT_ONCE):
         some = pieces[start : start + _PIECES_AT_ONCE]
-        holder = _root(b"<pieces>%b</pieces>" % b"".join(some))
-        records = [] if holder is None else [child for child in holder if child.tag == record_tag]
+        _, records = _parse(b"<pieces>%b</pieces>" % b"".join(some), record_tag, _field_texts)
         if len(records) != len(some):
-            records = [_leading_element(piece) for piece in some]
-            yield from ((MALFORMED, None, p) for p, record in zip(some, records) if record is None)
-        yield None, [_field_texts(record) for record in records if record is not None], None
+            records = []
+            for piece in some:
+                if (record := _leading_element(piece)) is None:
+                    yield MALFORMED, None, piece
+                else:
+                    records.append(_field_texts(record))
+        yield None, records, None
 
 
 def _outcome(record_type: T.StructType) -> T.StructType:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from quayside.functions.paths import parent_folder
 from quayside.functions.text import decode_utf8, split_lines
 from quayside.operators.arrow_batches import expand_rows
+from quayside.operators.blocks import SPAN
 from quayside.operators.compression import (
     RAW_BYTES,
     READ_ERRORS,
@@ -140,9 +141,8 @@ def fetch_blocks(
     """
     size, is_plain = F.col("size_bytes"), F.col("codec") == "none"
     last_range = F.when(is_plain & (size > 0), F.floor((size - 1) / block_bytes)).otherwise(0)
-    ranges = _with_codec(listing, compression).withColumn(
-        "range_no", F.explode(F.sequence(F.lit(0), last_range))
-    )
+    files = _with_codec(listing, compression)
+    ranges = files.withColumn("range_no", F.explode(F.sequence(F.lit(0), last_range)))
     range_bytes = F.when(is_plain, F.least(size, F.lit(block_bytes))).otherwise(size)
     blocks = expand_rows(
         _deal_out(ranges, range_bytes, "file_path", "range_no"),
@@ -150,4 +150,6 @@ def fetch_blocks(
         given=["file_path", "codec", "range_no"],
         adding=_numbered_bytes("block_no"),
     )
-    return blocks.select("file_path", "block_no", "raw_bytes")
+    (span,) = files.agg(F.max(F.when(is_plain, last_range).otherwise(size))).first()
+    block_no = F.col("block_no").alias("block_no", metadata={SPAN: span or 0})
+    return blocks.select("file_path", block_no, "raw_bytes")

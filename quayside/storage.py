@@ -85,7 +85,7 @@ class Store:
         stream = self._files.open(self._path(self._jvm.java.net.URI(file_uri)))
         try:
             header = avro.file.DataFileStream(stream, avro.generic.GenericDatumReader())
-            return header.getSchema().toString()
+            return header.getMetaString("avro.schema")
         finally:
             stream.close()
 

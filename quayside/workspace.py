@@ -10,9 +10,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
+from quayside.session import overridden
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Otherwise a cached shuffle keeps all its partitions, however small, and each becomes a file.
+_COALESCE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster shares. Only a single-machine session may do without one."""
@@ -41,7 +45,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of `rows` among the actions of a block. Lost parts are recomputed."""
-    rows.persist()
+    with overridden(rows.sparkSession, _COALESCE_WHEN_CACHING):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -32,3 +32,13 @@ def test_options_reach_the_layout_and_the_polling(spark, tmp_path):
     paths = [tmp_path / "in/*", tmp_path / "out"]
     run(spark, "watch-xml-to-csv", *paths, *layout, "--separator", "|", "--once")
     assert b"".join(shard_bytes(tmp_path / "out/data").values()) == b"x|2\n"
+
+
+@pytest.mark.parametrize(
+    ("pattern", "message"), [("*.none", "Nothing matches"), ("*.csv", "Rejected in strict mode")]
+)
+def test_bad_input_ends_with_a_plain_message(spark, tmp_path, monkeypatch, pattern, message):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    put_files(tmp_path, {"a.csv": "name;age"})
+    with pytest.raises(SystemExit, match=f"^quayside: {message}"):
+        cli.main(["csv-to-avro", f"{tmp_path}/{pattern}", f"{tmp_path}/out", "--strict"])

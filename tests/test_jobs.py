@@ -260,6 +260,14 @@ def test_compaction_keeps_records_and_header_in_files_near_the_target(spark, tmp
     assert sorted(path.name for path in tmp_path.iterdir()) == ["large", "small"]
 
 
+def test_compaction_refuses_files_of_different_schemas(spark, tmp_path):
+    persons = spark.createDataFrame([("a", 1)], PERSON)
+    write_avro(persons, f"{tmp_path}/whole", AvroLayout(PERSON))
+    write_avro(persons, f"{tmp_path}/names", AvroLayout(persons.select("name").schema))
+    with pytest.raises(ValueError, match="another schema"):
+        avro.compact(spark, [f"{tmp_path}/whole", f"{tmp_path}/names"], f"{tmp_path}/large")
+
+
 def test_compaction_publishes_nothing_if_the_counts_differ(spark, tmp_path, monkeypatch):
     persons = spark.createDataFrame([("a", 1)], PERSON)
     write_avro(persons, f"{tmp_path}/small", AvroLayout(PERSON))
