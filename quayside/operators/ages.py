@@ -134,6 +134,7 @@ def estimate_ages(persons: DataFrame, is_training: Column) -> DataFrame:
     is_learned = F.col("training") & label.isNotNull()
     is_held_out = ~F.col("training") & label.isNotNull()
     sums = checkpoint(_training_sums(histogram, is_learned))
+    # A common given name makes this join lopsided, which adaptive execution splits.
     informed = histogram.join(sums, list(features))
     estimate, baseline = _fit(sums, informed.where(is_learned))
 

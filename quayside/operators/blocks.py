@@ -2,7 +2,7 @@
 
 Whatever lies between the first and the last boundary of a block is whole already and is never
 shuffled. Only the loose ends are, to be glued to those of their neighbours: first within runs of
-4096 block numbers, then within runs of 4096 such runs, and so on. A file of any size therefore
+2048 block numbers, then within runs of 2048 such runs, and so on. A file of any size therefore
 never meets in one task. Only the text between two neighbouring boundaries must fit in one.
 """
 
@@ -22,7 +22,7 @@ from quayside.operators.delimited import parse_lines
 from quayside.operators.running_totals import with_running_total
 from quayside.workspace import checkpoint
 
-RUN_BITS = 12
+RUN_BITS = 11
 
 # A source that knows how far its block numbers lie apart says so in this metadata of `block_no`,
 # which saves a pass over the blocks.

@@ -19,7 +19,7 @@ from quayside.operators.spelling import group_spellings
 from quayside.operators.xml import explode_records, parse_documents, parse_records
 from quayside.sinks.quarantine import quarantine
 from quayside.sinks.text import as_lines
-from quayside.sources.files import scan_lines
+from quayside.sources.native import scan_lines
 from quayside.sources.tables import read_file_table
 from quayside.workspace import checkpoint, work_folder
 

@@ -6,19 +6,22 @@ the files in one of the shapes that `quayside.operators` describes. Jobs take ei
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from quayside import storage
-from quayside.functions.text import decode_utf8
 from quayside.layouts import XmlLayout
 from quayside.operators import blocks, text, xml
 from quayside.operators.compression import Compression, codec_for, decompress
+from quayside.operators.rejects import fail_on_reject
 from quayside.sources.fetch import BLOCK_BYTES, fetch_blocks, fetch_files, fetch_lines
-from quayside.sources.listing import list_files, qualify, split_pattern
+from quayside.sources.listing import is_listable, list_files, qualify, split_pattern
+from quayside.sources.native import scan_files, scan_lines
+
+log = logging.getLogger(__name__)
 
 Source = str | DataFrame
 
@@ -33,6 +36,24 @@ def _is_plain(compression: Compression) -> Column:
     return codec_for(F.col("file_path"), compression) == "none"
 
 
+def _resolve(spark: SparkSession, source: Source) -> Source:
+    """A pattern in full. In a store that only Hadoop knows, Spark's scan of it instead."""
+    if isinstance(source, DataFrame):
+        return source
+    pattern = qualify(spark, source)
+    if is_listable(pattern):
+        return pattern
+    log.warning("Empty and hidden files are not seen, and files are read whole, in %s", pattern)
+    try:
+        files = scan_files(spark.read, pattern)
+        if not files.isEmpty():
+            return files
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    raise FileNotFoundError(f"Nothing matches {pattern}")
+
+
 def _all_files(files: DataFrame) -> DataFrame:
     return files
 
@@ -41,6 +62,7 @@ def read_files(
     spark: SparkSession, source: Source, compression: Compression = "auto", pick: Pick = _all_files
 ) -> DataFrame:
     """One row per file with its opened `raw_bytes`. Each file must fit in a task's memory."""
+    source = _resolve(spark, source)
     if isinstance(source, str):
         return fetch_files(pick(list_files(spark, source)), compression)
     return decompress(pick(source), compression).drop("codec")
@@ -62,9 +84,14 @@ def read_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Files of any size as numbered blocks of `raw_bytes`. An unreadable file fails the run."""
-    if isinstance(source, DataFrame):
+    source = _resolve(spark, source)
+    if isinstance(source, str):
+        return fetch_blocks(list_files(spark, source), compression, block_bytes)
+    if "block_no" in source.columns:
         return source
-    return fetch_blocks(list_files(spark, source), compression, block_bytes)
+    files = fail_on_reject(text.flag_unreadable(decompress(source, compression)))
+    block_no = F.lit(0).cast("long").alias("block_no", metadata={blocks.SPAN: 0})
+    return files.select("file_path", block_no, "raw_bytes")
 
 
 def read_records(
@@ -87,35 +114,6 @@ def read_records(
     return xml.parse_records(documents.select("file_path", "raw_text"), layout)
 
 
-def scan_natively(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    """Spark's own scan for a full pattern, with each row's `file_path`.
-
-    It covers all matches that Spark can see, and may cover more: Spark enters a directory that
-    matches, and for `**` it has to take everything below the fixed part of the pattern.
-    """
-    fixed, _ = split_pattern(pattern)
-    path = storage.literal(fixed) if "**" in pattern else storage.literal(pattern, keep="*?")
-    if isinstance(reader, DataStreamReader):
-        # An empty choice makes any path a glob, and only a glob may name what is yet to come.
-        path += "{,}"
-    scan = reader.option("recursiveFileLookup", True).load(path)
-    # The scan's address is percent-encoded, though not its plus signs, and has no empty authority.
-    # This is worked out for every row, so the usual address takes a short cut.
-    address = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-    address = F.when(address.contains("%"), decoded).otherwise(address)
-    scheme, no_authority, _ = pattern.partition(":///")
-    if no_authority:
-        address = F.concat(F.lit(f"{scheme}://"), F.substr(address, F.lit(len(scheme) + 2)))
-    return scan.withColumn("file_path", address)
-
-
-def scan_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """The `file_path` and `line_text` of plain files, from Spark's own splitting text scan."""
-    scan = scan_natively(spark.read.format("text"), qualify(spark, pattern))
-    return scan.select("file_path", decode_utf8(F.col("value")).alias("line_text"))
-
-
 def _exact_scan(listing: DataFrame, pattern: str, compression: Compression) -> DataFrame | None:
     """Spark's text scan, if it would read exactly the listed files and read them right."""
     fixed, _ = split_pattern(pattern)
@@ -154,10 +152,10 @@ def read_lines(
     In the usual case of plain files with ordinary names this is Spark's own text scan, for which
     a read error that outlasts the retries fails the run.
     """
+    source = _resolve(spark, source)
     if isinstance(source, str):
-        pattern = qualify(spark, source)
-        listing = list_files(spark, pattern)
-        lines = _exact_scan(listing, pattern, compression)
+        listing = list_files(spark, source)
+        lines = _exact_scan(listing, source, compression)
         if lines is None:
             lines = _fetch_any_lines(listing, compression, block_bytes, blocks.to_lines)
     elif "line_text" in source.columns:
@@ -176,6 +174,7 @@ def read_numbered_lines(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Like `read_lines`, with each line's `line_no`. For large files that costs a shuffle."""
+    source = _resolve(spark, source)
     if isinstance(source, str):
         listing = list_files(spark, source)
         return _fetch_any_lines(listing, compression, block_bytes, blocks.to_numbered_lines)

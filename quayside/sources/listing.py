@@ -2,8 +2,8 @@
 
 Spark's own file index leaves out empty files and names that start with `_` or `.`, enters
 matching directories and has no `**`. So folders are listed by tasks instead, one level after
-another, through Arrow's file systems (`file`, `s3`, `gs`, `abfs` and `hdfs`). The result is a
-DataFrame, and no single process ever holds the list.
+another, through Arrow's file systems. The result is a DataFrame, and each task holds only the
+entries of the folder it is in.
 """
 
 from __future__ import annotations
@@ -31,6 +31,17 @@ _ENTRY = (
     .add("size_bytes", T.LongType())
     .add("modified_at", T.TimestampType())
 )
+
+# Arrow's name for each of Hadoop's schemes that it has a file system for.
+_ARROW_SCHEMES = {
+    "file": "file",
+    "s3": "s3",
+    "s3a": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "hdfs": "hdfs",
+}
 _ADDRESS = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
 
 # Below `**`, this many levels are dealt out anew before each task walks its folders to the end.
@@ -46,7 +57,7 @@ class ArrowStores:
     def resolve(self, address: str) -> tuple[fs.FileSystem, str]:
         """The file system of an address and the path within it. Nothing is percent-decoded."""
         scheme, authority, path = _ADDRESS.fullmatch(address).groups()
-        root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+        root = f"{_ARROW_SCHEMES[scheme]}://{authority}/"
         if root not in self._opened:
             self._opened[root] = fs.FileSystem.from_uri(root)
         files, root_path = self._opened[root]
@@ -57,6 +68,11 @@ class ArrowStores:
         return files.open_input_file(path)
 
 
+def is_listable(address: str) -> bool:
+    """Whether a full address lies in a store that tasks can reach through Arrow."""
+    return address.partition(":")[0] in _ARROW_SCHEMES
+
+
 def qualify(spark: SparkSession, pattern: str) -> str:
     """`pattern` as a full address. A bare path lies in the session's default file system."""
     return Store(spark, pattern).uri(pattern)

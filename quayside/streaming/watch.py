@@ -7,17 +7,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.functions.paths import matches_pattern, parent_folder
 from quayside.operators.compression import Compression
 from quayside.session import overridden
 from quayside.sinks.batches import BatchedOutput
-from quayside.sources.files import Source, read_documents, scan_natively
+from quayside.sources.files import Source, read_documents
 from quayside.sources.listing import qualify
-
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+from quayside.sources.native import scan_files
 
 # By default Spark ignores a new file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "365000d"
@@ -57,18 +54,10 @@ def watch_files(spark: SparkSession, pattern: str, max_batch_bytes: int | None =
     not picked up, and rename the file when it is complete. A file that is empty, or gone again by
     the time it is opened, counts as a new file but gives no row.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    pattern = qualify(spark, pattern)
-    files = scan_natively(reader, pattern).where(matches_pattern(F.col("file_path"), pattern))
-    return files.select(
-        "file_path",
-        parent_folder(F.col("file_path")).alias("folder"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("raw_bytes"),
-    )
+    return scan_files(reader, qualify(spark, pattern))
 
 
 def watch_documents(

@@ -216,6 +216,20 @@ def test_the_store_is_chosen_by_the_scheme_of_the_output(spark, tmp_path):
     assert shard_bytes(tmp_path / "store/out") and shard_bytes(tmp_path / "store/out_quarantine")
 
 
+def test_input_can_lie_in_a_store_that_only_hadoop_knows(spark, tmp_path):
+    contents = {"a.csv.gz": gzip.compress(b"a;1"), "x/b.xml": persons_xml(("b", 2))}
+    spark.conf.set("fs.viewfs.mounttable.archive.link./in", f"file://{tmp_path}/in")
+    put_files(tmp_path / "in", contents)
+    inbox = "viewfs://archive/in"
+    assert_same_rows(delimited.csv_to_avro(spark, f"{inbox}/*", f"{tmp_path}/csv"), [("a", 1)])
+    for split in (False, True):
+        persons = xml.xml_to_avro(spark, f"{inbox}/**.xml", f"{tmp_path}/{split}", split=split)
+        assert_same_rows(persons, [("b", 2)])
+    for pattern in ("*.none", "**.none"):
+        with pytest.raises(FileNotFoundError, match="Nothing matches"):
+            text.scan_text(spark, f"{inbox}/{pattern}")
+
+
 def test_sources_get_a_subfolder_each_and_their_name_on_rejects(spark, tmp_path):
     contents = {"a.csv": "a;1\nx", "b.xml": persons_xml(("b", 2)), "c.xml": ""}
     inbox = put_files(tmp_path / "in", contents)
