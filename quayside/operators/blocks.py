@@ -9,7 +9,6 @@ never meets in one task. Only the text between two neighbouring boundaries must
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import decode_utf8, split_lines, utf16_length
 from quayside.layouts import PERSON_LINES, PERSON_XML, DelimitedLayout, XmlLayout
 from quayside.operators import xml
-from quayside.operators.delimited import parse_lines
+from quayside.operators.delimited import flag_bad_lines
 from quayside.operators.running_totals import with_running_total
 from quayside.workspace import checkpoint
 
@@ -28,6 +27,8 @@ RUN_BITS = 11
 # which saves a pass over the blocks.
 SPAN = "span"
 
+_SEGMENT = ["file_path", "block_no", "position"]
+
 # The character set in which each byte is one character, so that patterns can be run over bytes.
 _BYTEWISE = "ISO-8859-1"
 
@@ -53,7 +54,8 @@ def _cut(fragments: DataFrame, boundary: str, spacing: int) -> DataFrame:
     """Cut each fragment at its first and last boundary into a head, a whole middle and a tail.
 
     `opens` and `closes` tell whether a fragment is known to start and to end at a boundary.
-    `position` orders the fragments that start in the same block.
+    `position` orders the fragments that start in the same block; `spacing` leaves room between
+    them for the cuts of later levels.
     """
     data, first, last = F.col("data"), F.col("first"), F.col("last")
 
@@ -143,39 +145,48 @@ def to_lines(blocks: DataFrame, *, run_bits: int = RUN_BITS) -> DataFrame:
     return segments.select("file_path", F.explode(_segment_lines()).alias("line_text"))
 
 
-def to_numbered_lines(
-    blocks: DataFrame,
-    pick: Callable[[DataFrame], DataFrame] = lambda lines: lines,
-    *,
-    run_bits: int = RUN_BITS,
-) -> DataFrame:
-    """The lines that `pick` keeps, each with its `line_no` among all lines of its file, from 1.
-
-    Only those lines and one count per segment are shuffled to work out the numbers.
-    """
-    levels = _count_levels(blocks, run_bits)
+def _lines_in_segments(blocks: DataFrame, levels: int, run_bits: int) -> DataFrame:
+    """Each line as the `nth`, from 0, of the `n_lines` of its segment."""
     segments = _realign(blocks, _LINE_BOUNDARY, levels, run_bits)
-    segment = ["file_path", "block_no", "position"]
-    counts = checkpoint(segments.select(*segment, F.size(_segment_lines()).alias("n_lines")))
+    split = segments.select(*_SEGMENT, _segment_lines().alias("lines"))
+    # Ahead of a plain explode, Spark would split each segment once more to see that it has lines.
+    lines = split.withColumn("n_lines", F.size("lines")).select(
+        *_SEGMENT, "n_lines", F.posexplode_outer("lines").alias("nth", "line_text")
+    )
+    return lines.where(F.col("nth").isNotNull())
+
+
+def _number(lines: DataFrame, sizes: DataFrame, levels: int, run_bits: int) -> DataFrame:
+    """Give some lines their `line_no`, knowing the `n_lines` of every segment."""
     starts = with_running_total(
-        counts, "file_path", segment[1:], "n_lines", levels=levels, range_bits=run_bits
+        sizes, "file_path", _SEGMENT[1:], "n_lines", levels=levels, range_bits=run_bits
     )
-    lines = segments.select(*segment, F.posexplode(_segment_lines()).alias("nth", "line_text"))
     line_no = F.col("preceding") + F.col("nth") + 1
-    numbered = pick(lines).join(starts, segment)
-    return numbered.select("file_path", line_no.alias("line_no"), "line_text")
+    return lines.join(starts, _SEGMENT).select("file_path", line_no.alias("line_no"), "line_text")
+
+
+def _segment_sizes(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("nth") == 0).select(*_SEGMENT, "n_lines")
+
+
+def to_numbered_lines(blocks: DataFrame, *, run_bits: int = RUN_BITS) -> DataFrame:
+    """Like `to_lines`, with each line's `line_no` in its file, from 1."""
+    levels = _count_levels(blocks, run_bits)
+    lines = _lines_in_segments(blocks, levels, run_bits)
+    return _number(lines, checkpoint(_segment_sizes(lines)), levels, run_bits)
 
 
 def locate_bad_lines(
     blocks: DataFrame, layout: DelimitedLayout = PERSON_LINES, *, run_bits: int = RUN_BITS
 ) -> DataFrame:
-    """The `file_path`, `line_no` and `line_text` of every line that does not parse."""
-
-    def bad_lines(lines: DataFrame) -> DataFrame:
-        bad = parse_lines(lines, layout).where(F.col("problem").isNotNull())
-        return bad.withColumnRenamed("rejected_text", "line_text").select(*lines.columns)
+    """The `file_path`, `line_no` and `line_text` of every line that does not parse.
 
-    return to_numbered_lines(blocks, bad_lines, run_bits=run_bits)
+    Only those lines and one row per segment are kept to work out the numbers.
+    """
+    levels, is_bad = _count_levels(blocks, run_bits), F.col("is_bad")
+    lines = flag_bad_lines(_lines_in_segments(blocks, levels, run_bits), layout)
+    kept = checkpoint(lines.where(is_bad | (F.col("nth") == 0)))
+    return _number(kept.where(is_bad), _segment_sizes(kept), levels, run_bits)
 
 
 def measure_files(blocks: DataFrame, *, run_bits: int = RUN_BITS) -> DataFrame:

@@ -91,6 +91,12 @@ def parse_lines(lines: DataFrame, layout: DelimitedLayout = PERSON_LINES) -> Dat
     return classified.withColumns(columns).drop("_fields", "line_text")
 
 
+def flag_bad_lines(lines: DataFrame, layout: DelimitedLayout = PERSON_LINES) -> DataFrame:
+    """Add `is_bad`: whether a line is neither valid nor empty."""
+    is_bad = F.coalesce(F.col("problem") != EMPTY, F.lit(False))
+    return _classify(lines, layout).select(*lines.columns, is_bad.alias("is_bad"))
+
+
 def count_lines(documents: DataFrame, layout: DelimitedLayout = PERSON_LINES) -> DataFrame:
     """Replace each document's `raw_text` by how many valid and bad lines it has."""
     lines = F.array_remove(split_lines(F.coalesce("raw_text", F.lit(""))), "")
