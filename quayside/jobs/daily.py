@@ -16,7 +16,7 @@ from quayside.operators.schemas import conform
 from quayside.operators.xml import parse_records
 from quayside.sinks.avro import write_avro
 from quayside.sinks.quarantine import screened
-from quayside.sources.files import Source, read_documents
+from quayside.sources.files import Source, find_files, read_documents
 from quayside.sources.shards import read_avro
 
 DAY = T.StructField("delivery_date", T.DateType())
@@ -72,7 +72,7 @@ def rerun_day(
     avro = AvroLayout(layout.schema, record_name)
     midnight, modified_at = datetime.combine(day, time(), UTC), F.col("modified_at")
     on_day = (modified_at >= midnight) & (modified_at < midnight + timedelta(days=1))
-    documents = read_documents(spark, source, compression, pick=lambda files: files.where(on_day))
+    documents = read_documents(spark, find_files(spark, source).where(on_day), compression)
     parsed = parse_records(documents.select("file_path", "raw_text"), layout)
 
     store, subfolder = storage.Store(spark, output), f"{DAY.name}={day.isoformat()}"

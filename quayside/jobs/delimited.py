@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.layouts import LINE_RECORD_NAME, PERSON_LINES, AvroLayout, DelimitedLayout
 from quayside.operators.compression import Compression
-from quayside.operators.delimited import file_verdicts, parse_lines
-from quayside.operators.partitioning import broadcast_if_small
+from quayside.operators.delimited import file_verdicts, parse_lines, without_files
 from quayside.operators.rejects import accepted, rejected
 from quayside.sinks.avro import write_avro
 from quayside.sinks.quarantine import quarantine, screened
@@ -60,8 +59,8 @@ def clean_files_to_avro(
     verdicts = checkpoint(file_verdicts(lines, layout))
     quarantine(verdicts, output)
 
-    failed_paths = broadcast_if_small(rejected(verdicts).select("file_path"))
-    records = accepted(parse_lines(lines.join(failed_paths, "file_path", "left_anti"), layout))
+    clean_lines = without_files(lines, rejected(verdicts).select("file_path"))
+    records = accepted(parse_lines(clean_lines, layout))
     write_avro(records, output, AvroLayout(layout.schema, record_name))
 
     is_clean = F.col("problem").isNull()

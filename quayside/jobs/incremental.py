@@ -14,13 +14,13 @@ from pyspark.sql import types as T
 
 from quayside.layouts import PERSON_XML, RECORD_XML, XML_RECORD_NAME, AvroLayout, XmlLayout
 from quayside.operators.compression import Compression
-from quayside.operators.partitioning import broadcast_if_small
+from quayside.operators.partitioning import fits_broadcast
 from quayside.operators.rejects import accepted
 from quayside.operators.xml import explode_records, parse_documents
 from quayside.sinks.avro import write_avro
 from quayside.sinks.batches import DATA, QUARANTINE, BatchedOutput
 from quayside.sinks.quarantine import write_rejects
-from quayside.sources.files import Source, read_documents
+from quayside.sources.files import Source, find_files, read_documents
 from quayside.workspace import cached
 
 LEDGER = "ledger"
@@ -44,17 +44,16 @@ def _handle_new_files(
     A source that has files, but no new one, is a repeat of an earlier run and changes nothing.
     """
     batch_no = batches.n_batches()
-
-    def not_handled(files: DataFrame) -> DataFrame:
-        if batch_no == 0:
-            return files
+    new_files = files = find_files(batches.spark, source)
+    if batch_no > 0:
         # Paths alone meet the ledger, so content is shuffled only if very many paths are new.
         new_paths = files.select("file_path").join(read_ledger(batches), "file_path", "left_anti")
-        return files.join(broadcast_if_small(new_paths), "file_path", "left_semi")
+        new_paths = new_paths.hint("broadcast" if fits_broadcast(new_paths) else "merge")
+        new_files = files.join(new_paths, "file_path", "left_semi")
 
-    documents = read_documents(batches.spark, source, compression, pick=not_handled)
+    documents = read_documents(batches.spark, new_files, compression)
     with cached(parse_documents(documents.select("file_path", "raw_text"), layout)) as parsed:
-        if parsed.count() == 0 and (isinstance(source, str) or not source.isEmpty()):
+        if parsed.count() == 0 and not files.isEmpty():
             return
         is_sound = F.col("problem").isNull()
         entries = parsed.select(

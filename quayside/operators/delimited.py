@@ -13,11 +13,14 @@ from pyspark.sql import types as T
 from quayside.functions.text import quote_regex, split_lines
 from quayside.functions.values import is_integer
 from quayside.layouts import PERSON_LINES, DelimitedLayout
+from quayside.operators.partitioning import BROADCAST_BYTES, fits_broadcast
 from quayside.operators.rejects import UNREADABLE
 from quayside.operators.text import drop_empty_lines
 
 EMPTY = "empty"
 
+_LINE_RANGE_BITS = 16
+
 
 def _split_fields(line: Column, layout: DelimitedLayout) -> Column:
     """The fields of a line as written. A lone quote stands for a field that is badly quoted."""
@@ -129,6 +132,22 @@ def file_verdicts(lines: DataFrame, layout: DelimitedLayout = PERSON_LINES) -> D
     )
 
 
+def without_files(
+    lines: DataFrame, paths: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The numbered lines of all files but those in `paths`.
+
+    If the paths are too many to broadcast, the join is by path and range of line numbers, so that
+    even the largest file is divided among tasks.
+    """
+    if fits_broadcast(paths, broadcast_bytes):
+        return lines.join(F.broadcast(paths), "file_path", "left_anti")
+    ranged = lines.withColumn("_range", F.shiftright("line_no", _LINE_RANGE_BITS))
+    key = ["file_path", "_range"]
+    unwanted = ranged.select(*key).distinct().join(paths.hint("merge"), "file_path")
+    return ranged.join(unwanted.hint("merge"), key, "left_anti").drop("_range")
+
+
 def reject_report(lines: DataFrame, layout: DelimitedLayout = PERSON_LINES) -> DataFrame:
     """Per `folder`: how many lines convert, why the others do not, and how many files have any."""
     problem = F.col("problem")

@@ -44,11 +44,8 @@ def ordered_share(rows: DataFrame, column: str, n_shares: int) -> Column:
     return sum(((F.col(column) > int(limit)).cast("int") for limit in limits), F.lit(0))
 
 
-def broadcast_if_small(keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure one column of join keys, and mark it for broadcast only if it is within `limit`.
-
-    Larger sets are joined by shuffle, where adaptive execution splits oversized partitions.
-    """
+def fits_broadcast(keys: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure whether one column of join keys takes no more than `limit` bytes."""
     (column,) = keys.columns
-    n_bytes = keys.agg(F.sum(F.octet_length(column) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return F.broadcast(keys) if (n_bytes or 0) <= limit else keys.hint("merge")
+    (n_bytes,) = keys.agg(F.sum(F.octet_length(column) + _ROW_OVERHEAD_BYTES)).first()
+    return (n_bytes or 0) <= limit

@@ -40,6 +40,9 @@ _OPEN_COST_BYTES = 256 * 1024
 
 def _deal_out(parts: DataFrame, n_bytes: Column, *keys: str) -> DataFrame:
     """Divide files or byte ranges over as many tasks as their size calls for."""
+    if parts.isStreaming:
+        # A stream of files comes packed by size.
+        return parts
     cost = F.coalesce(n_bytes, F.lit(0)) + _OPEN_COST_BYTES
     n_parts, total = parts.agg(F.count("*"), F.coalesce(F.sum(cost), F.lit(0))).first()
     cores = parts.sparkSession.sparkContext.defaultParallelism

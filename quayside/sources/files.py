@@ -1,7 +1,8 @@
-"""Reading files whole, by line or by byte range.
+"""Reading files whole, by line, by byte range or by XML record.
 
-A `Source` is either a file pattern, as a path or storage URI, or a DataFrame that already holds
-the files in one of the shapes that `quayside.operators` describes. Jobs take either.
+A `Source` is a file pattern, as a path or storage URI, or a DataFrame. That may be a listing of
+the files to read, with `file_path`, `size_bytes` and `modified_at`, or hold their content already
+in one of the shapes that `quayside.operators` describes. Jobs take any of these.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ log = logging.getLogger(__name__)
 
 Source = str | DataFrame
 
-# Chooses among files by `file_path` or `modified_at`, before any of them is opened.
-Pick = Callable[[DataFrame], DataFrame]
-
 # Names that Spark passes over, cannot express as a path, or takes for one of its own codecs.
 _NAME_SPARK_MISREADS = r"(?i)/[_.]|\._COPYING_|:|\.(gzip|lz4|snappy|zstd?)\z"
 
@@ -36,14 +34,21 @@ def _is_plain(compression: Compression) -> Column:
     return codec_for(F.col("file_path"), compression) == "none"
 
 
-def _resolve(spark: SparkSession, source: Source) -> Source:
-    """A pattern in full. In a store that only Hadoop knows, Spark's scan of it instead."""
+def _is_listing(files: DataFrame) -> bool:
+    return not {"raw_bytes", "raw_text", "line_text"}.intersection(files.columns)
+
+
+def find_files(spark: SparkSession, source: Source) -> DataFrame:
+    """A source as a DataFrame, from which files can be picked before any of them is opened.
+
+    A pattern gives its listing or, in a store that only Hadoop knows, Spark's scan of it.
+    """
     if isinstance(source, DataFrame):
         return source
     pattern = qualify(spark, source)
     if is_listable(pattern):
-        return pattern
-    log.warning("Empty and hidden files are not seen, and files are read whole, in %s", pattern)
+        return list_files(spark, pattern)
+    log.warning("Empty and hidden files are not seen in %s", pattern)
     try:
         files = scan_files(spark.read, pattern)
         if not files.isEmpty():
@@ -54,27 +59,22 @@ def _resolve(spark: SparkSession, source: Source) -> Source:
     raise FileNotFoundError(f"Nothing matches {pattern}")
 
 
-def _all_files(files: DataFrame) -> DataFrame:
-    return files
-
-
-def read_files(
-    spark: SparkSession, source: Source, compression: Compression = "auto", pick: Pick = _all_files
-) -> DataFrame:
+def read_files(spark: SparkSession, source: Source, compression: Compression = "auto") -> DataFrame:
     """One row per file with its opened `raw_bytes`. Each file must fit in a task's memory."""
-    source = _resolve(spark, source)
-    if isinstance(source, str):
-        return fetch_files(pick(list_files(spark, source)), compression)
-    return decompress(pick(source), compression).drop("codec")
+    files = find_files(spark, source)
+    if _is_listing(files):
+        return fetch_files(files, compression)
+    return decompress(files, compression).drop("codec")
 
 
 def read_documents(
-    spark: SparkSession, source: Source, compression: Compression = "auto", pick: Pick = _all_files
+    spark: SparkSession, source: Source, compression: Compression = "auto"
 ) -> DataFrame:
     """One row per file with its decoded `raw_text`."""
-    if isinstance(source, DataFrame) and "raw_text" in source.columns:
-        return pick(source)
-    return text.to_documents(read_files(spark, source, compression, pick))
+    files = find_files(spark, source)
+    if "raw_text" in files.columns:
+        return files
+    return text.to_documents(read_files(spark, files, compression))
 
 
 def read_blocks(
@@ -84,14 +84,14 @@ def read_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Files of any size as numbered blocks of `raw_bytes`. An unreadable file fails the run."""
-    source = _resolve(spark, source)
-    if isinstance(source, str):
-        return fetch_blocks(list_files(spark, source), compression, block_bytes)
-    if "block_no" in source.columns:
-        return source
-    files = fail_on_reject(text.flag_unreadable(decompress(source, compression)))
+    files = find_files(spark, source)
+    if _is_listing(files):
+        return fetch_blocks(files, compression, block_bytes)
+    if "block_no" in files.columns:
+        return files
+    opened = fail_on_reject(text.flag_unreadable(decompress(files, compression)))
     block_no = F.lit(0).cast("long").alias("block_no", metadata={blocks.SPAN: 0})
-    return files.select("file_path", block_no, "raw_bytes")
+    return opened.select("file_path", block_no, "raw_bytes")
 
 
 def read_records(
@@ -126,18 +126,23 @@ def _exact_scan(listing: DataFrame, pattern: str, compression: Compression) -> D
     return scan if len(scan._jdf.inputFiles()) == n_files else None
 
 
-def _fetch_any_lines(
-    listing: DataFrame,
+def _lines_of(
+    files: DataFrame,
     compression: Compression,
     block_bytes: int,
     from_blocks: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Lines from byte ranges for the large plain files, and from one task each for the others."""
+    """Lines by way of `from_blocks` for large plain files, and from one task for any other."""
+    if "block_no" in files.columns:
+        return from_blocks(files)
+    if not _is_listing(files):
+        documents = read_documents(files.sparkSession, files, compression)
+        return text.to_lines(documents.select("file_path", "raw_text"))
     is_large = _is_plain(compression) & (F.coalesce("size_bytes", F.lit(0)) > block_bytes)
-    lines = fetch_lines(listing.where(~is_large), compression, block_bytes)
-    if listing.where(is_large).isEmpty():
+    lines = fetch_lines(files.where(~is_large), compression, block_bytes)
+    if files.where(is_large).isEmpty():
         return lines
-    large = from_blocks(fetch_blocks(listing.where(is_large), compression, block_bytes))
+    large = from_blocks(fetch_blocks(files.where(is_large), compression, block_bytes))
     return large.unionByName(lines.select(*large.columns))
 
 
@@ -152,19 +157,14 @@ def read_lines(
     In the usual case of plain files with ordinary names this is Spark's own text scan, for which
     a read error that outlasts the retries fails the run.
     """
-    source = _resolve(spark, source)
+    files = find_files(spark, source)
+    if "line_text" in files.columns:
+        return files
     if isinstance(source, str):
-        listing = list_files(spark, source)
-        lines = _exact_scan(listing, source, compression)
-        if lines is None:
-            lines = _fetch_any_lines(listing, compression, block_bytes, blocks.to_lines)
-    elif "line_text" in source.columns:
-        return source
-    elif "block_no" in source.columns:
-        lines = blocks.to_lines(source)
-    else:
-        lines = text.to_lines(read_documents(spark, source, compression))
-    return lines.select("file_path", "line_text")
+        scan = _exact_scan(files, qualify(spark, source), compression)
+        if scan is not None:
+            return scan
+    return _lines_of(files, compression, block_bytes, blocks.to_lines).drop("line_no")
 
 
 def read_numbered_lines(
@@ -174,12 +174,7 @@ def read_numbered_lines(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Like `read_lines`, with each line's `line_no`. For large files that costs a shuffle."""
-    source = _resolve(spark, source)
-    if isinstance(source, str):
-        listing = list_files(spark, source)
-        return _fetch_any_lines(listing, compression, block_bytes, blocks.to_numbered_lines)
-    if "line_no" in source.columns:
-        return source
-    if "block_no" in source.columns:
-        return blocks.to_numbered_lines(source)
-    return text.to_lines(read_documents(spark, source, compression))
+    files = find_files(spark, source)
+    if "line_no" in files.columns:
+        return files
+    return _lines_of(files, compression, block_bytes, blocks.to_numbered_lines)

@@ -45,6 +45,7 @@ def scan_files(reader: DataFrameReader | DataStreamReader, pattern: str) -> Data
     return scan.where(matches_pattern(path, pattern)).select(
         path,
         parent_folder(path).alias("folder"),
+        F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("raw_bytes"),
     )

@@ -24,35 +24,34 @@ from quayside.layouts import (
 from quayside.operators.compression import Compression
 from quayside.operators.delimited import parse_lines
 from quayside.operators.rejects import UNREADABLE, accepted
-from quayside.operators.text import to_lines
-from quayside.operators.xml import parse_records
 from quayside.sinks.avro import write_avro
 from quayside.sinks.batches import DATA, QUARANTINE, BatchedOutput
 from quayside.sinks.quarantine import write_rejects
 from quayside.sinks.text import as_lines, write_lines
-from quayside.sources.files import Source
+from quayside.sources.files import Source, read_lines, read_numbered_lines, read_records
 from quayside.sources.shards import read_avro, read_text_shards
 from quayside.streaming.first_reports import is_report_stream, run_on_first_reports
-from quayside.streaming.watch import DEFAULT_POLLING, Polling, run_stream, watch_documents
+from quayside.streaming.watch import DEFAULT_POLLING, Polling, as_stream, run_stream
 from quayside.workspace import cached
 
 
 def _append(
-    documents: DataFrame,
+    spark: SparkSession,
+    source: Source,
     output: str,
     parse: Callable[[DataFrame], DataFrame],
     write: Callable[[DataFrame, str], None],
     polling: Polling,
 ) -> BatchedOutput:
-    batches = BatchedOutput(documents.sparkSession, output)
+    files, batches = as_stream(spark, source), BatchedOutput(spark, output)
 
-    def write_batch(new_documents: DataFrame, batch_no: int) -> None:
-        with cached(parse(new_documents.select("file_path", "raw_text"))) as rows:
+    def write_batch(new_files: DataFrame, batch_no: int) -> None:
+        with cached(parse(new_files)) as rows:
             write(accepted(rows), batches.folder(DATA, batch_no))
             write_rejects(rows, batches.folder(QUARANTINE, batch_no))
 
-    run = run_on_first_reports if is_report_stream(documents) else run_stream
-    run(documents, batches, write_batch, polling)
+    run = run_on_first_reports if is_report_stream(files) else run_stream
+    run(files, batches, write_batch, polling)
     return batches
 
 
@@ -64,18 +63,17 @@ def store_lines(
     compression: Compression = "auto",
     polling: Polling = DEFAULT_POLLING,
 ) -> DataFrame:
-    """Append every line of each new text file, with its path and number, as Parquet."""
+    """Append every line of each new text file, with its path, as Parquet."""
 
-    def parse(documents: DataFrame) -> DataFrame:
+    def parse(files: DataFrame) -> DataFrame:
         problem = F.when(F.col("line_text").isNull(), UNREADABLE)
-        return to_lines(documents).withColumn("problem", problem)
+        return read_lines(spark, files, compression).withColumn("problem", problem)
 
     def write(lines: DataFrame, folder: str) -> None:
         lines.write.parquet(folder)
 
-    batches = _append(watch_documents(spark, source, compression), output, parse, write, polling)
-    schema = "file_path STRING, line_no BIGINT, line_text STRING"
-    return batches.read_parquet(batches.folders(), schema)
+    batches = _append(spark, source, output, parse, write, polling)
+    return batches.read_parquet(batches.folders(), "file_path STRING, line_text STRING")
 
 
 def csv_to_avro(
@@ -91,11 +89,10 @@ def csv_to_avro(
     """Append the valid lines of each new delimited file as Avro records."""
     avro = AvroLayout(layout.schema, record_name)
 
-    def parse(documents: DataFrame) -> DataFrame:
-        return parse_lines(to_lines(documents), layout)
+    def parse(files: DataFrame) -> DataFrame:
+        return parse_lines(read_numbered_lines(spark, files, compression), layout)
 
-    documents = watch_documents(spark, source, compression)
-    batches = _append(documents, output, parse, partial(write_avro, layout=avro), polling)
+    batches = _append(spark, source, output, parse, partial(write_avro, layout=avro), polling)
     return read_avro(spark, *batches.folders(), layout=avro)
 
 
@@ -107,13 +104,13 @@ def xml_to_avro(
     layout: XmlLayout = PERSON_XML,
     record_name: str = XML_RECORD_NAME,
     compression: Compression = "auto",
+    split: bool = False,
     polling: Polling = DEFAULT_POLLING,
 ) -> DataFrame:
     """Append the records of each new XML file as Avro records."""
     avro = AvroLayout(layout.schema, record_name)
-    documents = watch_documents(spark, source, compression)
-    parse = partial(parse_records, layout=layout)
-    batches = _append(documents, output, parse, partial(write_avro, layout=avro), polling)
+    parse = partial(read_records, spark, layout=layout, compression=compression, split=split)
+    batches = _append(spark, source, output, parse, partial(write_avro, layout=avro), polling)
     return read_avro(spark, *batches.folders(), layout=avro)
 
 
@@ -125,6 +122,7 @@ def xml_to_csv(
     layout: XmlLayout = PERSON_XML,
     separator: str = ";",
     compression: Compression = "auto",
+    split: bool = False,
     polling: Polling = DEFAULT_POLLING,
 ) -> DataFrame:
     """Append the records of each new XML file as unquoted delimited lines."""
@@ -132,6 +130,6 @@ def xml_to_csv(
     def write(records: DataFrame, folder: str) -> None:
         write_lines(as_lines(records, separator, *layout.schema.names), folder)
 
-    documents = watch_documents(spark, source, compression)
-    batches = _append(documents, output, partial(parse_records, layout=layout), write, polling)
+    parse = partial(read_records, spark, layout=layout, compression=compression, split=split)
+    batches = _append(spark, source, output, parse, write, polling)
     return read_text_shards(spark, *batches.folders())

@@ -18,8 +18,8 @@ from quayside.operators.xml_audits import read_totals
 from quayside.sinks.batches import DATA, QUARANTINE, REWRITE_EVERY, BatchedOutput, RunningTable
 from quayside.sinks.quarantine import write_rejects
 from quayside.sinks.text import as_lines, write_lines
-from quayside.sources.files import Source
-from quayside.streaming.watch import DEFAULT_POLLING, Polling, run_stream, watch_documents
+from quayside.sources.files import Source, read_documents
+from quayside.streaming.watch import DEFAULT_POLLING, Polling, as_stream, run_stream
 from quayside.workspace import cached
 
 
@@ -55,8 +55,8 @@ def count_records(
     Each batch publishes the counts it changed, and every `rewrite_every` batches all of them. On
     ending, the job writes `value,count` lines to `<output>/lines/after=<number of batches>`.
     """
-    documents = watch_documents(spark, source, compression).select("file_path", "raw_text")
-    records = parse_records(documents, layout.only(key))
+    documents = read_documents(spark, as_stream(spark, source), compression)
+    records = parse_records(documents.select("file_path", "raw_text"), layout.only(key))
     updates = count_keeping_rejects(records, key, name="n_records")
     counts = record_counts_table(spark, output, layout=layout, key=key)
     batches = counts.output
@@ -87,8 +87,9 @@ def scan_xml(
     polling: Polling = DEFAULT_POLLING,
 ) -> DataFrame:
     """Parse XML files as they arrive, and keep running read totals per `folder`."""
-    documents = watch_documents(spark, source, compression).select("folder", "raw_text")
-    updates = read_totals(parse_documents(documents, layout), layout, "folder")
+    documents = read_documents(spark, as_stream(spark, source), compression)
+    parsed = parse_documents(documents.select("folder", "raw_text"), layout)
+    updates = read_totals(parsed, layout, "folder")
 
     batches = BatchedOutput(spark, output)
     merge = partial(_latest, key="folder", counter="n_files")

@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
-from quayside.operators.compression import Compression
 from quayside.session import overridden
 from quayside.sinks.batches import BatchedOutput
-from quayside.sources.files import Source, read_documents
-from quayside.sources.listing import qualify
+from quayside.sources.files import Source
+from quayside.sources.listing import is_listable, qualify
 from quayside.sources.native import scan_files
 
 # By default Spark ignores a new file that is a week older than the newest one it has seen.
@@ -57,15 +56,15 @@ def watch_files(spark: SparkSession, pattern: str, max_batch_bytes: int | None =
     reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
     if max_batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return scan_files(reader, qualify(spark, pattern))
+    pattern = qualify(spark, pattern)
+    files = scan_files(reader, pattern)
+    # Left as a listing, files can be streamed through or split, and reported if unreadable.
+    return files.drop("raw_bytes") if is_listable(pattern) else files
 
 
-def watch_documents(
-    spark: SparkSession, source: Source, compression: Compression = "auto"
-) -> DataFrame:
-    """A stream of decoded files, from a pattern or from a stream of files."""
-    files = watch_files(spark, source) if isinstance(source, str) else source
-    return read_documents(spark, files, compression)
+def as_stream(spark: SparkSession, source: Source) -> DataFrame:
+    """A source that any reader of `quayside.sources.files` takes, as a stream."""
+    return watch_files(spark, source) if isinstance(source, str) else source
 
 
 def run_stream(

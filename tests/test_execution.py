@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from quayside import workspace
 from quayside.layouts import PERSON_XML
 from quayside.operators import partitioning
+from quayside.operators.delimited import without_files
 from quayside.operators.xml import parse_records
 from quayside.plans import combined, delimited, large_files, listings, text, xml
 from quayside.session import overridden
 from quayside.sources.tables import read_table
-from tests.helpers import physical_plan
+from tests.helpers import assert_same_rows, physical_plan
 
 
 def n_shuffles(plan: str) -> int:
@@ -87,10 +88,13 @@ def test_only_a_table_with_too_few_splits_is_spread(spark):
     assert (partitioning.spread(middling, "id") is middling) == (cores == 1)
 
 
-def test_keys_are_broadcast_only_if_they_measure_small(spark):
-    keys = spark.range(100).select(F.col("id").cast("string"))
-    for limit, join in [(10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")]:
-        assert join in physical_plan(keys.join(partitioning.broadcast_if_small(keys, limit), "id"))
+def test_paths_are_broadcast_only_if_they_measure_small(spark):
+    lines = spark.range(300_000).selectExpr("string(least(id, 9)) AS file_path", "id AS line_no")
+    paths = spark.range(8, 10).select(F.col("id").cast("string").alias("file_path"))
+    for limit, is_broadcast in [(10**6, True), (10, False)]:
+        kept = without_files(lines, paths, broadcast_bytes=limit)
+        assert ("Broadcast" in physical_plan(kept)) == is_broadcast
+        assert_same_rows(kept, [(str(n), n) for n in range(8)])
 
 
 def test_work_and_checkpoints_go_to_the_folder_that_the_session_names(spark):
