@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.counting import count_values
+from quayside.operators.partitioning import lookup_join
 from quayside.workspace import checkpoint
 
 PLAUSIBLE_AGES = (0, 120)
@@ -20,7 +21,7 @@ def _given_name(name: Column) -> Column:
     return F.regexp_extract(F.lower(after_comma), r"[\p{L}\p{M}]+", 0)
 
 
-def _training_sums(histogram: DataFrame, is_learned: Column) -> DataFrame:
+def _training_sums(histogram: DataFrame, is_learned: Column, n_rows: int) -> DataFrame:
     """For each pair of given name and first word, the `size` and `total` of three sets of labels.
 
     They are those of the `pair` itself, of its `given` name and of its first `word`.
@@ -33,11 +34,10 @@ def _training_sums(histogram: DataFrame, is_learned: Column) -> DataFrame:
     )
     moments = ("size", "total", "squares")
     sums = F.struct(*(F.sum(name).alias(name) for name in moments))
-    return (
-        pairs.select("given_name", "first_word", F.struct(*moments).alias("pair"))
-        .join(pairs.groupBy("given_name").agg(sums.alias("given")), "given_name")
-        .join(pairs.groupBy("first_word").agg(sums.alias("word")), "first_word")
-    )
+    joined = pairs.select("given_name", "first_word", F.struct(*moments).alias("pair"))
+    for key, name in [("given_name", "given"), ("first_word", "word")]:
+        joined = lookup_join(joined, pairs.groupBy(key).agg(sums.alias(name)), [key], n_rows=n_rows)
+    return joined
 
 
 def _overall_prior(sums: DataFrame) -> tuple[float | None, float]:
@@ -133,9 +133,9 @@ def estimate_ages(persons: DataFrame, is_training: Column) -> DataFrame:
 
     is_learned = F.col("training") & label.isNotNull()
     is_held_out = ~F.col("training") & label.isNotNull()
-    sums = checkpoint(_training_sums(histogram, is_learned))
-    # A common given name makes this join lopsided, which adaptive execution splits.
-    informed = histogram.join(sums, list(features))
+    n_rows = histogram.count()
+    sums = checkpoint(_training_sums(histogram, is_learned, n_rows))
+    informed = lookup_join(histogram, sums, list(features), n_rows=n_rows)
     estimate, baseline = _fit(sums, informed.where(is_learned))
 
     def summed(value: Column, where: Column) -> Column:

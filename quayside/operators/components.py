@@ -9,21 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.partitioning import lookup_join
 from quayside.workspace import checkpoint
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Hook each node's higher neighbours to the lowest node it knows."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    hooked = edges.join(lowest, F.col("low") == F.col("node"), "left")
-    return hooked.select("high", F.coalesce("lowest", "low").alias("low"))
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    hooked = lookup_join(edges, lowest, ["low"], "left", n_rows=n_edges)
+    return hooked.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Hook each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    hooked = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(hooked.alias("high"), F.col("lowest").alias("low"))
+    hooked = lookup_join(edges, lowest, ["high"], n_rows=n_edges)
+    other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return hooked.select(other_end.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -43,7 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     edges = checkpoint(edges.distinct())
+    n_edges = edges.count()
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)).distinct())
+        edges = checkpoint(_small_star(_large_star(edges, n_edges), n_edges))
     centres = edges.select("low").distinct().select("low", "low")
     return edges.select("high", "low").union(centres).toDF("node", "component")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 
 _MIN_TASK_BYTES = 256 * 1024
 _ROW_OVERHEAD_BYTES = 48
+_ROWS_PER_KEY = 4_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,3 +52,20 @@ def fits_broadcast(keys: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     (column,) = keys.columns
     (n_bytes,) = keys.agg(F.sum(F.octet_length(column) + _ROW_OVERHEAD_BYTES)).first()
     return (n_bytes or 0) <= limit
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", *, n_rows: int
+) -> DataFrame:
+    """Join up to `n_rows` distinct rows to a `table` with one row per key, splitting hot keys.
+
+    Rows are salted so that a few million at most share a key and salt, and a table row is
+    copied only for the salts that its key occurs with. Adaptive execution would not do this, as it
+    leaves a join alone when one side comes straight from an aggregation.
+    """
+    n_salts = math.ceil(n_rows / _ROWS_PER_KEY)
+    if n_salts <= 1:
+        return rows.join(table, keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(n_salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

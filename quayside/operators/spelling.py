@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.components import connected_components
+from quayside.operators.partitioning import lookup_join
 from quayside.workspace import checkpoint
 
 WINDOW_CHARS = 64
@@ -80,7 +81,8 @@ def group_spellings(
             F.sum(count).alias("group_count"),
         )
     )
-    return numbered.join(components.join(groups, "component"), "id", "left").select(
+    members = lookup_join(components, groups, ["component"], n_rows=components.count())
+    return numbered.join(members, "id", "left").select(
         key,
         count,
         F.coalesce("group_leader", key).alias("group_leader"),

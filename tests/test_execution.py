@@ -97,6 +97,17 @@ def test_paths_are_broadcast_only_if_they_measure_small(spark):
         assert_same_rows(kept, [(str(n), n) for n in range(8)])
 
 
+def test_a_lookup_join_divides_a_hot_key_among_tasks_and_loses_nothing(spark):
+    rows = spark.range(6000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    table = spark.range(3000).selectExpr("id AS key", "-id AS value")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, unaided):
+        joined = partitioning.lookup_join(rows, table, ["key"], "left", n_rows=10**9)
+        assert_same_rows(joined, rows.join(table, "key", "left"))
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert per_task.agg(F.max("count")).first()[0] < 1500
+
+
 def test_work_and_checkpoints_go_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
     first, second = (workspace.work_folder(spark, "label") for _ in range(2))
