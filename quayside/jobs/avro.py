@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from quayside import storage
 from quayside.layouts import AVRO_FORMAT, AvroLayout
+from quayside.operators.counting import count_values
 from quayside.operators.partitioning import TASK_BYTES
 from quayside.operators.schemas import conform
 from quayside.session import overridden
@@ -48,6 +49,19 @@ def load_sources(
     return read_avro(spark, output, layout=layout, subfolders=SOURCE)
 
 
+def count_as_read(spark: SparkSession, folders: Mapping[str, str], layout: AvroLayout) -> DataFrame:
+    """Count the distinct records of labelled folders as a reader with `layout` would see them.
+
+    This shows what a change of schema does to older files. The label is given as `written_as`.
+    """
+    labelled = [
+        read_avro(spark, folder, layout=layout).withColumn("written_as", F.lit(label))
+        for label, folder in folders.items()
+    ]
+    records = reduce(DataFrame.unionByName, labelled)
+    return count_values(records, "written_as", *layout.schema.names, name="n_records")
+
+
 def _scan(reader: DataFrameReader, file_format: str, *folders: str) -> DataFrame:
     paths = [storage.literal(folder) for folder in folders]
     return reader.format(file_format).option("recursiveFileLookup", True).load(paths)

@@ -260,6 +260,8 @@ def test_reading_avro_fills_in_missing_fields_but_keeps_stored_nulls(spark, tmp_
         folder = str(tmp_path / "-".join(names))
         write_avro(rows, folder, AvroLayout(rows.select(*names).schema))
         assert_same_rows(read_avro(spark, folder, layout=AvroLayout(PERSON)), persons)
+        counts = avro.count_as_read(spark, {"old": folder}, AvroLayout(PERSON))
+        assert_same_rows(counts, [("old", *person, 1) for person in persons])
 
 
 def test_compaction_keeps_records_and_header_in_files_near_the_target(spark, tmp_path):
