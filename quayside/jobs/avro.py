@@ -91,7 +91,8 @@ def compact(
 
     The files must share one header schema, which the new ones keep. The scan packs them into
     tasks of the target size, so no record is shuffled. The output appears only once the new files
-    have been found to hold as many records as the old ones.
+    have been found to hold as many records as the old ones. Subfolders are merged, so compact a
+    data set with `name=value` folders one folder at a time.
     """
     store = storage.Store(spark, output)
     if store.exists(output):

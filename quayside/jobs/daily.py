@@ -67,7 +67,8 @@ def rerun_day(
     """Convert the files of one day again and swap in that day's subfolder, touching no other.
 
     The swap comes only after the day has been written in full. The subfolder it displaces is kept
-    under `<output>/_replaced`, so a rerun can be undone.
+    under `<output>/_replaced`, so a rerun can be undone. If the job is stopped in the middle of
+    the swap, the day is missing until it is run again.
     """
     avro = AvroLayout(layout.schema, record_name)
     midnight, modified_at = datetime.combine(day, time(), UTC), F.col("modified_at")

@@ -33,8 +33,8 @@ class ReloadedTable:
 
     The current version is the readable report that landed last, ties going to the highest
     `arrival_id`. A batch writes only the rows of the versions it brings. The rows they replace are
-    gone for readers at once, and from the files when the table is next rewritten in full, which is
-    every `rewrite_every` batches.
+    gone for readers at once, and are left out when the table is next rewritten in full, which is
+    every `rewrite_every` batches. The folders of batches before that rewrite can then be expired.
     """
 
     def __init__(

@@ -2,6 +2,7 @@
 
 They share a few row shapes:
 
+* listings: `file_path` and `size_bytes`, but no content;
 * files: `file_path` and `raw_bytes`, which is null for an unreadable file;
 * documents: `file_path` and the decoded `raw_text`, null for an unreadable file;
 * lines: `file_path` and `line_text`, with one null line standing for an unreadable file;
