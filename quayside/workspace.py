@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Otherwise a cached shuffle keeps all its partitions, however small, and each becomes a file.
 _COALESCE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Otherwise the shuffles behind a stored table stay on disk until the JVM next collects garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Parquet otherwise buffers a hundred rows before it looks at their size, and a row may be megabytes.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "2"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster shares. Only a single-machine session may do without one."""
@@ -42,6 +48,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` to a new folder as Parquet, and return a scan of it."""
+    spark = rows.sparkSession
+    with overridden(spark, _RELEASE_SHUFFLES):
+        rows.write.options(**_LARGE_ROWS).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(storage.literal(folder))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but compressed, and later steps read only the columns they need."""
+    return write_table(rows, work_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `stored`, whose tables are removed again when the block ends."""
+    shared = shared_folder(spark)
+    with storage.Store(spark, shared).staging_folder(storage.join(shared, "tables")) as folder:
+        yield lambda rows: write_table(rows, storage.join(folder, storage.unique_name()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of `rows` among the actions of a block. Lost parts are recomputed."""
