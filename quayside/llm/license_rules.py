@@ -11,6 +11,8 @@ import re
 from dataclasses import dataclass
 from enum import IntEnum
 
+_KEYWORD = re.compile(r"[0-9]*[A-Z][A-Z0-9]*")
+
 
 class Priority(IntEnum):
     """How much a match tells. It suppresses the matches inside it that do not tell more."""
@@ -30,12 +32,12 @@ class Rule:
     priority: int = Priority.NAME
 
     def __post_init__(self) -> None:
-        if len(re.findall(r"[A-Z][A-Z0-9]*", self.signature)) != 1:
+        if len(_KEYWORD.findall(self.signature)) != 1:
             raise ValueError(f"Write exactly one word in capitals: {self.signature}")
 
     @property
     def keyword(self) -> str:
-        return re.search(r"[A-Z][A-Z0-9]*", self.signature).group().lower()
+        return _KEYWORD.search(self.signature).group().lower()
 
     def pattern(self, gap: str, word: str) -> str:
         """The regular expression, given those for the gap between words and for any word."""
