@@ -24,6 +24,8 @@ from quayside.workspace import stored
 
 PART_TURNS = 1024
 
+_LAST_TURN = 2**63 - 1
+
 # The names that chat logs commonly use for each role.
 _ROLE_SPELLINGS = {
     "system": SYSTEM,
@@ -60,26 +62,42 @@ def _turns(conversations: DataFrame) -> DataFrame:
     role = F.try_element_at(spellings, F.lower(F.trim(F.col("role").cast("string"))))
     return conversations.select(
         "conv_id",
-        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce(role, F.lit(UNKNOWN)).alias("role"),
         F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
-    ).distinct()
+    )
+
+
+def _with_span(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add the `span` of each turn: its conversation and, if that has more than `part_turns` turns,
+    which of enough equal ranges of turn numbers it is in."""
+    turns, turn = turns.withColumn("chat", F.struct("conv_id")), F.col("turn").cast("double")
+    last = F.max(F.when(F.col("turn") != _LAST_TURN, turn))
+    width = (F.coalesce(last, F.min(turn)) - F.min(turn) + 1) * part_turns / F.count("*")
+    chats = turns.groupBy("chat").agg(
+        F.count("*").alias("n"), F.min(turn).alias("first"), width.alias("width")
+    )
+    long_chats = broadcast_if_small(stored(chats.where(F.col("n") > part_turns)))
+    span = F.coalesce(F.floor((turn - F.col("first")) / F.col("width")), F.lit(0))
+    return turns.join(long_chats, "chat", "left").select(
+        F.struct("conv_id", span.alias("n")).alias("span"), "turn", "role", "text"
+    )
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """The sorted `turns` of each part, under a `key` by which the parts of a conversation sort.
 
-    A part spans `part_turns` turn numbers. Only ties can crowd it, and then each of its numbers is
-    divided further by the hash of the text.
+    A part is a span. If ties or uneven numbering crowd one, it is divided further, by turn number
+    and then by the hash of the text.
     """
-    turns = turns.withColumn("span", F.struct("conv_id", F.expr(f"turn div {part_turns}").alias("n")))
+    turns = _with_span(turns, part_turns)
     crowded = stored(turns.groupBy("span").count().where(F.col("count") > 2 * part_turns))
     lot = F.pmod(F.xxhash64("text"), F.ceil(F.col("count") / part_turns))
     key = F.struct("span", F.when(lot.isNotNull(), F.col("turn")).alias("turn"), lot.alias("lot"))
     return (
         turns.join(broadcast_if_small(crowded), "span", "left")
         .groupBy(key.alias("key"))
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
     )
 
 
@@ -152,10 +170,11 @@ def format_chats(
 ) -> DataFrame:
     """Repair and render the conversations in rows of `conv_id`, `turn`, `role` and `text`.
 
-    Returns a row for each `conv_id` and `part`, counted from 0, of up to `part_turns` turn numbers:
+    Returns a row for each `conv_id` and `part`, counted from 0, of about `part_turns` turns:
     `n_turns`, `n_merged`, `n_relabelled`, `n_inserted`, their `cost`, the repaired `messages` and
     the `rendered` text. The parts' texts, joined in order, are the whole conversation. A message is
-    `continued` if it began in the part before. No turn is ever dropped or shortened.
+    `continued` if it began in the part before. No turn is ever dropped or shortened, and a
+    conversation of up to `part_turns` rows is always one part.
 
     Repeated rows count once. A null text is empty, a null or unknown role gets the one that fits
     best, a null turn comes last, and the rows without `conv_id` are one conversation. Turns that
