@@ -27,7 +27,8 @@ END, PAD = 2 * STARTS_PIECE, 2 * STARTS_PIECE + 1
 
 _N_BYTES = 256
 _NO_TOKEN, _ROOT = -1, 0
-_SYMBOL_BITS, _COUNT_BITS, _TABLE_BITS = 10, 16, 21
+_SYMBOL_BITS, _COUNT_BITS = 10, 16
+_SLOT_BITS, _TAG_BITS = 22, 17
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -97,8 +98,7 @@ class BpeTransducer:
         self._states = [array("i", [_ROOT, _NO_TOKEN, 0]).tobytes()]
         self._numbers = {self._states[START]: START}
         self._moves: dict[int, int] = {}
-        self._table_keys = np.full(1 << _TABLE_BITS, -1)
-        self._table_moves = np.zeros(1 << _TABLE_BITS, np.int64)
+        self._table = np.full(1 << _SLOT_BITS, -1)
 
     @property
     def n_transitions(self) -> int:
@@ -164,15 +164,17 @@ class BpeTransducer:
         return self._moves[key]
 
     def _moves_of(self, keys: np.ndarray) -> np.ndarray:
-        """`_move` for an array, through a hash table that keeps one recent key in each slot."""
-        slots = (keys * 0x2545F4914F6CDD1D >> (64 - _TABLE_BITS)) & ((1 << _TABLE_BITS) - 1)
-        moves = self._table_moves[slots]
-        missed = np.flatnonzero(self._table_keys[slots] != keys)
-        if len(missed):
-            moves[missed] = [self._move(key) for key in keys[missed].tolist()]
-            missed = missed[np.unique(slots[missed], return_index=True)[1]]
-            self._table_keys[slots[missed]] = keys[missed]
-            self._table_moves[slots[missed]] = moves[missed]
+        """`_move` for an array, through a hash table that keeps one recent key in each slot.
+
+        The hash is one-to-one, so a slot and the tag stored with its move identify the key.
+        """
+        hashes = keys * 0x4F1BBCDCBF & ((1 << (_SLOT_BITS + _TAG_BITS)) - 1)
+        slots, tag_mask = hashes >> _TAG_BITS, (1 << _TAG_BITS) - 1
+        entries = self._table[slots]
+        moves = entries >> _TAG_BITS
+        missed = np.flatnonzero((entries < 0) | ((entries ^ hashes) & tag_mask != 0))
+        moves[missed] = [self._move(key) for key in keys[missed].tolist()]
+        self._table[slots[missed]] = moves[missed] << _TAG_BITS | hashes[missed] & tag_mask
         return moves
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
