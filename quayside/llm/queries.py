@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from quayside.llm.tables import read_corpus_table
 from quayside.llm.token_counts import count_tokens
 from quayside.llm.transducer import MergeTable
 from quayside.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from quayside.llm.words import PLAIN_WORD, SPACED_WORD
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
@@ -33,6 +35,27 @@ URL_RULES = (
 )
 
 
+def _runs(table: str, word: str, width: int) -> str:
+    """DuckDB SQL with a row for each word of a table's texts, A to Z lower-cased: the row's `id`,
+    its `n_words`, and the `run` of up to `width` words from that `start` on."""
+    lowered = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"""(
+        SELECT id, start, count(*) OVER (PARTITION BY row_no) AS n_words,
+               list(word) OVER (
+                   PARTITION BY row_no ORDER BY start
+                   ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING
+               ) AS run
+        FROM (
+            SELECT id, row_no, unnest(words) AS word, generate_subscripts(words, 1) AS start
+            FROM (
+                SELECT #1 AS id, row_number() OVER () AS row_no,
+                       regexp_extract_all({lowered}, '{word}') AS words
+                FROM {table}
+            )
+        )
+    )"""
+
+
 def training_mixture(docs: DataFrame) -> Mixture:
     """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn, none over twice."""
     (mixture,) = plan_mixtures(docs, repeating(5, 2, 1), [1.5], max_passes=2)
@@ -78,6 +101,30 @@ def formatted_chats(spark: SparkSession, tables: str) -> DataFrame:
     return format_chats(read_corpus_table(spark, tables, "conversations"))
 
 
+NEAR_DUPLICATE_CLASSES_SQL = f"""
+    WITH RECURSIVE shingles AS (
+        SELECT DISTINCT id AS doc_id, array_to_string(run, ' ') AS shingle
+        FROM {_runs("documents", SPACED_WORD, 2)}
+        WHERE len(run) = least(n_words, 2)
+    ), sizes AS (
+        SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id)
+        GROUP BY doc_id
+    ), links AS (
+        SELECT one.doc_id AS doc_id, other.doc_id AS partner
+        FROM (shingles JOIN sizes USING (doc_id)) AS one
+        JOIN (shingles JOIN sizes USING (doc_id)) AS other USING (shingle)
+        GROUP BY one.doc_id, other.doc_id, one.n, other.n
+        HAVING 100 * count(*) >= 80 * (one.n + other.n - count(*))
+    ), reached(doc_id, origin) AS (
+        SELECT doc_id, doc_id FROM documents
+        UNION SELECT partner, origin FROM reached JOIN links USING (doc_id)
+    )
+    SELECT doc_id, n AS n_shingles, min(origin) AS component_id, min(origin) = doc_id AS kept
+    FROM reached JOIN sizes USING (doc_id)
+    GROUP BY doc_id, n
+"""
+
+
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's class of near duplicates, by word pairs, and whether it is the one kept."""
     docs = read_corpus_table(spark, tables, "documents")
@@ -91,6 +138,27 @@ def page_languages(spark: SparkSession, tables: str) -> DataFrame:
     return pages.select("page_id", "language", "confidence", "text_language", "kept")
 
 
+CONTAMINATION_SQL = f"""
+    WITH runs AS {_runs("documents", PLAIN_WORD, 13)}, windows AS (
+        SELECT CAST(id AS VARCHAR) AS item, len(run) AS width, run AS phrase
+        FROM {_runs("benchmark", PLAIN_WORD, 13)}
+        WHERE len(run) = least(n_words, 13)
+    ), hits AS (
+        SELECT id AS doc_id, item, unnest(range(start, start + width)) AS word
+        FROM (SELECT *, run[:width] AS phrase FROM runs, (SELECT DISTINCT width FROM windows))
+        JOIN windows USING (width, phrase)
+    ), sizes AS (
+        SELECT doc_id, count(start) AS n_words FROM documents LEFT JOIN runs ON id = doc_id
+        GROUP BY doc_id
+    )
+    SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+           n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    FROM sizes LEFT JOIN hits USING (doc_id)
+    GROUP BY doc_id, n_words
+"""
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document quotes the benchmark, with a digest of the items it quotes."""
     docs, benchmark = (read_corpus_table(spark, tables, n) for n in ("documents", "benchmark"))
