@@ -25,6 +25,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "scan-text": text.scan_text,
     "copy-text": text.copy_text,
     "csv-to-avro": delimited.csv_to_avro,
+    "archives-to-avro": delimited.archives_to_avro,
     "clean-csv-to-avro": delimited.clean_files_to_avro,
     "count-records": xml.count_records,
     "scan-xml": xml.scan_xml,
@@ -65,9 +66,9 @@ _OPTIONS = {
     "key": {"help": "field to count by"},
     "record_name": {"help": "name of the record in the Avro schema"},
     "compression": {"choices": get_args(Compression), "help": "'auto' goes by the file's suffix"},
-    "split": _SWITCH | {"help": "read in byte ranges, for files too large for one task"},
+    "split": _SWITCH | {"help": "check each record instead of each file, to save what is whole"},
     "strict": _SWITCH | {"help": "fail on the first reject and publish nothing"},
-    "cache": _SWITCH | {"help": "keep the parsed rows instead of reading the input twice"},
+    "one_pass": _SWITCH | {"help": "quarantine while converting instead of reading twice"},
     "day": {"type": date.fromisoformat, "help": "UTC date, as YYYY-MM-DD"},
     "train_before": {"type": _instant, "help": "ISO time, in UTC unless it has an offset"},
     "target_bytes": {"type": int, "help": "size that output files approach"},
@@ -75,6 +76,8 @@ _OPTIONS = {
     "interval": {"type": float, "help": "seconds between two polls"},
     "idle_limit": {"type": float, "help": "seconds without a new file after which the job ends"},
     "once": _SWITCH | {"help": "take the files that are there, then end"},
+    "max_batch_bytes": {"type": int, "help": "size of the batches in which a backlog is taken"},
+    "skip_hidden": _SWITCH | {"help": "leave names that start with '_' or '.' alone, as uploads"},
 }
 
 

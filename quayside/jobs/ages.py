@@ -14,8 +14,8 @@ from quayside.functions.values import xml_cast
 from quayside.layouts import PERSON_XML, XmlLayout
 from quayside.operators import ages
 from quayside.operators.compression import Compression
-from quayside.operators.xml import parse_documents
-from quayside.sources.files import Source, read_documents
+from quayside.sources.files import Source
+from quayside.sources.records import read_parsed
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +35,9 @@ def estimate_ages(
     and is returned. `<output>/evaluation` gets the model's held-out error beside a baseline's.
     """
     storage.require_unused(spark, output)
-    documents = read_documents(spark, source, compression).select("modified_at", "raw_text")
+    layout = layout.only("name", "age")
     persons = (
-        parse_documents(documents, layout.only("name", "age"))
+        read_parsed(spark, source, layout, compression, carrying=["modified_at"])
         .select("modified_at", F.inline("records"))
         .withColumn("age", xml_cast(F.col("age"), T.IntegerType()))
     )

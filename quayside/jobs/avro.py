@@ -17,13 +17,11 @@ from quayside.operators.schemas import conform
 from quayside.session import overridden
 from quayside.sinks.avro import write_avro
 from quayside.sinks.quarantine import screened
+from quayside.sources.avro_headers import read_header_schemas
 from quayside.sources.shards import read_avro
 
 SOURCE = T.StructField("source", T.StringType())
 
-# Room for the codec and other metadata that may precede the schema in a header.
-_OTHER_HEADER_BYTES = 64 * 1024
-
 
 def load_sources(
     spark: SparkSession,
@@ -69,15 +67,13 @@ def _scan(reader: DataFrameReader, file_format: str, *folders: str) -> DataFrame
 
 def _shared_header(spark: SparkSession, folders: Sequence[str]) -> str:
     """The header schema of the files. Reading one under another could drop fields unnoticed."""
-    files = _scan(spark.read, "binaryFile", *folders)
-    some_file = files.select("_metadata.file_path").first()
-    if some_file is None:
+    headers = read_header_schemas(spark, *folders).groupBy("schema").agg(F.min("file_path"))
+    found = headers.take(2)
+    if not found:
         raise FileNotFoundError(f"There are no files in {', '.join(folders)}")
-    header = storage.Store(spark, some_file.file_path).avro_header_schema(some_file.file_path)
-    start = F.substring("content", 1, len(header.encode()) + _OTHER_HEADER_BYTES).cast("string")
-    if stray := files.where(~start.contains(header)).agg(F.min("path")).first()[0]:
-        raise ValueError(f"{stray} has another schema than {some_file.file_path}")
-    return header
+    if len(found) > 1:
+        raise ValueError(f"{found[1][1]} has another schema than {found[0][1]}")
+    return found[0][0]
 
 
 def compact(

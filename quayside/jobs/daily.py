@@ -13,10 +13,11 @@ from quayside.functions.values import utc_date
 from quayside.layouts import PERSON_XML, XML_RECORD_NAME, AvroLayout, XmlLayout
 from quayside.operators.compression import Compression
 from quayside.operators.schemas import conform
-from quayside.operators.xml import parse_records
+from quayside.operators.xml import explode_records
 from quayside.sinks.avro import write_avro
 from quayside.sinks.quarantine import screened
-from quayside.sources.files import Source, find_files, read_documents
+from quayside.sources.files import Source, find_files
+from quayside.sources.records import read_parsed, read_records
 from quayside.sources.shards import read_avro
 
 DAY = T.StructField("delivery_date", T.DateType())
@@ -37,10 +38,9 @@ def xml_to_avro_by_day(
     Files without a time share one further subfolder.
     """
     avro = AvroLayout(layout.schema, record_name)
-    documents = read_documents(spark, source, compression).select(
-        "file_path", utc_date(F.col("modified_at")).alias(DAY.name), "raw_text"
-    )
-    with screened(parse_records(documents, layout), output, strict=strict) as records:
+    parsed = read_parsed(spark, source, layout, compression, carrying=["modified_at"])
+    dated = parsed.withColumn(DAY.name, utc_date(F.col("modified_at"))).drop("modified_at")
+    with screened(explode_records(dated, layout), output, strict=strict) as records:
         # Rebalancing gives each day few, large files, and still splits a day that is too large.
         by_day = conform(records, layout.schema, DAY.name).hint("rebalance", DAY.name)
         write_avro(by_day, output, avro, DAY.name)
@@ -73,8 +73,7 @@ def rerun_day(
     avro = AvroLayout(layout.schema, record_name)
     midnight, modified_at = datetime.combine(day, time(), UTC), F.col("modified_at")
     on_day = (modified_at >= midnight) & (modified_at < midnight + timedelta(days=1))
-    documents = read_documents(spark, find_files(spark, source).where(on_day), compression)
-    parsed = parse_records(documents.select("file_path", "raw_text"), layout)
+    parsed = read_records(spark, find_files(spark, source).where(on_day), layout, compression)
 
     store, subfolder = storage.Store(spark, output), f"{DAY.name}={day.isoformat()}"
     target = storage.join(output, subfolder)

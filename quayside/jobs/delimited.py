@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.layouts import LINE_RECORD_NAME, PERSON_LINES, AvroLayout, DelimitedLayout
 from quayside.operators.compression import Compression
-from quayside.operators.delimited import file_verdicts, parse_lines, without_files
-from quayside.operators.rejects import accepted, rejected
+from quayside.operators.delimited import doubtful_lines, file_verdicts, parse_lines, without_files
+from quayside.operators.rejects import UNREADABLE, accepted, rejected
 from quayside.sinks.avro import write_avro
-from quayside.sinks.quarantine import quarantine, screened
+from quayside.sinks.quarantine import last_rejects, quarantine, screened
 from quayside.sources.files import Source, read_lines, read_numbered_lines
 from quayside.sources.shards import read_avro
 from quayside.workspace import checkpoint
@@ -26,20 +26,42 @@ def csv_to_avro(
     record_name: str = LINE_RECORD_NAME,
     compression: Compression = "auto",
     strict: bool = False,
-    cache: bool = False,
+    one_pass: bool = False,
 ) -> DataFrame:
     """Convert delimited lines to Avro records, skipping empty lines.
 
-    The quarantine takes a pass of its own. Plain lines are cheaper to read again than to store;
-    set `cache` when they are costly to come by, as from archives.
+    Plain lines are cheap to read again, so the few that look doubtful are quarantined in a pass of
+    their own, and no line leaves the JVM. Set `one_pass` when they are costly to come by, as from
+    archives.
     """
-    avro = AvroLayout(layout.schema, record_name)
-    parsed = parse_lines(read_lines(spark, source, compression), layout)
-    with screened(parsed, output, strict=strict, cache=cache) as records:
+    avro, lines = AvroLayout(layout.schema, record_name), read_lines(spark, source, compression)
+    suspects = None if one_pass else parse_lines(doubtful_lines(lines, layout), layout)
+    with screened(parse_lines(lines, layout), output, strict=strict, suspects=suspects) as records:
         write_avro(records, output, avro)
     return read_avro(spark, output, layout=avro)
 
 
+def archives_to_avro(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    layout: DelimitedLayout = PERSON_LINES,
+    record_name: str = LINE_RECORD_NAME,
+    compression: Compression = "gzip",
+) -> DataFrame:
+    """Convert gzipped delimited exports of any size to Avro, whatever they are named.
+
+    An archive is inflated in constant memory, and checked to its end before any of it is published.
+    Returns the written records, and one row with the `rejected_path` of each damaged archive.
+    """
+    options = {"layout": layout, "record_name": record_name, "compression": compression}
+    records = csv_to_avro(spark, source, output, **options, one_pass=True)
+    damaged = last_rejects(spark, output).where(F.col("problem") == UNREADABLE)
+    paths = damaged.select(F.col("file_path").alias("rejected_path"))
+    return records.unionByName(paths, allowMissingColumns=True)
+
+
 def clean_files_to_avro(
     spark: SparkSession,
     source: Source,

@@ -15,13 +15,14 @@ from pyspark.sql import types as T
 from quayside.layouts import PERSON_XML, RECORD_XML, XML_RECORD_NAME, AvroLayout, XmlLayout
 from quayside.operators.compression import Compression
 from quayside.operators.partitioning import fits_broadcast
-from quayside.operators.rejects import accepted
-from quayside.operators.xml import explode_records, parse_documents
+from quayside.operators.rejects import accepted, evidence_if_rejected
+from quayside.operators.xml import explode_records
 from quayside.sinks.avro import write_avro
 from quayside.sinks.batches import DATA, QUARANTINE, BatchedOutput
-from quayside.sinks.quarantine import write_rejects
-from quayside.sources.files import Source, find_files, read_documents
-from quayside.workspace import cached
+from quayside.sinks.side_outputs import with_side_outputs
+from quayside.sources.files import Source, find_files
+from quayside.sources.records import read_parsed
+from quayside.workspace import checkpoint
 
 LEDGER = "ledger"
 _LEDGER_SCHEMA = "file_path STRING, run_no INT, sound BOOLEAN, n_written BIGINT"
@@ -29,7 +30,9 @@ _LEDGER_SCHEMA = "file_path STRING, run_no INT, sound BOOLEAN, n_written BIGINT"
 
 def read_ledger(batches: BatchedOutput) -> DataFrame:
     """Each handled `file_path`: its `run_no` from 1, if it was `sound`, and `n_written` records."""
-    return batches.read_parquet(batches.folders(LEDGER), _LEDGER_SCHEMA)
+    # A large file has an entry for each of its parts.
+    entries = batches.read_parquet(batches.folders(LEDGER), _LEDGER_SCHEMA)
+    return entries.groupBy("file_path", "run_no", "sound").agg(F.sum("n_written").alias("n_written"))
 
 
 def _handle_new_files(
@@ -48,24 +51,25 @@ def _handle_new_files(
     if batch_no > 0:
         # Paths alone meet the ledger, so content is shuffled only if very many paths are new.
         new_paths = files.select("file_path").join(read_ledger(batches), "file_path", "left_anti")
+        new_paths = checkpoint(new_paths)
+        if new_paths.isEmpty() and not files.isEmpty():
+            return
         new_paths = new_paths.hint("broadcast" if fits_broadcast(new_paths) else "merge")
         new_files = files.join(new_paths, "file_path", "left_semi")
 
-    documents = read_documents(batches.spark, new_files, compression)
-    with cached(parse_documents(documents.select("file_path", "raw_text"), layout)) as parsed:
-        if parsed.count() == 0 and not files.isEmpty():
-            return
-        is_sound = F.col("problem").isNull()
-        entries = parsed.select(
-            "file_path",
-            F.lit(batch_no + 1).alias("run_no"),
-            is_sound.alias("sound"),
-            F.when(is_sound, F.size("records")).otherwise(0).cast("long").alias("n_written"),
-        )
-        with batches.committing(batch_no):
-            write(accepted(explode_records(parsed, layout)), batches.folder(DATA, batch_no))
-            write_rejects(parsed, batches.folder(QUARANTINE, batch_no))
-            entries.write.parquet(batches.folder(LEDGER, batch_no))
+    parsed, is_sound = read_parsed(batches.spark, new_files, layout, compression), F.isnull("problem")
+    entry = F.struct(
+        "file_path",
+        F.lit(batch_no + 1).alias("run_no"),
+        is_sound.alias("sound"),
+        F.when(is_sound, F.size("records")).otherwise(0).cast("long").alias("n_written"),
+    )
+    beside = {
+        batches.folder(LEDGER, batch_no): entry,
+        batches.folder(QUARANTINE, batch_no): evidence_if_rejected(parsed),
+    }
+    with batches.committing(batch_no), with_side_outputs(parsed, beside) as parsed:
+        write(accepted(explode_records(parsed, layout)), batches.folder(DATA, batch_no))
 
 
 def convert_new_xml(

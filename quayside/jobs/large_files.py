@@ -1,7 +1,7 @@
 """Jobs over single files too large for one task, which are read as byte ranges.
 
-The conversions need no counterpart here: `delimited.csv_to_avro` takes files of any size, and the
-jobs in `quayside.jobs.xml` do so with `split=True`.
+The conversions need no counterpart here, as they take files of any size. These jobs fail on a file
+that cannot be read, but for the scan, which counts it as damage.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside import storage
 from quayside.layouts import PERSON_XML, XmlLayout
-from quayside.operators import blocks
+from quayside.operators import xml_blocks
 from quayside.operators.compression import Compression
-from quayside.operators.rejects import fail_on_reject
+from quayside.operators.rejects import accepted, fail_on_reject
+from quayside.operators.text import flag_unreadable
 from quayside.operators.xml_audits import read_totals
 from quayside.sinks.text import as_lines, write_lines
-from quayside.sources.files import Source, read_blocks
+from quayside.sources.files import Source, read_blocks, read_lengths, read_lines
 from quayside.sources.shards import read_text_shards
 from quayside.workspace import checkpoint
 
@@ -28,7 +29,7 @@ def count_characters(
     Returns each `file_path` with its `n_bytes` and `n_chars`.
     """
     storage.require_unused(spark, output)
-    lengths = checkpoint(blocks.measure_files(read_blocks(spark, source, compression)))
+    lengths = checkpoint(accepted(fail_on_reject(read_lengths(spark, source, compression))))
     write_lines(as_lines(lengths, ",", "file_path", "n_chars"), output)
     return lengths
 
@@ -37,7 +38,8 @@ def copy_lines(
     spark: SparkSession, source: Source, output: str, *, compression: Compression = "auto"
 ) -> DataFrame:
     """Copy files of any size into shards of whole LF-ended lines, each readable by itself."""
-    write_lines(blocks.to_lines(read_blocks(spark, source, compression)), output)
+    lines = flag_unreadable(read_lines(spark, source, compression), "line_text")
+    write_lines(fail_on_reject(lines), output)
     return read_text_shards(spark, output)
 
 
@@ -50,6 +52,6 @@ def scan_xml(
     strict: bool = False,
 ) -> DataFrame:
     """Parse every record of XML exports of any size, keep nothing, and report totals in one row."""
-    pieces = blocks.parse_pieces(read_blocks(spark, source, compression), layout)
+    pieces = xml_blocks.parse_pieces(read_blocks(spark, source, compression), layout)
     totals = read_totals(fail_on_reject(pieces) if strict else pieces, layout)
     return totals.drop("n_files").withColumnRenamed("n_unsound", "n_damaged")

@@ -10,10 +10,20 @@ from quayside.functions.text import BYTE_ORDER_MARK, decode_utf8, format_line
 from quayside.operators.compression import Compression
 from quayside.operators.counting import count_keeping_rejects
 from quayside.operators.rejects import group_keeping_rejects
-from quayside.operators.text import flag_unreadable, measure_files, to_words
-from quayside.sinks.quarantine import quarantine, screened
+from quayside.operators.text import flag_unreadable, to_words
+from quayside.session import overridden
+from quayside.sinks.quarantine import diverting_rejects, new_run_folder, quarantine, screened
 from quayside.sinks.text import as_lines, write_lines, write_verbatim
-from quayside.sources.files import Source, read_documents, read_files, read_lines
+from quayside.sources.fetch import fetch_blocks
+from quayside.sources.files import (
+    Source,
+    find_files,
+    is_listing,
+    read_documents,
+    read_files,
+    read_lengths,
+    read_lines,
+)
 from quayside.sources.shards import read_text_shards
 from quayside.workspace import checkpoint, work_folder
 
@@ -31,8 +41,8 @@ def count_characters(
     Returns each readable file's `file_path`, `n_chars` and written `line_text`.
     """
     storage.require_unused(spark, output)
-    measured = checkpoint(measure_files(read_files(spark, source, compression)))
-    with screened(measured, output, strict=strict, cache=False) as readable:
+    measured = checkpoint(read_lengths(spark, source, compression))
+    with screened(measured, output, strict=strict, suspects=measured) as readable:
         line = format_line(",", "file_path", "n_chars")
         lengths = readable.select("file_path", "n_chars", line.alias("line_text"))
         write_lines(lengths, output)
@@ -52,13 +62,13 @@ def count_words(
     Returns each `word` with its `n_occurrences`. Case matters and nothing is normalized.
     """
     storage.require_unused(spark, output)
-    if isinstance(source, str):
+    if isinstance(source, str) or is_listing(source):
         # No word spans two lines, so files can be of any size.
         texts = read_lines(spark, source, compression).withColumnRenamed("line_text", "raw_text")
     else:
         texts = read_documents(spark, source, compression)
     counted = checkpoint(count_keeping_rejects(to_words(texts), "word", name="n_occurrences"))
-    with screened(counted, output, strict=strict, cache=False) as counts:
+    with screened(counted, output, strict=strict, suspects=counted) as counts:
         write_lines(as_lines(counts, ",", "word", "n_occurrences"), output)
     return counts.select("word", "n_occurrences")
 
@@ -71,7 +81,7 @@ def scan_text(
     Unreadable files are counted and logged, and do not stop the scan.
     """
     sizes = ("n_bytes", "n_chars")
-    measured = measure_files(read_files(spark, source, compression))
+    measured = read_lengths(spark, source, compression)
     subtotals = checkpoint(
         group_keeping_rejects(measured).agg(
             F.count("*").alias("n_files"), *(F.sum(name).alias(name) for name in sizes)
@@ -86,6 +96,12 @@ def scan_text(
     return subtotals.agg(total("n_files"), n_unreadable, *map(total, sizes))
 
 
+def _in_pieces(listing: DataFrame, compression: Compression) -> DataFrame:
+    """Each file as successive rows of one task, cut at line feeds, which the sink puts back."""
+    blocks = fetch_blocks(listing, compression, boundary=r"(?=\n)", divide=False)
+    return blocks.withColumn("raw_bytes", F.substr("raw_bytes", F.sign("block_no").cast("int") + 1))
+
+
 def copy_text(
     spark: SparkSession,
     source: Source,
@@ -95,14 +111,16 @@ def copy_text(
 ) -> DataFrame:
     """Copy each file's decoded text, in one piece and followed by LF, into shared shards.
 
-    An unreadable file is logged and copied as empty text. The lines are returned without leading
-    byte-order marks, which the shards keep wherever a file began with one.
+    Files may be of any size. An unreadable one is quarantined and copied as empty text. The lines
+    are returned without leading byte-order marks, which the shards keep wherever a file had one.
     """
     storage.require_unused(spark, output)
-    files = read_files(spark, source, compression)
-    if isinstance(source, DataFrame):
-        # A file that the job opens itself is logged by the task that fails to read it.
-        quarantine(flag_unreadable(files), output)
-    write_verbatim(files.select(F.coalesce(decode_utf8(F.col("raw_bytes")), F.lit(""))), output)
+    files = find_files(spark, source)
+    pieces = _in_pieces(files, compression) if is_listing(files) else read_files(spark, files, compression)
+    with (
+        diverting_rejects(flag_unreadable(pieces), new_run_folder(output)) as pieces,
+        overridden(spark, {"spark.sql.files.maxRecordsPerFile": "0"}),
+    ):
+        write_verbatim(pieces.select(F.coalesce(decode_utf8(F.col("raw_bytes")), F.lit(""))), output)
     unmarked = F.ltrim("line_text", F.lit(BYTE_ORDER_MARK))
     return read_text_shards(spark, output).select(unmarked.alias("line_text"))

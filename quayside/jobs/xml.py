@@ -1,29 +1,30 @@
 """Jobs over XML files.
 
-An unsound file contributes no records at all. With `split`, files of any size are read in byte
-ranges instead, and damage costs only the record it is in.
+Files may be of any size, and an unsound one contributes no records at all. With `split`, each record
+is checked instead of each file, so that damage costs only the record it is in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.text import format_line
 from quayside.layouts import PERSON_XML, RECORD_XML, XML_RECORD_NAME, AvroLayout, XmlLayout
 from quayside.operators.compression import Compression
 from quayside.operators.counting import count_keeping_rejects
 from quayside.operators.rejects import accepted, fail_on_reject
-from quayside.operators.xml import parse_documents
 from quayside.operators.xml_audits import read_totals
 from quayside.sinks.avro import write_avro
-from quayside.sinks.quarantine import quarantine, screened
+from quayside.sinks.quarantine import last_rejects, quarantine, screened
 from quayside.sinks.text import (
     as_lines,
     require_unused_prefix,
     write_lines,
     write_lines_with_prefix,
 )
-from quayside.sources.files import Source, read_documents, read_records
+from quayside.sources.files import Source
+from quayside.sources.records import read_parsed, read_records
 from quayside.sources.shards import read_avro, read_text_shards
 from quayside.workspace import checkpoint
 
@@ -64,8 +65,7 @@ def scan_xml(
     strict: bool = False,
 ) -> DataFrame:
     """Parse every field of every record, keep nothing, and report totals in one row."""
-    documents = read_documents(spark, source, compression).select("file_path", "raw_text")
-    parsed = parse_documents(documents, layout)
+    parsed = read_parsed(spark, source, layout, compression)
     return read_totals(fail_on_reject(parsed) if strict else parsed, layout)
 
 
@@ -108,3 +108,28 @@ def xml_to_avro(
     with screened(parsed, output, strict=strict) as records:
         write_avro(records, output, avro)
     return read_avro(spark, output, layout=avro)
+
+
+def checked_xml_to_avro(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    layout: XmlLayout = PERSON_XML,
+    record_name: str = XML_RECORD_NAME,
+    compression: Compression = "auto",
+    strict: bool = False,
+) -> DataFrame:
+    """Convert XML files to Avro all or nothing, and account for every file in the result.
+
+    Returns the written records, and one row with the `rejected_path` and `problem` of each unsound
+    file.
+    """
+    options = {"layout": layout, "record_name": record_name, "compression": compression}
+    records = xml_to_avro(spark, source, output, **options, strict=strict)
+    blank = F.lit(None).cast("string")
+    records = records.withColumns({"rejected_path": blank, "problem": blank})
+    if strict:
+        return records
+    unsound = last_rejects(spark, output).withColumnRenamed("file_path", "rejected_path")
+    return records.unionByName(unsound, allowMissingColumns=True)

@@ -1,8 +1,10 @@
-"""The one way in which per-file Python work, such as inflating or parsing, is run inside tasks."""
+"""The two ways in which per-file Python work, such as inflating or parsing, is run inside tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,10 +12,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 _FLUSH_BYTES = 4 * 1024 * 1024
+# What a row, or an element of a list in it, is taken to weigh besides its bytes.
+_ITEM_BYTES = 64
 
 
 def _n_bytes(values: Sequence) -> int:
-    return sum(len(value) for value in values if isinstance(value, bytes))
+    sizes = {bytes: 1, list: _ITEM_BYTES}
+    return sum((len(v) * sizes[type(v)] for v in values if type(v) in sizes), _ITEM_BYTES)
 
 
 def expand_rows(
@@ -28,7 +33,7 @@ def expand_rows(
 
     The tuples fill the columns of `adding`. The row's own columns, but for those in `dropping`,
     are carried along in Arrow. Results are handed back every few megabytes, so a task's memory
-    depends on its largest file and not on how many files it has.
+    depends on its largest row and not on how many it has.
     """
     kept = rows.drop(*dropping).schema
     added = to_arrow_schema(adding)
@@ -54,3 +59,34 @@ def expand_rows(
                 yield to_batch(labels, results)
 
     return rows.mapInArrow(expand_batches, T.StructType([*kept, *adding]))
+
+
+def stream_groups(
+    rows: DataFrame,
+    read: Callable[[Iterator[tuple]], Iterable[tuple]],
+    *,
+    key: str,
+    order: Sequence[str],
+    given: Sequence[str],
+    adding: T.StructType,
+) -> DataFrame:
+    """Call `read` with an iterator over the `given` columns of each `key`'s rows, in `order`.
+
+    Emits the key and the columns of `adding` for each tuple it yields. A group is never in memory.
+    """
+    schema = T.StructType([rows.schema[key], *adding])
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def read_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ((batch[name].to_pylist() for name in (key, *given)) for batch in batches)
+        results, n_bytes = [], 0
+        for value, group in groupby((row for some in columns for row in zip(*some)), itemgetter(0)):
+            for result in read(row[1:] for row in group):
+                results.append((value, *result))
+                n_bytes += _n_bytes(result)
+                if n_bytes >= _FLUSH_BYTES:
+                    yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+                    results, n_bytes = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+
+    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(read_groups, schema)

@@ -1,4 +1,4 @@
-"""Lines, records and characters of files that come as byte ranges cut at arbitrary places.
+"""Lines and characters of files that come as byte ranges cut at arbitrary places.
 
 Whatever lies between the first and the last boundary of a block is whole already and is never
 shuffled. Only the loose ends are, to be glued to those of their neighbours: first within runs of
@@ -15,34 +15,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import decode_utf8, split_lines, utf16_length
-from quayside.layouts import PERSON_LINES, PERSON_XML, DelimitedLayout, XmlLayout
-from quayside.operators import xml
+from quayside.layouts import PERSON_LINES, DelimitedLayout
 from quayside.operators.delimited import flag_bad_lines
 from quayside.operators.running_totals import with_running_total
 from quayside.workspace import checkpoint
 
 RUN_BITS = 11
 
-# A source that knows how far its block numbers lie apart says so in this metadata of `block_no`,
-# which saves a pass over the blocks.
-SPAN = "span"
-
 _SEGMENT = ["file_path", "block_no", "position"]
 
 # The character set in which each byte is one character, so that patterns can be run over bytes.
 _BYTEWISE = "ISO-8859-1"
 
 # Zero-width patterns over bytes. A CR at the very end is no boundary yet, since LF may follow.
-_LINE_BOUNDARY = r"(?<=\n)|(?<=\r)(?=[^\n])"
-_CHARACTER_BOUNDARY = r"(?=[^\x80-\xBF])|(?<=[\x80-\xBF]{3})"
+LINE_BOUNDARY = r"(?<=\n)|(?<=\r)(?=[^\n])"
+CHARACTER_BOUNDARY = r"(?=[^\x80-\xBF])|(?<=[\x80-\xBF]{3})"
 
 
-def _count_levels(blocks: DataFrame, run_bits: int) -> int:
+def count_levels(blocks: DataFrame, run_bits: int, number: str = "block_no") -> int:
     """How many times runs of block numbers must be merged until one run covers every file."""
-    span = blocks.schema["block_no"].metadata.get(SPAN)
-    if span is None:
-        lowest, highest = blocks.agg(F.min("block_no"), F.max("block_no")).first()
-        span = 0 if lowest is None else highest - lowest
+    lowest, highest = blocks.agg(F.min(number), F.max(number)).first()
+    span = 0 if lowest is None else highest - lowest
     return max(1, math.ceil(span.bit_length() / run_bits))
 
 
@@ -141,13 +134,13 @@ def _segment_lines() -> Column:
 
 def to_lines(blocks: DataFrame, *, run_bits: int = RUN_BITS) -> DataFrame:
     """The `line_text` of every line, exactly as if each file had been read whole."""
-    segments = _realign(blocks, _LINE_BOUNDARY, _count_levels(blocks, run_bits), run_bits)
+    segments = _realign(blocks, LINE_BOUNDARY, count_levels(blocks, run_bits), run_bits)
     return segments.select("file_path", F.explode(_segment_lines()).alias("line_text"))
 
 
 def _lines_in_segments(blocks: DataFrame, levels: int, run_bits: int) -> DataFrame:
     """Each line as the `nth`, from 0, of the `n_lines` of its segment."""
-    segments = _realign(blocks, _LINE_BOUNDARY, levels, run_bits)
+    segments = _realign(blocks, LINE_BOUNDARY, levels, run_bits)
     split = segments.select(*_SEGMENT, _segment_lines().alias("lines"))
     # Ahead of a plain explode, Spark would split each segment once more to see that it has lines.
     lines = split.withColumn("n_lines", F.size("lines")).select(
@@ -171,7 +164,7 @@ def _segment_sizes(lines: DataFrame) -> DataFrame:
 
 def to_numbered_lines(blocks: DataFrame, *, run_bits: int = RUN_BITS) -> DataFrame:
     """Like `to_lines`, with each line's `line_no` in its file, from 1."""
-    levels = _count_levels(blocks, run_bits)
+    levels = count_levels(blocks, run_bits)
     lines = _lines_in_segments(blocks, levels, run_bits)
     return _number(lines, checkpoint(_segment_sizes(lines)), levels, run_bits)
 
@@ -183,7 +176,7 @@ def locate_bad_lines(
 
     Only those lines and one row per segment are kept to work out the numbers.
     """
-    levels, is_bad = _count_levels(blocks, run_bits), F.col("is_bad")
+    levels, is_bad = count_levels(blocks, run_bits), F.col("is_bad")
     lines = flag_bad_lines(_lines_in_segments(blocks, levels, run_bits), layout)
     kept = checkpoint(lines.where(is_bad | (F.col("nth") == 0)))
     return _number(kept.where(is_bad), _segment_sizes(kept), levels, run_bits)
@@ -191,20 +184,7 @@ def locate_bad_lines(
 
 def measure_files(blocks: DataFrame, *, run_bits: int = RUN_BITS) -> DataFrame:
     """Each file's length in bytes and in UTF-16 code units."""
-    segments = _realign(blocks, _CHARACTER_BOUNDARY, _count_levels(blocks, run_bits), run_bits)
+    segments = _realign(blocks, CHARACTER_BOUNDARY, count_levels(blocks, run_bits), run_bits)
     return segments.groupBy("file_path").agg(
         F.sum("n_bytes").alias("n_bytes"), F.sum(utf16_length(F.col("text"))).alias("n_chars")
     )
-
-
-def parse_pieces(
-    blocks: DataFrame, layout: XmlLayout = PERSON_XML, *, run_bits: int = RUN_BITS
-) -> DataFrame:
-    """Cut XML files before each record and parse the pieces, as `xml.parse_pieces` does.
-
-    No task sees a whole document, so the root is not checked and every start tag of a record
-    begins a piece, even one inside a comment. Damage costs only the piece it is in.
-    """
-    boundary = xml.record_boundary(layout).decode(_BYTEWISE)
-    segments = _realign(blocks, boundary, _count_levels(blocks, run_bits), run_bits)
-    return xml.parse_pieces(segments.select("file_path", F.col("text").alias("raw_text")), layout)

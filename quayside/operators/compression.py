@@ -51,9 +51,12 @@ READ_ERRORS = (
 
 _CHUNK_BYTES = 4 * 1024 * 1024
 
-# A decoder is fed this much at a time, which bounds what it inflates in one go.
+# A decoder is fed this much at a time, since it copies whatever it leaves unread.
 _FEED_BYTES = 64 * 1024
 
+# The most that is read into one row. Decoding may triple it, and Spark's limit is 2 GiB.
+MAX_WHOLE_BYTES = 512 * 1024 * 1024
+
 
 def codec_for(path: Column, compression: Compression) -> Column:
     """The codec to open a file with: by its suffix (`auto`), or the same for every file."""
@@ -84,6 +87,16 @@ def _feeds(stream: BinaryIO) -> Iterator[bytes]:
         yield from _chunks(io.BytesIO(chunk), _FEED_BYTES)
 
 
+def _inflate(decoder, packed: bytes) -> Iterator[bytes]:
+    """What `packed` inflates to, up to the end of the member, in chunks of bounded size."""
+    while not decoder.eof:
+        yield (chunk := decoder.decompress(packed, _CHUNK_BYTES))
+        # zlib hands back what it has not used yet, while bz2 keeps it.
+        packed = getattr(decoder, "unconsumed_tail", b"")
+        if len(chunk) < _CHUNK_BYTES:
+            return
+
+
 def _member_chunks(stream: BinaryIO, codec: str) -> Iterator[bytes]:
     """Inflate one member after another. Only zero padding may stand between or after them."""
     decoder = _new_decoder(codec)
@@ -91,7 +104,7 @@ def _member_chunks(stream: BinaryIO, codec: str) -> Iterator[bytes]:
         while packed := packed.lstrip(b"\0") if decoder.eof else packed:
             if decoder.eof:
                 decoder = _new_decoder(codec)
-            yield decoder.decompress(packed)
+            yield from _inflate(decoder, packed)
             packed = decoder.unused_data
     if not decoder.eof:
         raise EOFError(f"The {codec} data is cut short")
@@ -118,11 +131,17 @@ def opened_chunks(stream: BinaryIO, codec: str) -> Iterator[bytes]:
         yield from _member_chunks(stream, codec)
 
 
-def read_or_none(path: str, codec: str, open_stream: Callable[[], BinaryIO]) -> bytes | None:
-    """The whole content of a file. If it cannot be had, the reason is logged."""
+def read_or_none(
+    path: str, codec: str, open_stream: Callable[[], BinaryIO], limit: int = MAX_WHOLE_BYTES
+) -> bytes | None:
+    """The whole content of a file. If it cannot be had within `limit`, the reason is logged."""
     try:
-        with open_stream() as stream:
-            return b"".join(opened_chunks(stream, codec))
+        with open_stream() as stream, io.BytesIO() as content:
+            for chunk in opened_chunks(stream, codec):
+                if content.tell() + len(chunk) > limit:
+                    raise OSError("Too large to be read whole")
+                content.write(chunk)
+            return content.getvalue()
     except READ_ERRORS as error:
         log.warning("Cannot read %s: %s", path, error)
         return None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 UNREADABLE = "unreadable"
@@ -24,6 +24,11 @@ def rejected(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("problem").isNotNull()).select(*_evidence(rows))
 
 
+def evidence_if_rejected(rows: DataFrame) -> Column:
+    """The columns of `rejected` as a struct, which is null for an accepted row."""
+    return F.when(F.col("problem").isNotNull(), F.struct(*_evidence(rows)))
+
+
 def fail_on_reject(rows: DataFrame) -> DataFrame:
     """The same rows, but any action on them fails at the first rejected one and quotes it."""
     message = F.concat(F.lit("Rejected in strict mode: "), F.to_json(F.struct(*_evidence(rows))))

@@ -54,9 +54,9 @@ def drop_empty_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("line_text").eqNullSafe(""))
 
 
-def flag_unreadable(files: DataFrame) -> DataFrame:
-    """Add `problem`, which marks the files without bytes as rejected."""
-    return files.withColumn("problem", _unreadable_if_null("raw_bytes"))
+def flag_unreadable(files: DataFrame, content: str = "raw_bytes") -> DataFrame:
+    """Add `problem`, which marks the rows without `content` as rejected."""
+    return files.withColumn("problem", _unreadable_if_null(content))
 
 
 def measure_files(files: DataFrame) -> DataFrame:

@@ -7,10 +7,13 @@ neither the root's name nor what follows the root, and it copies nested markup i
 
 from __future__ import annotations
 
+import codecs
 import re
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
+from itertools import chain
 from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser
 from xml.parsers import expat
 
@@ -27,8 +30,13 @@ from quayside.operators.rejects import UNREADABLE
 MALFORMED = "malformed"
 WRONG_ROOT = "wrong_root"
 
+# Where a file gives several parsed rows, this column is true in all of them but one.
+CONTINUED = "continued"
+
 _FEED_BYTES = 64 * 1024
 _PIECES_AT_ONCE = 16
+# A file up to this size is parsed in one go. A larger one is checked first and then read again.
+_ONE_GO_BYTES = 8 * 1024 * 1024
 
 
 def _feeding(builder: TreeBuilder) -> expat.XMLParserType:
@@ -41,58 +49,102 @@ def _feeding(builder: TreeBuilder) -> expat.XMLParserType:
     return parser
 
 
-def _parse(
-    data: bytes, record_tag: str, describe: Callable[[Element], dict]
-) -> tuple[str | None, list[dict]]:
-    """The root's tag and a description of each record. A malformed document has neither.
+def valid_utf8(data: bytes) -> bytes:
+    """`data` with U+FFFD for each character cut short and each other invalid byte."""
+    return data.decode(errors="replace").encode()
+
+
+def valid_chunks(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Like `valid_utf8`, for chunks that may be cut inside a character."""
+    return (text.encode() for text in codecs.iterdecode(chunks, "utf-8", errors="replace"))
+
 
-    Finished records are taken off the tree as parsing goes along, so the tree stays small.
+class RootChildren:
+    """One pass over a document that hands out the children of its root as they are finished.
+
+    Afterwards `root_tag` is known, or None if the document `is_malformed`. `plain_tags` promises
+    that no tag is in a namespace, and allows a faster parser, which would rewrite such tags.
     """
-    if b"\0" in data[:2]:
-        # XML allows no NUL, but at the start Expat would take it as a sign of UTF-16.
-        return None, []
-    builder, records = TreeBuilder(), []
-    document = builder.start("document", {})
-    if b":" in data or b"xmlns" in data:
-        parser = _feeding(builder)
-        feed, finish = parser.Parse, partial(parser.Parse, b"", True)
-    else:
-        # This parser is faster, but would rewrite tags that are in a namespace.
-        parser = XMLParser(target=builder, encoding="utf-8")
-        feed, finish = parser.feed, parser.close
-
-    def take_off(children: slice) -> None:
-        for root in document:
-            records.extend([describe(child) for child in root[children] if child.tag == record_tag])
-            del root[children]
-
-    try:
-        for start in range(0, len(data), _FEED_BYTES):
-            take_off(slice(-1))
-            feed(data[start : start + _FEED_BYTES])
-        finish()
-    except (ParseError, expat.ExpatError):
-        return None, []
-    take_off(slice(None))
-    return document[0].tag, records
-
-
-def _leading_element(data: bytes) -> Element | None:
-    """The well-formed element that `data` begins with, whatever follows its end."""
+
+    def __init__(self, plain_tags: bool = False) -> None:
+        builder = TreeBuilder()
+        self._document, self.is_malformed = builder.start("document", {}), False
+        if plain_tags:
+            parser = XMLParser(target=builder, encoding="utf-8")
+            self._feed, self._finish = parser.feed, parser.close
+        else:
+            parser = _feeding(builder)
+            self._feed, self._finish = parser.Parse, partial(parser.Parse, b"", True)
+
+    @property
+    def root_tag(self) -> str | None:
+        return None if self.is_malformed else self._document[0].tag
+
+    def _take_off(self, which: slice) -> list[Element]:
+        children = []
+        for root in self._document:
+            children = root[which]
+            del root[which]
+        return children
+
+    def read(self, chunks: Iterable[bytes]) -> Iterator[list[Element]]:
+        """Lists of children, in order. The chunks are used up even if the document is malformed."""
+        chunks = iter(chunks)
+        try:
+            for chunk in chunks:
+                if b"\0" in chunk[:2]:
+                    # XML allows no NUL, but at the start Expat would take it as a sign of UTF-16.
+                    raise ParseError("NUL")
+                for start in range(0, len(chunk), _FEED_BYTES):
+                    yield self._take_off(slice(-1))
+                    self._feed(chunk[start : start + _FEED_BYTES])
+            self._finish()
+        except (ParseError, expat.ExpatError):
+            self.is_malformed = True
+            deque(chunks, maxlen=0)
+        yield self._take_off(slice(None))
+
+
+def root_if_well_formed(chunks: Iterable[bytes]) -> str | None:
+    """The root's tag, or None for a malformed document. This builds nothing, so it is fast."""
+    parser, chunks, tags = expat.ParserCreate("utf-8"), iter(chunks), []
+
+    def note_root(tag: str, _attributes: dict) -> None:
+        tags.append(tag)
+        parser.StartElementHandler = None
+
+    parser.StartElementHandler = note_root
+    with suppress(expat.ExpatError):
+        if all(b"\0" not in chunk[:2] and parser.Parse(chunk) for chunk in chunks):
+            parser.Parse(b"", True)
+            return tags[0]
+    deque(chunks, maxlen=0)
+    return None
+
+
+def problem_of(found_tag: str | None, root_tag: str) -> str | None:
+    """What is wrong with a document that has the root `found_tag`, or none if it is malformed."""
+    return None if found_tag == root_tag else WRONG_ROOT if found_tag else MALFORMED
+
+
+def _leading_element(data: bytes) -> tuple[Element | None, bool]:
+    """The well-formed element that `data` begins with, whatever follows its end, and whether more
+    data could still change that."""
     builder, opened, closed = TreeBuilder(), [], []
-    parser = _feeding(builder)
+    parser, is_open = _feeding(builder), False
     parser.StartElementHandler = lambda tag, attrib: opened.append(builder.start(tag, attrib))
     parser.EndElementHandler = lambda tag: closed.append(builder.end(tag))
     with suppress(expat.ExpatError):
-        parser.Parse(data, True)
-    return opened[0] if opened and len(opened) == len(closed) else None
+        is_open = bool(parser.Parse(data))
+        parser.Parse(b"", True)
+    return (opened[0], False) if opened and len(opened) == len(closed) else (None, is_open)
 
 
 def _mixed_text(element: Element) -> str:
     return (element.text or "") + "".join(child.tail or "" for child in element)
 
 
-def _field_texts(record: Element) -> dict[str, str]:
+def field_texts(record: Element) -> dict[str, str]:
     """The text directly inside the last child of each tag."""
     return {child.tag: _mixed_text(child) if len(child) else child.text or "" for child in record}
 
@@ -101,40 +153,90 @@ def _markup_names(record: Element) -> dict[str, list[str]]:
     return {"elements": sorted({child.tag for child in record}), "attributes": record.keys()}
 
 
+def records_in(
+    data: bytes, record_tag: str, describe: Callable[[Element], dict] = field_texts
+) -> tuple[str | None, list[dict]]:
+    """The root's tag and a description of each record. A malformed document has neither."""
+    document = RootChildren(plain_tags=b":" not in data and b"xmlns" not in data)
+    children = chain.from_iterable(document.read([data]))
+    records = [describe(child) for child in children if child.tag == record_tag]
+    return document.root_tag, [] if document.is_malformed else records
+
+
 def _read_document(
     root_tag: str, record_tag: str, describe: Callable[[Element], dict], data: bytes | None
 ) -> Iterator[tuple[str | None, list[dict] | None]]:
-    found_tag, records = _parse(data or b"", record_tag, describe)
-    if found_tag == root_tag:
-        yield None, records
-    elif data is None:
-        yield UNREADABLE, None
+    found_tag, records = records_in(data or b"", record_tag, describe)
+    problem = UNREADABLE if data is None else problem_of(found_tag, root_tag)
+    yield problem, None if problem else records
+
+
+def read_stream(
+    open_chunks: Callable[[], Iterable[bytes]], layout: XmlLayout, one_go_bytes: int = _ONE_GO_BYTES
+) -> Iterator[tuple[str | None, list[dict] | None]]:
+    """A file's problem, or else its records in lists of bounded size, in constant memory.
+
+    The file has been read to its end, and found sound or not, before anything is yielded.
+    """
+    start, chunks = bytearray(), valid_chunks(open_chunks())
+    for chunk in chunks:
+        start += chunk
+        if len(start) > one_go_bytes:
+            break
     else:
-        yield (WRONG_ROOT if found_tag else MALFORMED), None
+        yield from _read_document(layout.root_tag, layout.record_tag, field_texts, bytes(start))
+        return
+    if problem := problem_of(root_if_well_formed(chain([start], chunks)), layout.root_tag):
+        yield problem, None
+        return
+    document = RootChildren()
+    for children in document.read(valid_chunks(open_chunks())):
+        yield None, [field_texts(child) for child in children if child.tag == layout.record_tag]
+    if document.is_malformed:
+        raise OSError("A file that was found sound has changed since")
 
 
-def _read_pieces(
-    record_tag: str, cut: re.Pattern[bytes], data: bytes
-) -> Iterator[tuple[str | None, list[dict] | None, bytes | None]]:
-    """The records that the pieces of `data` begin with, and each piece that begins with none.
+def _read_whole_pieces(record_tag: str, pieces: list[bytes]) -> Iterator[tuple]:
+    """The records that the pieces begin with, and each piece that begins with none.
 
     Several pieces are tried as one document first. If that has as many records as there are
     pieces, each piece is known to begin with one.
     """
-    pieces = cut.split(data)[1:]
     for start in range(0, len(pieces), _PIECES_AT_ONCE):
         some = pieces[start : start + _PIECES_AT_ONCE]
-        _, records = _parse(b"<pieces>%b</pieces>" % b"".join(some), record_tag, _field_texts)
+        _, records = records_in(b"<pieces>%b</pieces>" % b"".join(some), record_tag)
         if len(records) != len(some):
             records = []
             for piece in some:
-                if (record := _leading_element(piece)) is None:
+                if (record := _leading_element(piece)[0]) is None:
                     yield MALFORMED, None, piece
                 else:
-                    records.append(_field_texts(record))
+                    records.append(field_texts(record))
         yield None, records, None
 
 
+def read_pieces(chunks: Iterable[bytes], layout: XmlLayout) -> Iterator[tuple]:
+    """Cut a text before each record, and give the records that the pieces begin with.
+
+    Yields a problem, records and rejected text. What precedes the first cut or follows a piece's
+    record is ignored, and let go of as soon as that is known. So is the rest of a long damaged piece.
+    """
+    cut, pending, enough = re.compile(record_boundary(layout)), bytearray(), _FEED_BYTES
+    for chunk in valid_chunks(chunks):
+        pending += chunk
+        if len(pending) < enough:
+            continue
+        pieces = cut.split(pending)[1:]
+        if pieces and _leading_element(pieces[-1])[1]:
+            pending = bytearray(pieces.pop())
+        else:
+            # Only a start tag that is cut short can still matter.
+            del pending[: -len(f"<{layout.record_tag}".encode())]
+        yield from _read_whole_pieces(layout.record_tag, pieces)
+        enough = max(_FEED_BYTES, 2 * len(pending))
+    yield from _read_whole_pieces(layout.record_tag, cut.split(pending)[1:])
+
+
 def _outcome(record_type: T.StructType) -> T.StructType:
     return T.StructType().add("problem", T.StringType()).add("records", T.ArrayType(record_type))
 
@@ -143,6 +245,16 @@ def _texts_type(layout: XmlLayout) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in layout.schema.names])
 
 
+def outcome_type(layout: XmlLayout) -> T.StructType:
+    """The columns `problem` and `records`."""
+    return _outcome(_texts_type(layout))
+
+
+def parts_type(layout: XmlLayout) -> T.StructType:
+    """The columns of a file that may be parsed into several rows."""
+    return outcome_type(layout).add(CONTINUED, T.BooleanType())
+
+
 def _replace_text(texts: DataFrame, read: Callable, outcome: T.StructType) -> DataFrame:
     encoded = texts.withColumn("raw_text", F.col("raw_text").cast("binary"))
     return expand_rows(encoded, read, given=["raw_text"], adding=outcome, dropping=["raw_text"])
@@ -154,8 +266,8 @@ def parse_documents(documents: DataFrame, layout: XmlLayout) -> DataFrame:
     A document is sound if it is readable, well-formed and has the layout's root. Any other has a
     `problem` and no records, not even those before the damage.
     """
-    read = partial(_read_document, layout.root_tag, layout.record_tag, _field_texts)
-    return _replace_text(documents, read, _outcome(_texts_type(layout)))
+    read = partial(_read_document, layout.root_tag, layout.record_tag, field_texts)
+    return _replace_text(documents, read, outcome_type(layout))
 
 
 def parse_markup(documents: DataFrame, layout: XmlLayout) -> DataFrame:
@@ -171,17 +283,6 @@ def record_boundary(layout: XmlLayout) -> bytes:
     return f"(?=<{quote_regex(layout.record_tag)}[>/{XML_WHITE_SPACE}])".encode()
 
 
-def parse_pieces(texts: DataFrame, layout: XmlLayout) -> DataFrame:
-    """Like `parse_documents`, for stretches of a document that are cut before each record.
-
-    Text before the first cut is ignored. A piece that does not begin with a whole, well-formed
-    record gets a row of its own, with its `rejected_text`.
-    """
-    outcome = _outcome(_texts_type(layout)).add("rejected_text", T.StringType())
-    read = partial(_read_pieces, layout.record_tag, re.compile(record_boundary(layout)))
-    return _replace_text(texts, read, outcome)
-
-
 def explode_records(parsed: DataFrame, layout: XmlLayout) -> DataFrame:
     """One typed row per record of `parsed`, and one rejected row for each problem.
 
@@ -191,7 +292,7 @@ def explode_records(parsed: DataFrame, layout: XmlLayout) -> DataFrame:
     rows = parsed.withColumn("_record", F.explode(F.coalesce("records", placeholder)))
     record = F.col("_record")
     values = {field.name: xml_value(record[field.name], field.dataType) for field in layout.schema}
-    return rows.drop("records").withColumns(values).drop("_record")
+    return rows.drop("records", CONTINUED).withColumns(values).drop("_record")
 
 
 def parse_records(documents: DataFrame, layout: XmlLayout) -> DataFrame:

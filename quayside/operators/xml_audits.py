@@ -33,22 +33,53 @@ def _field_totals(field: T.StructField) -> dict[str, Column]:
     return totals
 
 
+def _each_record(parsed: DataFrame, *keys: str) -> DataFrame:
+    """A row for each `record` and each parsed row without any. One row per file `opens_file`."""
+    continued = F.col(xml.CONTINUED) if xml.CONTINUED in parsed.columns else F.lit(False)
+    rows = parsed.select("*", F.posexplode_outer("records").alias("nth", "record"))
+    opens_file = ~continued & (F.coalesce("nth", F.lit(0)) == 0)
+    return rows.select(*keys, "problem", "nth", "record", opens_file.alias("opens_file"))
+
+
 def read_totals(parsed: DataFrame, layout: XmlLayout, *keys: str) -> DataFrame:
-    """Totals over the output of `parse_documents` that prove that every field was read.
+    """Totals over parsed files that prove that every field was read.
 
     Beside `n_files`, `n_unsound` and `n_records`, a number gives `<field>_sum`, any other field
-    `<field>_count`, and a string also `<field>_chars`. Works on streams too.
+    `<field>_count`, and a string also `<field>_chars`.
     """
-    records = parsed.select(*keys, "problem", F.posexplode_outer("records").alias("nth", "record"))
     totals = {
-        "n_files": F.count_if(F.coalesce("nth", F.lit(0)) == 0),
+        "n_files": F.count_if("opens_file"),
         "n_unsound": F.count("problem"),
         "n_records": F.count("nth"),
     }
     for field in layout.schema:
         totals |= _field_totals(field)
-    return records.groupBy(*keys).agg(
-        *(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items())
+    sums = (F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items())
+    return _each_record(parsed, *keys).groupBy(*keys).agg(*sums)
+
+
+def totals_by_field(parsed: DataFrame, layout: XmlLayout, key: str) -> DataFrame:
+    """`n_records` and each number's `<field>_sum` over parsed files, by one field and overall.
+
+    A row for a value of `key`, null included, has that field's name as its `kind`. There is always
+    one row of the kind `total`, and only it has `n_files` and `n_unsound`.
+    """
+    totals = {"n_records": F.count("nth")}
+    for field in layout.schema:
+        if isinstance(field.dataType, T.NumericType):
+            totals |= _field_totals(field)
+    of_files = {"n_files": F.count_if("opens_file"), "n_unsound": F.count("problem")}
+    value = xml_value(F.col("record")[key], layout.schema[key].dataType)
+    by_value = _each_record(parsed).groupBy(F.isnotnull("nth").alias("is_record"), value.alias(key))
+    subtotals = by_value.agg(*(total.alias(name) for name, total in (totals | of_files).items()))
+
+    nothing = parsed.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("is_record"))
+    kinds = F.when(F.col("is_record"), F.lit([key, "total"])).otherwise(F.lit(["total"]))
+    rows = subtotals.unionByName(nothing, allowMissingColumns=True).withColumn("kind", F.explode(kinds))
+    is_total = F.col("kind") == "total"
+    return rows.groupBy("kind", F.when(~is_total, F.col(key)).alias(key)).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals),
+        *(F.when(is_total, F.coalesce(F.sum(name), F.lit(0))).alias(name) for name in of_files),
     )
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.jobs import large_files as jobs
 from quayside.jobs.delimited import csv_to_avro
-from quayside.jobs.xml import count_records, xml_to_avro, xml_to_csv
+from quayside.jobs.xml import checked_xml_to_avro, count_records, xml_to_avro, xml_to_csv
 from quayside.layouts import PERSON_XML
 from quayside.operators.blocks import locate_bad_lines
 from quayside.operators.partitioning import spread
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_person_exports, read_table
 from quayside.workspace import work_folder
 
 
@@ -33,7 +33,7 @@ def large_text_copy(spark: SparkSession, tables: str) -> DataFrame:
 def large_csv_to_avro(spark: SparkSession, tables: str) -> DataFrame:
     """Convert the large delimited files to Avro, and read the records back."""
     output = work_folder(spark, "persons")
-    return csv_to_avro(spark, _blocks(spark, tables, ".csv"), output, cache=True)
+    return csv_to_avro(spark, _blocks(spark, tables, ".csv"), output, one_pass=True)
 
 
 def large_xml_to_avro(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,6 +42,12 @@ def large_xml_to_avro(spark: SparkSession, tables: str) -> DataFrame:
     return xml_to_avro(spark, _blocks(spark, tables, ".xml"), output, split=True)
 
 
+def checked_xml_export_to_avro(spark: SparkSession, tables: str) -> DataFrame:
+    """Convert large and small XML exports in one run, all or nothing, and list the unsound ones."""
+    exports = spread(read_person_exports(spark, tables), "file_path", "block_no")
+    return checked_xml_to_avro(spark, exports, work_folder(spark, "persons"))
+
+
 def large_xml_to_csv(spark: SparkSession, tables: str) -> DataFrame:
     """Convert the large XML exports to `name;age` text shards, and read the lines back."""
     output = work_folder(spark, "lines")

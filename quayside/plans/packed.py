@@ -41,7 +41,7 @@ def read_with_placeholders(spark: SparkSession, tables: str) -> DataFrame:
 def packed_csv_to_avro(spark: SparkSession, tables: str) -> DataFrame:
     """Convert delimited files in mixed compression formats to Avro, and read the records back."""
     files = _files_holding(spark, tables, "csv")
-    return csv_to_avro(spark, files, work_folder(spark, "persons"), cache=True)
+    return csv_to_avro(spark, files, work_folder(spark, "persons"), one_pass=True)
 
 
 def gzip_xml_to_avro(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans.sql_fragments import FIRST_REPORTS, lines_of, parsed
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_person_exports, read_table
 from quayside.streaming import arrivals, conversions, totals
 from quayside.streaming.replay import Replay, StreamingJob
 from quayside.streaming.watch import Polling
@@ -52,6 +52,12 @@ def stream_scan_xml(spark: SparkSession, tables: str) -> DataFrame:
     return renamed.drop("name_chars")
 
 
+def stream_xml_export_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Keep persons and ages by name, and the overall totals, current while exports arrive."""
+    table = _replay_files(spark, read_person_exports(spark, tables), totals.total_exports)
+    return table.withColumnRenamed("n_records", "n_persons")
+
+
 def stream_gzip_csv_to_avro(spark: SparkSession, tables: str) -> DataFrame:
     """Append the persons of arriving gzipped delimited files to Avro, whatever their names."""
     files = read_table(spark, tables, "packed_files").where(F.col("layout") == "csv")

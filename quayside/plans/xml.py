@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside import storage
 from quayside.jobs import xml as jobs
 from quayside.jobs.ages import estimate_ages
 from quayside.jobs.delimited import csv_to_avro
@@ -69,8 +68,7 @@ def xml_to_csv_to_avro(spark: SparkSession, tables: str) -> DataFrame:
     """Chain two jobs: export persons as delimited text, then convert those files to Avro."""
     exported = work_folder(spark, "lines")
     jobs.xml_to_csv(spark, _person_files(spark, tables), exported)
-    lines = scan_lines(spark, storage.join(exported, "**"))
-    return csv_to_avro(spark, lines, work_folder(spark, "persons"))
+    return csv_to_avro(spark, scan_lines(spark, exported), work_folder(spark, "persons"))
 
 
 def conversion_loss_audit(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ therefore holds on object stores too. An output takes one writer at a time.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,7 +35,10 @@ class BatchedOutput:
 
     def n_batches(self) -> int:
         """How many batches are committed, which is also the number of the next one."""
-        return self._store.count(self._commits, "[0-9]*")
+        beyond = 1
+        while self.is_committed(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda batch_no: not self.is_committed(batch_no))
 
     def is_committed(self, batch_no: int) -> bool:
         return self._store.exists(storage.join(self._commits, str(batch_no)))

@@ -6,12 +6,12 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import storage
-from quayside.operators.rejects import accepted, fail_on_reject, rejected
-from quayside.workspace import cached
+from quayside.operators.rejects import accepted, evidence_if_rejected, fail_on_reject, rejected
+from quayside.sinks.side_outputs import with_side_outputs
 
 log = logging.getLogger(__name__)
 
@@ -30,29 +30,56 @@ def write_rejects(rows: DataFrame, folder: str) -> None:
         log.warning("Rejected %(n)d, as in %(example)s; see %(to)s", seen.get | {"to": folder})
 
 
+def new_run_folder(output: str) -> str:
+    """A subfolder of the quarantine of `output` that no other run uses."""
+    return storage.join(quarantine_of(output), f"run={storage.unique_name()}")
+
+
 def quarantine(rows: DataFrame, output: str) -> DataFrame:
     """Put the rejects among `rows` in the quarantine of `output`, and return the other rows."""
-    write_rejects(rows, storage.join(quarantine_of(output), f"run={storage.unique_name()}"))
+    write_rejects(rows, new_run_folder(output))
     return accepted(rows)
 
 
+@contextmanager
+def diverting_rejects(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """The same rows, for a block whose one action also writes the rejects among them to `folder`."""
+    with with_side_outputs(rows, {folder: evidence_if_rejected(rows)}) as diverted:
+        yield diverted
+    if storage.Store(rows.sparkSession, folder).count(folder, "part-*"):
+        log.warning("See %s for what was rejected", folder)
+
+
+def last_rejects(spark: SparkSession, output: str) -> DataFrame:
+    """What the latest run that wrote to `output` has quarantined."""
+    folder = quarantine_of(output)
+    *_, latest = storage.Store(spark, folder).names(folder, "run=*")
+    return spark.read.parquet(storage.literal(storage.join(folder, latest)))
+
+
 @contextmanager
 def screened(
-    rows: DataFrame, output: str, *, strict: bool, cache: bool = True, replacing: bool = False
+    rows: DataFrame,
+    output: str,
+    *,
+    strict: bool,
+    suspects: DataFrame | None = None,
+    replacing: bool = False,
 ) -> Iterator[DataFrame]:
-    """The accepted rows, for a block that writes them to `output`.
+    """The accepted rows, for a block that writes them to `output` in one action.
 
-    In strict mode the first reject fails that write, so Spark commits none of it. Otherwise the
-    rejects are quarantined first. That takes a second pass, which `cache` serves from the parsed
-    rows; turn it off when reading the input again is the cheaper way. Unless the block is
+    In strict mode the first reject fails that write, so Spark commits none of it. Otherwise its
+    tasks also quarantine the rejects, so nothing is read twice or kept. Where the rejects are cheap
+    to come by in a pass of their own, `suspects` are rows that include them all. Unless the block is
     `replacing` a part of it, an output that is in use is refused before any work is done.
     """
     if not replacing:
         storage.require_unused(rows.sparkSession, output)
     if strict:
         yield accepted(fail_on_reject(rows))
-    elif cache:
-        with cached(rows):
-            yield quarantine(rows, output)
+    elif suspects is None:
+        with diverting_rejects(rows, new_run_folder(output)) as diverted:
+            yield accepted(diverted)
     else:
-        yield quarantine(rows, output)
+        quarantine(suspects, output)
+        yield accepted(rows)

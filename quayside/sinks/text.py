@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.functions.text import BYTE_ORDER_MARK, format_line
 
+log = logging.getLogger(__name__)
+
 # `monotonically_increasing_id` numbers the rows of a task in its lowest 33 bits.
 _IDS_PER_TASK = 1 << 33
 _RENAME_THREADS = 16
+# Lists the staged files that are to become the shards of one prefix.
+_MANIFEST = "_{}shards"
 
 
 def as_lines(rows: DataFrame, separator: str, *columns: str) -> DataFrame:
@@ -39,26 +44,60 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     write_verbatim(numbered.select(marked), folder)
 
 
+def _folder_and_stem(store: storage.Store, prefix: str) -> list[str]:
+    return store.uri(f"{prefix}-").rsplit("/", 1)
+
+
+def _shard_names(prefix: str, n_shards: int) -> list[str]:
+    return [f"{prefix}-{n:05d}-of-{n_shards:05d}" for n in range(n_shards)]
+
+
+def _interrupted_parts(store: storage.Store, prefix: str) -> list[str]:
+    """The staged files, moved or not, of a run that was stopped while it was naming its shards."""
+    folder, stem = _folder_and_stem(store, prefix)
+    for name in store.names(folder, f"{storage.STAGING}*"):
+        staging = storage.join(folder, name)
+        manifest = storage.join(staging, _MANIFEST.format(stem))
+        if store.exists(manifest) and store.count(staging, "part-*"):
+            return [storage.join(staging, part) for part in store.read_note(manifest).split()]
+    return []
+
+
+def _name_shards(store: storage.Store, parts: list[str], prefix: str) -> list[str]:
+    def move(part: str, shard: str) -> None:
+        if not store.exists(shard):
+            store.move(part, shard)
+
+    shards = _shard_names(prefix, len(parts))
+    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+        list(pool.map(move, parts, shards))
+    return shards
+
+
 def require_unused_prefix(spark: SparkSession, prefix: str) -> None:
-    """Fail if there are numbered shards under `prefix` already."""
+    """Fail if there are numbered shards under `prefix` already, unless some are yet to come."""
     store = storage.Store(spark, prefix)
-    folder, stem = store.uri(f"{prefix}-").rsplit("/", 1)
-    if store.count(folder, f"{storage.literal(stem)}[0-9]*-of-[0-9]*"):
+    folder, stem = _folder_and_stem(store, prefix)
+    is_used = store.count(folder, f"{storage.literal(stem)}[0-9]*-of-[0-9]*")
+    if is_used and not _interrupted_parts(store, prefix):
         raise FileExistsError(f"There are shards named {prefix} already")
 
 
 def write_lines_with_prefix(lines: DataFrame, prefix: str) -> list[str]:
     """Write lines to files named `<prefix>-00000-of-0000N`, and return their addresses.
 
-    The shards get these names only after all have been written. On an object store renaming is
+    The shards get these names only after all have been written. If a run is stopped at that point,
+    the next one finishes naming its shards instead of writing any. On an object store renaming is
     copying, so prefer `write_lines` for bulky output.
     """
-    require_unused_prefix(lines.sparkSession, prefix)
     store = storage.Store(lines.sparkSession, prefix)
-    with store.staging_folder(beside=prefix) as staging:
+    if parts := _interrupted_parts(store, prefix):
+        log.warning("Publishing the shards that an interrupted run wrote for %s", prefix)
+        return _name_shards(store, parts, prefix)
+    require_unused_prefix(lines.sparkSession, prefix)
+    manifest = _MANIFEST.format(_folder_and_stem(store, prefix)[1])
+    with store.staging_folder(beside=f"{prefix}-", keep_if=manifest) as staging:
         write_lines(lines, staging)
-        parts = [storage.join(staging, name) for name in store.names(staging, "part-*")]
-        shards = [f"{prefix}-{n:05d}-of-{len(parts):05d}" for n in range(len(parts))]
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            list(pool.map(store.move, parts, shards))
-    return shards
+        names = store.names(staging, "part-*")
+        store.write_note(storage.join(staging, manifest), "\n".join(names))
+        return _name_shards(store, [storage.join(staging, name) for name in names], prefix)

@@ -1,12 +1,19 @@
-"""Tasks that read the files of a listing: whole, in pieces of whole lines, or in byte ranges."""
+"""Tasks that read the files of a listing: whole, in blocks, or as numbered lines.
+
+A listed size only helps to plan. It may be null or out of date, and every file is read to its end
+all the same. A file that cannot be read in full gives one row without content, whatever its size.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
+import re
 from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +22,7 @@ from pyspark.sql import types as T
 from quayside.functions.paths import parent_folder
 from quayside.functions.text import decode_utf8, split_lines
 from quayside.operators.arrow_batches import expand_rows
-from quayside.operators.blocks import SPAN
+from quayside.operators.blocks import LINE_BOUNDARY, RUN_BITS, count_levels
 from quayside.operators.compression import (
     RAW_BYTES,
     READ_ERRORS,
@@ -25,24 +32,26 @@ from quayside.operators.compression import (
     read_or_none,
 )
 from quayside.operators.partitioning import TASK_BYTES
+from quayside.operators.running_totals import with_running_total
 from quayside.operators.text import number_lines
-from quayside.sources.listing import ArrowStores
+from quayside.sources.stores import ArrowStores
+from quayside.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
-_MAX_ROW_BYTES = 2**31 - 1
-
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 256 * 1024
+# A boundary is looked for in steps of this size, and depends on no byte further off than the margin.
+_SEARCH_BYTES, _MARGIN_BYTES = 64 * 1024, 1024
+
+_RANGE = ["file_path", "codec", "range_no", "is_last"]
+_BLOCK = T.StructType([*(T.StructField(n, T.LongType()) for n in ("block_no", "n_before")), *RAW_BYTES])
 
 
 def _deal_out(parts: DataFrame, n_bytes: Column, *keys: str) -> DataFrame:
     """Divide files or byte ranges over as many tasks as their size calls for."""
-    if parts.isStreaming:
-        # A stream of files comes packed by size.
-        return parts
     cost = F.coalesce(n_bytes, F.lit(0)) + _OPEN_COST_BYTES
     n_parts, total = parts.agg(F.count("*"), F.coalesce(F.sum(cost), F.lit(0))).first()
     cores = parts.sparkSession.sparkContext.defaultParallelism
@@ -50,12 +59,37 @@ def _deal_out(parts: DataFrame, n_bytes: Column, *keys: str) -> DataFrame:
     return parts.repartition(max(1, n_tasks), *keys)
 
 
-def _with_codec(listing: DataFrame, compression: Compression) -> DataFrame:
-    return listing.withColumn("codec", codec_for(F.col("file_path"), compression))
+def deal_files(listing: DataFrame, compression: Compression) -> DataFrame:
+    """A listing with each file's `codec`, divided among tasks that will read its files whole."""
+    files = listing.withColumn("codec", codec_for(F.col("file_path"), compression))
+    return _deal_out(files, F.col("size_bytes"), "file_path")
 
 
-def _numbered_bytes(number: str) -> T.StructType:
-    return T.StructType([T.StructField(number, T.LongType()), *RAW_BYTES])
+def _real_size(stores: ArrowStores, path: str) -> Iterator[tuple[int | None]]:
+    try:
+        with stores.open(path) as stream:
+            yield (stream.size(),)
+    except READ_ERRORS:
+        yield (None,)
+
+
+def with_real_sizes(listing: DataFrame) -> DataFrame:
+    """A stored copy of a listing, with `size_bytes` as it is now: null if the file will not open."""
+    spark, size = listing.sparkSession, T.StructType().add("size_bytes", T.LongType())
+    files = listing.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    look_up = partial(_real_size, ArrowStores.of(spark))
+    return checkpoint(expand_rows(files, look_up, given=["file_path"], adding=size, dropping=size.names))
+
+
+def set_apart_large(listing: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The files of a listing that fit one block, and those, if any, that really are larger."""
+    size = F.col("size_bytes")
+    is_doubtful = size.isNull() | (size > block_bytes)
+    if listing.where(is_doubtful).isEmpty():
+        return listing, None
+    measured, is_large = with_real_sizes(listing.where(is_doubtful)), size.isNotNull() & is_doubtful
+    small = listing.where(~is_doubtful).unionByName(measured.where(~is_large))
+    return small, None if measured.where(is_large).isEmpty() else measured.where(is_large)
 
 
 def _read_whole(stores: ArrowStores, path: str, codec: str) -> Iterator[tuple[bytes | None]]:
@@ -63,96 +97,169 @@ def _read_whole(stores: ArrowStores, path: str, codec: str) -> Iterator[tuple[by
 
 
 def fetch_files(listing: DataFrame, compression: Compression = "auto") -> DataFrame:
-    """Read and open each file. One that cannot be read is logged and gets null `raw_bytes`."""
-    size = F.col("size_bytes")
-    refusal = F.raise_error(F.concat(F.lit("Too large to be read whole: "), "file_path"))
-    listing = listing.where(F.when(size > _MAX_ROW_BYTES, refusal).otherwise(True))
-    files = _deal_out(_with_codec(listing, compression), size, "file_path")
-    read = partial(_read_whole, ArrowStores())
+    """Read and open each file. One that cannot be read whole is logged and gets null `raw_bytes`."""
+    read = partial(_read_whole, ArrowStores.of(listing.sparkSession))
+    files = deal_files(listing, compression)
     return expand_rows(files, read, given=["file_path", "codec"], adding=RAW_BYTES).select(
         "file_path", parent_folder(F.col("file_path")).alias("folder"), "modified_at", "raw_bytes"
     )
 
 
-def _whole_lines(stores: ArrowStores, piece_bytes: int, path: str, codec: str) -> Iterator[bytes]:
-    """The content of a file in pieces that end where a line does."""
-    buffer = bytearray()
-    with stores.open(path) as stream:
-        for chunk in opened_chunks(stream, codec):
+def _n_lines(block: bytes) -> int:
+    return block.count(b"\n") + block.count(b"\r") - block.count(b"\r\n")
+
+
+@dataclass(frozen=True)
+class _RangeReader:
+    """Reads the range of a file that runs from the first boundary in one stretch of `block_bytes`
+    to the first in the next. A file's last range runs to its end, in as many blocks as that takes."""
+
+    stores: ArrowStores
+    block_bytes: int
+    boundary: re.Pattern[bytes]
+
+    def _first_boundary(self, stream: BinaryIO, start: int, end: int) -> int:
+        for offset in range(start, end, _SEARCH_BYTES):
+            origin = stream.seek(max(0, offset - _MARGIN_BYTES))
+            window = stream.read(_SEARCH_BYTES + 2 * _MARGIN_BYTES)
+            found = self.boundary.search(window, offset - origin)
+            if found and origin + found.start() < offset + _SEARCH_BYTES:
+                return min(origin + found.start(), end)
+        return end
+
+    def _to_the_end(self, chunks: Iterator[bytes]) -> Iterator[bytes]:
+        buffer, searched = bytearray(), 0
+        for chunk in chunks:
             buffer += chunk
-            end = max(buffer.rfind(b"\n"), buffer.rfind(b"\r", 0, -1)) + 1
-            if end >= piece_bytes:
-                yield bytes(buffer[:end])
-                del buffer[:end]
-    yield bytes(buffer)
-
-
-def _read_pieces(
-    stores: ArrowStores, piece_bytes: int, path: str, codec: str
-) -> Iterator[tuple[int, bytes | None]]:
-    """Each piece with the number of lines before it, once the whole file has proved readable."""
-    pieces = partial(_whole_lines, stores, piece_bytes, path, codec)
-    try:
-        n_pieces, last_piece = deque(enumerate(pieces(), 1), maxlen=1).pop()
-    except READ_ERRORS as error:
-        log.warning("Cannot read %s: %s", path, error)
-        yield 0, None
-        return
-    n_lines = 0
-    for piece in [last_piece] if n_pieces == 1 else pieces():
-        yield n_lines, piece
-        n_lines += piece.count(b"\n") + piece.count(b"\r") - piece.count(b"\r\n")
+            while len(buffer) > self.block_bytes:
+                found = self.boundary.search(buffer, max(self.block_bytes, searched))
+                searched = 0 if found else len(buffer) - _MARGIN_BYTES
+                if not found:
+                    break
+                yield bytes(buffer[: found.start()])
+                del buffer[: found.start()]
+        yield bytes(buffer)
 
+    def _blocks(self, path: str, codec: str, range_no: int, is_last: bool) -> Iterator[bytes]:
+        with self.stores.open(path) as stream:
+            if range_no == 0 and is_last:
+                yield from self._to_the_end(opened_chunks(stream, codec))
+                return
+            size = stream.size()
+            limit = size if is_last else (range_no + 1) * self.block_bytes
+            start = range_no and self._first_boundary(stream, range_no * self.block_bytes, limit)
+            end = self._first_boundary(stream, limit, size) if start < limit else start
+            stream.seek(start)
+            if is_last:
+                yield from self._to_the_end(iter(partial(stream.read, BLOCK_BYTES), b""))
+            else:
+                yield stream.read(end - start)
 
-def fetch_lines(
-    listing: DataFrame, compression: Compression = "auto", piece_bytes: int = BLOCK_BYTES
+    def as_they_come(self, path: str, codec: str, range_no: int, is_last: bool) -> Iterator[tuple]:
+        """A range's blocks, and one without content where reading fails."""
+        block_no = range_no
+        try:
+            for block in self._blocks(path, codec, range_no, is_last):
+                yield block_no, None, block
+                block_no += 1
+        except READ_ERRORS as error:
+            log.warning("Cannot read %s: %s", path, error)
+            yield block_no, None, None
+
+    def survey(self, *span) -> Iterator[tuple[int | None]]:
+        """How many lines end in a range, or null if it cannot be read."""
+        counts = [None if b is None else _n_lines(b) for _, _, b in self.as_they_come(*span)]
+        yield (None if None in counts else sum(counts),)
+
+    def checked(
+        self, path: str, codec: str, range_no: int, is_last: bool, n_before: int | None
+    ) -> Iterator[tuple]:
+        """A range's blocks with the number of lines before each, if the whole file is readable.
+
+        For a file of several ranges the survey has told, by an `n_before` that is not null.
+        """
+        blocks = self._blocks(path, codec, range_no, is_last)
+        if range_no == 0 and is_last:
+            last_no, _, last_block = deque(self.as_they_come(path, codec, 0, True), maxlen=1).pop()
+            if last_no == 0 or last_block is None:
+                blocks = [last_block]
+        elif n_before is None:
+            blocks, n_before = [None], 0
+        for block_no, block in enumerate(blocks, range_no):
+            yield block_no, n_before, block
+            n_before += _n_lines(block or b"")
+
+
+def _whole_ranges(listing: DataFrame, compression: Compression) -> DataFrame:
+    zero = F.lit(0).cast("long")
+    whole = {"range_no": zero, "is_last": F.lit(True), "preceding": zero}
+    return deal_files(listing, compression).withColumns(whole).select(*_RANGE, "preceding")
+
+
+def _divided_ranges(large: DataFrame, block_bytes: int) -> DataFrame:
+    last = F.floor((F.col("size_bytes") - 1) / block_bytes)
+    ranges = large.withColumn("range_no", F.explode(F.sequence(F.lit(0), last)))
+    ranges = ranges.withColumns({"codec": F.lit("none"), "is_last": F.col("range_no") == last})
+    return _deal_out(ranges.select(*_RANGE), F.lit(block_bytes), "file_path", "range_no")
+
+
+def _surveyed(ranges: DataFrame, reader: _RangeReader) -> DataFrame:
+    """Give each range the lines `preceding` it. Of an unreadable file only the first range is left,
+    with null there."""
+    n_lines = T.StructType().add("n_lines", T.LongType())
+    counted = checkpoint(expand_rows(ranges, reader.survey, given=_RANGE, adding=n_lines))
+    failed = counted.where(F.col("n_lines").isNull()).groupBy("file_path").count()
+    levels = count_levels(counted, RUN_BITS, "range_no")
+    placed = with_running_total(
+        counted, "file_path", ["range_no"], "n_lines", levels=levels, range_bits=RUN_BITS
+    )
+    is_readable = F.col("count").isNull()
+    wanted = placed.join(failed, "file_path", "left").where(is_readable | (F.col("range_no") == 0))
+    wanted = checkpoint(wanted.select(*_RANGE, F.when(is_readable, F.col("preceding")).alias("preceding")))
+    return _deal_out(wanted, F.lit(reader.block_bytes), "file_path", "range_no")
+
+
+def fetch_blocks(
+    listing: DataFrame,
+    compression: Compression = "auto",
+    block_bytes: int = BLOCK_BYTES,
+    *,
+    boundary: str = "",
+    divide: bool = True,
+    check_first: bool = True,
 ) -> DataFrame:
-    """Stream through each file in one task, giving numbered lines, or one null line on failure.
+    """Read each file as numbered blocks that are cut at a `boundary`, a pattern of width zero.
 
-    A file need not fit in memory. One larger than `piece_bytes` is read twice, so that no line of
-    a damaged archive gets out.
+    With `divide`, the ranges of a large plain file are read by many tasks. One task streams through
+    any other file, and gives its blocks one after another.
+
+    With `check_first`, a file of several blocks is read twice, so that none of them gets out unless
+    all can, and each comes with the number of lines before it as `n_before`. A file that is lost
+    between the two passes fails the run. Without, a failure gives a null block beside the others.
     """
-    files = _deal_out(_with_codec(listing, compression), F.col("size_bytes"), "file_path")
-    read = partial(_read_pieces, ArrowStores(), piece_bytes)
-    given = ["file_path", "codec"]
-    pieces = expand_rows(files, read, given=given, adding=_numbered_bytes("n_before"))
-    n_before = F.col("n_before")
-    lines = split_lines(decode_utf8(F.col("raw_bytes")), at_file_start=n_before == 0)
-    return number_lines(pieces, lines, n_before).select("file_path", "line_no", "line_text")
-
-
-def _read_range(
-    stores: ArrowStores, block_bytes: int, path: str, codec: str, range_no: int
-) -> Iterator[tuple[int, bytes]]:
-    with stores.open(path) as stream:
-        if codec == "none":
-            stream.seek(range_no * block_bytes)
-            yield range_no, stream.read(block_bytes)
-        else:
-            # The empty block keeps an archive without content from vanishing.
-            yield 0, b""
-            yield from enumerate(opened_chunks(stream, codec), 1)
+    spark = listing.sparkSession
+    reader = _RangeReader(ArrowStores.of(spark), block_bytes, re.compile(boundary.encode()))
+    is_plain = codec_for(F.col("file_path"), compression) == "none"
+    small, large = set_apart_large(listing.where(is_plain), block_bytes) if divide else (None, None)
+    if large is None:
+        ranges = _whole_ranges(listing, compression)
+    else:
+        divided = _divided_ranges(large, block_bytes)
+        ranges = _whole_ranges(listing.where(~is_plain).unionByName(small), compression).unionByName(
+            _surveyed(divided, reader) if check_first else divided, allowMissingColumns=True
+        )
+    read = reader.checked if check_first else reader.as_they_come
+    given = [*_RANGE, "preceding"] if check_first else _RANGE
+    return expand_rows(ranges, read, given=given, adding=_BLOCK).select("file_path", *_BLOCK.names)
 
 
-def fetch_blocks(
+def fetch_lines(
     listing: DataFrame, compression: Compression = "auto", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Read each file as numbered blocks.
+    """The numbered lines of files of any size, or one null line for a file that cannot be read.
 
-    The ranges of a plain file are read by many tasks. A compressed file can only be inflated from
-    its start, so one task streams through it.
+    No line is shuffled.
     """
-    size, is_plain = F.col("size_bytes"), F.col("codec") == "none"
-    last_range = F.when(is_plain & (size > 0), F.floor((size - 1) / block_bytes)).otherwise(0)
-    files = _with_codec(listing, compression)
-    ranges = files.withColumn("range_no", F.explode(F.sequence(F.lit(0), last_range)))
-    range_bytes = F.when(is_plain, F.least(size, F.lit(block_bytes))).otherwise(size)
-    blocks = expand_rows(
-        _deal_out(ranges, range_bytes, "file_path", "range_no"),
-        partial(_read_range, ArrowStores(), block_bytes),
-        given=["file_path", "codec", "range_no"],
-        adding=_numbered_bytes("block_no"),
-    )
-    (span,) = files.agg(F.max(F.when(is_plain, last_range).otherwise(size))).first()
-    block_no = F.col("block_no").alias("block_no", metadata={SPAN: span or 0})
-    return blocks.select("file_path", block_no, "raw_bytes")
+    blocks = fetch_blocks(listing, compression, block_bytes, boundary=LINE_BOUNDARY)
+    lines = split_lines(decode_utf8(F.col("raw_bytes")), at_file_start=F.col("block_no") == 0)
+    return number_lines(blocks, lines, F.col("n_before")).select("file_path", "line_no", "line_text")

@@ -1,4 +1,4 @@
-"""Reading files whole, by line, by byte range or by XML record.
+"""Reading files whole, by line or in blocks.
 
 A `Source` is a file pattern, as a path or storage URI, or a DataFrame. That may be a listing of
 the files to read, with `file_path`, `size_bytes` and `modified_at`, or hold their content already
@@ -7,34 +7,37 @@ in one of the shapes that `quayside.operators` describes. Jobs take any of these
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.layouts import XmlLayout
-from quayside.operators import blocks, text, xml
+from quayside.operators import blocks, text
 from quayside.operators.compression import Compression, codec_for, decompress
-from quayside.operators.rejects import fail_on_reject
-from quayside.sources.fetch import BLOCK_BYTES, fetch_blocks, fetch_files, fetch_lines
-from quayside.sources.listing import is_listable, list_files, qualify, split_pattern
+from quayside.sources.fetch import (
+    BLOCK_BYTES,
+    fetch_blocks,
+    fetch_files,
+    fetch_lines,
+    with_real_sizes,
+)
+from quayside.sources.listing import list_files, qualify
 from quayside.sources.native import scan_files, scan_lines
-
-log = logging.getLogger(__name__)
+from quayside.sources.stores import ArrowStores
 
 Source = str | DataFrame
 
+# Spark's scan keeps its list of files in one process, so it is given only the largest of them.
+MAX_SCANNED_FILES = 100_000
+
 # Names that Spark passes over, cannot express as a path, or takes for one of its own codecs.
-_NAME_SPARK_MISREADS = r"(?i)/[_.]|\._COPYING_|:|\.(gzip|lz4|snappy|zstd?)\z"
+_NAME_SPARK_MISREADS = r"(?is)/[_.][^/]*\z|\._COPYING_|://[^/]*/.*:|\.(gzip|lz4|snappy|zstd?)\z"
 
 
 def _is_plain(compression: Compression) -> Column:
     return codec_for(F.col("file_path"), compression) == "none"
 
 
-def _is_listing(files: DataFrame) -> bool:
+def is_listing(files: DataFrame) -> bool:
+    """Whether the content of `files` is yet to be read."""
     return not {"raw_bytes", "raw_text", "line_text"}.intersection(files.columns)
 
 
@@ -46,23 +49,14 @@ def find_files(spark: SparkSession, source: Source) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     pattern = qualify(spark, source)
-    if is_listable(pattern):
-        return list_files(spark, pattern)
-    log.warning("Empty and hidden files are not seen in %s", pattern)
-    try:
-        files = scan_files(spark.read, pattern)
-        if not files.isEmpty():
-            return files
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    raise FileNotFoundError(f"Nothing matches {pattern}")
+    find = list_files if ArrowStores.of(spark).reaches(pattern) else scan_files
+    return find(spark, pattern)
 
 
 def read_files(spark: SparkSession, source: Source, compression: Compression = "auto") -> DataFrame:
-    """One row per file with its opened `raw_bytes`. Each file must fit in a task's memory."""
+    """One row per file with its opened `raw_bytes`, null if they cannot be read into one row."""
     files = find_files(spark, source)
-    if _is_listing(files):
+    if is_listing(files):
         return fetch_files(files, compression)
     return decompress(files, compression).drop("codec")
 
@@ -83,67 +77,50 @@ def read_blocks(
     compression: Compression = "auto",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Files of any size as numbered blocks of `raw_bytes`. An unreadable file fails the run."""
+    """Files of any size as numbered blocks of `raw_bytes`. An unreadable one gives a null block."""
     files = find_files(spark, source)
-    if _is_listing(files):
-        return fetch_blocks(files, compression, block_bytes)
+    if is_listing(files):
+        return fetch_blocks(files, compression, block_bytes).drop("n_before")
     if "block_no" in files.columns:
         return files
-    opened = fail_on_reject(text.flag_unreadable(decompress(files, compression)))
-    block_no = F.lit(0).cast("long").alias("block_no", metadata={blocks.SPAN: 0})
-    return opened.select("file_path", block_no, "raw_bytes")
+    block_no = F.lit(0).cast("long").alias("block_no")
+    return decompress(files, compression).select("file_path", block_no, "raw_bytes")
 
 
-def read_records(
+def read_lengths(
     spark: SparkSession,
     source: Source,
-    layout: XmlLayout,
     compression: Compression = "auto",
-    *,
-    split: bool = False,
-) -> DataFrame:
-    """The parsed rows of XML files.
-
-    Each file is checked and parsed whole by one task. With `split`, files of any size are instead
-    cut into byte ranges, and it is each record that is checked.
-    """
-    if split:
-        pieces = blocks.parse_pieces(read_blocks(spark, source, compression), layout)
-        return xml.explode_records(pieces, layout)
-    documents = read_documents(spark, source, compression)
-    return xml.parse_records(documents.select("file_path", "raw_text"), layout)
-
-
-def _exact_scan(listing: DataFrame, pattern: str, compression: Compression) -> DataFrame | None:
-    """Spark's text scan, if it would read exactly the listed files and read them right."""
-    fixed, _ = split_pattern(pattern)
-    names = F.substr("file_path", F.lit(fixed.rindex("/") + 1))
-    is_ordinary = _is_plain(compression) & _is_plain("auto") & ~names.rlike(_NAME_SPARK_MISREADS)
-    n_files, all_ordinary = listing.agg(F.count("*"), F.bool_and(is_ordinary)).first()
-    if not all_ordinary:
-        return None
-    scan = scan_lines(listing.sparkSession, pattern)
-    return scan if len(scan._jdf.inputFiles()) == n_files else None
-
-
-def _lines_of(
-    files: DataFrame,
-    compression: Compression,
-    block_bytes: int,
-    from_blocks: Callable[[DataFrame], DataFrame],
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Lines by way of `from_blocks` for large plain files, and from one task for any other."""
+    """The `n_bytes` and `n_chars` of files of any size, each read once, or else their `problem`."""
+    files = find_files(spark, source)
     if "block_no" in files.columns:
-        return from_blocks(files)
-    if not _is_listing(files):
-        documents = read_documents(files.sparkSession, files, compression)
-        return text.to_lines(documents.select("file_path", "raw_text"))
-    is_large = _is_plain(compression) & (F.coalesce("size_bytes", F.lit(0)) > block_bytes)
-    lines = fetch_lines(files.where(~is_large), compression, block_bytes)
-    if files.where(is_large).isEmpty():
-        return lines
-    large = from_blocks(fetch_blocks(files.where(is_large), compression, block_bytes))
-    return large.unionByName(lines.select(*large.columns))
+        return blocks.measure_files(files).withColumn("problem", F.lit(None).cast("string"))
+    if not is_listing(files):
+        return text.measure_files(read_files(spark, files, compression))
+    between_characters = {"boundary": blocks.CHARACTER_BOUNDARY, "check_first": False}
+    parts = text.measure_files(fetch_blocks(files, compression, block_bytes, **between_characters))
+    problem = F.max("problem")
+    sums = (F.when(problem.isNull(), F.sum(name)).alias(name) for name in ("n_bytes", "n_chars"))
+    return parts.groupBy("file_path").agg(*sums, problem.alias("problem"))
+
+
+def _scanned_lines(listing: DataFrame, compression: Compression, block_bytes: int) -> DataFrame:
+    """Lines from Spark's text scan for the files that it reads right, and from tasks for the rest."""
+    files, path, size = with_real_sizes(listing), F.col("file_path"), F.col("size_bytes")
+    is_ordinary = _is_plain(compression) & _is_plain("auto") & ~path.rlike(_NAME_SPARK_MISREADS)
+    is_ordinary &= size.isNotNull()
+    largest = files.where(is_ordinary).select(size, path).orderBy(size.desc(), path)
+    chosen = largest.take(MAX_SCANNED_FILES)
+    if not chosen:
+        return fetch_lines(files, compression, block_bytes).drop("line_no")
+    scan = scan_lines(listing.sparkSession, *(file.file_path for file in chosen))
+    last_size, last_path = chosen[-1]
+    others = files.where(~is_ordinary | (size < last_size) | (size == last_size) & (path > last_path))
+    if others.isEmpty():
+        return scan
+    return scan.unionByName(fetch_lines(others, compression, block_bytes).drop("line_no"))
 
 
 def read_lines(
@@ -154,17 +131,17 @@ def read_lines(
 ) -> DataFrame:
     """The `file_path` and `line_text` of files of any size. An unreadable one gives a null line.
 
-    In the usual case of plain files with ordinary names this is Spark's own text scan, for which
-    a read error that outlasts the retries fails the run.
+    The plain files of a pattern go through Spark's own text scan once they have been found to open.
+    There, a later read error that outlasts the retries fails the run.
     """
     files = find_files(spark, source)
     if "line_text" in files.columns:
         return files
-    if isinstance(source, str):
-        scan = _exact_scan(files, qualify(spark, source), compression)
-        if scan is not None:
-            return scan
-    return _lines_of(files, compression, block_bytes, blocks.to_lines).drop("line_no")
+    if "block_no" in files.columns:
+        return blocks.to_lines(files)
+    if isinstance(source, str) and is_listing(files):
+        return _scanned_lines(files, compression, block_bytes)
+    return read_numbered_lines(spark, files, compression, block_bytes).drop("line_no")
 
 
 def read_numbered_lines(
@@ -173,8 +150,12 @@ def read_numbered_lines(
     compression: Compression = "auto",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Like `read_lines`, with each line's `line_no`. For large files that costs a shuffle."""
+    """Like `read_lines`, with each line's `line_no`."""
     files = find_files(spark, source)
     if "line_no" in files.columns:
         return files
-    return _lines_of(files, compression, block_bytes, blocks.to_numbered_lines)
+    if "block_no" in files.columns:
+        return blocks.to_numbered_lines(files)
+    if is_listing(files):
+        return fetch_lines(files, compression, block_bytes)
+    return text.to_lines(read_documents(spark, files, compression).select("file_path", "raw_text"))

@@ -1,18 +1,15 @@
 """Finding the files that a pattern matches.
 
 Spark's own file index leaves out empty files and names that start with `_` or `.`, enters
-matching directories and has no `**`. So folders are listed by tasks instead, one level after
-another, through Arrow's file systems. The result is a DataFrame, and each task holds only the
-entries of the folder it is in.
+matching directories and has no `**`. So folders are listed by tasks instead, through Arrow's file
+systems, and dealt out anew at every level. The result is a DataFrame.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from contextlib import suppress
-from functools import partial
-from typing import BinaryIO
+from functools import partial, reduce
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +18,7 @@ from pyspark.sql import types as T
 
 from quayside.functions.paths import matches_pattern
 from quayside.operators.arrow_batches import expand_rows
+from quayside.sources.stores import ADDRESS, ArrowStores
 from quayside.storage import Store
 from quayside.workspace import checkpoint
 
@@ -32,46 +30,6 @@ _ENTRY = (
     .add("modified_at", T.TimestampType())
 )
 
-# Arrow's name for each of Hadoop's schemes that it has a file system for.
-_ARROW_SCHEMES = {
-    "file": "file",
-    "s3": "s3",
-    "s3a": "s3",
-    "gs": "gs",
-    "abfs": "abfs",
-    "abfss": "abfss",
-    "hdfs": "hdfs",
-}
-_ADDRESS = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)(.*)", re.DOTALL)
-
-# Below `**`, this many levels are dealt out anew before each task walks its folders to the end.
-_FAN_OUT_LEVELS = 2
-
-
-class ArrowStores:
-    """The file systems that one task has opened, so that it connects to each store only once."""
-
-    def __init__(self) -> None:
-        self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
-
-    def resolve(self, address: str) -> tuple[fs.FileSystem, str]:
-        """The file system of an address and the path within it. Nothing is percent-decoded."""
-        scheme, authority, path = _ADDRESS.fullmatch(address).groups()
-        root = f"{_ARROW_SCHEMES[scheme]}://{authority}/"
-        if root not in self._opened:
-            self._opened[root] = fs.FileSystem.from_uri(root)
-        files, root_path = self._opened[root]
-        return files, (root_path.rstrip("/") + path) or "/"
-
-    def open(self, address: str) -> BinaryIO:
-        files, path = self.resolve(address)
-        return files.open_input_file(path)
-
-
-def is_listable(address: str) -> bool:
-    """Whether a full address lies in a store that tasks can reach through Arrow."""
-    return address.partition(":")[0] in _ARROW_SCHEMES
-
 
 def qualify(spark: SparkSession, pattern: str) -> str:
     """`pattern` as a full address. A bare path lies in the session's default file system."""
@@ -80,35 +38,30 @@ def qualify(spark: SparkSession, pattern: str) -> str:
 
 def split_pattern(pattern: str) -> tuple[str, list[str]]:
     """The address before the first name with a wildcard, and the names from there on."""
-    scheme, authority, path = _ADDRESS.fullmatch(pattern).groups()
+    scheme, authority, path = ADDRESS.fullmatch(pattern).groups()
     if re.search(r"[*?]", authority):
         raise ValueError(f"A bucket or host cannot hold a wildcard: {pattern}")
     fixed = re.match(r"(?:/[^/*?]*(?=/|\Z))*", path).group()
     return f"{scheme}://{authority}{fixed}", path[len(fixed) :].split("/")[1:]
 
 
-def _entry(address: str, info: fs.FileInfo) -> tuple:
-    return address, info.type == fs.FileType.Directory, info.size, info.mtime
+def _entry(address: str, info: fs.FileInfo) -> Iterator[tuple]:
+    if info.type != fs.FileType.NotFound:
+        yield address, info.type == fs.FileType.Directory, info.size, info.mtime
 
 
 def _look_up(stores: ArrowStores, address: str) -> Iterator[tuple]:
-    files, path = stores.resolve(address)
-    info = files.get_file_info(path)
-    if info.type != fs.FileType.NotFound:
-        yield _entry(address, info)
+    return _entry(address, stores.look_up(address))
 
 
-def _list_folder(stores: ArrowStores, folder: str, recursive: bool = False) -> Iterator[tuple]:
-    files, path = stores.resolve(folder)
-    selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-    with suppress(NotADirectoryError):
-        for info in files.get_file_info(selector):
-            yield _entry(folder + info.path.removeprefix(path.rstrip("/")), info)
+def _list_folder(stores: ArrowStores, folder: str) -> Iterator[tuple]:
+    for info in stores.entries(folder):
+        yield from _entry(f"{folder}/{info.base_name}", info)
 
 
 def _visit(addresses: DataFrame, visit: Callable[..., Iterator[tuple]]) -> DataFrame:
     column = ["file_path"]
-    visitor = partial(visit, ArrowStores())
+    visitor = partial(visit, ArrowStores.of(addresses.sparkSession))
     return expand_rows(addresses, visitor, given=column, adding=_ENTRY, dropping=column)
 
 
@@ -117,11 +70,11 @@ def _folders(entries: DataFrame) -> DataFrame:
     return entries.where("is_dir").select("file_path").repartition(n_tasks, "file_path")
 
 
-def _descendants(folders: DataFrame, levels: int = _FAN_OUT_LEVELS) -> DataFrame:
-    if levels == 0:
-        return _visit(folders, partial(_list_folder, recursive=True))
-    children = checkpoint(_visit(folders, _list_folder))
-    return children.unionByName(_descendants(_folders(children), levels - 1))
+def _descendants(folders: DataFrame) -> DataFrame:
+    levels = [checkpoint(_visit(folders, _list_folder))]
+    while not levels[-1].where("is_dir").isEmpty():
+        levels.append(checkpoint(_visit(_folders(levels[-1]), _list_folder)))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _candidates(spark: SparkSession, pattern: str) -> DataFrame:

@@ -1,57 +1,71 @@
-"""Spark's own file scans. They see no empty files, and no names that start with `_` or `.`."""
+"""Spark's own file scans. They are given literal paths, since Hadoop's globs fail on some names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from quayside import storage
 from quayside.functions.paths import matches_pattern, parent_folder
 from quayside.functions.text import decode_utf8
 from quayside.sources.listing import qualify, split_pattern
 
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_PASSED_OVER = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "millis": pa.int64()})
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    """A scan that covers a full pattern, with each row's `file_path`.
+def scan_paths(spark: SparkSession, file_format: str, *paths: str) -> DataFrame:
+    """A scan of the files at or below `paths`, with each row's `file_path`.
 
-    It may cover more: Spark enters a directory that matches, and for `**` it has to take
-    everything below the fixed part of the pattern.
+    It passes over empty files and names that start with `_` or `.`.
     """
-    fixed, _ = split_pattern(pattern)
-    path = storage.literal(fixed) if "**" in pattern else storage.literal(pattern, keep="*?")
-    if isinstance(reader, DataStreamReader):
-        # An empty choice makes any path a glob, and only a glob may name what is yet to come.
-        path += "{,}"
-    scan = reader.option("recursiveFileLookup", True).load(path)
-
-    # The scan's address is percent-encoded, though not its plus signs, and has no empty authority.
-    # This is worked out for every row, so the usual address takes a short cut.
+    reader = spark.read.format(file_format).option("recursiveFileLookup", True)
+    scan = reader.load([*map(storage.literal, paths)])
+
+    # The scan's address is percent-encoded, though not its plus signs, and may lack an empty
+    # authority. This is worked out for every row, so the usual address takes a short cut.
     address = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     address = F.when(address.contains("%"), decoded).otherwise(address)
-    scheme, no_authority, _ = pattern.partition(":///")
-    if no_authority:
-        address = F.concat(F.lit(f"{scheme}://"), F.substr(address, F.lit(len(scheme) + 2)))
-    return scan.withColumn("file_path", address)
-
-
-def scan_files(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    """The files that match a full pattern, each with its `raw_bytes` as stored."""
-    path = F.col("file_path")
-    scan = _scan(reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA), pattern)
-    return scan.where(matches_pattern(path, pattern)).select(
-        path,
-        parent_folder(path).alias("folder"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("raw_bytes"),
+    completed = F.overlay(address, F.lit("://"), F.instr(address, ":"), 1)
+    return scan.withColumn("file_path", F.when(address.contains("://"), address).otherwise(completed))
+
+
+def _as_files(rows: DataFrame, size: Column, modified_at: Column, content: Column) -> DataFrame:
+    return rows.select(
+        "file_path",
+        parent_folder(F.col("file_path")).alias("folder"),
+        size.alias("size_bytes"),
+        modified_at.alias("modified_at"),
+        content.alias("raw_bytes"),
+    )
+
+
+def scan_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The files that match a full pattern, each with its `raw_bytes` as stored.
+
+    This serves stores that only Hadoop can open. Their listing is checked for what the scan passes
+    over: an empty file is added, and a hidden one with content, which cannot be had, is an error.
+    So is a pattern that matches nothing.
+    """
+    fixed, _ = split_pattern(pattern)
+    store, matches = storage.Store(spark, pattern), matches_pattern(F.col("file_path"), pattern)
+    if not store.exists(fixed):
+        raise FileNotFoundError(f"Nothing matches {pattern}")
+    entries = [dict(zip(_PASSED_OVER.names, entry)) for entry in store.empty_or_hidden_files(fixed)]
+    unseen = spark.createDataFrame(pa.Table.from_pylist(entries, _PASSED_OVER)).where(matches)
+    if hidden := unseen.where(F.col("size_bytes") > 0).first():
+        raise OSError(f"Hidden files cannot be read from this store: {hidden.file_path}")
+    scan = scan_paths(spark, "binaryFile", fixed).where(matches)
+    files = _as_files(scan, *map(F.col, ("length", "modificationTime", "content"))).unionByName(
+        _as_files(unseen, F.col("size_bytes"), F.timestamp_millis("millis"), F.lit(b""))
     )
+    if files.isEmpty():
+        raise FileNotFoundError(f"Nothing matches {pattern}")
+    return files
 
 
-def scan_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """The `file_path` and `line_text` of the plain files in or below all that a pattern covers."""
-    scan = _scan(spark.read.format("text"), qualify(spark, pattern))
+def scan_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `file_path` and `line_text` of the plain files at or below `paths`."""
+    scan = scan_paths(spark, "text", *paths)
     return scan.select("file_path", decode_utf8(F.col("value")).alias("line_text"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import storage
 from quayside.operators.partitioning import spread
@@ -37,3 +38,11 @@ def read_file_table(spark: SparkSession, tables: str, name: str, *columns: str)
     table = read_table(spark, tables, name)
     content = "raw_text" if "raw_text" in table.columns else "raw_bytes"
     return spread(table, "file_path").select("file_path", *columns, content)
+
+
+def read_person_exports(spark: SparkSession, tables: str) -> DataFrame:
+    """All XML files of persons: the large ones in blocks, the others whole, without `block_no`."""
+    blocks = read_table(spark, tables, "file_blocks").where(F.col("file_path").endswith(".xml"))
+    content = F.col("raw_text").cast("binary").alias("raw_bytes")
+    whole = read_table(spark, tables, "person_files").select("file_path", content)
+    return blocks.unionByName(whole, allowMissingColumns=True)

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 # The subfolder of an output that keeps what interrupted runs wrote, out of any reader's way.
 UNFINISHED = "_unfinished"
+STAGING = "_staging-"
+
+_HIDDEN_NAME = r"/\.|/_[^/=]*(/|\Z)|\._COPYING_\Z"
 
 
 def join(folder: str, *names: str) -> str:
@@ -35,13 +38,28 @@ def literal(path: str, keep: str = "") -> str:
 
 def unique_name() -> str:
     """A name that no other run uses. Such names sort by time."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
+def hadoop_settings(spark: SparkSession, names: str) -> dict[str, str]:
+    """The session's Hadoop settings whose names match a regular expression."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getValByRegex(names))
+
+
+def _serve_s3_by_s3a(spark: SparkSession) -> None:
+    """Hadoop has no file system for `s3://`. Unless the cluster brings one, lend it that of `s3a`."""
+    known = hadoop_settings(spark, r"^fs\.(AbstractFileSystem\.)?s3a?\.impl$")
+    for name in ("fs.s3a.impl", "fs.AbstractFileSystem.s3a.impl"):
+        if name in known and name.replace("s3a", "s3") not in known:
+            spark.conf.set(name.replace("s3a", "s3"), known[name])
 
 
 class Store:
     """The Hadoop file system that the scheme of `address` selects."""
 
     def __init__(self, spark: SparkSession, address: str) -> None:
+        if address.startswith("s3:"):
+            _serve_s3_by_s3a(spark)
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -63,6 +81,16 @@ class Store:
         """How many names in `folder` match a Hadoop glob."""
         return len(self._glob(folder, pattern))
 
+    def empty_or_hidden_files(self, path: str) -> Iterator[tuple[str, int, int]]:
+        """The address, size and time in milliseconds of the files at or below `path` that Spark's
+        scans pass over."""
+        found, n_fixed = self._files.listFiles(self._path(path), True), len(self.uri(path))
+        while found.hasNext():
+            file = found.next()
+            address, size = self.uri(file.getPath().toString()), file.getLen()
+            if size == 0 or re.search(_HIDDEN_NAME, address[min(n_fixed, address.rindex("/")) :]):
+                yield address, size, file.getModificationTime()
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
@@ -70,6 +98,20 @@ class Store:
         """Create an empty file, and fail if it is already there."""
         self._files.create(self._path(path), False).close()
 
+    def write_note(self, path: str, text: str) -> None:
+        """Create a small file, which appears only once it is complete."""
+        stream = self._files.create(self._path(f"{path}.draft"), False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        self.move(f"{path}.draft", path)
+
+    def read_note(self, path: str) -> str:
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):
@@ -79,26 +121,21 @@ class Store:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"Could not move {source} to {target}")
 
-    def avro_header_schema(self, file_uri: str) -> str:
-        """The schema, as JSON, in the header of the Avro file at a percent-encoded URI."""
-        avro = self._jvm.org.apache.avro
-        stream = self._files.open(self._path(self._jvm.java.net.URI(file_uri)))
-        try:
-            header = avro.file.DataFileStream(stream, avro.generic.GenericDatumReader())
-            return header.getMetaString("avro.schema")
-        finally:
-            stream.close()
-
     @contextmanager
-    def staging_folder(self, beside: str) -> Iterator[str]:
-        """A new hidden folder next to `beside`. It is removed again when the block ends."""
+    def staging_folder(self, beside: str, keep_if: str | None = None) -> Iterator[str]:
+        """A new hidden folder next to `beside`. It is removed again when the block ends, unless the
+        block fails after putting a file named `keep_if` in it."""
         parent = self._files.makeQualified(self._path(beside)).getParent().toString()
-        folder = join(parent, f"_staging-{unique_name()}")
+        folder, is_kept = join(parent, f"{STAGING}{unique_name()}"), False
         self.make_folder(folder)
         try:
             yield folder
+        except BaseException:
+            is_kept = keep_if is not None and self.exists(join(folder, keep_if))
+            raise
         finally:
-            self._files.delete(self._path(folder), True)
+            if not is_kept:
+                self._files.delete(self._path(folder), True)
 
     def _glob(self, folder: str, pattern: str):
         return self._files.globStatus(self._path(join(literal(folder), pattern))) or []

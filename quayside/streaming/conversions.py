@@ -26,13 +26,13 @@ from quayside.operators.delimited import parse_lines
 from quayside.operators.rejects import UNREADABLE, accepted
 from quayside.sinks.avro import write_avro
 from quayside.sinks.batches import DATA, QUARANTINE, BatchedOutput
-from quayside.sinks.quarantine import write_rejects
+from quayside.sinks.quarantine import diverting_rejects
 from quayside.sinks.text import as_lines, write_lines
-from quayside.sources.files import Source, read_lines, read_numbered_lines, read_records
+from quayside.sources.files import Source, read_lines, read_numbered_lines
+from quayside.sources.records import read_records
 from quayside.sources.shards import read_avro, read_text_shards
-from quayside.streaming.first_reports import is_report_stream, run_on_first_reports
-from quayside.streaming.watch import DEFAULT_POLLING, Polling, as_stream, run_stream
-from quayside.workspace import cached
+from quayside.streaming.new_files import run_on_new_files
+from quayside.streaming.watch import DEFAULT_POLLING, Polling
 
 
 def _append(
@@ -43,15 +43,13 @@ def _append(
     write: Callable[[DataFrame, str], None],
     polling: Polling,
 ) -> BatchedOutput:
-    files, batches = as_stream(spark, source), BatchedOutput(spark, output)
+    batches = BatchedOutput(spark, output)
 
     def write_batch(new_files: DataFrame, batch_no: int) -> None:
-        with cached(parse(new_files)) as rows:
+        with diverting_rejects(parse(new_files), batches.folder(QUARANTINE, batch_no)) as rows:
             write(accepted(rows), batches.folder(DATA, batch_no))
-            write_rejects(rows, batches.folder(QUARANTINE, batch_no))
 
-    run = run_on_first_reports if is_report_stream(files) else run_stream
-    run(files, batches, write_batch, polling)
+    run_on_new_files(source, batches, write_batch, polling)
     return batches
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.operators.partitioning import estimated_bytes, ordered_share, spread, useful_tasks
 from quayside.session import overridden
-from quayside.streaming.watch import ONCE, Polling
+from quayside.streaming.watch import MAX_BATCH_BYTES, ONCE, Polling
 from quayside.workspace import work_folder
 
 # Any job of this package: it takes a session, a stream, an output folder and `polling`.
@@ -21,9 +22,10 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Replay:
-    """Hands the rows of a table, unchanged, to a watched folder in a few deliveries.
+    """Hands the rows of a table, unchanged, to a watched folder in several deliveries.
 
-    With `order_by`, each delivery holds higher values of that column than the one before.
+    A delivery is one batch, so a large table takes more of them. It has all rows of a `file_path`
+    or, with `order_by`, higher values of that column than the delivery before.
     """
 
     def __init__(
@@ -35,6 +37,7 @@ class Replay:
         self._waiting, self._inbox = storage.join(folder, "waiting"), storage.join(folder, "inbox")
         self._store = storage.Store(self._spark, folder)
 
+        n_deliveries = max(n_deliveries, math.ceil(estimated_bytes(table) / MAX_BATCH_BYTES))
         if order_by is None:
             delivery = F.pmod(F.xxhash64("file_path"), F.lit(n_deliveries))
         else:

@@ -1,4 +1,4 @@
-"""Watchers that keep totals over XML files current, and publish them after each batch."""
+"""Watchers that keep totals over XML files of any size current, and publish them after each batch."""
 
 from __future__ import annotations
 
@@ -13,21 +13,31 @@ from quayside.layouts import PERSON_XML, RECORD_XML, XmlLayout
 from quayside.operators.compression import Compression
 from quayside.operators.counting import count_keeping_rejects
 from quayside.operators.rejects import accepted
-from quayside.operators.xml import parse_documents, parse_records
-from quayside.operators.xml_audits import read_totals
+from quayside.operators.xml_audits import read_totals, totals_by_field
 from quayside.sinks.batches import DATA, QUARANTINE, REWRITE_EVERY, BatchedOutput, RunningTable
-from quayside.sinks.quarantine import write_rejects
+from quayside.sinks.quarantine import diverting_rejects
 from quayside.sinks.text import as_lines, write_lines
-from quayside.sources.files import Source, read_documents
-from quayside.streaming.watch import DEFAULT_POLLING, Polling, as_stream, run_stream
-from quayside.workspace import cached
+from quayside.sources.files import Source
+from quayside.sources.records import read_parsed, read_records
+from quayside.streaming.new_files import run_on_new_files
+from quayside.streaming.watch import DEFAULT_POLLING, Polling
 
 
-def _latest(updates: DataFrame, key: str, counter: str) -> DataFrame:
-    """Each key's most recent update, which is the one whose `counter` has risen highest."""
-    totals = F.struct(*updates.drop(key).columns)
-    latest = updates.groupBy(key).agg(F.max_by(totals, counter).alias("latest"))
-    return latest.select(key, "latest.*")
+def _summed_by(keys: list[str], rows: DataFrame) -> DataFrame:
+    return rows.groupBy(keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
+
+
+def _no_documents(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "file_path STRING, raw_text STRING")
+
+
+def _write_final_lines(lines: DataFrame, batches: BatchedOutput) -> None:
+    store = storage.Store(batches.spark, batches.root)
+    folder = storage.join(batches.root, "lines", f"after={batches.n_batches()}")
+    if not store.exists(folder):
+        with store.staging_folder(beside=folder) as staging:
+            write_lines(lines, staging)
+            store.move(staging, folder)
 
 
 def record_counts_table(
@@ -35,8 +45,7 @@ def record_counts_table(
 ) -> RunningTable:
     """The counts that `count_records` publishes. They can be read while it runs."""
     schema = T.StructType([layout.schema[key], T.StructField("n_records", T.LongType())])
-    merge = partial(_latest, key=key, counter="n_records")
-    return RunningTable(BatchedOutput(spark, output), DATA, schema, merge)
+    return RunningTable(BatchedOutput(spark, output), DATA, schema, partial(_summed_by, [key]))
 
 
 def count_records(
@@ -52,28 +61,20 @@ def count_records(
 ) -> DataFrame:
     """Keep the counts of XML records by one field current while files arrive.
 
-    Each batch publishes the counts it changed, and every `rewrite_every` batches all of them. On
-    ending, the job writes `value,count` lines to `<output>/lines/after=<number of batches>`.
+    Each batch publishes what it adds, and every `rewrite_every` batches all the counts. On ending,
+    the job writes `value,count` lines to `<output>/lines/after=<number of batches>`.
     """
-    documents = read_documents(spark, as_stream(spark, source), compression)
-    records = parse_records(documents.select("file_path", "raw_text"), layout.only(key))
-    updates = count_keeping_rejects(records, key, name="n_records")
     counts = record_counts_table(spark, output, layout=layout, key=key)
     batches = counts.output
 
-    def publish(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            counts.update(batch_no, accepted(batch).select(key, "n_records"), rewrite_every)
-            write_rejects(batch, batches.folder(QUARANTINE, batch_no))
-
-    run_stream(updates, batches, publish, polling)
+    def publish(files: DataFrame, batch_no: int) -> None:
+        records = read_records(spark, files, layout.only(key), compression)
+        counted = count_keeping_rejects(records, key, name="n_records")
+        with diverting_rejects(counted, batches.folder(QUARANTINE, batch_no)) as added:
+            counts.update(batch_no, accepted(added).select(key, "n_records"), rewrite_every)
 
-    store = storage.Store(spark, output)
-    lines = storage.join(output, "lines", f"after={batches.n_batches()}")
-    if not store.exists(lines):
-        with store.staging_folder(beside=lines) as staging:
-            write_lines(as_lines(counts.read(), ",", key, "n_records"), staging)
-            store.move(staging, lines)
+    run_on_new_files(source, batches, publish, polling)
+    _write_final_lines(as_lines(counts.read(), ",", key, "n_records"), batches)
     return counts.read()
 
 
@@ -87,12 +88,53 @@ def scan_xml(
     polling: Polling = DEFAULT_POLLING,
 ) -> DataFrame:
     """Parse XML files as they arrive, and keep running read totals per `folder`."""
-    documents = read_documents(spark, as_stream(spark, source), compression)
-    parsed = parse_documents(documents.select("folder", "raw_text"), layout)
-    updates = read_totals(parsed, layout, "folder")
-
-    batches = BatchedOutput(spark, output)
-    merge = partial(_latest, key="folder", counter="n_files")
-    totals = RunningTable(batches, DATA, updates.schema, merge)
-    run_stream(updates, batches, lambda batch, batch_no: totals.update(batch_no, batch), polling)
+
+    def totals_of(files: DataFrame) -> DataFrame:
+        parsed = read_parsed(spark, files, layout, compression, carrying=["folder"])
+        return read_totals(parsed, layout, "folder")
+
+    batches, schema = BatchedOutput(spark, output), totals_of(_no_documents(spark)).schema
+    totals = RunningTable(batches, DATA, schema, partial(_summed_by, ["folder"]))
+    run_on_new_files(source, batches, lambda files, n: totals.update(n, totals_of(files)), polling)
+    return totals.read()
+
+
+def export_totals_table(
+    spark: SparkSession, output: str, *, layout: XmlLayout = PERSON_XML, key: str = "name"
+) -> RunningTable:
+    """The table that `total_exports` publishes. It can be read while the job runs."""
+    schema = totals_by_field(read_parsed(spark, _no_documents(spark), layout), layout, key).schema
+    merge = partial(_summed_by, ["kind", key])
+    return RunningTable(BatchedOutput(spark, output), DATA, schema, merge)
+
+
+def total_exports(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    layout: XmlLayout = PERSON_XML,
+    key: str = "name",
+    compression: Compression = "auto",
+    polling: Polling = DEFAULT_POLLING,
+    rewrite_every: int = REWRITE_EVERY,
+) -> DataFrame:
+    """Keep both the totals by one field and the overall read totals of arriving XML files current.
+
+    One parse of each file serves both; `xml_audits.totals_by_field` describes the rows. Unsound
+    files are quarantined, and the final counts are written as lines, as by `count_records`.
+    """
+    totals = export_totals_table(spark, output, layout=layout, key=key)
+    batches = totals.output
+
+    def publish(files: DataFrame, batch_no: int) -> None:
+        parsed = read_parsed(spark, files, layout, compression)
+        with diverting_rejects(parsed, batches.folder(QUARANTINE, batch_no)) as parsed:
+            totals.update(batch_no, totals_by_field(parsed, layout, key), rewrite_every)
+
+    run_on_new_files(source, batches, publish, polling)
+    counts = totals.read().where(F.col("kind") == key)
+    _write_final_lines(as_lines(counts, ",", key, "n_records"), batches)
+    if batches.n_batches() == 0:
+        return totals_by_field(read_parsed(spark, _no_documents(spark), layout), layout, key)
     return totals.read()

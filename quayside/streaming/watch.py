@@ -1,4 +1,4 @@
-"""Watching a pattern for new files, and running a stream until the files stop coming."""
+"""How watchers poll, and running a stream until the files stop coming."""
 
 from __future__ import annotations
 
@@ -6,17 +6,13 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from quayside import storage
 from quayside.session import overridden
 from quayside.sinks.batches import BatchedOutput
-from quayside.sources.files import Source
-from quayside.sources.listing import is_listable, qualify
-from quayside.sources.native import scan_files
 
-# By default Spark ignores a new file that is a week older than the newest one it has seen.
-_ANY_FILE_AGE = "365000d"
+MAX_BATCH_BYTES = 64 * 1024**3
 
 # State grows with the paths or names ever seen, so it is kept on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -34,39 +30,24 @@ class Polling:
     It polls every `interval` seconds and ends at the first empty poll that comes `idle_limit`
     seconds or more after its last batch. With `once` it takes what is there and ends right away.
     `after_batch` is called with the number of each batch that has been committed.
+
+    On a pattern, a backlog is taken in batches of about `max_batch_bytes`. A path is read once, so
+    a file must be complete when it appears. With `skip_hidden`, names that start with `_` or `.`
+    are left alone, so that senders can upload under such a name and then rename.
     """
 
     interval: float = 30.0
     idle_limit: float = 120.0
     once: bool = False
     after_batch: Callable[[int], object] | None = None
+    max_batch_bytes: int = MAX_BATCH_BYTES
+    skip_hidden: bool = False
 
 
 DEFAULT_POLLING = Polling()
 ONCE = Polling(once=True)
 
 
-def watch_files(spark: SparkSession, pattern: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """A stream with one row for each file that comes to match `pattern`.
-
-    A path is read once, so a sender must write under a name that starts with `_` or `.`, which is
-    not picked up, and rename the file when it is complete. A file that is empty, or gone again by
-    the time it is opened, counts as a new file but gives no row.
-    """
-    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
-    if max_batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    pattern = qualify(spark, pattern)
-    files = scan_files(reader, pattern)
-    # Left as a listing, files can be streamed through or split, and reported if unreadable.
-    return files.drop("raw_bytes") if is_listable(pattern) else files
-
-
-def as_stream(spark: SparkSession, source: Source) -> DataFrame:
-    """A source that any reader of `quayside.sources.files` takes, as a stream."""
-    return watch_files(spark, source) if isinstance(source, str) else source
-
-
 def run_stream(
     stream: DataFrame,
     output: BatchedOutput,

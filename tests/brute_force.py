@@ -347,6 +347,27 @@ class BruteForce:
         exports = self._large_files(".xml").values()
         return [person for raw in exports for person in f.export_persons(f.decode(raw))]
 
+    def _exports(self) -> list[tuple[str, str, list]]:
+        """The path, status and persons of every XML file of persons, large or small."""
+        texts = [(path, f.decode(raw)) for path, raw in self._large_files(".xml").items()]
+        texts += [(file.file_path, file.raw_text) for file in self.rows("person_files")]
+        return [
+            (path, f.xml_status(text, "rootTag"), f.xml_records(text, *_PERSON_TAGS))
+            for path, text in texts
+        ]
+
+    def checked_xml_export_to_avro(self):
+        files = self._exports()
+        persons = [(*f.person(record), None, None) for *_, records in files for record in records]
+        return persons + [(None, None, path, status) for path, status, _ in files if status != "ok"]
+
+    def stream_xml_export_totals(self):
+        files = self._exports()
+        persons = [f.person(record) for *_, records in files for record in records]
+        by_name = [("name", *row, None, None) for row in _summed((n, (1, a)) for n, a in persons)]
+        of_files = len(files), sum(status != "ok" for _, status, _ in files)
+        return [*by_name, ("total", None, len(persons), sum(a for _, a in persons), *of_files)]
+
     def large_xml_to_csv(self):
         printed = "".join(f"{_printed(name)};{age}\n" for name, age in self.large_xml_to_avro())
         return [(line,) for line in f.cut_lines(printed)]

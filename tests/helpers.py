@@ -54,6 +54,20 @@ def put_files(folder: Path, files: Mapping[str, str | bytes]) -> Path:
     return folder
 
 
+def listing_of(spark, folder: Path, sizes: Mapping[str, int | None]) -> DataFrame:
+    """A listing that claims these sizes for the named files."""
+    rows = [(f"file://{folder}/{name}", size, None) for name, size in sizes.items()]
+    return spark.createDataFrame(rows, "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP")
+
+
+def mount(spark, scheme: str, host: str, folder: Path) -> str:
+    """Have Hadoop serve a local folder under another scheme, and return its address there."""
+    if scheme != "viewfs":
+        spark.conf.set(f"fs.{scheme}.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    spark.conf.set(f"fs.viewfs.mounttable.{host}.link./data", f"file://{folder}")
+    return f"{scheme}://{host}/data"
+
+
 def set_modified(path: Path, instant: datetime) -> None:
     os.utime(path, (instant.timestamp(), instant.timestamp()))
 

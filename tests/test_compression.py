@@ -10,7 +10,7 @@ import zlib
 
 import pytest
 
-from quayside.operators.compression import read_or_none
+from quayside.operators.compression import opened_chunks, read_or_none
 from tests.helpers import zipped
 
 PACKERS = {"gzip": gzip.compress, "bzip2": bz2.compress, "deflate": zlib.compress, "zip": zipped}
@@ -50,3 +50,17 @@ def test_every_member_must_be_sound_and_only_zeros_may_follow(codec):
 def test_content_larger_than_one_chunk_comes_out_whole(codec):
     content = random.Random(0).randbytes(9_000_000)
     assert opened(PACKERS.get(codec, bytes)(content), codec) == content
+
+
+@pytest.mark.parametrize("codec", PACKERS)
+def test_a_tiny_archive_of_much_content_inflates_in_bounded_chunks(codec):
+    packed = PACKERS[codec](bytes(24 << 20))
+    sizes = [len(chunk) for chunk in opened_chunks(io.BytesIO(packed), codec)]
+    assert sum(sizes) == 24 << 20 and max(sizes) <= 4 << 20
+
+
+@pytest.mark.parametrize("codec", ["gzip", "none"])
+def test_a_file_too_large_for_one_row_is_unreadable_and_ends_no_run(codec, caplog):
+    stream = io.BytesIO(PACKERS.get(codec, bytes)(CONTENT))
+    assert read_or_none("huge", codec, lambda: stream, limit=len(CONTENT) - 1) is None
+    assert "huge: Too large to be read whole" in caplog.text

@@ -6,6 +6,7 @@ import gzip
 import json
 import re
 from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import types as T
@@ -15,14 +16,17 @@ from quayside.jobs import ages, avro, delimited, large_files, text, xml
 from quayside.layouts import PERSON, PERSON_XML, AvroLayout, DelimitedLayout, XmlLayout
 from quayside.operators.delimited import parse_lines
 from quayside.sinks.avro import write_avro
-from quayside.sinks.quarantine import quarantine_of
-from quayside.sinks.text import write_lines
-from quayside.sources.files import read_lines, read_records
+from quayside.sinks.quarantine import quarantine_of, screened
+from quayside.sinks.text import write_lines, write_lines_with_prefix
+from quayside.sources.files import read_lines
+from quayside.sources.records import read_records
 from quayside.sources.shards import read_avro, read_text_shards
 from tests.helpers import (
     BOM,
     assert_same_rows,
+    mount,
     persons_xml,
+    physical_plan,
     put_files,
     records_xml,
     set_modified,
@@ -79,6 +83,63 @@ def test_a_copy_keeps_each_text_unchanged_and_adds_one_ending(spark, tmp_path):
     assert written_lines(tmp_path / "out") == [b"\n", b"\n", b"b\n", (BOM + "a\r\n").encode()]
 
 
+def test_a_file_of_several_blocks_is_copied_in_one_piece(spark, tmp_path):
+    content = "".join(f"line {n} é\r\n" for n in range(700_000)).encode()
+    inbox = put_files(tmp_path / "in", {"a.gz": gzip.compress(content, 1)})
+    text.copy_text(spark, f"{inbox}/*", f"{tmp_path}/out")
+    assert [raw for raw in shard_bytes(tmp_path / "out").values() if raw] == [content + b"\n"]
+
+
+def test_rejects_are_set_aside_in_the_same_pass_and_repeated_tasks_double_none(spark, tmp_path):
+    inbox = put_files(tmp_path / "in", {"good": persons_xml(("a", 1)), "b": "<b/>", "c": ""})
+    parsed, output = read_records(spark, f"{inbox}/*", PERSON_XML), f"{tmp_path}/out"
+    with screened(parsed, output, strict=False) as records:
+        assert "InMemory" not in physical_plan(records)
+        for _ in range(2):
+            assert_same_rows(records.drop("file_path"), [("a", 1)])
+    assert_same_rows(quarantined(spark, output), [("b", "wrong_root"), ("c", "malformed")])
+
+
+def test_output_and_quarantine_can_lie_in_a_store_that_only_hadoop_knows(spark, tmp_path):
+    inbox = put_files(tmp_path / "in", {"good": persons_xml(("a", 1)), "bad": ""})
+    output = mount(spark, "elsewhere", "depot", tmp_path) + "/out"
+    assert_same_rows(xml.xml_to_avro(spark, f"{inbox}/*", output), [("a", 1)])
+    assert_same_rows(quarantined(spark, tmp_path / "out"), [("bad", "malformed")])
+
+
+def test_an_s3_address_is_served_by_the_file_system_of_s3a(spark, tmp_path):
+    inbox = put_files(tmp_path / "in", {"a.csv": "a;1"})
+    output = mount(spark, "s3a", "lake", tmp_path).replace("s3a:", "s3:") + "/out"
+    assert_same_rows(delimited.csv_to_avro(spark, f"{inbox}/*", output, strict=True), [("a", 1)])
+    assert shard_bytes(tmp_path / "out")
+
+
+def test_a_rerun_finishes_naming_the_shards_of_a_stopped_run(spark, tmp_path):
+    lines = spark.range(0, 40, 1, 4).selectExpr("string(id) AS line_text")
+    prefix, move = f"{tmp_path}/names", storage.Store.move
+
+    def stop_at_third(store, source, target):
+        if target.endswith("00002-of-00004"):
+            raise OSError("stopped for the test")
+        move(store, source, target)
+
+    with mock.patch.object(storage.Store, "move", stop_at_third), pytest.raises(OSError):
+        write_lines_with_prefix(lines, prefix)
+    assert 0 < len([*tmp_path.glob("names-*")]) < 4
+    assert_same_rows(spark.read.text(write_lines_with_prefix(lines, prefix)), lines)
+    with pytest.raises(FileExistsError):
+        write_lines_with_prefix(lines, prefix)
+
+
+def test_nothing_of_a_large_archive_with_a_damaged_end_is_published(spark, tmp_path):
+    packed = gzip.compress((b"x" * 997 + b";1\n") * 9000 + b"bad", 1)
+    inbox = put_files(tmp_path / "in", {"whole.dat": packed, "cut.gz": packed[:-4]})
+    rows = delimited.archives_to_avro(spark, f"{inbox}/*", f"{tmp_path}/out")
+    assert_same_rows(rows.groupBy("rejected_path").count(), [(None, 9000), (f"file://{inbox}/cut.gz", 1)])
+    expected = [("cut.gz", "unreadable"), ("whole.dat", "no_age")]
+    assert_same_rows(quarantined(spark, tmp_path / "out"), expected)
+
+
 def test_a_line_that_begins_with_a_byte_order_mark_survives_any_sharding(spark, tmp_path):
     lines = [(BOM + "a",)] * 20
     write_lines(spark.createDataFrame(lines, "line_text STRING"), str(tmp_path))
@@ -160,6 +221,7 @@ def test_record_counts_go_to_numbered_shards_under_a_prefix(spark, tmp_path):
         (xml.count_records, records_xml(("a", 1)), "<root>"),
         (xml.xml_to_csv, persons_xml(("a", 1)), ""),
         (xml.xml_to_avro, persons_xml(("a", 1)), "<other/>"),
+        (xml.checked_xml_to_avro, persons_xml(("a", 1)), "<rootTag>"),
     ],
 )
 def test_strict_mode_fails_publishes_nothing_and_can_be_run_again(spark, tmp_path, job, good, bad):
@@ -216,7 +278,7 @@ def test_the_store_is_chosen_by_the_scheme_of_the_output(spark, tmp_path):
     assert shard_bytes(tmp_path / "store/out") and shard_bytes(tmp_path / "store/out_quarantine")
 
 
-def test_input_can_lie_in_a_store_that_only_hadoop_knows(spark, tmp_path):
+def test_input_can_lie_in_a_mounted_store(spark, tmp_path):
     contents = {"a.csv.gz": gzip.compress(b"a;1"), "x/b.xml": persons_xml(("b", 2))}
     spark.conf.set("fs.viewfs.mounttable.archive.link./in", f"file://{tmp_path}/in")
     put_files(tmp_path / "in", contents)
@@ -284,6 +346,16 @@ def test_compaction_refuses_files_of_different_schemas(spark, tmp_path):
         avro.compact(spark, [f"{tmp_path}/whole", f"{tmp_path}/names"], f"{tmp_path}/large")
 
 
+def test_compaction_takes_one_schema_however_it_is_spelled(spark, tmp_path):
+    persons = spark.createDataFrame([("a", 1)], PERSON).coalesce(1)
+    write_avro(persons, f"{tmp_path}/small", AvroLayout(PERSON))
+    (raw,) = shard_bytes(tmp_path / "small").values()
+    respelled = raw.replace(b'"type":"record","name":"Record"', b'"name":"Record","type":"record"')
+    assert respelled != raw
+    put_files(tmp_path / "small", {"other.avro": respelled})
+    assert_same_rows(avro.compact(spark, f"{tmp_path}/small", f"{tmp_path}/large"), [("a", 1)] * 2)
+
+
 def test_compaction_publishes_nothing_if_the_counts_differ(spark, tmp_path, monkeypatch):
     persons = spark.createDataFrame([("a", 1)], PERSON)
     write_avro(persons, f"{tmp_path}/small", AvroLayout(PERSON))

@@ -23,6 +23,7 @@ from quayside.sources.tables import TABLE_SCHEMAS
 from tests import formats
 from tests.brute_force import BruteForce, grouped
 from tests.helpers import assert_same_rows, bag
+from tests.query_columns import COLUMNS
 
 MODULES = [text, delimited, xml, combined, packed, large_files, listings, incremental, streams]
 QUERIES = [
@@ -63,6 +64,13 @@ STATEMENTS = {
 }
 
 
+def run(query, spark, tables: str):
+    """The result of a query, whose columns must have their declared names and types."""
+    result = query(spark, tables)
+    assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == COLUMNS[query.__name__]
+    return result
+
+
 def run_sql(statement: str, tables: str) -> list[tuple]:
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
@@ -74,7 +82,7 @@ def run_sql(statement: str, tables: str) -> list[tuple]:
     "query", [query for query in QUERIES if query not in ESTIMATES], ids=lambda q: q.__name__
 )
 def test_exact_query(spark, tables, query):
-    rows = list(bag(query(spark, tables)).elements())
+    rows = list(bag(run(query, spark, tables)).elements())
     assert_same_rows(rows, getattr(BruteForce(tables), query.__name__)())
     if query in STATEMENTS:
         assert_same_rows(rows, run_sql(STATEMENTS[query], tables))
@@ -83,7 +91,7 @@ def test_exact_query(spark, tables, query):
 def test_frequent_words_are_complete_and_close(spark, tables):
     counts = dict(BruteForce(tables).word_count())
     total = sum(counts.values())
-    rows = text.approx_frequent_words(spark, tables).collect()
+    rows = run(text.approx_frequent_words, spark, tables).collect()
     assert len({row.word for row in rows}) == len(rows)
     assert {row.word for row in rows} >= {word for word, n in counts.items() if n >= total / 1000}
     for word, estimate, total_words in rows:
@@ -98,7 +106,7 @@ def test_distinct_names_are_within_five_percent(spark, tables):
         (line.folder, name) for line in lines for name, _ in formats.valid_persons([line.line_text])
     )
     names[None] = [name for folder in list(names.values()) for name in folder]
-    rows = delimited.approx_distinct_names(spark, tables).collect()
+    rows = run(delimited.approx_distinct_names, spark, tables).collect()
     assert_same_rows((row[:2] for row in rows), ((f, len(all_)) for f, all_ in names.items()))
     for folder, _, estimate in rows:
         assert estimate == pytest.approx(len(set(names[folder])), rel=0.05, abs=2)
@@ -113,7 +121,7 @@ def test_size_quantiles_are_sizes_of_about_the_right_rank(spark, tables):
     sizes = grouped(
         (suffix(path), size) for path, is_dir, size in entries if not is_dir and size is not None
     )
-    rows = listings.approx_file_size_quantiles(spark, tables).collect()
+    rows = run(listings.approx_file_size_quantiles, spark, tables).collect()
     expected = [(name, pct, len(known)) for name, known in sizes.items() for pct in (50, 90, 99)]
     assert_same_rows((row[:3] for row in rows), expected)
     for name, pct, n, estimate in rows:
@@ -131,7 +139,7 @@ def test_age_estimates_hold_up_against_the_baseline_on_later_files(spark, tables
                 is_early = file.modified_at is not None and file.modified_at < xml.TRAIN_BEFORE
                 (training if is_early else held_out).append((name, age))
 
-    rows = xml.missing_age_estimates(spark, tables).collect()
+    rows = run(xml.missing_age_estimates, spark, tables).collect()
     assert_same_rows((row[:2] for row in rows), ((n, sum(m)) for n, m in grouped(missing).items()))
     assert all(0 <= row.estimated_age <= 120 for row in rows)
     if held_out:

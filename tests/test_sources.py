@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import gzip
 import os
+from unittest import mock
 
 import pytest
+from pyspark import cloudpickle
 
 from quayside.operators import blocks
+from quayside.session import overridden
 from quayside.sources import files
 from quayside.sources.fetch import fetch_files
 from quayside.sources.listing import list_files, list_matches, split_pattern
+from quayside.sources.stores import ArrowStores
 from tests import formats
-from tests.helpers import BOM, assert_same_rows, physical_plan, put_files
+from tests.helpers import BOM, assert_same_rows, listing_of, mount, physical_plan, put_files
 from tests.sample_tables import archives
 
 TREE = [
@@ -96,10 +100,84 @@ def test_a_file_that_vanishes_after_listing_is_unreadable(spark, tmp_path):
     assert_same_rows(fetch_files(listing).select("raw_bytes"), [(None,), (b"y",)])
 
 
-def test_a_file_too_large_for_one_row_is_refused_before_it_is_read(spark):
-    schema = "file_path STRING, size_bytes BIGINT, modified_at TIMESTAMP"
-    with pytest.raises(Exception, match="Too large to be read whole: file:///huge"):
-        fetch_files(spark.createDataFrame([("file:///huge", 2**31, None)], schema))
+def test_a_listed_size_never_limits_what_is_read(spark, tmp_path):
+    sizes = {"right": len(CONTENT), "null": None, "zero": 0, "low": 100, "high": 2**40}
+    contents = dict.fromkeys(sizes, CONTENT)
+    gone = {f"gone-{name}": size for name, size in sizes.items()}
+    listing = listing_of(spark, put_files(tmp_path, contents), sizes | gone)
+    lines = files.read_numbered_lines(spark, listing, block_bytes=64)
+    assert_same_rows(lines, numbered_lines(tmp_path, contents | dict.fromkeys(gone)))
+    assert_same_rows(
+        files.read_lengths(spark, listing, block_bytes=7).drop("file_path"),
+        [(len(CONTENT), formats.utf16_units(formats.decode(CONTENT)), None)] * len(sizes)
+        + [(None, None, "unreadable")] * len(gone),
+    )
+
+
+def test_one_failing_range_leaves_its_whole_file_out(spark, tmp_path, monkeypatch):
+    class BadSector(ArrowStores):
+        def open(self, address):
+            stream = super().open(address)
+
+            def seek(position):
+                if address.endswith("bad") and position > 5000:
+                    raise OSError("a fault made up for the test")
+                return stream.seek(position)
+
+            faulty = mock.MagicMock(wraps=stream, seek=seek)
+            faulty.__enter__.return_value = faulty
+            return faulty
+
+    monkeypatch.setattr(ArrowStores, "of", staticmethod(lambda spark: BadSector({})))
+    put_files(tmp_path, dict.fromkeys(["bad", "good"], "line\n" * 2000))
+    lines = files.read_numbered_lines(spark, f"{tmp_path}/*", block_bytes=2000).drop("file_path")
+    assert_same_rows(lines, [(1, None), *((n + 1, "line") for n in range(2000))])
+
+
+def test_s3_settings_reach_the_tasks_and_are_not_shown(spark):
+    # The keys are made up for the test.
+    settings = {
+        "fs.s3a.access.key": "made-up-key",
+        "fs.s3a.secret.key": "made-up-secret",
+        "fs.s3a.endpoint.region": "eu-west-1",
+        "fs.s3a.bucket.near.by.endpoint": "http://storage.invalid:9000",
+    }
+    with overridden(spark, settings):
+        stores = cloudpickle.loads(cloudpickle.dumps(ArrowStores.of(spark)))
+    common = {"access_key": "made-up-key", "secret_key": "made-up-secret", "region": "eu-west-1"}
+    with mock.patch("pyarrow.fs.S3FileSystem") as connect:
+        assert stores.resolve("s3://far/a b%20.csv")[1] == "far/a b%20.csv"
+        connect.assert_called_with(**common)
+        stores.resolve("s3a://near.by/a.csv")
+        connect.assert_called_with(**common, endpoint_override="http://storage.invalid:9000")
+    assert "made-up" not in repr(stores)
+
+
+def test_a_mounted_store_gives_the_same_files_as_the_disk(spark, tmp_path):
+    contents = dict.fromkeys(TREE, b"abc") | {"empty": b""}
+    address = mount(spark, "viewfs", "mirror", put_files(tmp_path, contents))
+    read = files.read_files(spark, f"{address}/**").select("file_path", "raw_bytes")
+    assert_same_rows(read, [(f"{address}/{name}", raw) for name, raw in contents.items()])
+
+
+def test_a_store_that_only_hadoop_knows_gives_every_file_or_fails(spark, tmp_path):
+    contents = {"a.csv": b"a", "_empty.csv": b"", "_hidden.txt": b"h"}
+    address = mount(spark, "elsewhere", "vault", put_files(tmp_path, contents))
+    read = files.read_files(spark, f"{address}/*.csv").select("file_path", "raw_bytes")
+    assert_same_rows(read, [(f"{address}/a.csv", b"a"), (f"{address}/_empty.csv", b"")])
+    with pytest.raises(OSError, match="Hidden files cannot be read.*_hidden.txt"):
+        files.read_files(spark, f"{address}/*")
+    with pytest.raises(FileNotFoundError, match="Nothing matches"):
+        files.read_files(spark, f"{address}/*.xml")
+
+
+def test_plain_files_stay_in_sparks_scan_whatever_lies_beside_them(spark, tmp_path, monkeypatch):
+    contents = {"a.csv": "a", "b.csv": "b", "c.csv": "cc", "d.csv.gz": gzip.compress(b"d")}
+    put_files(tmp_path, contents | {"log-10:00.txt": "no"})
+    monkeypatch.setattr(files, "MAX_SCANNED_FILES", 2)
+    lines = files.read_lines(spark, f"{tmp_path}/*.csv*")
+    assert "FileScan text" in physical_plan(lines) and len(lines.inputFiles()) == 2
+    assert_same_rows(lines.select("line_text"), [("a",), ("b",), ("cc",), ("d",)])
 
 
 def test_plain_files_are_read_by_sparks_own_scan(spark, tmp_path):
