@@ -12,6 +12,7 @@ nor, while the table of hosts is small enough to broadcast, shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 
@@ -67,34 +68,40 @@ def _with_evidence(rows: DataFrame, profiles: LanguageProfiles, fusion: Fusion)
     pairs = ((suffix, code) for code, names in _SUFFIXES.items() for suffix in names.split())
     by_suffix = F.create_map(*map(F.lit, chain(*pairs)))
     suffix_hint = F.try_element_at(by_suffix, F.substring_index("host", ".", -1))
-    rows = rows.withColumns({"by_text": profiles.log_likelihoods(F.col("text")), "hint": suffix_hint})
-    evidence = F.col("by_text")
-    for hint, accuracy in ("declared", fusion.declared_accuracy), ("hint", fusion.suffix_accuracy):
+    by_text = profiles.log_likelihoods(F.col("text"))
+    rows, evidence = rows.withColumns({"by_text": by_text, "suffix": suffix_hint}), F.col("by_text")
+    accuracies = {"declared": fusion.declared_accuracy, "suffix": fusion.suffix_accuracy}
+    for hint, accuracy in accuracies.items():
         evidence = _with_hint(evidence, F.col(hint), accuracy, profiles.languages)
     return rows.withColumn("evidence", evidence).drop("text")
 
 
-def _with_chances(rows: DataFrame, log_weights: Column) -> DataFrame:
-    """Add `chances`, the probabilities that are in proportion to the exponentials of the weights."""
-    top, total = F.col("top"), F.col("total")
-    return (
-        rows.withColumn("weights", log_weights)
-        .withColumn("top", F.array_max("weights"))
-        .withColumn("weights", F.transform("weights", lambda weight: F.exp(weight - top)))
-        .withColumn("total", _sum(F.col("weights")))
-        .withColumn("chances", F.transform("weights", lambda weight: weight / total))
-    )
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Inside a function over an array, `value` would be worked out per element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _normalised(weights: Column) -> Column:
+    def divide(values: Column) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+        return _once(total, lambda total: F.transform(values, lambda value: value / total))
+
+    return _once(weights, divide)
+
+
+def _posterior(log_weights: Column) -> Column:
+    """The probabilities that are in proportion to the exponentials of the weights."""
 
+    def relative(logs: Column) -> Column:
+        return _once(F.array_max(logs), lambda top: F.transform(logs, lambda log: F.exp(log - top)))
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return _normalised(_once(log_weights, relative))
 
 
 def _smoothed(counts: Column, own: Column, parent: Column, strength: float) -> Column:
-    """The distribution of `counts` less `own`, with `strength` pages' worth of `parent` mixed in."""
+    """The distribution of `counts` less `own`, mixed with `strength` pages' worth of `parent`."""
     others = F.zip_with(counts, own, lambda total, part: F.greatest(total - part, F.lit(0.0)))
-    mass = _sum(others) + strength
-    return F.zip_with(others, parent, lambda count, share: (count + strength * share) / mass)
+    return _normalised(F.zip_with(others, parent, lambda count, share: count + strength * share))
 
 
 def _host_priors(evidence: DataFrame, n_languages: int, strength: float) -> DataFrame:
@@ -107,8 +114,8 @@ def _host_priors(evidence: DataFrame, n_languages: int, strength: float) -> Data
     def parent(n_labels: int) -> Column:
         return F.substring_index("name", ".", -n_labels)
 
-    pages = _with_chances(evidence, F.col("evidence")).withColumnRenamed("chances", "counts")
-    prior = _smoothed(F.col("above"), F.col("counts"), F.col("prior_above"), strength).alias("prior")
+    pages = evidence.withColumn("counts", _posterior(F.col("evidence")))
+    prior = _smoothed(*map(F.col, ("above", "counts", "prior_above")), strength).alias("prior")
     with scratch_tables(evidence.sparkSession) as keep:
         hosts = keep(totals(pages, F.col("host").alias("name")))
         domains = keep(totals(hosts, parent(2).alias("name")))
@@ -117,7 +124,8 @@ def _host_priors(evidence: DataFrame, n_languages: int, strength: float) -> Data
         uniform = [1 / n_languages] * n_languages
         level = suffixes.withColumns({"above": F.lit(corpus), "prior_above": F.lit(uniform)})
         for children, n_labels in (domains, 1), (hosts, 2):
-            above = keep(level.select("name", "counts", prior)).toDF("parent", "above", "prior_above")
+            above = keep(level.select("name", "counts", prior))
+            above = above.toDF("parent", "above", "prior_above")
             level = children.join(broadcast_if_small(above), parent(n_labels) == F.col("parent"))
         return stored(level.select(F.col("name").alias("host"), "counts", prior))
 
@@ -154,9 +162,10 @@ def identify_languages(
     evidence = _with_evidence(inputs, profiles, fusion)
     priors = _host_priors(evidence, len(profiles.languages), fusion.smoothing_pages)
 
-    alone = _with_chances(evidence, F.col("evidence")).join(broadcast_if_small(priors), "host")
-    prior = _smoothed(F.col("counts"), F.col("chances"), F.col("prior"), fusion.smoothing_pages)
-    fused = _with_chances(alone, F.zip_with("evidence", prior, lambda log, p: log + F.log(p)))
+    alone = _posterior(F.col("evidence"))
+    prior = _smoothed(F.col("counts"), alone, F.col("prior"), fusion.smoothing_pages)
+    chances = _posterior(F.zip_with("evidence", prior, lambda log, share: log + F.log(share)))
+    fused = evidence.join(broadcast_if_small(priors), "host").withColumn("chances", chances)
 
     def best(scores: str) -> Column:
         return F.get(languages, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
