@@ -102,7 +102,7 @@ def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _cuts(parts: DataFrame, costs: EditCosts) -> DataFrame:
-    """For each part of a conversation of several: its number and the states it starts and ends in."""
+    """For each part of a divided conversation: its number and the states it starts and ends in."""
 
     def tabulate(turn_roles: list[int]) -> Iterator[tuple]:
         yield (roles.cost_table(turn_roles, costs),)
@@ -144,13 +144,17 @@ def _repair(
             drafts.append((edit.role, [], edit.merged))
         drafts[-1][1].append(turn["text"].replace(*template.defuse))
     drafts += [(role, [], False) for role in closing]
-    messages = [(ROLE_NAMES[role], template.joiner.join(texts), more) for role, texts, more in drafts]
+    messages = [
+        (ROLE_NAMES[role], template.joiner.join(texts), continued)
+        for role, texts, continued in drafts
+    ]
 
     # A message is closed by whatever follows it, since the next part may yet continue it.
     printed = []
     for role, text, continued in messages:
         ends_previous = template.closing if printed or entry != START else ""
-        printed += template.joiner if continued else ends_previous + template.opening.format(role=role), text
+        lead = template.joiner if continued else ends_previous + template.opening.format(role=role)
+        printed.append(lead + text)
     yield (
         len(turns),
         sum(edit.merged for edit in edits),

@@ -71,7 +71,8 @@ def fit_crf(
     for step in range(1, n_steps + 1):
         chances, moves = model(values).expectations(features)
         by_feature = np.tensordot(labels - chances, features, axes=2)
-        slope = np.append(by_feature, observed_moves - moves.ravel()) - precision * (values - centre)
+        slope = np.append(by_feature, observed_moves - moves.ravel())
+        slope -= precision * (values - centre)
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-8
         values = values + _LEARNING_RATE * mean / (1 - 0.9**step) / scale

@@ -116,7 +116,9 @@ def _tokenize(shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _tally(order: int, routes: Routes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(
+    order: int, routes: Routes, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for index in range(len(batch)):
             (row,) = batch.slice(index, 1).to_pylist()

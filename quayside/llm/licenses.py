@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.llm.license_rules import RULES, Rule
 from quayside.llm.words import PLAIN_WORD, lower_ascii
 
-_RULE_TABLE = "array<struct<rule: int, label: string, priority: int, keyword: string, regex: string>>"
+_RULE_TABLE = "array<struct<rule int, label string, priority int, keyword string, regex string>>"
 
 # `row` tells repeated rows apart. As it may differ when a task is retried, it routes nothing.
 _ROUTING_KEY = ["doc_id", "n_words"]
@@ -61,6 +61,8 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         )
 
     tried = F.filter(_rule_table(rules), lambda rule: F.array_contains("keywords", rule["keyword"]))
+    found = F.flatten(F.transform(tried, matches_of))
+    # Made by a generator, `numbered` is not inlined into `found` and built anew for each rule.
     return (
         docs.select(
             "doc_id",
@@ -70,14 +72,15 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("keywords", F.array_intersect("words", keywords))
         .withColumn("numbered", F.explode(F.array(F.when(passes_gate, _numbered(F.col("words"))))))
-        .select(*_ROW_KEY, F.inline_outer(F.when(passes_gate, F.flatten(F.transform(tried, matches_of)))))
+        .select(*_ROW_KEY, F.inline_outer(F.when(passes_gate, found)))
     )
 
 
 def _is_suppressed(priorities: set[int]) -> Column:
     """Whether a match lies within another of at least its priority, in one sweep over the text."""
     order = ["first_word", F.desc("end_word"), F.desc("priority"), "rule"]
-    earlier = Window.partitionBy(_ROW_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(_ROW_KEY).orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     priority, end = F.col("priority"), F.col("end_word")
     covered = (
         F.when(priority == level, F.max(F.when(priority >= level, end)).over(earlier) >= end)
@@ -102,12 +105,14 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     priorities = {rule.priority for rule in rules}
     matches = _matches(docs, rules).repartition(*_ROUTING_KEY)
     detection = F.struct("first_word", "end_word", "rule", "label", "priority", "suppressed")
+    detection = F.when(F.col("rule").isNotNull(), detection)
+    label = F.when(~F.col("suppressed"), F.col("label"))
     return (
         matches.withColumn("suppressed", _is_suppressed(priorities))
         .groupBy(_ROW_KEY)
         .agg(
-            F.sort_array(F.collect_list(F.when(F.isnotnull("rule"), detection))).alias("detections"),
-            F.sort_array(F.collect_set(F.when(~F.col("suppressed"), F.col("label")))).alias("labels"),
+            F.sort_array(F.collect_list(detection)).alias("detections"),
+            F.sort_array(F.collect_set(label)).alias("labels"),
             (F.coalesce(F.max("priority"), F.lit(0)) / float(max(priorities))).alias("score"),
         )
         .drop("row")

@@ -84,7 +84,8 @@ def _boundary_buckets(sized: DataFrame, searches: DataFrame, shift: int) -> Data
         .groupBy("budget", "source", "wanted", F.shiftright("lot", shift).alias("prefix"))
         .agg(F.sum("size").alias("size"), F.min("lot").alias("lot"), F.max("lot").alias("last_lot"))
     )
-    before = F.sum("size").over(Window.partitionBy("budget", "source").orderBy("prefix")) - F.col("size")
+    so_far = F.sum("size").over(Window.partitionBy("budget", "source").orderBy("prefix"))
+    before = so_far - F.col("size")
     narrowed = histogram.withColumn("wanted", F.col("wanted") - before)
     return narrowed.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("size")))
 
@@ -132,9 +133,10 @@ class Mixture:
     def draw(self, docs: DataFrame) -> DataFrame:
         """Each row of `docs` as often as it is taken, numbered from 0 in the column `copy`."""
         copies = self._copies(_lot(docs, self.seed))
-        drawn = docs.join(F.broadcast(self.quotas), _source_key(docs["source"]) == self.quotas["source"])
+        is_its_source = _source_key(docs["source"]) == self.quotas["source"]
+        drawn = docs.join(F.broadcast(self.quotas), is_its_source).where(copies > 0)
         copy = F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")
-        return drawn.where(copies > 0).select(*(docs[f"`{n}`"] for n in docs.drop("copy").columns), copy)
+        return drawn.select(*(docs[f"`{name}`"] for name in docs.drop("copy").columns), copy)
 
 
 def plan_mixtures(

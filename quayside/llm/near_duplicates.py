@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -144,20 +145,35 @@ def _tiles(members: DataFrame, nodes: DataFrame, tile_nodes: int, keep: _Keep) -
     )
 
 
+class _Member(NamedTuple):
+    """A node in a tile. Members sort by size, and so by the width of their parity bitmaps."""
+
+    size: int
+    node: int
+    component: int
+    bitmap: tuple[int, int]
+
+
+def _may_be_new_link(similarity: Similarity, small: _Member, large: _Member) -> bool:
+    total = small.size + large.size
+    return (
+        small.component != large.component
+        and similarity.allows(total, large.size - small.size)
+        and similarity.allows(total, sketches.least_difference(*small.bitmap, *large.bitmap))
+    )
+
+
 def _plausible_in_tile(
     similarity: Similarity, low: int, high: int, members: list[dict]
 ) -> Iterator[tuple[int, int]]:
     blocks = {low: [], high: []}
     for size, node, component, parity, block in map(dict.values, members):
-        blocks[block].append((size, node, component, int.from_bytes(parity), 8 * len(parity)))
-    for pair in combinations(blocks[low], 2) if low == high else product(*blocks.values()):
-        (size, node, component, *bits), (other_size, other, other_component, *other_bits) = sorted(pair)
-        if (
-            component != other_component
-            and similarity.allows(size + other_size, other_size - size)
-            and similarity.allows(size + other_size, sketches.least_difference(*bits, *other_bits))
-        ):
-            yield node, other
+        bitmap = int.from_bytes(parity, "little"), 8 * len(parity)
+        blocks[block].append(_Member(size, node, component, bitmap))
+    pairs = combinations(blocks[low], 2) if low == high else product(*blocks.values())
+    for small, large in map(sorted, pairs):
+        if _may_be_new_link(similarity, small, large):
+            yield small.node, large.node
 
 
 def _plausible_pairs(
@@ -170,7 +186,9 @@ def _plausible_pairs(
                 yield pa.record_batch([pa.array(side) for side in zip(*pairs)], _PAIR.names)
 
 
-def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity, keep: _Keep) -> DataFrame:
+def _components(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, keep: _Keep
+) -> DataFrame:
     """The `component` of each `node` that is linked to another."""
     followers = keep(_followers(nodes, keep))
     pairs = keep(followers.select("pivot", "node").toDF(*_PAIR.names).distinct())

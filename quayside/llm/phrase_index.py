@@ -182,7 +182,8 @@ def _search_shard(phrases: _Phrases, slop: int, rows: pa.Table) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
     for part in bounded_slices(n_candidates[possible], _MAX_CANDIDATES // (slop + 1)):
         chosen = possible[part]
-        row, first, end = _occurrences(postings, phrases.terms[chosen], phrases.lengths[chosen], slop)
+        terms, lengths = phrases.terms[chosen], phrases.lengths[chosen]
+        row, first, end = _occurrences(postings, terms, lengths, slop)
         in_one_text = end <= bounds[np.searchsorted(bounds, first, "right")]
         found.append(_joined(np.stack([phrases.items[chosen][row], first, end])[:, in_one_text]))
     item, first, end = _joined(np.hstack(found))

@@ -161,7 +161,8 @@ def fit_line_model(
     spliced into sequences, in which content and boilerplate alternate as they do on a page.
 
     Training starts from `RULE_MODEL` and is drawn towards it. That model is returned as it is
-    unless there are examples of both kinds. Null labels are ignored, and of several the worst holds.
+    unless there are examples of both kinds. Null labels are ignored, and of several the worst
+    holds.
     """
     good = (F.col("quality") > 0).cast("long")
     labels = labels.where(good.isNotNull()).groupBy("doc_id").agg(F.min(good).alias("good"))

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole corpus table with production settings, as `query(spark, folder)`."""
+"""Each operator over a whole corpus table, with production settings, as `query(spark, folder)`."""
 
 from __future__ import annotations
 
@@ -57,13 +57,13 @@ def _runs(table: str, word: str, width: int) -> str:
 
 
 def training_mixture(docs: DataFrame) -> Mixture:
-    """One and a half times the corpus, with sources weighing 5, 2 and 1 in turn, none over twice."""
+    """1.5 times the corpus, with sources weighing 5, 2 and 1 in turn, and none taken over twice."""
     (mixture,) = plan_mixtures(docs, repeating(5, 2, 1), [1.5], max_passes=2)
     return mixture
 
 
 def license_scan(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's license labels, and as the base where the three common phrases stand in it."""
+    """Each document's license labels, and as a base where the three common phrases stand in it."""
     scanned = scan_licenses(read_corpus_table(spark, tables, "documents"))
     common = [RULES.index(rule) for rule in COMMON_PHRASES]
     base = F.filter("detections", lambda detection: detection["rule"].isin(common))
@@ -178,7 +178,8 @@ def token_counts(spark: SparkSession, tables: str, tokenizers: str | None = None
 
     `tokenizers` is the folder of tokenizer files, by default the one that `TOKENIZER_DIR` names.
     """
-    merges = MergeTable.load(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    merges = MergeTable.load(os.path.join(folder, TOKENIZER_FILE))
     counted = count_tokens(read_corpus_table(spark, tables, "documents"), merges)
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 

@@ -66,7 +66,11 @@ def exact_shingles(texts: pa.Array, width: int) -> ShingleSets:
     """Shingles as numbers that cannot collide, but only mean something among these texts."""
     words = Texts.of(texts).lower_ascii().words(SPACED_WORD)
     base = len(words.vocabulary) + 1
-    return _shingle_sets(words, words.ids + 1, width, lambda head, word: renumber(head * base + word))
+
+    def extend(head: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return renumber(head * base + word)
+
+    return _shingle_sets(words, words.ids + 1, width, extend)
 
 
 def fast_sketches(sets: ShingleSets, n_bins: int) -> np.ndarray:

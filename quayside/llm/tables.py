@@ -17,5 +17,5 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The table `name` in the folder `tables`, with the columns and types that it was stored with."""
+    """The table `name` in the folder `tables`, with the columns and types it was stored with."""
     return spark.read.parquet(storage.literal(storage.join(tables, f"{name}.parquet")))

@@ -128,13 +128,16 @@ def count_tokens(
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(merges))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    n_tokens = over_texts(F.make_valid_utf8("text"), lambda texts: counter.value.count(texts), "long")
+    n_bytes = F.octet_length(text).cast("long").alias("n_bytes")
+    docs = docs.select("doc_id", n_bytes, F.make_valid_utf8(text).alias("text"))
+    n_tokens = over_texts(F.col("text"), lambda texts: counter.value.count(texts), "long")
     n_tokens, is_long = n_tokens.alias("n_tokens"), F.col("n_bytes") > section_chars
 
     key = ["doc_id", "n_bytes", "digest"]
     sections = F.posexplode(_sections(F.col("text"), section_chars)).alias("section", "text")
+    # Repeated rows fall into one group, and are told apart again by how many first sections it has.
     n_rows = F.count_if(F.col("section") == 0)
+    per_row = (F.sum("n_tokens") / n_rows).cast("long")
     long_texts = (
         docs.where(is_long)
         .withColumn("digest", F.xxhash64("text"))
@@ -142,7 +145,7 @@ def count_tokens(
         .repartition(*key, "section")
         .select(*key, "section", n_tokens)
         .groupBy(key)
-        .agg(F.array_repeat((F.sum("n_tokens") / n_rows).cast("long"), n_rows.cast("int")).alias("each"))
+        .agg(F.array_repeat(per_row, n_rows.cast("int")).alias("each"))
         .select("doc_id", "n_bytes", F.explode("each"))
     )
     return docs.where(~is_long).select("doc_id", "n_bytes", n_tokens).union(long_texts)

@@ -3,8 +3,8 @@
 A sequence of tokens is what byte-pair encoding gives for its bytes exactly if each two neighbours
 are (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So an automaton that guesses
 where tokens end need only remember the token before and the bytes since. The transducer is that
-automaton made deterministic by the weighted subset construction (Mohri, 1997): a state is the set of
-guesses still open, and a transition emits the tokens that all of them have completed.
+automaton made deterministic by the weighted subset construction (Mohri, 1997): a state is the set
+of guesses still open, and a transition emits the tokens that all of them have completed.
 
 There are far too many states to list, and few that a corpus visits. So each transition is compiled
 when it is first taken.
@@ -43,12 +43,13 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     trimming = ("single_word", "lstrip", "rstrip")
     return (
-        (model.get("type"), splitter.get("type"), settings["normalizer"]) == ("BPE", "ByteLevel", None)
+        (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
+        and settings["normalizer"] is None
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, extras))
         and not any(token[flag] for token in settings["added_tokens"] for flag in trimming)
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
+        and not any(c.isspace() for token in settings["added_tokens"] for c in token["content"])
         and _byte_alphabet().keys() <= model["vocab"].keys()
     )
 
@@ -194,6 +195,7 @@ class BpeTransducer:
         total = 0
         for symbol in symbols:
             for unmarked in (END, symbol - STARTS_PIECE) if symbol & STARTS_PIECE else (symbol,):
-                state, n_emitted = divmod(self._move(state << _SYMBOL_BITS | unmarked), 1 << _COUNT_BITS)
+                move = self._move(state << _SYMBOL_BITS | unmarked)
+                state, n_emitted = divmod(move, 1 << _COUNT_BITS)
                 total += n_emitted
         return state, total

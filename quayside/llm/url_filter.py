@@ -1,8 +1,8 @@
 """Filtering addresses by rules and, where none fits, by what the rules' verdicts look like.
 
 The addresses that the rules allow train one character model, and those they block another. Both are
-Markov models of variable order: Witten-Bell smoothing leans on a context as far as it has been seen,
-and on shorter ones for the rest. An address scores the difference of its log-likelihoods per
+Markov models of variable order: Witten-Bell smoothing leans on a context as far as it has been
+seen, and on shorter ones for the rest. An address scores the difference of its log-likelihoods per
 character, and a logistic curve fitted to held-out addresses turns that into a probability.
 
 Everything runs in Spark's own functions.
@@ -141,12 +141,15 @@ def _scored(urls: DataFrame, model: UrlModel) -> DataFrame:
         ratios = broadcast_if_small(keep(_log_ratios(grams, model.max_context, keep)))
         # A sum of decimals does not depend on the order of its terms, so reruns agree exactly.
         score = F.sum(F.col("log_ratio").cast("decimal(8,5)")).cast("double") / F.count("*")
-        scores = stored(places.join(ratios, "gram").groupBy("key", "label").agg(score.alias("score")))
+        by_url = places.join(ratios, "gram").groupBy("key", "label")
+        scores = stored(by_url.agg(score.alias("score")))
     probability = _calibrated(scores.where(is_held_out & F.isnotnull("label")), F.col("score"))
     return scores.select("key", "score", probability.alias("block_probability"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel = UrlModel()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel = UrlModel()
+) -> DataFrame:
     """Give each row its `page_id`, `host`, `path`, `rule`, `verdict`, `score` and
     `block_probability`.
 

@@ -113,7 +113,7 @@ def over_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_typ
 
 
 def shards(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """A task's rows in runs of at most `n_bytes` of `text`, each with a number unique in the job."""
+    """A task's rows in runs of at most `n_bytes` of `text`, numbered uniquely across the job."""
     runs = (
         batch[part]
         for batch in batches

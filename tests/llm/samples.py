@@ -99,7 +99,7 @@ def odd_rows() -> dict[str, list[tuple]]:
             (n - 3, text, _language_of(text), sources[n % 6], len(text) if text else None)
             for n, text in enumerate(ODD_TEXTS)
         ],
-        "labels": [(-3, 1, 0), (10, 1, None), (11, None, 1), (len(ODD_TEXTS) - 4, 0, 0), (99, 0, 0)],
+        "labels": [(-3, 1, 0), (10, 1, None), (11, None, 1), (len(ODD_TEXTS) - 4, 0), (99, 0)],
         "benchmark": ODD_ITEMS,
         "pages": [(n, url, text) for n, (url, text) in enumerate(zip(ODD_URLS, ODD_TEXTS))],
         "conversations": [(1, 0, "user", "Hi"), (1, 0, "user", "Hi"), (2, None, None, None)],
@@ -115,7 +115,8 @@ def table(name: str, rows: list[tuple]) -> pa.Table:
 def frame(spark, name: str, rows: list[tuple], n_partitions: int = 2):
     """Like `table`, as a DataFrame that also has all the `CLASHING` columns."""
     extras = (f"'extra' AS `{extra}`" for extra in CLASHING)
-    return spark.createDataFrame(table(name, rows)).repartition(n_partitions).selectExpr("*", *extras)
+    dealt_out = spark.createDataFrame(table(name, rows)).repartition(n_partitions)
+    return dealt_out.selectExpr("*", *extras)
 
 
 def write_corpus(folder: Path, rows: dict[str, list[tuple]]) -> str:

@@ -26,7 +26,8 @@ def least_cost(given: str, costs: EditCosts) -> float:
         options = []
         for place in range(last or 0, (last or 0) + 4):
             role = "s" if place == 0 else "au"[place % 2]
-            change = costs.assign if given[n_done] == "?" else costs.relabel * (given[n_done] != role)
+            own = given[n_done]
+            change = costs.assign if own == "?" else costs.relabel * (own != role)
             gap = costs.merge if place == last else costs.insert * max(place - (last or 0) - 1, 0)
             options.append(change + gap + seat(n_done + 1, place))
         return min(options)
@@ -80,5 +81,6 @@ def test_a_conversation_repaired_in_parts_is_as_cheap_as_in_one_piece(spark):
 
 def test_turns_that_all_tie_are_still_divided(spark):
     turns = [(1, None, "user", str(n)) for n in range(1000)]
-    sizes = [row.n_turns for row in format_chats(frame(spark, "conversations", turns), part_turns=50).collect()]
+    parts = format_chats(frame(spark, "conversations", turns), part_turns=50)
+    sizes = [part.n_turns for part in parts.collect()]
     assert sum(sizes) == 1000 and max(sizes) < 100

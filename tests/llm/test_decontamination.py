@@ -43,7 +43,8 @@ def test_phrase_and_proximity_matches_are_exact(spark, index, window_words, slop
 
 def test_a_benchmark_searched_in_blocks_gives_the_same_passages(spark, index):
     items = frame(spark, "benchmark", ITEMS)
-    assert_same_rows(find_passages(index, items, 3, block_bytes=200), find_passages(index, items, 3))
+    in_blocks = find_passages(index, items, window_words=3, block_bytes=200)
+    assert_same_rows(in_blocks, find_passages(index, items, window_words=3))
 
 
 def test_overlapping_matches_form_one_passage_that_stays_within_its_document(spark):
@@ -55,7 +56,7 @@ def test_overlapping_matches_form_one_passage_that_stays_within_its_document(spa
 
 def test_rows_without_ids_and_repeated_rows_are_each_judged(spark):
     at_the_limit, below = QUIZ + " x" * 570, QUIZ + " x" * 571
-    rows = [(1, at_the_limit), (1, at_the_limit), (2, below), (None, QUIZ), (None, prose(1)), (3, None)]
+    rows = [(1, at_the_limit)] * 2 + [(2, below), (None, QUIZ), (None, prose(1)), (3, None)]
     docs, items = frame(spark, "documents", rows), frame(spark, "benchmark", [(None, QUIZ)])
     assert_same_rows(
         measure_contamination(docs, items).selectExpr("doc_id", "n_hit", "size(item_ids)"),

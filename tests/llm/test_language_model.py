@@ -49,7 +49,8 @@ def test_scores_are_those_of_a_plain_deleted_interpolation(spark, settings):
     rows += [(201, "never seen"), (202, "")]
     model = brute_force.DeletedInterpolation([t for i, t in rows if (i or 0) < 100], settings.order)
     model.fit(settings.em_steps)
-    scored = score_texts(frame(spark, "documents", rows), F.col("doc_id") >= 100, settings).collect()
+    docs = frame(spark, "documents", rows)
+    scored = score_texts(docs, F.col("doc_id") >= 100, settings).collect()
     assert_same_rows((row[:2] for row in scored), ((i, (i or 0) >= 100) for i, _ in rows))
     for row in scored:
         text = dict(rows)[row.doc_id]

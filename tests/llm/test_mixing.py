@@ -11,21 +11,25 @@ from tests.llm.samples import frame
 
 
 def test_what_a_source_cannot_take_goes_to_the_others_by_weight():
-    sizes, weights = {"a": 10, "b": 30, "c": 500, None: 500, "d": 9}, {"a": 5, "b": 2, "c": 2, None: 1}
+    sizes = {"a": 10, "b": 30, "c": 500, None: 500, "d": 9}
+    weights = {"a": 5, "b": 2, "c": 2, None: 1}
     targets = share_out(sizes, weights, Fraction(260), max_passes=2)
     assert targets == {"a": 20, "b": 60, "c": 120, None: 60, "d": 0}
 
 
 def test_thresholds_equal_those_of_sorting_and_nest_across_budgets(spark):
     docs = spark.range(60_000).selectExpr(
-        "id AS doc_id", "repeat('w ', int(id % 23)) AS text", "IF(id % 9 = 0, NULL, 'hot') AS source"
+        "id AS doc_id",
+        "repeat('w ', int(id % 23)) AS text",
+        "IF(id % 9 = 0, NULL, 'hot') AS source",
     )
     mixtures = plan_mixtures(docs, {"hot": 7, None: 1}, [0.1, 0.4, 1.3])
     lots, earlier = dict(mixtures[0].sized.select("doc_id", "lot").collect()), {}
     for mixture in mixtures:
         rows = mixture.report().toArrow().to_pylist()
         for source in ("hot", None):
-            own = sorted((r for r in rows if r["source"] == source), key=lambda r: lots[r["doc_id"]])
+            own = [row for row in rows if row["source"] == source]
+            own.sort(key=lambda row: lots[row["doc_id"]])
             reachable = accumulate(row["size"] for row in own + own)
             best = min(abs(total - own[0]["target"]) for total in reachable)
             assert abs(sum(row["taken"] for row in own) - own[0]["target"]) == best
@@ -37,7 +41,8 @@ def test_drawn_rows_are_those_reported_whatever_the_partitioning(spark):
     rows = [(n, "w " * n, None, "abc"[n % 3]) for n in range(40)]
     rows += [rows[7], (None, "x y", None, "a"), (None, None, None, None)]
     docs = frame(spark, "documents", rows)
-    (mixture,), (again,) = (plan_mixtures(d, repeating(3, 1), [1.2]) for d in (docs, docs.repartition(5)))
+    (mixture,) = plan_mixtures(docs, repeating(3, 1), [1.2])
+    (again,) = plan_mixtures(docs.repartition(5), repeating(3, 1), [1.2])
     assert_same_rows(mixture.report(), again.report())
     drawn = mixture.draw(docs)
     assert sorted(drawn.columns) == sorted(docs.columns)

@@ -43,7 +43,8 @@ def test_a_sketch_does_not_depend_on_the_texts_beside_it():
 def test_parities_never_overstate_a_difference_and_come_close_to_it():
     sizes = [60, 64, 65, 70, 130]
     sets = sketches.hashed_shingles(pa.array([numbered(0, 0, size) for size in sizes]), 1)
-    bitmaps = [(int.from_bytes(bits), 8 * len(bits)) for bits in sketches.parities(sets).to_pylist()]
+    parities = sketches.parities(sets).to_pylist()
+    bitmaps = [(int.from_bytes(bits), 8 * len(bits)) for bits in parities]
     for size, bitmap in zip(sizes, bitmaps):
         assert (size - 60) / 2 <= sketches.least_difference(*bitmaps[0], *bitmap) <= size - 60
 
@@ -52,9 +53,12 @@ def test_parities_never_overstate_a_difference_and_come_close_to_it():
 @pytest.mark.parametrize("similarity", [Similarity(2), Similarity(2, 80, 10, 1, tile_nodes=16)])
 def test_chains_crowds_and_near_misses_give_the_exact_components(spark, similarity):
     draw, base = random.Random(3), numbered(0, 0, 100).split()
-    crowd = [" ".join(f"{draw.random()}" if draw.random() < 0.06 else w for w in base) for _ in range(120)]
+    crowd = [
+        " ".join(f"{draw.random()}" if draw.random() < 0.06 else word for word in base)
+        for _ in range(120)
+    ]
     chain = [numbered(1, start, start + 60) for start in range(0, 150, 5)]
-    at_and_below = [numbered(2, 0, 101), numbered(2, 0, 81), numbered(3, 0, 101), numbered(3, 0, 80)]
+    at_and_below = [numbered(f, 0, end) for f, end in [(2, 101), (2, 81), (3, 101), (3, 80)]]
     texts = [*crowd, *chain, *at_and_below, *[prose(4)] * 50]
     draw.shuffle(texts)
     # Each pair shares every bucket with a lower text that is linked to neither of them.

@@ -16,9 +16,11 @@ from tests.llm.samples import frame, menu, prose
 @pytest.mark.parametrize("seed", range(10))
 def test_decoding_and_expectations_agree_with_trying_every_labelling(seed):
     draw = np.random.default_rng(seed)
-    model, features = ChainCrf(draw.normal(size=3), draw.normal(size=(2, 2))), draw.normal(size=(6, 3))
+    model = ChainCrf(draw.normal(size=3), draw.normal(size=(2, 2)))
+    features = draw.normal(size=(6, 3))
     labellings = np.array(list(product((0, 1), repeat=6)))
-    moves = np.array([np.bincount([2 * a + b for a, b in pairwise(y)], None, 4) for y in labellings])
+    steps = [[2 * a + b for a, b in pairwise(labels)] for labels in labellings]
+    moves = np.array([np.bincount(codes, minlength=4) for codes in steps])
     scores = labellings @ features @ model.weights + moves @ model.transitions.ravel()
     assert model.decode(features) == labellings[scores.argmax()].tolist()
 
@@ -42,7 +44,8 @@ def test_verdicts_are_right_on_documents_that_were_not_trained_on(spark, generat
     model = fit_line_model(docs, labels.where("doc_id % 2 = 0"))
     assert model is not RULE_MODEL
     judged = judge_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    shares = dict(judged.where("n_words >= 50").groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    by_label = judged.where("n_words >= 50").groupBy("quality")
+    shares = dict(by_label.agg(F.expr("avg(int(kept))")).collect())
     assert shares[1] > 0.98 and shares[0] < 0.05
 
 

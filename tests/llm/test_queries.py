@@ -132,7 +132,8 @@ def test_source_mixture(spark, corpus):
         sizes[source] += size
     for source, target in brute_force.mixture_targets(sizes).items():
         own = [row for row in rows if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
     assert all(row.copies in (0, 1, 2) and row.taken == row.copies * row.size for row in rows)
 

@@ -45,8 +45,8 @@ def test_any_text_is_counted_as_the_library_counts_it(counter, library_counts, t
 
 def test_pieces_that_span_many_chunks_are_counted_exactly(counter, library_counts):
     draw = random.Random(0)
-    texts = [start + unit * 700 for start in ("", "x", "!?") for unit in ("a", "-", "=", "0", "ha", "é")]
-    texts += ["".join(draw.choices(letters, k=3000)) for letters in ("ab", "etaoinshr", "-=_*", PIECES)]
+    texts = [start + unit * 700 for start in ("", "x", "!?") for unit in (*"a-=0é", "ha")]
+    texts += ["".join(draw.choices(units, k=3000)) for units in ("ab", "etaoinshr", "-=_*", PIECES)]
     assert counter.count(pa.array(texts)).to_pylist() == library_counts(texts)
 
 
