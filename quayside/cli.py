@@ -46,6 +46,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "watch-xml-to-csv": conversions.xml_to_csv,
     "watch-count-records": totals.count_records,
     "watch-scan-xml": totals.scan_xml,
+    "watch-total-exports": totals.total_exports,
 }
 
 

@@ -32,7 +32,8 @@ def read_ledger(batches: BatchedOutput) -> DataFrame:
     """Each handled `file_path`: its `run_no` from 1, if it was `sound`, and `n_written` records."""
     # A large file has an entry for each of its parts.
     entries = batches.read_parquet(batches.folders(LEDGER), _LEDGER_SCHEMA)
-    return entries.groupBy("file_path", "run_no", "sound").agg(F.sum("n_written").alias("n_written"))
+    n_written = F.sum("n_written").alias("n_written")
+    return entries.groupBy("file_path", "run_no", "sound").agg(n_written)
 
 
 def _handle_new_files(
@@ -57,7 +58,8 @@ def _handle_new_files(
         new_paths = new_paths.hint("broadcast" if fits_broadcast(new_paths) else "merge")
         new_files = files.join(new_paths, "file_path", "left_semi")
 
-    parsed, is_sound = read_parsed(batches.spark, new_files, layout, compression), F.isnull("problem")
+    parsed = read_parsed(batches.spark, new_files, layout, compression)
+    is_sound = F.col("problem").isNull()
     entry = F.struct(
         "file_path",
         F.lit(batch_no + 1).alias("run_no"),

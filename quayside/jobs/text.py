@@ -116,11 +116,15 @@ def copy_text(
     """
     storage.require_unused(spark, output)
     files = find_files(spark, source)
-    pieces = _in_pieces(files, compression) if is_listing(files) else read_files(spark, files, compression)
+    if is_listing(files):
+        pieces = _in_pieces(files, compression)
+    else:
+        pieces = read_files(spark, files, compression)
+    text = F.coalesce(decode_utf8(F.col("raw_bytes")), F.lit(""))
     with (
         diverting_rejects(flag_unreadable(pieces), new_run_folder(output)) as pieces,
         overridden(spark, {"spark.sql.files.maxRecordsPerFile": "0"}),
     ):
-        write_verbatim(pieces.select(F.coalesce(decode_utf8(F.col("raw_bytes")), F.lit(""))), output)
+        write_verbatim(pieces.select(text), output)
     unmarked = F.ltrim("line_text", F.lit(BYTE_ORDER_MARK))
     return read_text_shards(spark, output).select(unmarked.alias("line_text"))

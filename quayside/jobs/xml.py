@@ -1,7 +1,7 @@
 """Jobs over XML files.
 
-Files may be of any size, and an unsound one contributes no records at all. With `split`, each record
-is checked instead of each file, so that damage costs only the record it is in.
+Files may be of any size, and an unsound one contributes no records at all. With `split`, each
+record is checked instead of each file, so that damage costs only the record it is in.
 """
 
 from __future__ import annotations

@@ -95,11 +95,15 @@ def parse_lines(lines: DataFrame, layout: DelimitedLayout = PERSON_LINES) -> Dat
 
 
 def doubtful_lines(lines: DataFrame, layout: DelimitedLayout = PERSON_LINES) -> DataFrame:
-    """The lines but for those that one regular expression shows to be valid. No bad line is lost."""
+    """The lines but for those that one regular expression shows to be valid. No bad one is lost."""
     if layout.quoted or len(layout.separator) > 1 or layout.separator.isalnum():
         return lines
     separator = f"\\x{{{ord(layout.separator):x}}}"
-    surely = {T.StringType(): f"[^{separator}]*+", T.IntegerType(): r"\d{1,9}", T.LongType(): r"\d{1,18}"}
+    surely = {
+        T.StringType(): f"[^{separator}]*+",
+        T.IntegerType(): r"\d{1,9}",
+        T.LongType(): r"\d{1,18}",
+    }
     fields = [surely.get(field.dataType, "(?!)") for field in layout.schema]
     is_valid = F.col("line_text").rlike(rf"\A{separator.join(fields)}(?:{separator}|\z)")
     return lines.where(~is_valid.eqNullSafe(True))

@@ -219,7 +219,8 @@ def read_pieces(chunks: Iterable[bytes], layout: XmlLayout) -> Iterator[tuple]:
     """Cut a text before each record, and give the records that the pieces begin with.
 
     Yields a problem, records and rejected text. What precedes the first cut or follows a piece's
-    record is ignored, and let go of as soon as that is known. So is the rest of a long damaged piece.
+    record is ignored, and let go of as soon as that is known. So is the rest of a long damaged
+    piece.
     """
     cut, pending, enough = re.compile(record_boundary(layout)), bytearray(), _FEED_BYTES
     for chunk in valid_chunks(chunks):

@@ -75,7 +75,8 @@ def totals_by_field(parsed: DataFrame, layout: XmlLayout, key: str) -> DataFrame
 
     nothing = parsed.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("is_record"))
     kinds = F.when(F.col("is_record"), F.lit([key, "total"])).otherwise(F.lit(["total"]))
-    rows = subtotals.unionByName(nothing, allowMissingColumns=True).withColumn("kind", F.explode(kinds))
+    rows = subtotals.unionByName(nothing, allowMissingColumns=True)
+    rows = rows.withColumn("kind", F.explode(kinds))
     is_total = F.col("kind") == "total"
     return rows.groupBy("kind", F.when(~is_total, F.col(key)).alias(key)).agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals),

@@ -96,8 +96,8 @@ def _read_skeleton(layout: XmlLayout, fragments: Iterable[tuple]) -> Iterator[tu
 
     for children in document.read(xml.valid_chunks(chunks())):
         n_missing -= sum(child.tag == stand_in for child in children)
-        if records := [xml.field_texts(child) for child in children if child.tag == layout.record_tag]:
-            yield None, records, True
+        if records := [child for child in children if child.tag == layout.record_tag]:
+            yield None, [*map(xml.field_texts, records)], True
     problem = _ENTANGLED if n_missing else xml.problem_of(document.root_tag, layout.root_tag)
     problem = problem if is_readable else UNREADABLE
     yield problem, None if problem else [], False
@@ -143,7 +143,8 @@ def parse_files(
         parsed = parsed.unionByName(outcomes.where(problem.isNotNull()))
     if details is None or details.columns == ["file_path"]:
         return parsed
-    return parsed.join(broadcast_if_small(stored(details.dropDuplicates(["file_path"]))), "file_path")
+    details = stored(details.dropDuplicates(["file_path"]))
+    return parsed.join(broadcast_if_small(details), "file_path")
 
 
 def _loose_ends(layout: XmlLayout, block: bytes | None) -> Iterator[tuple[int, bytes | None]]:

@@ -38,7 +38,7 @@ class BatchedOutput:
         beyond = 1
         while self.is_committed(beyond):
             beyond *= 2
-        return bisect_left(range(beyond), True, key=lambda batch_no: not self.is_committed(batch_no))
+        return bisect_left(range(beyond), True, key=lambda number: not self.is_committed(number))
 
     def is_committed(self, batch_no: int) -> bool:
         return self._store.exists(storage.join(self._commits, str(batch_no)))

@@ -43,7 +43,7 @@ def quarantine(rows: DataFrame, output: str) -> DataFrame:
 
 @contextmanager
 def diverting_rejects(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """The same rows, for a block whose one action also writes the rejects among them to `folder`."""
+    """The same rows, for a block whose one action also writes their rejects to `folder`."""
     with with_side_outputs(rows, {folder: evidence_if_rejected(rows)}) as diverted:
         yield diverted
     if storage.Store(rows.sparkSession, folder).count(folder, "part-*"):
@@ -70,8 +70,8 @@ def screened(
 
     In strict mode the first reject fails that write, so Spark commits none of it. Otherwise its
     tasks also quarantine the rejects, so nothing is read twice or kept. Where the rejects are cheap
-    to come by in a pass of their own, `suspects` are rows that include them all. Unless the block is
-    `replacing` a part of it, an output that is in use is refused before any work is done.
+    to come by in a pass of their own, `suspects` are rows that include them all. Unless the block
+    is `replacing` a part of it, an output that is in use is refused before any work is done.
     """
     if not replacing:
         storage.require_unused(rows.sparkSession, output)

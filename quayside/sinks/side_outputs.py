@@ -1,4 +1,4 @@
-"""Writing a few of a job's rows elsewhere while the job runs, without a second pass over them all."""
+"""Writing a few of a job's rows elsewhere while it runs, without a second pass over them all."""
 
 from __future__ import annotations
 
@@ -22,7 +22,9 @@ SCHEMA_FILE = "schema.parquet"
 
 
 @contextmanager
-def _parquet_file(stores: ArrowStores, address: str, schema: pa.Schema) -> Iterator[pq.ParquetWriter]:
+def _parquet_file(
+    stores: ArrowStores, address: str, schema: pa.Schema
+) -> Iterator[pq.ParquetWriter]:
     """A writer whose file appears, in place of any of that name, once the block has succeeded."""
     files, path = stores.resolve(address)
     draft = storage.join(path.rpartition("/")[0], f"_draft-{storage.unique_name()}")

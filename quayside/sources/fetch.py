@@ -43,11 +43,11 @@ BLOCK_BYTES = 4 * 1024 * 1024
 
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 256 * 1024
-# A boundary is looked for in steps of this size, and depends on no byte further off than the margin.
+# A boundary is looked for in steps of this size, and depends on no byte beyond the margin.
 _SEARCH_BYTES, _MARGIN_BYTES = 64 * 1024, 1024
 
 _RANGE = ["file_path", "codec", "range_no", "is_last"]
-_BLOCK = T.StructType([*(T.StructField(n, T.LongType()) for n in ("block_no", "n_before")), *RAW_BYTES])
+_BLOCK = T.StructType().add("block_no", T.LongType()).add("n_before", T.LongType()).add(*RAW_BYTES)
 
 
 def _deal_out(parts: DataFrame, n_bytes: Column, *keys: str) -> DataFrame:
@@ -74,11 +74,12 @@ def _real_size(stores: ArrowStores, path: str) -> Iterator[tuple[int | None]]:
 
 
 def with_real_sizes(listing: DataFrame) -> DataFrame:
-    """A stored copy of a listing, with `size_bytes` as it is now: null if the file will not open."""
+    """A stored copy of a listing with each `size_bytes` as it is now, null if it will not open."""
     spark, size = listing.sparkSession, T.StructType().add("size_bytes", T.LongType())
     files = listing.repartition(spark.sparkContext.defaultParallelism, "file_path")
     look_up = partial(_real_size, ArrowStores.of(spark))
-    return checkpoint(expand_rows(files, look_up, given=["file_path"], adding=size, dropping=size.names))
+    measured = expand_rows(files, look_up, given=["file_path"], adding=size, dropping=size.names)
+    return checkpoint(measured)
 
 
 def set_apart_large(listing: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFrame | None]:
@@ -97,7 +98,7 @@ def _read_whole(stores: ArrowStores, path: str, codec: str) -> Iterator[tuple[by
 
 
 def fetch_files(listing: DataFrame, compression: Compression = "auto") -> DataFrame:
-    """Read and open each file. One that cannot be read whole is logged and gets null `raw_bytes`."""
+    """Read and open each file. One that cannot be read whole is logged and has null `raw_bytes`."""
     read = partial(_read_whole, ArrowStores.of(listing.sparkSession))
     files = deal_files(listing, compression)
     return expand_rows(files, read, given=["file_path", "codec"], adding=RAW_BYTES).select(
@@ -112,7 +113,8 @@ def _n_lines(block: bytes) -> int:
 @dataclass(frozen=True)
 class _RangeReader:
     """Reads the range of a file that runs from the first boundary in one stretch of `block_bytes`
-    to the first in the next. A file's last range runs to its end, in as many blocks as that takes."""
+    to the first in the next. A file's last range runs to its end, in as many blocks as that
+    takes."""
 
     stores: ArrowStores
     block_bytes: int
@@ -215,7 +217,8 @@ def _surveyed(ranges: DataFrame, reader: _RangeReader) -> DataFrame:
     )
     is_readable = F.col("count").isNull()
     wanted = placed.join(failed, "file_path", "left").where(is_readable | (F.col("range_no") == 0))
-    wanted = checkpoint(wanted.select(*_RANGE, F.when(is_readable, F.col("preceding")).alias("preceding")))
+    preceding = F.when(is_readable, F.col("preceding")).alias("preceding")
+    wanted = checkpoint(wanted.select(*_RANGE, preceding))
     return _deal_out(wanted, F.lit(reader.block_bytes), "file_path", "range_no")
 
 
@@ -245,7 +248,8 @@ def fetch_blocks(
         ranges = _whole_ranges(listing, compression)
     else:
         divided = _divided_ranges(large, block_bytes)
-        ranges = _whole_ranges(listing.where(~is_plain).unionByName(small), compression).unionByName(
+        undivided = listing.where(~is_plain).unionByName(small)
+        ranges = _whole_ranges(undivided, compression).unionByName(
             _surveyed(divided, reader) if check_first else divided, allowMissingColumns=True
         )
     read = reader.checked if check_first else reader.as_they_come
@@ -262,4 +266,5 @@ def fetch_lines(
     """
     blocks = fetch_blocks(listing, compression, block_bytes, boundary=LINE_BOUNDARY)
     lines = split_lines(decode_utf8(F.col("raw_bytes")), at_file_start=F.col("block_no") == 0)
-    return number_lines(blocks, lines, F.col("n_before")).select("file_path", "line_no", "line_text")
+    numbered = number_lines(blocks, lines, F.col("n_before"))
+    return numbered.select("file_path", "line_no", "line_text")

@@ -107,7 +107,7 @@ def read_lengths(
 
 
 def _scanned_lines(listing: DataFrame, compression: Compression, block_bytes: int) -> DataFrame:
-    """Lines from Spark's text scan for the files that it reads right, and from tasks for the rest."""
+    """Lines from Spark's text scan for the files it reads right, and from tasks for the rest."""
     files, path, size = with_real_sizes(listing), F.col("file_path"), F.col("size_bytes")
     is_ordinary = _is_plain(compression) & _is_plain("auto") & ~path.rlike(_NAME_SPARK_MISREADS)
     is_ordinary &= size.isNotNull()
@@ -117,7 +117,8 @@ def _scanned_lines(listing: DataFrame, compression: Compression, block_bytes: in
         return fetch_lines(files, compression, block_bytes).drop("line_no")
     scan = scan_lines(listing.sparkSession, *(file.file_path for file in chosen))
     last_size, last_path = chosen[-1]
-    others = files.where(~is_ordinary | (size < last_size) | (size == last_size) & (path > last_path))
+    is_left_over = (size < last_size) | (size == last_size) & (path > last_path)
+    others = files.where(~is_ordinary | is_left_over)
     if others.isEmpty():
         return scan
     return scan.unionByName(fetch_lines(others, compression, block_bytes).drop("line_no"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside import storage
 from quayside.functions.paths import matches_pattern, parent_folder
 from quayside.functions.text import decode_utf8
-from quayside.sources.listing import qualify, split_pattern
+from quayside.sources.listing import split_pattern
 
 _PASSED_OVER = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "millis": pa.int64()})
 
@@ -28,7 +28,8 @@ def scan_paths(spark: SparkSession, file_format: str, *paths: str) -> DataFrame:
     decoded = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     address = F.when(address.contains("%"), decoded).otherwise(address)
     completed = F.overlay(address, F.lit("://"), F.instr(address, ":"), 1)
-    return scan.withColumn("file_path", F.when(address.contains("://"), address).otherwise(completed))
+    address = F.when(address.contains("://"), address).otherwise(completed)
+    return scan.withColumn("file_path", address)
 
 
 def _as_files(rows: DataFrame, size: Column, modified_at: Column, content: Column) -> DataFrame:

@@ -51,7 +51,8 @@ class ArrowStores:
         scheme, authority, path = ADDRESS.fullmatch(address).groups()
         mount = path if scheme == "viewfs" else ""
         while mount:
-            target = self._settings.get(f"fs.viewfs.mounttable.{authority or 'default'}.link.{mount}")
+            table = f"fs.viewfs.mounttable.{authority or 'default'}"
+            target = self._settings.get(f"{table}.link.{mount}")
             if target and ADDRESS.fullmatch(target := with_authority(target)):
                 return self._mounted(target.removesuffix("/") + path[len(mount) :])
             mount = mount.rpartition("/")[0]

@@ -47,7 +47,7 @@ def hadoop_settings(spark: SparkSession, names: str) -> dict[str, str]:
 
 
 def _serve_s3_by_s3a(spark: SparkSession) -> None:
-    """Hadoop has no file system for `s3://`. Unless the cluster brings one, lend it that of `s3a`."""
+    """Hadoop has no file system for `s3`. Unless the cluster brings one, lend it that of `s3a`."""
     known = hadoop_settings(spark, r"^fs\.(AbstractFileSystem\.)?s3a?\.impl$")
     for name in ("fs.s3a.impl", "fs.AbstractFileSystem.s3a.impl"):
         if name in known and name.replace("s3a", "s3") not in known:

@@ -47,7 +47,7 @@ def _shares(files: DataFrame, max_bytes: int) -> Iterator[DataFrame]:
 
 
 def _new_batches(pattern: str, seen: RunningTable, polling: Polling) -> Iterator[DataFrame]:
-    """The files that match now and that no committed batch has taken, in batches of bounded size."""
+    """The files that match now and that no batch has taken, in batches of bounded size."""
     spark = seen.output.spark
     try:
         files = find_files(spark, pattern)
@@ -63,7 +63,8 @@ def _new_batches(pattern: str, seen: RunningTable, polling: Polling) -> Iterator
             yield share
         else:
             paths = share.select("file_path")
-            yield files.join(paths.hint("broadcast" if fits_broadcast(paths) else "merge"), "file_path")
+            strategy = "broadcast" if fits_broadcast(paths) else "merge"
+            yield files.join(paths.hint(strategy), "file_path")
 
 
 def _watch_pattern(
@@ -92,7 +93,8 @@ def run_on_new_files(
     write_batch: _WriteBatch,
     polling: Polling = DEFAULT_POLLING,
 ) -> None:
-    """Commit what `write_batch` makes of each batch of new files exactly once, until `polling` ends.
+    """Commit what `write_batch` makes of each batch of new files exactly once, until `polling`
+    ends.
 
     `source` is a pattern, a stream of reports, in which only a path's first counts, or any other
     stream of files. A batch is a `Source` for the readers in `quayside.sources`.

@@ -1,4 +1,4 @@
-"""Watchers that keep totals over XML files of any size current, and publish them after each batch."""
+"""Watchers that keep totals over XML files of any size, and publish them after each batch."""
 
 from __future__ import annotations
 

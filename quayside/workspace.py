@@ -20,7 +20,7 @@ _COALESCE_WHEN_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitio
 # Otherwise the shuffles behind a stored table stay on disk until the JVM next collects garbage.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# Parquet otherwise buffers a hundred rows before it looks at their size, and a row may be megabytes.
+# Parquet otherwise buffers a hundred rows before it checks their size, and one may be megabytes.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "2"}
 
 

@@ -63,7 +63,8 @@ def listing_of(spark, folder: Path, sizes: Mapping[str, int | None]) -> DataFram
 def mount(spark, scheme: str, host: str, folder: Path) -> str:
     """Have Hadoop serve a local folder under another scheme, and return its address there."""
     if scheme != "viewfs":
-        spark.conf.set(f"fs.{scheme}.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+        overload = "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme"
+        spark.conf.set(f"fs.{scheme}.impl", overload)
     spark.conf.set(f"fs.viewfs.mounttable.{host}.link./data", f"file://{folder}")
     return f"{scheme}://{host}/data"
 

@@ -135,7 +135,8 @@ def test_nothing_of_a_large_archive_with_a_damaged_end_is_published(spark, tmp_p
     packed = gzip.compress((b"x" * 997 + b";1\n") * 9000 + b"bad", 1)
     inbox = put_files(tmp_path / "in", {"whole.dat": packed, "cut.gz": packed[:-4]})
     rows = delimited.archives_to_avro(spark, f"{inbox}/*", f"{tmp_path}/out")
-    assert_same_rows(rows.groupBy("rejected_path").count(), [(None, 9000), (f"file://{inbox}/cut.gz", 1)])
+    by_path = rows.groupBy("rejected_path").count()
+    assert_same_rows(by_path, [(None, 9000), (f"file://{inbox}/cut.gz", 1)])
     expected = [("cut.gz", "unreadable"), ("whole.dat", "no_age")]
     assert_same_rows(quarantined(spark, tmp_path / "out"), expected)
 

@@ -58,14 +58,15 @@ def expected_rows(files: dict[str, bytes | None]) -> list[tuple]:
         text = formats.decode(raw)
         if (status := formats.xml_status(text, "rootTag")) != "ok":
             rows.append((path, status, None, 0))
-        rows += [(path, None, *formats.person(r)) for r in formats.xml_records(text, "rootTag", "person")]
+        records = formats.xml_records(text, "rootTag", "person")
+        rows += [(path, None, *formats.person(record)) for record in records]
     return rows
 
 
 @pytest.mark.parametrize("sizes", [[3, 11], [150, 1, 260], [1500]])
 def test_blocks_give_the_rows_of_the_whole_file_wherever_they_are_cut(spark, sizes):
     files = exports()
-    rows = [block for path, raw in files.items() for block in cut_into_blocks(path, raw, sizes, step=2)]
+    rows = [row for path, raw in files.items() for row in cut_into_blocks(path, raw, sizes, step=2)]
     parsed = xml_blocks.parse_files(spark.createDataFrame(rows, TABLE_SCHEMAS["file_blocks"]))
     assert_same_rows(xml.explode_records(parsed, PERSON_XML), expected_rows(files))
     assert read_totals(parsed, PERSON_XML).first().n_files == len(files)
@@ -73,7 +74,8 @@ def test_blocks_give_the_rows_of_the_whole_file_wherever_they_are_cut(spark, siz
 
 def test_real_files_give_the_same_rows_whatever_their_listed_size(spark, tmp_path):
     files = exports()
-    put_files(tmp_path, files | {"packed.gz": gzip.compress(files["f1"]), "cut.gz": gzip.compress(files["f1"])[:-4]})
+    packed = gzip.compress(files["f1"])
+    put_files(tmp_path, files | {"packed.gz": packed, "cut.gz": packed[:-4]})
     files |= {"packed.gz": files["f1"], "cut.gz": None, "gone": None, "lost": None}
     sizes = {name: [None, 0, 300, 10**9][n % 4] for n, name in enumerate(files)}
     parsed = read_parsed(spark, listing_of(spark, tmp_path, sizes), PERSON_XML, block_bytes=200)
@@ -105,7 +107,8 @@ def test_text_around_the_pieces_is_never_gathered():
 
     long_record = [b"<per", b"son><name>", *repeat(b"n" * 50_000, 4), b"</name></person>"]
     tracemalloc.start()
-    outcomes = list(xml.read_pieces(chain(filler(), long_record, filler(), [b"<person/>"]), PERSON_XML))
+    chunks = chain(filler(), long_record, filler(), [b"<person/>"])
+    outcomes = list(xml.read_pieces(chunks, PERSON_XML))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert [record for _, some, _ in outcomes for record in some] == [{"name": "n" * 200_000}, {}]
