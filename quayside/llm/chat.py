@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quayside.llm import roles
 from quayside.llm.roles import ASSISTANT, ROLE_NAMES, START, SYSTEM, UNKNOWN, USER, EditCosts
-from quayside.operators.arrow_batches import expand_rows
+from quayside.operators.arrow_batches import expand_rows, stream_groups
 from quayside.operators.partitioning import broadcast_if_small
 from quayside.workspace import stored
 
@@ -78,7 +78,7 @@ def _with_span(turns: DataFrame, part_turns: int) -> DataFrame:
         F.count("*").alias("n"), F.min(turn).alias("first"), width.alias("width")
     )
     long_chats = broadcast_if_small(stored(chats.where(F.col("n") > part_turns)))
-    span = F.coalesce(F.floor((turn - F.col("first")) / F.col("width")), F.lit(0))
+    span = F.floor((turn - F.col("first")) / F.col("width"))
     return turns.join(long_chats, "chat", "left").select(
         F.struct("conv_id", span.alias("n")).alias("span"), "turn", "role", "text"
     )
@@ -107,23 +107,31 @@ def _cuts(parts: DataFrame, costs: EditCosts) -> DataFrame:
     def tabulate(turn_roles: list[int]) -> Iterator[tuple]:
         yield (roles.cost_table(turn_roles, costs),)
 
-    def connect(summaries: list[dict]) -> Iterator[tuple]:
-        states = roles.states_between([summary["costs"] for summary in summaries], costs)
-        for n, summary in enumerate(summaries):
-            yield summary["key"], n, states[n], states[n + 1], n + 1 == len(summaries)
+    def connect(summaries: Iterator[tuple]) -> Iterator[tuple]:
+        keys = []
 
-    tables = expand_rows(
-        parts.select("key", F.col("turns.role").alias("roles")),
-        tabulate,
-        given=["roles"],
-        adding=T.DataType.fromDDL("costs array<array<double>>"),
+        def tables() -> Iterator[list]:
+            for key, table in summaries:
+                keys.append(key)
+                yield table
+
+        states = roles.states_between(tables(), costs)
+        for n, key in enumerate(keys):
+            yield key, n, states[n], states[n + 1], n + 1 == len(keys)
+
+    divided = parts.where(F.col("key.span.n").isNotNull()).select(
+        F.struct("key.span.conv_id").alias("chat"), "key", F.col("turns.role").alias("roles")
     )
-    summaries = F.sort_array(F.collect_list(F.struct("key", "costs"))).alias("summaries")
-    divided = tables.groupBy("key.span.conv_id").agg(summaries).where(F.size("summaries") > 1)
+    table = T.DataType.fromDDL("costs array<array<double>>")
     cut = T.DataType.fromDDL("part long, entry int, end int, is_last boolean")
-    adding = T.StructType([parts.schema["key"], *cut]).toNullable()
-    cuts = expand_rows(divided, connect, given=["summaries"], adding=adding, dropping=["summaries"])
-    return cuts.drop("conv_id")
+    return stream_groups(
+        expand_rows(divided, tabulate, given=["roles"], adding=table, dropping=["roles"]),
+        connect,
+        key="chat",
+        order=["key"],
+        given=["key", "costs"],
+        adding=T.StructType([parts.schema["key"], *cut]).toNullable(),
+    ).drop("chat")
 
 
 def _repair(

@@ -7,7 +7,7 @@ assistant. The automaton's state is the role of the message that is open.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -78,7 +78,7 @@ def closing_roles(state: int) -> tuple[int, ...]:
     return {USER: (ASSISTANT,), ASSISTANT: ()}.get(state, (USER, ASSISTANT))
 
 
-def states_between(tables: Sequence[Sequence[Sequence[float]]], costs: EditCosts) -> list[int]:
+def states_between(tables: Iterable[Sequence[Sequence[float]]], costs: EditCosts) -> list[int]:
     """The states of the cheapest repair before, between and after runs with these cost tables."""
     best, trail = [0.0 if state == START else math.inf for state in STATES], []
     for table in tables:
