@@ -185,3 +185,11 @@ def identify_page_languages(
     host = F.regexp_replace(url_host(url), r"^.*@|\.?(:\d*)?$", "")
     evidence = {"text": visible_text(html), "declared": declared_language(html), "host": host}
     return identify_languages(pages, profiles, **evidence, fusion=fusion)
+
+
+def identify_document_languages(
+    docs: DataFrame, profiles: LanguageProfiles, fusion: Fusion = Fusion()
+) -> DataFrame:
+    """`identify_languages` for documents, whose `lang` is a declaration and `source` a host."""
+    evidence = {"text": F.col("text"), "declared": F.col("lang"), "host": F.col("source")}
+    return identify_languages(docs, profiles, **evidence, fusion=fusion)

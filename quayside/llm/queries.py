@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.chat import format_chats
 from quayside.llm.decontamination import measure_contamination
-from quayside.llm.language_id import identify_page_languages
+from quayside.llm.language_id import identify_document_languages, identify_page_languages
 from quayside.llm.language_model import score_texts
 from quayside.llm.language_profiles import fit_profiles
 from quayside.llm.license_rules import COMMON_PHRASES, RULES
@@ -131,11 +131,15 @@ def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     return find_near_duplicates(docs, Similarity(shingle_words=2))
 
 
-def page_languages(spark: SparkSession, tables: str) -> DataFrame:
-    """Each web page's language, with text profiles learned from the documents."""
-    profiles = fit_profiles(read_corpus_table(spark, tables, "documents"))
-    pages = identify_page_languages(read_corpus_table(spark, tables, "pages"), profiles)
-    return pages.select("page_id", "language", "confidence", "text_language", "kept")
+def corpus_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document and each web page. A row has a `doc_id` or else a `page_id`."""
+    docs, pages = (read_corpus_table(spark, tables, name) for name in ("documents", "pages"))
+    profiles = fit_profiles(docs)
+    found = ["language", "confidence", "text_language", "kept"]
+    of_docs = identify_document_languages(docs, profiles).select("doc_id", *found)
+    of_pages = identify_page_languages(pages, profiles).select("page_id", *found)
+    both = of_docs.unionByName(of_pages, allowMissingColumns=True)
+    return both.select("doc_id", "page_id", *found)
 
 
 CONTAMINATION_SQL = f"""

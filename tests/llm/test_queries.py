@@ -83,14 +83,23 @@ def test_near_duplicate_classes(spark, corpus):
     assert_same_rows(rows, run_sql(queries.NEAR_DUPLICATE_CLASSES_SQL, corpus))
 
 
-def test_page_languages(spark, corpus):
+def test_corpus_languages(spark, corpus):
     rows = rows_of(
-        queries.page_languages(spark, corpus),
-        "page_id bigint, language string, confidence double, text_language string, kept boolean",
+        queries.corpus_languages(spark, corpus),
+        "doc_id bigint, page_id bigint, language string, confidence double, "
+        "text_language string, kept boolean",
     )
+    of_docs = {row.doc_id: row for row in rows if row.page_id is None}
+    assert of_docs.keys() == texts_of(corpus).keys()
+    for doc_id, text, language, *_ in read_rows(corpus, "documents"):
+        if len(set(brute_force.spaced_words(text))) > 20:
+            assert of_docs[doc_id].kept and of_docs[doc_id].language == language
+
+    rows = [row for row in rows if row.doc_id is None]
     pages = {page_id: html or "" for page_id, _, html in read_rows(corpus, "pages")}
     assert sorted(row.page_id for row in rows) == sorted(pages)
-    declared = [(row, tag[1]) for row in rows if (tag := re.search('lang="(..)', pages[row[0]]))]
+    tags = [re.search('lang="(..)', pages[row.page_id]) for row in rows]
+    declared = [(row, tag[1]) for row, tag in zip(rows, tags) if tag]
     if declared:
         by_text = fmean(row.text_language == language for row, language in declared)
         assert fmean(row.language == language for row, language in declared) >= by_text > 0.97
