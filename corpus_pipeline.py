@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import drop_contaminated
-from quayside.llm.language_id import identify_languages
+from quayside.llm.language_id import identify_document_languages
 from quayside.llm.language_profiles import fit_profiles
 from quayside.llm.near_duplicates import drop_near_duplicates
 from quayside.llm.quality import drop_low_quality, fit_line_model
@@ -39,8 +39,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     null. Null and empty texts go, and repeated rows fare alike.
     """
     profiles = fit_profiles(read_corpus_table(spark, sf_dir, "documents"))
-    evidence = {"text": F.col("text"), "declared": F.col("lang"), "host": F.col("source")}
-    kept = identify_languages(docs.select(*DOCUMENT_COLUMNS), profiles, **evidence).where("kept")
+    kept = identify_document_languages(docs.select(*DOCUMENT_COLUMNS), profiles).where("kept")
     return kept.withColumn("lang", F.coalesce("language", "lang")).select(*DOCUMENT_COLUMNS)
 
 
