@@ -168,7 +168,7 @@ class _RangeReader:
             log.warning("Cannot read %s: %s", path, error)
             yield block_no, None, None
 
-    def survey(self, *span) -> Iterator[tuple[int | None]]:
+    def probe(self, *span) -> Iterator[tuple[int | None]]:
         """How many lines end in a range, or null if it cannot be read."""
         counts = [None if b is None else _n_lines(b) for _, _, b in self.as_they_come(*span)]
         yield (None if None in counts else sum(counts),)
@@ -178,7 +178,7 @@ class _RangeReader:
     ) -> Iterator[tuple]:
         """A range's blocks with the number of lines before each, if the whole file is readable.
 
-        For a file of several ranges the survey has told, by an `n_before` that is not null.
+        For a file of several ranges `probe` has told, by an `n_before` that is not null.
         """
         blocks = self._blocks(path, codec, range_no, is_last)
         if range_no == 0 and is_last:
@@ -205,11 +205,11 @@ def _divided_ranges(large: DataFrame, block_bytes: int) -> DataFrame:
     return _deal_out(ranges.select(*_RANGE), F.lit(block_bytes), "file_path", "range_no")
 
 
-def _surveyed(ranges: DataFrame, reader: _RangeReader) -> DataFrame:
+def _probed(ranges: DataFrame, reader: _RangeReader) -> DataFrame:
     """Give each range the lines `preceding` it. Of an unreadable file only the first range is left,
     with null there."""
     n_lines = T.StructType().add("n_lines", T.LongType())
-    counted = checkpoint(expand_rows(ranges, reader.survey, given=_RANGE, adding=n_lines))
+    counted = checkpoint(expand_rows(ranges, reader.probe, given=_RANGE, adding=n_lines))
     failed = counted.where(F.col("n_lines").isNull()).groupBy("file_path").count()
     levels = count_levels(counted, RUN_BITS, "range_no")
     placed = with_running_total(
@@ -250,7 +250,7 @@ def fetch_blocks(
         divided = _divided_ranges(large, block_bytes)
         undivided = listing.where(~is_plain).unionByName(small)
         ranges = _whole_ranges(undivided, compression).unionByName(
-            _surveyed(divided, reader) if check_first else divided, allowMissingColumns=True
+            _probed(divided, reader) if check_first else divided, allowMissingColumns=True
         )
     read = reader.checked if check_first else reader.as_they_come
     given = [*_RANGE, "preceding"] if check_first else _RANGE

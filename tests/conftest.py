@@ -24,7 +24,7 @@ hypothesis.settings.load_profile("spark")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to catch any result that leans on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
