@@ -8,11 +8,12 @@ from pyspark.sql import types as T
 
 from quayside.layouts import PERSON_LINES, DelimitedLayout
 from quayside.operators.delimited import parse_lines
+from quayside.operators.partitioning import broadcast_if_small
 from quayside.operators.rejects import accepted
 from quayside.operators.text import to_lines
 from quayside.sinks.batches import DATA, QUARANTINE, REWRITE_EVERY, BatchedOutput, RunningTable
 from quayside.sinks.quarantine import write_rejects
-from quayside.workspace import cached
+from quayside.workspace import cached, stored
 
 _VERSION_COLUMNS = ("file_path", "landed_at", "arrival_id")
 _VERSION_SCHEMA = "file_path STRING, landed_at TIMESTAMP, arrival_id BIGINT"
@@ -67,14 +68,18 @@ class ReloadedTable:
         return self._rows(batch_no).read(batch_no)
 
     def _newer_than_stored(self, reports: DataFrame) -> DataFrame:
+        """The reports that win. They are chosen by their keys, so no other's text is shuffled."""
         readable = reports.where(F.col("raw_text").isNotNull())
-        candidates = _newest_per_path(readable.select(*_VERSION_COLUMNS, "raw_text"))
-        stored = self._versions.read().select(
+        readable = readable.select(*_VERSION_COLUMNS, "raw_text")
+        known = self._versions.read().select(
             F.col("file_path").alias("stored_path"), _recency().alias("stored_recency")
         )
         same_path = F.col("file_path") == F.col("stored_path")
         is_stale = same_path & (_recency() <= F.col("stored_recency"))
-        return candidates.join(stored, is_stale, "left_anti")
+        winners = _newest_per_path(readable.drop("raw_text")).join(known, is_stale, "left_anti")
+        key = ["file_path", "arrival_id"]
+        winners = broadcast_if_small(stored(winners.select(*key)))
+        return _newest_per_path(readable.join(winners, key, "left_semi"))
 
     def _rows(self, batch_no: int) -> RunningTable:
         def without_replaced(rows: DataFrame) -> DataFrame:

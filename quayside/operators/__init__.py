@@ -6,7 +6,8 @@ They share a few row shapes:
 * files: `file_path` and `raw_bytes`, which is null for an unreadable file;
 * documents: `file_path` and the decoded `raw_text`, null for an unreadable file;
 * lines: `file_path` and `line_text`, with one null line standing for an unreadable file;
-* blocks: `file_path`, `block_no` and `raw_bytes`, the byte ranges of large files;
+* blocks: `file_path`, `block_no` and `raw_bytes`, the byte ranges of large files, with a null
+  block standing for an unreadable file;
 * parsed rows: `file_path`, the fields of a layout and `problem`, which is null unless the row
   stands for a line, record or file that was rejected.
 """

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -25,13 +27,17 @@ _LARGE_ROWS = {"parquet.page.size.row.check.min": "2"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster shares. Only a single-machine session may do without one."""
+    """The folder that the cluster shares.
+
+    Only a single-machine session may do without one. It gets a folder that lasts until it exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
         folder = tempfile.mkdtemp(prefix="quayside-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -6,6 +6,7 @@ import gzip
 import json
 import re
 from datetime import UTC, datetime
+from itertools import product
 from unittest import mock
 
 import pytest
@@ -163,6 +164,15 @@ def test_csv_to_avro_quarantines_bad_lines_and_unreadable_files(spark, tmp_path)
         assert header == {"type": "record", "name": "Record", "fields": PERSON_FIELDS}
 
 
+def test_skipping_plainly_valid_lines_loses_no_reject(spark, tmp_path):
+    texts = ["".join(parts) for parts in product(["", ";", "1", "99999", "-", "٣", " "], repeat=4)]
+    lines = spark.createDataFrame([("a", x) for x in texts], "file_path STRING, line_text STRING")
+    outputs = [f"{tmp_path}/twice", f"{tmp_path}/once"]
+    for one_pass, output in zip([False, True], outputs):
+        delimited.csv_to_avro(spark, lines, output, one_pass=one_pass)
+    assert_same_rows(*(quarantined(spark, output, "rejected_text") for output in outputs))
+
+
 def test_only_files_without_a_bad_line_are_published(spark, tmp_path):
     contents = {"good": "a;1\n\na;1", "bad": "b;2\n\nb;x\nb", "cut.gz": CUT_SHORT_GZIP}
     inbox, output = put_files(tmp_path / "in", contents), str(tmp_path / "out")
