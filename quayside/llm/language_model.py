@@ -244,7 +244,8 @@ def score_texts(
     A text's tokens are its words, with A to Z lower-cased, and then one end token. Returns for each
     row `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, the
     text's log10 probability as `score`, its `perplexity`, and for comparison `unigram_score`, the
-    log10 probability under add-one unigram counts.
+    log10 probability under add-one unigram counts. A training text's own counts are part of the
+    model, so its score is not comparable with that of a held-out text.
 
     A null or empty text is just its end token, and a long one is used whole. Every row is counted
     and scored by itself, also if it repeats another or has no `doc_id`. With nothing to learn from,
