@@ -6,24 +6,44 @@ never adds edges and needs O(log^2 n) passes however long the chains are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.partitioning import lookup_join
+from quayside.operators.partitioning import BROADCAST_BYTES, lookup_join
 from quayside.workspace import checkpoint
 
+_EDGE_OVERHEAD_BYTES = 64
+
+_Lookup = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
+
+def _lookup_for(edges: DataFrame) -> _Lookup:
+    """How to join edges to a table of nodes so that no hub's edges all meet in one task.
+
+    No later table has more rows than `edges`, or a longer node. So one measurement tells whether
+    all of them can be broadcast. If not, the join is salted.
+    """
+    length = F.greatest(*(F.octet_length(F.col(end).cast("string")) for end in edges.columns))
+    n_edges, longest = edges.agg(F.count("*"), F.max(length)).first()
+    if n_edges * (2 * (longest or 0) + _EDGE_OVERHEAD_BYTES) <= BROADCAST_BYTES:
+        return lambda rows, table, keys, how: rows.join(F.broadcast(table), keys, how)
+    return partial(lookup_join, n_rows=n_edges)
+
 
-def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
+def _large_star(edges: DataFrame, lookup: _Lookup) -> DataFrame:
     """Hook each node's higher neighbours to the lowest node it knows."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    hooked = lookup_join(edges, lowest, ["low"], "left", n_rows=n_edges)
+    hooked = lookup(edges, lowest, ["low"], "left")
     return hooked.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
+def _small_star(edges: DataFrame, lookup: _Lookup) -> DataFrame:
     """Hook each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    hooked = lookup_join(edges, lowest, ["high"], n_rows=n_edges)
+    hooked = lookup(edges, lowest, ["high"], "inner")
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return hooked.select(other_end.alias("high"), F.col("lowest").alias("low")).distinct()
 
@@ -45,8 +65,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     )
     edges = checkpoint(edges.distinct())
-    n_edges = edges.count()
+    lookup = _lookup_for(edges)
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges, n_edges), n_edges))
+        edges = checkpoint(_small_star(_large_star(edges, lookup), lookup))
     centres = edges.select("low").distinct().select("low", "low")
     return edges.select("high", "low").union(centres).toDF("node", "component")
