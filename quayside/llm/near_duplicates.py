@@ -14,14 +14,15 @@ So the components are those that verifying every pair of every bucket would give
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, product
-from typing import NamedTuple
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,7 +60,7 @@ class Similarity:
         """How likely a pair right at the threshold is to share no bucket: 5e-7 by default."""
         return (1 - (self.min_percent / 100) ** self.band_bins) ** self.n_bands
 
-    def allows(self, total_size: int, n_unshared: int) -> bool:
+    def allows(self, total_size: ArrayLike, n_unshared: ArrayLike) -> ArrayLike:
         """Whether two sets of that size together, that differ in so many shingles, are linked."""
         return 100 * (total_size - n_unshared) >= self.min_percent * (total_size + n_unshared)
 
@@ -145,35 +146,31 @@ def _tiles(members: DataFrame, nodes: DataFrame, tile_nodes: int, keep: _Keep) -
     )
 
 
-class _Member(NamedTuple):
-    """A node in a tile. Members sort by size, and so by the width of their parity bitmaps."""
+class _Side:
+    """The members of one block of a tile whose parity bitmaps are equally wide."""
 
-    size: int
-    node: int
-    component: int
-    bitmap: tuple[int, int]
-
-
-def _may_be_new_link(similarity: Similarity, small: _Member, large: _Member) -> bool:
-    total = small.size + large.size
-    return (
-        small.component != large.component
-        and similarity.allows(total, large.size - small.size)
-        and similarity.allows(total, sketches.least_difference(*small.bitmap, *large.bitmap))
-    )
+    def __init__(self, members: list[tuple]) -> None:
+        *numbers, self.parities = zip(*members)
+        self.sizes, self.nodes, self.components = map(np.array, numbers)
 
 
 def _plausible_in_tile(
     similarity: Similarity, low: int, high: int, members: list[dict]
-) -> Iterator[tuple[int, int]]:
-    blocks = {low: [], high: []}
-    for size, node, component, parity, block in map(dict.values, members):
-        bitmap = int.from_bytes(parity, "little"), 8 * len(parity)
-        blocks[block].append(_Member(size, node, component, bitmap))
-    pairs = combinations(blocks[low], 2) if low == high else product(*blocks.values())
-    for small, large in map(sorted, pairs):
-        if _may_be_new_link(similarity, small, large):
-            yield small.node, large.node
+) -> Iterator[pa.RecordBatch]:
+    """The pairs from different components that neither their sizes nor their parities rule out."""
+    blocks = {low: defaultdict(list), high: defaultdict(list)}
+    for *member, parity, block in map(dict.values, members):
+        blocks[block][len(parity)].append((*member, parity))
+    for ones, others in product(*(map(_Side, blocks[block].values()) for block in (low, high))):
+        by_size = np.abs(ones.sizes[:, None] - others.sizes)
+        n_unshared = np.maximum(by_size, sketches.least_differences(ones.parities, others.parities))
+        wanted = similarity.allows(ones.sizes[:, None] + others.sizes, n_unshared)
+        wanted &= ones.components[:, None] != others.components
+        if low == high:
+            wanted &= ones.nodes[:, None] < others.nodes
+        one, other = np.nonzero(wanted)
+        if len(one):
+            yield pa.record_batch([ones.nodes[one], others.nodes[other]], _PAIR.names)
 
 
 def _plausible_pairs(
@@ -181,9 +178,7 @@ def _plausible_pairs(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tile in zip(batch["low"], batch["high"], batch["members"]):
-            pairs = list(_plausible_in_tile(similarity, *(value.as_py() for value in tile)))
-            if pairs:
-                yield pa.record_batch([pa.array(side) for side in zip(*pairs)], _PAIR.names)
+            yield from _plausible_in_tile(similarity, *(value.as_py() for value in tile))
 
 
 def _components(

@@ -6,7 +6,7 @@ The sketch is that of Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching"
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -119,13 +119,18 @@ def parities(sets: ShingleSets) -> pa.Array:
     return binary_array(np.packbits(flips & 1).tobytes(), bounds // 8).cast(pa.binary())
 
 
-def least_difference(one: int, one_width: int, other: int, other_width: int) -> int:
-    """A lower bound on the shingles that only one of two sets has, from their parity bitmaps.
+def least_differences(ones: Sequence[bytes], others: Sequence[bytes]) -> np.ndarray:
+    """For each pair of sets, a lower bound on the shingles that only one of them has.
 
-    Shared shingles cancel, so each bit that differs takes at least one that is not shared. The
-    second bitmap may be the wider one, and is then folded onto itself.
+    Each side has parity bitmaps of one width, and the wider ones are folded onto themselves. Shared
+    shingles cancel, so each bit that then differs takes at least one that is not shared.
     """
-    while other_width > one_width:
-        other_width //= 2
-        other = (other >> other_width) ^ (other & ((1 << other_width) - 1))
-    return (one ^ other).bit_count()
+    n_words = min(len(ones[0]), len(others[0])) // 8
+
+    def folded(bitmaps: Sequence[bytes]) -> np.ndarray:
+        words = np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(bitmaps), -1, n_words)
+        return np.bitwise_xor.reduce(words, axis=1)
+
+    columns = folded(others).T.copy()
+    rows = [np.bitwise_count(columns ^ one[:, None]).sum(axis=0) for one in folded(ones)]
+    return np.array(rows, np.int64)

@@ -44,9 +44,9 @@ def test_parities_never_overstate_a_difference_and_come_close_to_it():
     sizes = [60, 64, 65, 70, 130]
     sets = sketches.hashed_shingles(pa.array([numbered(0, 0, size) for size in sizes]), 1)
     parities = sketches.parities(sets).to_pylist()
-    bitmaps = [(int.from_bytes(bits), 8 * len(bits)) for bits in parities]
-    for size, bitmap in zip(sizes, bitmaps):
-        assert (size - 60) / 2 <= sketches.least_difference(*bitmaps[0], *bitmap) <= size - 60
+    for size, parity in zip(sizes, parities):
+        bound = sketches.least_differences(parities[:1], [parity]).item()
+        assert (size - 60) / 2 <= bound <= size - 60
 
 
 # With a few wide-open buckets, nearly all links have to be found in the tiles.
