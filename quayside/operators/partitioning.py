@@ -54,16 +54,19 @@ def fits_broadcast(keys: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     return (n_bytes or 0) <= limit
 
 
+def is_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure whether the rows of a stored table take no more than `limit` bytes."""
+    printed = table.select(F.to_json(F.struct("*")).alias("row"))
+    return estimated_bytes(table) <= limit and fits_broadcast(printed, limit)
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if its rows, measured, take no more than `limit` bytes.
 
     A larger one is joined by shuffle. As it is a plain scan, adaptive execution is then free to
     split the partitions of hot keys.
     """
-    if estimated_bytes(table) > limit:
-        return table
-    printed = table.select(F.to_json(F.struct("*")).alias("row"))
-    return F.broadcast(table) if fits_broadcast(printed, limit) else table
+    return F.broadcast(table) if is_small(table, limit) else table
 
 
 def lookup_join(
