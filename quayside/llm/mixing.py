@@ -6,71 +6,104 @@ words by source and leading bits of the lot. Only the one bucket that straddles
 looked at again, by the next bits, until a single lot is left in it.
 
 Since lots are fixed, mixtures nest: a larger budget takes everything that a smaller one does.
+Sources, targets and thresholds are tables too, so every web site may be a source of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import reduce
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.lookups import look_up
 from quayside.llm.words import SPACED_WORD
-from quayside.workspace import stored
+from quayside.operators.partitioning import BROADCAST_BYTES, broadcast_if_small
+from quayside.operators.running_totals import with_running_total
+from quayside.workspace import scratch_tables, stored
 
-# Given the sources in order of code points, with null last, the weight of each.
-Weighting = Callable[[Sequence[str | None]], Mapping[str | None, float]]
-
-MAX_SOURCES = 100_000
+# Given a row with the `source_size` of each `source`, the same rows with their `weight`.
+Weighting = Callable[[DataFrame], DataFrame]
 
 _LOT_BITS, _BUCKET_BITS = 60, 12
+# `monotonically_increasing_id` numbers the rows of a task in its lowest bits.
+_TASK_ROW_BITS = 33
+
+
+def by_name(weights: Mapping[str | None, float]) -> Weighting:
+    """Give the sources that are named their weights, and the others none."""
+    schema = pa.schema({"name": pa.string(), "weight": pa.float64()})
+    table = pa.table([list(weights), list(weights.values())], schema=schema)
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = sources.sparkSession.createDataFrame(table)
+        return sources.join(named, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
 
-_GOALS = pa.schema(
-    {
-        "budget": pa.int32(),
-        "source": pa.string(),
-        "source_size": pa.int64(),
-        "target": pa.float64(),
-        "passes": pa.int64(),
-        "wanted": pa.float64(),
-    }
-)
+    return weigh
 
 
 def repeating(*weights: float) -> Weighting:
-    """Deal `weights` out to the sources in turn."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
-
-
-def share_out(
-    sizes: Mapping[str | None, int],
-    weights: Mapping[str | None, float],
-    total: Fraction,
-    max_passes: int,
-) -> dict[str | None, Fraction]:
-    """Divide `total` by weight. No source gets over `max_passes` times its size, and what it cannot
-    take is divided among the others. A source without a positive weight gets nothing."""
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    targets, weight_left = dict.fromkeys(sizes, Fraction(0)), sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        targets[source] = min(total * shares[source] / weight_left, max_passes * sizes[source])
-        total, weight_left = total - targets[source], weight_left - shares[source]
-    return targets
+    """Deal `weights` out to the sources in turn, in order of code points with null last."""
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        marks = {"all": F.lit(0), "one": F.lit(1), "place": F.monotonically_increasing_id()}
+        placed = stored(sources.orderBy(F.asc_nulls_last("source")).withColumns(marks))
+        ranked = with_running_total(
+            placed, "all", ["place"], "one", levels=2, range_bits=_TASK_ROW_BITS
+        )
+        turn = (F.col("preceding") % len(weights)).cast("int")
+        return ranked.select(*sources.columns, F.get(F.lit(list(weights)), turn).alias("weight"))
+
+    return weigh
+
+
+def share_out(sources: DataFrame, total: float, max_passes: int) -> DataFrame:
+    """Divide `total` by `weight` into a `target` for each row of a stored table of sources.
+
+    None gets over `max_passes` times its `source_size`. What it cannot take is offered to the
+    others, until no further source is full. That is Newton's method, so it takes few sums however
+    many sources there are. A source without a positive weight gets nothing.
+    """
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    most, offer, n_full = max_passes * F.col("source_size"), F.lit(0.0), -1
+    while True:
+        is_full, n_before = most <= offer, n_full
+        # A sum of decimals does not depend on the order of its terms, so reruns agree exactly.
+        n_full, n_taken, open_weight = sources.agg(
+            F.count_if(is_full),
+            F.sum(F.when(is_full, most).otherwise(0)),
+            F.sum(F.when(~is_full, weight.cast("decimal(38,18)"))),
+        ).first()
+        if n_full <= n_before or not open_weight:
+            return sources.withColumn("target", F.least(offer, most.cast("double")))
+        offer = (total - n_taken) * weight / float(open_weight)
 
 
 def _lot(docs: DataFrame, seed: int) -> Column:
     identity = F.coalesce(docs["doc_id"].cast("string"), docs["text"].cast("string"))
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 64 - _LOT_BITS)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 64 - _LOT_BITS).alias("lot")
 
 
-def _source_key(source: Column) -> Column:
+def _source_key() -> Column:
     """Inside a struct, a null source joins like any other."""
-    return F.struct(source.cast("string").alias("name"))
+    return F.struct(F.col("source").cast("string").alias("name")).alias("source")
+
+
+def _goals(targets: DataFrame, budget: int) -> DataFrame:
+    """Split each target into whole `passes` over its source and the words `wanted` beyond them."""
+    passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
+    return targets.select(
+        F.lit(budget).alias("budget"),
+        _source_key(),
+        "n_rows",
+        "source_size",
+        "target",
+        passes.alias("passes"),
+        (F.col("target") - passes * F.col("source_size")).alias("wanted"),
+    )
 
 
 def _boundary_buckets(sized: DataFrame, searches: DataFrame, shift: int) -> DataFrame:
@@ -79,64 +112,72 @@ def _boundary_buckets(sized: DataFrame, searches: DataFrame, shift: int) -> Data
     `wanted` is how many words it still needs from those lots.
     """
     histogram = (
-        sized.withColumn("prefix", F.shiftright("lot", shift + _BUCKET_BITS))
-        .join(F.broadcast(searches), ["source", "prefix"])
-        .groupBy("budget", "source", "wanted", F.shiftright("lot", shift).alias("prefix"))
+        sized.groupBy("source", F.shiftright("lot", shift).alias("bucket"))
         .agg(F.sum("size").alias("size"), F.min("lot").alias("lot"), F.max("lot").alias("last_lot"))
+        .withColumn("prefix", F.shiftright("bucket", _BUCKET_BITS))
+        .join(searches.select("budget", "source", "prefix", "wanted"), ["source", "prefix"])
     )
-    so_far = F.sum("size").over(Window.partitionBy("budget", "source").orderBy("prefix"))
-    before = so_far - F.col("size")
-    narrowed = histogram.withColumn("wanted", F.col("wanted") - before)
+    so_far = F.sum("size").over(Window.partitionBy("source", "prefix", "budget").orderBy("bucket"))
+    wanted = F.col("wanted") - (so_far - F.col("size"))
+    narrowed = histogram.withColumns({"wanted": wanted, "prefix": F.col("bucket")}).drop("bucket")
     return narrowed.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("size")))
 
 
-def _thresholds(sized: DataFrame, goals: DataFrame) -> DataFrame:
+def _thresholds(
+    sized: DataFrame, goals: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """For each `budget` and `source`, the `threshold` below which lots come closest to `wanted`."""
     searches, found = goals.withColumn("prefix", F.lit(0).cast("long")), []
     is_single = F.col("lot") == F.col("last_lot")
     for shift in range(_LOT_BITS - _BUCKET_BITS, -1, -_BUCKET_BITS):
-        searches = searches.select("budget", "source", "prefix", "wanted")
-        buckets = stored(_boundary_buckets(sized, searches, shift))
+        buckets = keep(_boundary_buckets(sized, searches, shift))
         found.append(buckets.where(is_single))
         searches = buckets.where(~is_single)
         if searches.isEmpty():
             break
+        boundaries = broadcast_if_small(searches.select("source", "prefix"))
+        lots = sized.select("source", "size", "lot", F.shiftright("lot", shift).alias("prefix"))
+        sized = keep(lots.join(boundaries, ["source", "prefix"], "left_semi"))
     threshold = F.col("lot") + (2 * F.col("wanted") >= F.col("size")).cast("long")
     return reduce(DataFrame.union, found).select("budget", "source", threshold.alias("threshold"))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """How often each document is taken: `passes` times, and once more below the `threshold`."""
+    """How often each document is taken: `passes` times, and once more below the `threshold`.
+
+    Up to `broadcast_bytes` of the `quotas` are broadcast, those of the largest sources first.
+    """
 
     sized: DataFrame
     quotas: DataFrame
     seed: int
+    broadcast_bytes: int = BROADCAST_BYTES
 
-    def _copies(self, lot: Column) -> Column:
-        return self.quotas["passes"] + (lot < self.quotas["threshold"]).cast("long")
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        copies = F.col("passes") + (F.col("lot") < F.col("threshold")).cast("long")
+        joined = look_up(rows, self.quotas, "source", self.broadcast_bytes)
+        return joined.withColumn("copies", copies)
 
     def report(self) -> DataFrame:
         """Each row's `doc_id`, `source`, `size`, `source_size`, `target`, `copies` and the words
         `taken` from it."""
-        copies = self._copies(F.col("lot"))
-        return self.sized.join(F.broadcast(self.quotas), "source").select(
+        return self._with_copies(self.sized).select(
             "doc_id",
             F.col("source.name").alias("source"),
             "size",
             "source_size",
             "target",
-            copies.alias("copies"),
-            (copies * F.col("size")).alias("taken"),
+            "copies",
+            (F.col("copies") * F.col("size")).alias("taken"),
         )
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """Each row of `docs` as often as it is taken, numbered from 0 in the column `copy`."""
-        copies = self._copies(_lot(docs, self.seed))
-        is_its_source = _source_key(docs["source"]) == self.quotas["source"]
-        drawn = docs.join(F.broadcast(self.quotas), is_its_source).where(copies > 0)
-        copy = F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy")
-        return drawn.select(*(docs[f"`{name}`"] for name in docs.drop("copy").columns), copy)
+        row = F.struct(*(docs[f"`{name}`"] for name in docs.drop("copy").columns)).alias("row")
+        drawn = self._with_copies(docs.select(row, _source_key(), _lot(docs, self.seed)))
+        copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+        return drawn.where(F.col("copies") > 0).select("row.*", copy)
 
 
 def plan_mixtures(
@@ -146,37 +187,30 @@ def plan_mixtures(
     *,
     max_passes: int = 2,
     seed: int = 0,
-    max_sources: int = MAX_SOURCES,
 ) -> list[Mixture]:
     """One mixture for each of `budgets`, which are multiples of the number of words in `docs`.
 
     Words end at ASCII white space. Each `source` misses its target, which `share_out` sets, by at
-    most half of one document. In a tie that document is taken. What is collected and broadcast is
-    a row for each source, so more than `max_sources` of them are an error.
+    most half of one document. In a tie that document is taken. There may be any number of sources,
+    as only sums over all of them are collected.
 
     A null text has size 0, and a long one counts whole. Null is a source like any other. Rows that
     share a `doc_id` draw one lot and are taken together, and a row without one draws by its text.
-    No rows in, no rows out.
+    Other columns play no part. No rows in, no rows out.
     """
     size = F.coalesce(F.regexp_count(docs["text"].cast("string"), F.lit(SPACED_WORD)), F.lit(0))
-    source = _source_key(F.col("source")).alias("source")
-    lot = _lot(docs, seed).alias("lot")
-    sized = stored(docs.select("doc_id", source, size.cast("long").alias("size"), lot))
-    by_source = sized.groupBy(F.col("source.name").alias("name")).sum("size")
-    sizes = dict(by_source.orderBy(F.asc_nulls_last("name")).take(max_sources + 1))
-    if len(sizes) > max_sources:
-        raise ValueError(f"There are more than {max_sources} sources; group them first")
-    weights = weights(list(sizes)) if callable(weights) else weights
-
-    goals = []
-    for number, budget in enumerate(budgets):
-        total = Fraction(str(budget)) * sum(sizes.values())
-        for name, target in share_out(sizes, weights, total, max_passes).items():
-            passes, wanted = divmod(target, max(sizes[name], 1))
-            values = number, name, sizes[name], float(target), passes, float(wanted)
-            goals.append(dict(zip(_GOALS.names, values)))
-    goals = docs.sparkSession.createDataFrame(pa.Table.from_pylist(goals, _GOALS))
-    goals = goals.withColumn("source", source)
-    quotas = goals.join(_thresholds(sized, goals), ["budget", "source"], "left")
-    quotas = stored(quotas.fillna({"threshold": 0}))
-    return [Mixture(sized, quotas.where(F.col("budget") == n), seed) for n in range(len(budgets))]
+    size = size.cast("long").alias("size")
+    sized = stored(docs.select("doc_id", _source_key(), size, _lot(docs, seed)))
+    sources = sized.groupBy(F.col("source.name").alias("source")).agg(
+        F.count("*").alias("n_rows"), F.sum("size").alias("source_size")
+    )
+    weigh = weights if callable(weights) else by_name(weights)
+    with scratch_tables(docs.sparkSession) as keep:
+        sources = keep(weigh(sources))
+        (n_words,) = sources.groupBy().sum("source_size").fillna(0).first()
+        targets = (share_out(sources, budget * n_words, max_passes) for budget in budgets)
+        goals = reduce(DataFrame.union, (_goals(own, n) for n, own in enumerate(targets)))
+        quotas = goals.join(_thresholds(sized, goals, keep), ["budget", "source"], "left")
+        quotas = stored(quotas.drop("wanted").fillna({"threshold": 0}))
+    by_budget = (quotas.where(F.col("budget") == n).drop("budget") for n in range(len(budgets)))
+    return [Mixture(sized, own, seed) for own in by_budget]

@@ -95,15 +95,16 @@ def contamination(text: str | None, items: list[tuple], width: int = 13, slop: i
     return len(words), len(hit), listed, bool(hit) and 20 * len(hit) >= len(words)
 
 
-def mixture_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
-    """150% by the weights 5, 2 and 1, sharing out again whatever exceeds twice a source."""
+def mixture_targets(sizes: dict[str | None, int], budget: float = 1.5) -> dict[str | None, float]:
+    """The budget by the weights 5, 2 and 1, sharing out again whatever exceeds twice a source."""
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     weights = {source: (5, 2, 1)[n % 3] for n, source in enumerate(ordered)}
     capped: dict[str | None, float] = {}
     while True:
-        left = 1.5 * sum(sizes.values()) - sum(capped.values())
+        left = budget * sum(sizes.values()) - sum(capped.values())
         free = [source for source in sizes if source not in capped]
-        shares = {source: left * weights[source] / sum(map(weights.get, free)) for source in free}
+        free_weight = sum(map(weights.get, free))
+        shares = {source: left * weights[source] / free_weight for source in free}
         over = {source: 2 * sizes[source] for source in free if shares[source] > 2 * sizes[source]}
         if not over:
             return capped | shares

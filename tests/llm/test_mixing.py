@@ -1,20 +1,31 @@
 from __future__ import annotations
 
-from fractions import Fraction
+from collections import Counter
+from dataclasses import replace
 from itertools import accumulate
 
 import pytest
 
-from quayside.llm.mixing import plan_mixtures, repeating, share_out
+from quayside.llm.mixing import by_name, plan_mixtures, repeating, share_out
+from quayside.session import overridden
+from quayside.workspace import stored
 from tests.helpers import assert_same_rows
+from tests.llm import brute_force
 from tests.llm.samples import frame
 
 
-def test_what_a_source_cannot_take_goes_to_the_others_by_weight():
+def test_what_a_source_cannot_take_goes_to_the_others_by_weight(spark):
     sizes = {"a": 10, "b": 30, "c": 500, None: 500, "d": 9}
     weights = {"a": 5, "b": 2, "c": 2, None: 1}
-    targets = share_out(sizes, weights, Fraction(260), max_passes=2)
-    assert targets == {"a": 20, "b": 60, "c": 120, None: 60, "d": 0}
+    sources = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    sources = stored(by_name(weights)(sources))
+
+    def targets(total: int) -> dict:
+        return dict(share_out(sources, total, max_passes=2).select("source", "target").collect())
+
+    assert targets(260) == {"a": 20, "b": 60, "c": 120, None: 60, "d": 0}
+    assert targets(9000) == {"a": 20, "b": 60, "c": 1000, None: 1000, "d": 0}
+    assert targets(0) == dict.fromkeys(sizes, 0)
 
 
 def test_thresholds_equal_those_of_sorting_and_nest_across_budgets(spark):
@@ -50,7 +61,25 @@ def test_drawn_rows_are_those_reported_whatever_the_partitioning(spark):
     assert_same_rows(drawn.select("doc_id", "copy"), reported)
 
 
-def test_more_sources_than_can_be_broadcast_are_refused(spark):
-    docs = frame(spark, "documents", [(n, "w", None, str(n)) for n in range(3)])
-    with pytest.raises(ValueError, match="more than 2 sources"):
-        plan_mixtures(docs, repeating(1), max_sources=2)
+def test_more_sources_than_can_be_broadcast_are_mixed_like_a_few(spark):
+    docs = spark.range(180_000).selectExpr(
+        "id AS doc_id",
+        "repeat('w ', int(id % 17)) AS text",
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id > 9 THEN concat('site', id) END AS source",
+    )
+    # Left to itself, Spark would put so few sources in order within one task.
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        (mixture,) = plan_mixtures(docs, repeating(5, 2, 1), [1.1])
+    divided = replace(mixture, broadcast_bytes=50_000)
+    report = divided.report().toArrow().sort_by("doc_id")
+    assert report.to_pydict() == mixture.report().toArrow().sort_by("doc_id").to_pydict()
+    assert divided.draw(docs).count() == sum(report["copies"].to_pylist())
+
+    sizes, taken, targets = Counter(), Counter(), {}
+    for row in report.to_pylist():
+        sizes[row["source"]] += row["size"]
+        taken[row["source"]] += row["taken"]
+        targets[row["source"]] = row["target"]
+    assert len(report) == 180_000 and len(sizes) > 100_000
+    assert targets == pytest.approx(brute_force.mixture_targets(sizes, 1.1))
+    assert all(abs(taken[source] - target) <= 8 for source, target in targets.items())
