@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.llm.lookups import look_up
 from quayside.llm.urls import url_host, url_path
 from quayside.llm.words import lower_ascii
-from quayside.operators.partitioning import broadcast_if_small
+from quayside.operators.partitioning import BROADCAST_BYTES
 from quayside.workspace import scratch_tables, stored
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
@@ -51,11 +52,15 @@ class UrlRule:
 @dataclass(frozen=True)
 class UrlModel:
     """Contexts have up to `max_context` characters. One ruled address in `calibration_every` is
-    held out to calibrate. An address is blocked if its probability exceeds `block_above`."""
+    held out to calibrate. An address is blocked if its probability exceeds `block_above`.
+
+    Up to `broadcast_bytes` of the models are broadcast, which does not affect the result.
+    """
 
     max_context: int = 4
     calibration_every: int = 5
     block_above: float = 0.5
+    broadcast_bytes: int = BROADCAST_BYTES
 
 
 def _ruling(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
@@ -77,16 +82,17 @@ def _grams(url: Column, max_context: int) -> Column:
 
 
 def _log_ratios(
-    grams: DataFrame, max_context: int, keep: Callable[[DataFrame], DataFrame]
+    grams: DataFrame, model: UrlModel, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """For each `gram`, how much likelier its last character is in the model of blocked addresses.
 
-    `grams` has a column of training counts for each verdict.
+    `grams` has a column of training counts for each verdict, and `n_rows`, which is passed on.
     """
-    orders = range(max_context + 1)
+    orders = range(model.max_context + 1)
     tails = F.array(*(F.right("gram", F.lit(order + 1)) for order in orders))
     by_order = grams.select("*", F.posexplode(tails).alias("order", "tail"))
-    counts = by_order.groupBy("order", "tail").agg(*(F.sum(v).alias(v) for v in VERDICTS))
+    sums = (F.sum(verdict).alias(verdict) for verdict in VERDICTS)
+    counts = by_order.groupBy("order", "tail").agg(F.count("*").alias("n_rows"), *sums)
 
     # A context has one row for each character seen after it, so the alphabet bounds this window.
     context = Window.partitionBy(F.left("tail", "order"))
@@ -104,13 +110,13 @@ def _log_ratios(
 
         return F.aggregate("steps", F.lit(_BASE_CHANCE), lean)
 
-    steps = broadcast_if_small(keep(counts.select("tail", *map(smoothing, VERDICTS))))
+    steps = keep(counts.select("tail", "n_rows", *map(smoothing, VERDICTS)))
+    needed = by_order.select("gram", F.col("n_rows").alias("n_places"), "order", "tail")
     return (
-        by_order.select("gram", "order", "tail")
-        .join(steps, "tail")
-        .groupBy("gram")
+        look_up(needed, steps, "tail", model.broadcast_bytes)
+        .groupBy("gram", F.col("n_places").alias("n_rows"))
         .agg(F.sort_array(F.collect_list(F.struct("order", *VERDICTS))).alias("steps"))
-        .select("gram", F.log(chance(BLOCK) / chance(ALLOW)).alias("log_ratio"))
+        .select("gram", "n_rows", F.log(chance(BLOCK) / chance(ALLOW)).alias("log_ratio"))
     )
 
 
@@ -137,11 +143,11 @@ def _scored(urls: DataFrame, model: UrlModel) -> DataFrame:
         gram = F.explode(_grams(F.col("url"), model.max_context)).alias("gram")
         places = keep(urls.distinct()).select("key", "label", gram)
         counts = (F.count_if((F.col("label") == v) & ~is_held_out).alias(v) for v in VERDICTS)
-        grams = keep(places.groupBy("gram").agg(*counts))
-        ratios = broadcast_if_small(keep(_log_ratios(grams, model.max_context, keep)))
+        grams = keep(places.groupBy("gram").agg(F.count("*").alias("n_rows"), *counts))
+        ratios = keep(_log_ratios(grams, model, keep))
         # A sum of decimals does not depend on the order of its terms, so reruns agree exactly.
         score = F.sum(F.col("log_ratio").cast("decimal(8,5)")).cast("double") / F.count("*")
-        by_url = places.join(ratios, "gram").groupBy("key", "label")
+        by_url = look_up(places, ratios, "gram", model.broadcast_bytes).groupBy("key", "label")
         scores = stored(by_url.agg(score.alias("score")))
     probability = _calibrated(scores.where(is_held_out & F.isnotnull("label")), F.col("score"))
     return scores.select("key", "score", probability.alias("block_probability"))

@@ -51,6 +51,13 @@ def test_scores_are_the_smoothed_ratio_and_carry_over_to_hosts_without_a_rule(sp
             assert row.block_probability == pytest.approx(int(unruled[url] == BLOCK), abs=0.05)
 
 
+def test_models_too_large_to_broadcast_give_the_same_scores(spark):
+    urls = addresses(BLOCK, "bad", 80) + addresses(ALLOW, "good", 80) + addresses(BLOCK, "new", 20)
+    pages = frame(spark, "pages", list(enumerate([*urls, None])))
+    divided = judge_urls(pages, RULES, UrlModel(broadcast_bytes=30_000))
+    assert_same_rows(divided, judge_urls(pages, RULES))
+
+
 def test_ties_block_and_without_examples_of_both_kinds_the_rest_is_allowed(spark):
     rows = [(1, "http://a.test/"), (1, "http://a.test/"), (None, "http://b.test/"), (None, None)]
     judged = judge_urls(frame(spark, "pages", rows), [UrlRule(v, "a.test") for v in (ALLOW, BLOCK)])
