@@ -5,8 +5,8 @@ are multiplied with a prior: what the other pages of the same host are written i
 little, so a host's counts are smoothed towards the other hosts of its domain, those towards the
 other domains of the suffix, and those towards the rest of the corpus.
 
-Texts are weighed twice, once for the counts and once for the decision, so they are neither stored
-nor, while the table of hosts is small enough to broadcast, shuffled.
+Texts are weighed twice, once for the counts and once for the decision, so they are not stored. Rows
+are shuffled only if there are too many hosts to broadcast, and even then not those of large hosts.
 """
 
 from __future__ import annotations
@@ -14,15 +14,17 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.language_profiles import LanguageProfiles, language_code
+from quayside.llm.lookups import look_up
 from quayside.llm.markup import declared_language, visible_text
 from quayside.llm.urls import url_host
-from quayside.operators.partitioning import broadcast_if_small
+from quayside.operators.partitioning import BROADCAST_BYTES, broadcast_if_small
 from quayside.workspace import scratch_tables, stored
 
 # The country suffixes under which one language prevails.
@@ -44,6 +46,8 @@ class Fusion:
     A declaration is right with `declared_accuracy`, and a country suffix with `suffix_accuracy`.
     At each level of the prior, the level above weighs as much as `smoothing_pages` pages. A row is
     kept if its language is among `accepted` (by default any) with at least `min_confidence`.
+
+    Up to `broadcast_bytes` of the priors are broadcast, which does not affect the result.
     """
 
     declared_accuracy: float = 0.9
@@ -51,6 +55,7 @@ class Fusion:
     smoothing_pages: float = 5.0
     min_confidence: float = 0.65
     accepted: tuple[str, ...] | None = None
+    broadcast_bytes: int = BROADCAST_BYTES
 
 
 def _with_hint(scores: Column, hint: Column, accuracy: float, languages: tuple[str, ...]) -> Column:
@@ -105,29 +110,30 @@ def _smoothed(counts: Column, own: Column, parent: Column, strength: float) -> C
 
 
 def _host_priors(evidence: DataFrame, n_languages: int, strength: float) -> DataFrame:
-    """Each `host` with its pages' expected `counts` by language, and a `prior` from other hosts."""
+    """Each `host` with `n_rows`, their expected `counts` by language and other hosts' `prior`."""
 
     def totals(rows: DataFrame, *keys: Column) -> DataFrame:
         sums = (F.coalesce(F.sum(F.col("counts")[n]), F.lit(0.0)) for n in range(n_languages))
-        return rows.groupBy(*keys).agg(F.array(*sums).alias("counts"))
+        counts = F.array(*sums).alias("counts")
+        return rows.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), counts)
 
     def parent(n_labels: int) -> Column:
         return F.substring_index("name", ".", -n_labels)
 
-    pages = evidence.withColumn("counts", _posterior(F.col("evidence")))
+    pages = evidence.withColumns({"n_rows": F.lit(1), "counts": _posterior(F.col("evidence"))})
     prior = _smoothed(*map(F.col, ("above", "counts", "prior_above")), strength).alias("prior")
     with scratch_tables(evidence.sparkSession) as keep:
         hosts = keep(totals(pages, F.col("host").alias("name")))
         domains = keep(totals(hosts, parent(2).alias("name")))
         suffixes = keep(totals(domains, parent(1).alias("name")))
-        (corpus,) = totals(suffixes).first()
+        corpus = totals(suffixes).first()["counts"]
         uniform = [1 / n_languages] * n_languages
         level = suffixes.withColumns({"above": F.lit(corpus), "prior_above": F.lit(uniform)})
         for children, n_labels in (domains, 1), (hosts, 2):
             above = keep(level.select("name", "counts", prior))
             above = above.toDF("parent", "above", "prior_above")
             level = children.join(broadcast_if_small(above), parent(n_labels) == F.col("parent"))
-        return stored(level.select(F.col("name").alias("host"), "counts", prior))
+        return stored(level.select(F.col("name").alias("host"), "n_rows", "counts", prior))
 
 
 def identify_languages(
@@ -159,13 +165,14 @@ def identify_languages(
         language_code(declared).alias("declared"),
         F.coalesce(host.cast("string"), F.lit("")).alias("host"),
     )
-    evidence = _with_evidence(inputs, profiles, fusion)
-    priors = _host_priors(evidence, len(profiles.languages), fusion.smoothing_pages)
+    weigh = partial(_with_evidence, profiles=profiles, fusion=fusion)
+    priors = _host_priors(weigh(inputs), len(profiles.languages), fusion.smoothing_pages)
 
     alone = _posterior(F.col("evidence"))
     prior = _smoothed(F.col("counts"), alone, F.col("prior"), fusion.smoothing_pages)
     chances = _posterior(F.zip_with("evidence", prior, lambda log, share: log + F.log(share)))
-    fused = evidence.join(broadcast_if_small(priors), "host").withColumn("chances", chances)
+    weighed = look_up(inputs, priors, "host", fusion.broadcast_bytes, prepare=weigh)
+    fused = weighed.withColumn("chances", chances)
 
     def best(scores: str) -> Column:
         return F.get(languages, F.array_position(scores, F.array_max(scores)).cast("int") - 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +14,28 @@ from quayside.workspace import stored
 _ENTRY_BYTES = 256
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, limit: int = BROADCAST_BYTES) -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    limit: int = BROADCAST_BYTES,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The inner join of `rows` and a stored `table` with one row per `key`, whose column `n_rows`
     says on how many of `rows` that key is.
 
     A table of up to `limit` bytes is broadcast. Of a larger one, with room for k entries, the keys
     that are on at least a k-th of the rows are. There cannot be more than k of them. Only the other
     rows are shuffled, and among those no key is hot. `n_rows` never affects the result.
+
+    That reads `rows` twice. So costly work on them belongs in `prepare`, which meets each row once,
+    before any shuffle, and must pass on the columns that it does not know.
     """
     values = table.drop("n_rows")
     if is_small(values, limit):
-        return rows.join(F.broadcast(values), key)
+        return prepare(rows).join(F.broadcast(values), key)
     (n_rows,) = table.groupBy().sum("n_rows").fillna(0).first()
     is_frequent = F.col("n_rows") >= n_rows / max(limit // _ENTRY_BYTES, 1)
     frequent = broadcast_if_small(stored(table.where(is_frequent).drop("n_rows")), limit)
-    others = rows.join(frequent, key, "left_anti")
-    return rows.join(frequent, key).unionByName(others.join(values, key))
+    others = prepare(rows.join(frequent, key, "left_anti")).join(values, key)
+    return prepare(rows.join(frequent, key)).unionByName(others)

@@ -10,6 +10,7 @@ from quayside.llm.language_id import Fusion, identify_languages, identify_page_l
 from quayside.llm.language_profiles import fit_profiles
 from quayside.llm.markup import declared_language, visible_text
 from quayside.llm.tables import read_corpus_table
+from tests.helpers import physical_plan
 from tests.llm.samples import frame
 
 
@@ -66,6 +67,18 @@ def test_the_posterior_is_that_of_the_smoothed_hierarchy(spark, mirrored):
     assert page.confidence == pytest.approx(chances[1] / chances.sum())
 
 
+def test_more_hosts_than_can_be_broadcast_give_the_same_languages(spark, mirrored):
+    texts = ["aaa zz", "bbb zz", "zz", None]
+    rows = [(n, f"http://{n if n % 3 else 'hot'}.test/", texts[n % 4]) for n in range(600)]
+    pages = frame(spark, "pages", [*rows, (600, None, "aaa")])
+    whole, divided = (
+        identify_page_languages(pages, mirrored, fusion).sort("page_id")
+        for fusion in (Fusion(), Fusion(broadcast_bytes=10_000))
+    )
+    assert "LeftAnti" in physical_plan(divided) and "LeftAnti" not in physical_plan(whole)
+    assert divided.collect() == [pytest.approx(tuple(row)) for row in whole.collect()]
+
+
 def test_markup_gives_its_declaration_and_hides_its_furniture(spark):
     pages = [
         "<HTML xml:lang='fr'><script>a='</p>'</script><nav>b</nav><!-- c -->text&amp;<p>more",

@@ -32,5 +32,17 @@ def test_the_limit_changes_only_the_plan(spark, rows, table, limit, broadcasts,
         assert_same_rows(joined, rows.join(table.drop("n_rows"), "key"))
 
 
+def test_each_row_is_prepared_once_although_it_is_read_twice(spark, rows, table):
+    n_prepared = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_prepared.add(len(batch))
+            yield batch
+
+    joined = look_up(rows, table, "key", 20_000, lambda some: some.mapInArrow(count, some.schema))
+    assert (len(joined.collect()), n_prepared.value) == (2998, 3000)
+
+
 def test_an_empty_table_matches_nothing(rows, table):
     assert look_up(rows, stored(table.limit(0)), "key", limit=0).isEmpty()
