@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounds_of, occurrences, owners, scramble
 from quayside.llm.count_exchange import BLOCKS, Routes, exchange, pack, read_totals, unpack
-from quayside.llm.words import SPACED_WORD, Texts, shards
+from quayside.llm.words import SPACED_WORD, Texts, map_texts, shards
 from quayside.workspace import scratch_tables, stored
 
 MAX_ORDER = 5
@@ -257,7 +257,7 @@ def score_texts(
         F.col("doc_id").cast("long"), F.col("text").cast("string"), trains.alias("trains")
     )
     with scratch_tables(spark) as keep:
-        tokens = keep(docs.mapInArrow(partial(_tokenize, settings.shard_bytes), _SHARDS))
+        tokens = keep(map_texts(docs, partial(_tokenize, settings.shard_bytes), _SHARDS))
         sums = tokens.groupBy().sum("n_tokens", "train_docs", "train_tokens").fillna(0)
         n_tokens, train_docs, train_tokens = sums.first()
         n_groups = math.ceil(n_tokens / settings.group_keys)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.words import SLICE_BYTES, Texts, lower_ascii, over_texts, shards
+from quayside.llm.words import SLICE_BYTES, Texts, lower_ascii, map_texts, over_texts, shards
 
 MAX_LANGUAGES = 256
 
@@ -104,9 +104,9 @@ def fit_profiles(labelled: DataFrame, texts_per_language: int = 5_000) -> Langua
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
     n_texts = F.coalesce(*(F.when(F.col("language") == l, n) for l, n in sizes.items()), F.lit(1))
     sample = rows.dropna().where(F.pmod(F.xxhash64("text"), n_texts) < texts_per_language)
+    sample = sample.withColumn("text", F.make_valid_utf8("text"))
     features = (
-        sample.withColumn("text", F.make_valid_utf8("text"))
-        .mapInArrow(_count_features, "language string, feature long, n long")
+        map_texts(sample, _count_features, "language string, feature long, n long")
         .groupBy("language", "feature")
         .agg(F.sum("n").alias("n"))
         .toArrow()

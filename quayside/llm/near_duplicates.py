@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from quayside.llm import sketches
 from quayside.llm.arrays import bounded_slices
-from quayside.llm.words import SLICE_BYTES, over_texts, text_sizes
+from quayside.llm.words import SLICE_BYTES, map_texts, over_texts, text_sizes
 from quayside.operators.components import connected_components
 from quayside.operators.partitioning import broadcast_if_small
 from quayside.workspace import scratch_tables, stored
@@ -100,7 +100,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     """The pairs whose full shingle sets, rebuilt from the texts without hashing, are similar."""
     for side in _PAIR.names:
         pairs = pairs.join(texts.toDF(side, f"{side}_text"), side)
-    return pairs.mapInArrow(partial(_similar_pairs, similarity), _PAIR)
+    return map_texts(pairs, partial(_similar_pairs, similarity), _PAIR)
 
 
 def _followers(nodes: DataFrame, keep: _Keep) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounded_slices, bounds_of, owners, ranges
-from quayside.llm.words import PLAIN_WORD, Texts, shards
+from quayside.llm.words import PLAIN_WORD, Texts, encode_words, map_texts, shards
 from quayside.workspace import stored
 
 SHARD_BYTES = 8 * 1024 * 1024
@@ -37,27 +37,34 @@ _MAX_CANDIDATES = 500_000
 _ITEM_OVERHEAD_BYTES = 32
 
 
+def _positions_by_term(terms: np.ndarray) -> pa.Array:
+    entries = terms.astype(np.int64)
+    bounds = bounds_of(np.bincount(entries)).astype(np.int32)
+    entries <<= 32
+    entries |= np.arange(len(entries), dtype=np.int32)
+    entries.sort()
+    return pa.ListArray.from_arrays(bounds, entries.astype(np.int32))
+
+
 def _index_shards(shard_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     longs = pa.list_(pa.int64())
     for number, rows in shards(batches, shard_bytes):
-        words = Texts.of(rows["text"]).lower_ascii().words(PLAIN_WORD)
+        words, n_words = encode_words(rows["text"], PLAIN_WORD)
         yield pa.record_batch(
             {
                 "shard": [number],
                 "term": [b""],
                 "positions": pa.array([[]], pa.list_(pa.int32())),
                 "doc_ids": pa.array([rows["doc_id"].to_pylist()], longs),
-                "n_words": pa.array([words.counts], longs),
+                "n_words": pa.array([n_words], longs),
             }
         )
-        n_terms = len(words.vocabulary)
-        positions = np.sort(words.ids << 32 | np.arange(len(words.ids))).astype(np.int32)
-        bounds = bounds_of(np.bincount(words.ids)).astype(np.int32)
+        n_terms = len(words.dictionary)
         yield pa.record_batch(
             {
                 "shard": np.full(n_terms, number),
-                "term": words.vocabulary.cast(pa.binary()),
-                "positions": pa.ListArray.from_arrays(bounds, positions),
+                "term": words.dictionary.cast(pa.binary()),
+                "positions": _positions_by_term(words.indices.to_numpy()),
                 "doc_ids": pa.nulls(n_terms, longs),
                 "n_words": pa.nulls(n_terms, longs),
             }
@@ -71,7 +78,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     is indexed as a document of its own, whatever its `doc_id`, and a null text has no words.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(partial(_index_shards, shard_bytes), _INDEX)
+    return map_texts(docs, partial(_index_shards, shard_bytes), _INDEX)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

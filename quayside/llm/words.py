@@ -12,8 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.llm.arrays import bounded_slices, bounds_of
 
@@ -25,8 +26,13 @@ PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Working on a slice of texts takes a few dozen times its size in memory.
 SLICE_BYTES = 1024 * 1024
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 _ROW_BYTES = 128
 
+_BatchMapper = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
@@ -101,6 +107,35 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
 
 
+def encode_words(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The lower-cased words of many texts under one vocabulary, and how many each text has.
+
+    Texts are cut up a slice at a time, and only four bytes a word are kept of the earlier slices.
+    """
+    encoded, counts = [], []
+    for part in bounded_slices(text_sizes(texts), SLICE_BYTES):
+        words = Texts.of(texts[part]).lower_ascii().words(pattern)
+        encoded.append(pa.DictionaryArray.from_arrays(words.ids.astype(np.int32), words.vocabulary))
+        counts.append(words.counts)
+    return pa.concat_arrays(encoded), np.concatenate(counts)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python `BATCH_BYTES` at a time, unless the session has a limit of its own.
+
+    Texts fill Spark's default of 64 MiB, and both the worker and the JVM, outside its heap, hold a
+    batch several times over. A plan reads the setting only when it runs, so it is left in place.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def map_texts(rows: DataFrame, mapper: _BatchMapper, schema: T.StructType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold texts, in batches of a few megabytes."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(mapper, schema)
+
+
 def over_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that `compute` derives from `text`, one slice of whole texts at a time."""
 
@@ -108,15 +143,24 @@ def over_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_typ
         parts = bounded_slices(text_sizes(texts), SLICE_BYTES)
         return pa.concat_arrays([compute(texts[part]) for part in parts])
 
+    _limit_batches(SparkSession.active())
     # Unless told otherwise, Catalyst repeats the call in every filter on its result.
     return F.arrow_udf(by_slices, result_type).asNondeterministic()(text)
 
 
 def shards(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """A task's rows in runs of at most `n_bytes` of `text`, numbered uniquely across the job."""
-    runs = (
-        batch[part]
-        for batch in batches
-        for part in bounded_slices(text_sizes(batch["text"]), n_bytes)
-    )
-    return enumerate(runs, TaskContext.get().partitionId() << 32)
+    """A task's rows in runs of at most `n_bytes` of `text`, numbered uniquely across the job.
+
+    The runs do not depend on where the batches end. A larger row is a run of its own.
+    """
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*unfinished, batch])
+            *full, last = bounded_slices(text_sizes(rows["text"]), n_bytes)
+            yield from (rows[part] for part in full)
+            unfinished = [rows[last]]
+        yield from unfinished
+
+    return enumerate(runs(), TaskContext.get().partitionId() << 32)
