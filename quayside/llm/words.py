@@ -29,6 +29,14 @@ SLICE_BYTES = 1024 * 1024
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * SLICE_BYTES
 
+_TEXT_DEFAULTS = {
+    # Texts fill Spark's batches of 64 MiB, and the JVM and the worker each hold several copies.
+    BATCH_SETTING: BATCH_BYTES,
+    # On a mounted file system, every thread of a vectored read keeps a buffer as large as the
+    # largest column chunk it has read, and a chunk of texts is nearly a whole row group.
+    "parquet.hadoop.vectored.io.enabled": False,
+}
+
 _ROW_BYTES = 128
 
 _BatchMapper = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -120,19 +128,19 @@ def encode_words(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.
     return pa.concat_arrays(encoded), np.concatenate(counts)
 
 
-def _limit_batches(spark: SparkSession) -> None:
-    """Have rows sent to Python `BATCH_BYTES` at a time, unless the session has a limit of its own.
+def _limit_buffers(spark: SparkSession) -> None:
+    """Bound what texts take outside the heap, except where the session has settings of its own.
 
-    Texts fill Spark's default of 64 MiB, and both the worker and the JVM, outside its heap, hold a
-    batch several times over. A plan reads the setting only when it runs, so it is left in place.
+    A plan reads these settings only when it runs, so they are left in place. They change no result.
     """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    for key, value in _TEXT_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def map_texts(rows: DataFrame, mapper: _BatchMapper, schema: T.StructType | str) -> DataFrame:
     """`mapInArrow` for rows that hold texts, in batches of a few megabytes."""
-    _limit_batches(rows.sparkSession)
+    _limit_buffers(rows.sparkSession)
     return rows.mapInArrow(mapper, schema)
 
 
@@ -143,7 +151,7 @@ def over_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_typ
         parts = bounded_slices(text_sizes(texts), SLICE_BYTES)
         return pa.concat_arrays([compute(texts[part]) for part in parts])
 
-    _limit_batches(SparkSession.active())
+    _limit_buffers(SparkSession.active())
     # Unless told otherwise, Catalyst repeats the call in every filter on its result.
     return F.arrow_udf(by_slices, result_type).asNondeterministic()(text)
 
