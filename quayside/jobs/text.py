@@ -18,7 +18,7 @@ from quayside.sources.fetch import fetch_blocks
 from quayside.sources.files import (
     Source,
     find_files,
-    is_listing,
+    needs_opening,
     read_documents,
     read_files,
     read_lengths,
@@ -62,7 +62,7 @@ def count_words(
     Returns each `word` with its `n_occurrences`. Case matters and nothing is normalized.
     """
     storage.require_unused(spark, output)
-    if isinstance(source, str) or is_listing(source):
+    if isinstance(source, str) or needs_opening(source, compression):
         # No word spans two lines, so files can be of any size.
         texts = read_lines(spark, source, compression).withColumnRenamed("line_text", "raw_text")
     else:
@@ -96,9 +96,9 @@ def scan_text(
     return subtotals.agg(total("n_files"), n_unreadable, *map(total, sizes))
 
 
-def _in_pieces(listing: DataFrame, compression: Compression) -> DataFrame:
+def _in_pieces(files: DataFrame, compression: Compression) -> DataFrame:
     """Each file as successive rows of one task, cut at line feeds, which the sink puts back."""
-    blocks = fetch_blocks(listing, compression, boundary=r"(?=\n)", divide=False)
+    blocks = fetch_blocks(files, compression, boundary=r"(?=\n)", divide=False)
     return blocks.withColumn("raw_bytes", F.substr("raw_bytes", F.sign("block_no").cast("int") + 1))
 
 
@@ -116,7 +116,7 @@ def copy_text(
     """
     storage.require_unused(spark, output)
     files = find_files(spark, source)
-    if is_listing(files):
+    if needs_opening(files, compression):
         pieces = _in_pieces(files, compression)
     else:
         pieces = read_files(spark, files, compression)

@@ -7,6 +7,7 @@ that precedes its damage. Here a file opens whole or not at all.
 from __future__ import annotations
 
 import bz2
+import hashlib
 import io
 import logging
 import lzma
@@ -28,6 +29,12 @@ log = logging.getLogger(__name__)
 Compression = Literal["auto", "gzip", "none"]
 
 RAW_BYTES = T.StructType().add("raw_bytes", T.BinaryType())
+_FINGERPRINT = (
+    T.StructType()
+    .add("readable", T.BooleanType())
+    .add("n_bytes", T.LongType())
+    .add("sha256", T.StringType())
+)
 
 GZIP_MAGIC = b"\x1f\x8b"
 CODEC_BY_SUFFIX = {
@@ -152,20 +159,46 @@ def _decompress(path: str, codec: str, raw: bytes | None) -> Iterator[tuple[byte
 
 
 def decompress(files: DataFrame, compression: Compression = "auto") -> DataFrame:
-    """Replace `raw_bytes` by the opened bytes, null for a damaged file, and add the `codec`."""
-    files = files.withColumn("codec", codec_for(F.col("file_path"), compression))
+    """Replace `raw_bytes` by the opened bytes, and add the `codec`.
+
+    They are null for a damaged file, and for one that opens to more than a row may hold. Whatever
+    does not need a file in one row should stream it with `expand_files`.
+    """
     if compression == "none":
-        return files
+        return files.withColumn("codec", F.lit(compression))
+    return expand_files(files, compression, _decompress, RAW_BYTES)
+
+
+def open_held(raw: bytes | None) -> BinaryIO:
+    """A stream over the stored bytes of a file. A file without any does not open."""
+    if raw is None:
+        raise OSError("The content is missing")
+    return io.BytesIO(raw)
+
+
+def expand_files(
+    files: DataFrame, compression: Compression, read: Callable, adding: T.StructType
+) -> DataFrame:
+    """Replace `raw_bytes` by the `codec` and what `read` yields for a path, codec and content."""
+    files = files.withColumn("codec", codec_for(F.col("file_path"), compression))
     given = ["file_path", "codec", "raw_bytes"]
-    return expand_rows(files, _decompress, given=given, adding=RAW_BYTES, dropping=["raw_bytes"])
-
-
-def fingerprint(files: DataFrame) -> DataFrame:
-    """Replace `raw_bytes` by whether the file is readable, its length and its SHA-256 digest."""
-    raw = F.col("raw_bytes")
-    measures = {
-        "readable": raw.isNotNull(),
-        "n_bytes": F.octet_length(raw).cast("long"),
-        "sha256": F.sha2(raw, 256),
-    }
-    return files.withColumns(measures).drop("raw_bytes")
+    return expand_rows(files, read, given=given, adding=adding, dropping=["raw_bytes"])
+
+
+def _fingerprint(path: str, codec: str, raw: bytes | None) -> Iterator[tuple]:
+    digest, n_bytes = hashlib.sha256(), 0
+    try:
+        for chunk in opened_chunks(open_held(raw), codec):
+            digest.update(chunk)
+            n_bytes += len(chunk)
+    except READ_ERRORS as error:
+        log.warning("Cannot read %s: %s", path, error)
+        yield False, None, None
+    else:
+        yield True, n_bytes, digest.hexdigest()
+
+
+def fingerprint(files: DataFrame, compression: Compression = "none") -> DataFrame:
+    """Replace `raw_bytes` by the `codec`, whether the file is readable, and the length and SHA-256
+    digest of what it opens to, however much that is."""
+    return expand_files(files, compression, _fingerprint, _FINGERPRINT)

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import codecs
+import logging
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.text import (
     BYTE_ORDER_MARK,
@@ -13,8 +18,17 @@ from quayside.functions.text import (
     split_words,
     utf16_length,
 )
+from quayside.operators.compression import (
+    READ_ERRORS,
+    Compression,
+    expand_files,
+    open_held,
+    opened_chunks,
+)
 from quayside.operators.rejects import UNREADABLE
 
+log = logging.getLogger(__name__)
+
 
 def _unreadable_if_null(column: str) -> Column:
     return F.when(F.col(column).isNull(), UNREADABLE)
@@ -70,6 +84,32 @@ def measure_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _measure_packed(path: str, codec: str, raw: bytes | None) -> Iterator[tuple]:
+    n_bytes = 0
+
+    def chunks() -> Iterator[bytes]:
+        nonlocal n_bytes
+        for chunk in opened_chunks(open_held(raw), codec):
+            n_bytes += len(chunk)
+            yield chunk
+
+    try:
+        texts = codecs.iterdecode(chunks(), "utf-8", errors="replace")
+        n_chars = sum(len(text.encode("utf-16-be")) // 2 for text in texts)
+    except READ_ERRORS as error:
+        log.warning("Cannot read %s: %s", path, error)
+        yield None, None, UNREADABLE
+    else:
+        yield n_bytes, n_chars, None
+
+
+def measure_packed_files(files: DataFrame, compression: Compression = "auto") -> DataFrame:
+    """Like `measure_files`, for what each file opens to, however much that is."""
+    measures = T.DataType.fromDDL("n_bytes BIGINT, n_chars BIGINT, problem STRING")
+    held = files.select("file_path", "raw_bytes")
+    return expand_files(held, compression, _measure_packed, measures).drop("codec")
+
+
 def file_statistics(files: DataFrame) -> DataFrame:
     """The bytes, characters, words, lines and longest line of each readable file."""
     text = F.col("raw_text")

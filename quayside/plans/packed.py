@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.delimited import csv_to_avro
 from quayside.jobs.xml import count_records, xml_to_avro
-from quayside.operators.compression import decompress, fingerprint, is_gzip
+from quayside.operators.compression import fingerprint, is_gzip
 from quayside.sources.files import read_documents
 from quayside.sources.tables import read_file_table
 from quayside.workspace import work_folder
@@ -24,13 +24,13 @@ def _files_holding(spark: SparkSession, tables: str, layout: str) -> DataFrame:
 
 def read_auto_decompress(spark: SparkSession, tables: str) -> DataFrame:
     """Open every file by its suffix, and give the length and digest of what it holds."""
-    return fingerprint(decompress(_files(spark, tables), "auto"))
+    return fingerprint(_files(spark, tables), "auto")
 
 
 def read_forced_gzip(spark: SparkSession, tables: str) -> DataFrame:
     """Open every file as gzip whatever its name, and give the length and digest of its content."""
     files = _files(spark, tables).withColumn("is_gzip", is_gzip(F.col("raw_bytes")))
-    return fingerprint(decompress(files, "gzip")).drop("codec")
+    return fingerprint(files, "gzip").drop("codec")
 
 
 def read_with_placeholders(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ import logging
 import math
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO
@@ -28,6 +28,8 @@ from quayside.operators.compression import (
     READ_ERRORS,
     Compression,
     codec_for,
+    expand_files,
+    open_held,
     opened_chunks,
     read_or_none,
 )
@@ -116,7 +118,7 @@ class _RangeReader:
     to the first in the next. A file's last range runs to its end, in as many blocks as that
     takes."""
 
-    stores: ArrowStores
+    open_file: Callable[[str], BinaryIO]
     block_bytes: int
     boundary: re.Pattern[bytes]
 
@@ -143,7 +145,7 @@ class _RangeReader:
         yield bytes(buffer)
 
     def _blocks(self, path: str, codec: str, range_no: int, is_last: bool) -> Iterator[bytes]:
-        with self.stores.open(path) as stream:
+        with self.open_file(path) as stream:
             if range_no == 0 and is_last:
                 yield from self._to_the_end(opened_chunks(stream, codec))
                 return
@@ -192,6 +194,17 @@ class _RangeReader:
             n_before += _n_lines(block or b"")
 
 
+def _held_blocks(
+    files: DataFrame, compression: Compression, block_bytes: int, boundary: re.Pattern[bytes]
+) -> DataFrame:
+    def read(path: str, codec: str, raw: bytes | None) -> Iterator[tuple]:
+        reader = _RangeReader(lambda _: open_held(raw), block_bytes, boundary)
+        return reader.checked(path, codec, range_no=0, is_last=True, n_before=0)
+
+    held = files.select("file_path", "raw_bytes")
+    return expand_files(held, compression, read, _BLOCK).drop("codec")
+
+
 def _whole_ranges(listing: DataFrame, compression: Compression) -> DataFrame:
     zero = F.lit(0).cast("long")
     whole = {"range_no": zero, "is_last": F.lit(True), "preceding": zero}
@@ -239,9 +252,13 @@ def fetch_blocks(
     With `check_first`, a file of several blocks is read twice, so that none of them gets out unless
     all can, and each comes with the number of lines before it as `n_before`. A file that is lost
     between the two passes fails the run. Without, a failure gives a null block beside the others.
+
+    Files that come with their stored `raw_bytes` are opened from those, and always checked first.
     """
-    spark = listing.sparkSession
-    reader = _RangeReader(ArrowStores.of(spark), block_bytes, re.compile(boundary.encode()))
+    spark, cut = listing.sparkSession, re.compile(boundary.encode())
+    if "raw_bytes" in listing.columns:
+        return _held_blocks(listing, compression, block_bytes, cut)
+    reader = _RangeReader(ArrowStores.of(spark).open, block_bytes, cut)
     is_plain = codec_for(F.col("file_path"), compression) == "none"
     small, large = set_apart_large(listing.where(is_plain), block_bytes) if divide else (None, None)
     if large is None:

@@ -41,6 +41,13 @@ def is_listing(files: DataFrame) -> bool:
     return not {"raw_bytes", "raw_text", "line_text"}.intersection(files.columns)
 
 
+def needs_opening(files: DataFrame, compression: Compression) -> bool:
+    """Whether `files` are yet to be read or inflated, and so may be too large for a row each."""
+    if "raw_bytes" in files.columns and "raw_text" not in files.columns:
+        return compression != "none"
+    return is_listing(files)
+
+
 def find_files(spark: SparkSession, source: Source) -> DataFrame:
     """A source as a DataFrame, from which files can be picked before any of them is opened.
 
@@ -79,12 +86,11 @@ def read_blocks(
 ) -> DataFrame:
     """Files of any size as numbered blocks of `raw_bytes`. An unreadable one gives a null block."""
     files = find_files(spark, source)
-    if is_listing(files):
-        return fetch_blocks(files, compression, block_bytes).drop("n_before")
     if "block_no" in files.columns:
         return files
-    block_no = F.lit(0).cast("long").alias("block_no")
-    return decompress(files, compression).select("file_path", block_no, "raw_bytes")
+    if is_listing(files) or compression != "none":
+        return fetch_blocks(files, compression, block_bytes).drop("n_before")
+    return files.select("file_path", F.lit(0).cast("long").alias("block_no"), "raw_bytes")
 
 
 def read_lengths(
@@ -98,7 +104,9 @@ def read_lengths(
     if "block_no" in files.columns:
         return blocks.measure_files(files).withColumn("problem", F.lit(None).cast("string"))
     if not is_listing(files):
-        return text.measure_files(read_files(spark, files, compression))
+        if compression == "none":
+            return text.measure_files(files)
+        return text.measure_packed_files(files, compression)
     between_characters = {"boundary": blocks.CHARACTER_BOUNDARY, "check_first": False}
     parts = text.measure_files(fetch_blocks(files, compression, block_bytes, **between_characters))
     problem = F.max("problem")
@@ -157,6 +165,6 @@ def read_numbered_lines(
         return files
     if "block_no" in files.columns:
         return blocks.to_numbered_lines(files)
-    if is_listing(files):
+    if needs_opening(files, compression):
         return fetch_lines(files, compression, block_bytes)
     return text.to_lines(read_documents(spark, files, compression).select("file_path", "raw_text"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,33 @@ from quayside.functions.paths import parent_folder
 from quayside.layouts import XmlLayout
 from quayside.operators import xml, xml_blocks
 from quayside.operators.arrow_batches import expand_rows
-from quayside.operators.compression import READ_ERRORS, Compression, opened_chunks
+from quayside.operators.compression import (
+    READ_ERRORS,
+    Compression,
+    expand_files,
+    open_held,
+    opened_chunks,
+)
 from quayside.operators.rejects import UNREADABLE
 from quayside.sources.fetch import BLOCK_BYTES, deal_files, fetch_blocks, set_apart_large
-from quayside.sources.files import Source, find_files, is_listing, read_blocks, read_documents
+from quayside.sources.files import (
+    Source,
+    find_files,
+    is_listing,
+    needs_opening,
+    read_blocks,
+    read_documents,
+)
 from quayside.sources.stores import ArrowStores
 
 log = logging.getLogger(__name__)
 
 
-def _parse_file(stores: ArrowStores, layout: XmlLayout, path: str, codec: str) -> Iterator[tuple]:
+def _parse_file(
+    open_file: Callable[[str], BinaryIO], layout: XmlLayout, path: str, codec: str
+) -> Iterator[tuple]:
     def chunks() -> Iterator[bytes]:
-        with stores.open(path) as stream:
+        with open_file(path) as stream:
             yield from opened_chunks(stream, codec)
 
     outcomes = xml.read_stream(chunks, layout)
@@ -37,13 +53,17 @@ def _parse_file(stores: ArrowStores, layout: XmlLayout, path: str, codec: str) -
     yield from ((*outcome, True) for outcome in outcomes)
 
 
+def _parse_held(layout: XmlLayout, path: str, codec: str, raw: bytes | None) -> Iterator[tuple]:
+    return _parse_file(lambda _: open_held(raw), layout, path, codec)
+
+
 def _parse_listed(
     listing: DataFrame, layout: XmlLayout, compression: Compression, block_bytes: int
 ) -> DataFrame:
     small, large = set_apart_large(listing, block_bytes)
     parsed = expand_rows(
         deal_files(small, compression),
-        partial(_parse_file, ArrowStores.of(listing.sparkSession), layout),
+        partial(_parse_file, ArrowStores.of(listing.sparkSession).open, layout),
         given=["file_path", "codec"],
         adding=xml.parts_type(layout),
         dropping=["size_bytes", "codec"],
@@ -76,6 +96,9 @@ def read_parsed(
     if is_listing(files):
         return _parse_listed(files.select(*labels, "size_bytes"), layout, compression, block_bytes)
     if "block_no" not in files.columns:
+        if needs_opening(files, compression):
+            held, parse = files.select(*labels, "raw_bytes"), partial(_parse_held, layout)
+            return expand_files(held, compression, parse, xml.parts_type(layout)).drop("codec")
         documents = read_documents(spark, files, compression).select(*labels, "raw_text")
         return xml.parse_documents(documents, layout).withColumn(xml.CONTINUED, F.lit(False))
     whole, blocks = files.where(F.isnull("block_no")), files.where(F.isnotnull("block_no"))
