@@ -1,17 +1,18 @@
 """XML files that come as byte ranges cut at arbitrary places.
 
 A block's middle, from its first start tag of a record to its last, is parsed where it lies. Only
-the loose ends are shuffled, and one task streams through those of a file in constant memory. What
-must fit in a task is a block, or a single child of the root.
+the loose ends are shuffled. They are glued and parsed in the same way within runs of 2048 block
+numbers, then within runs of such runs, and one task streams through what is then left of a file.
+What must fit in a task is a block, or a single child of the root.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
+from itertools import chain, count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from quayside.layouts import PERSON_XML, XmlLayout
 from quayside.operators import xml
 from quayside.operators.arrow_batches import expand_rows, stream_groups
+from quayside.operators.blocks import RUN_BITS, count_levels
 from quayside.operators.compression import RAW_BYTES
 from quayside.operators.partitioning import broadcast_if_small
 from quayside.operators.rejects import UNREADABLE
@@ -27,6 +29,10 @@ from quayside.workspace import stored
 
 _FRAGMENT = T.StructType([T.StructField("position", T.IntegerType()), *RAW_BYTES])
 _HEAD, _SKIPPED, _TAIL = range(3)
+_ORDER = ["block_no", "nth", "position"]
+
+# About this much of a run's loose ends is glued at a time.
+_STRETCH_BYTES = 16 * 1024 * 1024
 
 # The verdict on a file in which a skipped middle may not have lain directly under the root.
 _ENTANGLED = "entangled"
@@ -45,8 +51,48 @@ def _over_blocks(blocks: DataFrame, read, adding: T.StructType) -> DataFrame:
 
 
 def _over_files(fragments: DataFrame, read, adding: T.StructType) -> DataFrame:
-    order, given = ["block_no", "position"], ["position", "raw_bytes"]
-    return stream_groups(fragments, read, key="file_path", order=order, given=given, adding=adding)
+    given = _FRAGMENT.names
+    return stream_groups(fragments, read, key="file_path", order=_ORDER, given=given, adding=adding)
+
+
+def _stretches(fragments: Iterable[tuple]) -> Iterator[list[tuple]]:
+    stretch, n_bytes = [], 0
+    for position, data in fragments:
+        if n_bytes >= _STRETCH_BYTES:
+            yield stretch
+            stretch, n_bytes = [], 0
+        stretch.append((position, data))
+        n_bytes += len(data or b"")
+    yield stretch
+
+
+def _over_runs(
+    fragments: DataFrame, shorten: Callable, outcome: T.StructType, run_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """What ever longer runs of `fragments` parse to, and the fragments that are then left.
+
+    `shorten` gives the same two things for a list of neighbouring fragments.
+    """
+    adding = T.StructType([T.StructField("nth", T.LongType()), *_FRAGMENT, *outcome])
+    no_outcome = [None] * len(outcome)
+
+    def read(of_run: Iterable[tuple]) -> Iterator[tuple]:
+        numbers = count()
+        for stretch in _stretches(of_run):
+            is_readable = all(data is not None for _, data in stretch)
+            outcomes, left = shorten(stretch) if is_readable else ([], stretch)
+            yield from ((None, None, None, *found) for found in outcomes)
+            yield from ((next(numbers), *fragment, *no_outcome) for fragment in left)
+
+    run = F.struct("file_path", F.shiftright("block_no", run_bits).alias("block_no"))
+    parsed, fragments = [], fragments.withColumn("nth", F.lit(0))
+    while not parsed or count_levels(fragments, run_bits) > 1:
+        runs, given = fragments.withColumn("run", run), _FRAGMENT.names
+        level = stream_groups(runs, read, key="run", order=_ORDER, given=given, adding=adding)
+        level = stored(level.select("run.*", *adding.names))
+        parsed.append(level.where(F.isnull("nth")).select("file_path", *outcome.names))
+        fragments = level.where(F.isnotnull("nth")).drop(*outcome.names)
+    return reduce(DataFrame.unionByName, parsed), fragments
 
 
 def _around(middle: slice | None, block: bytes | None) -> Iterator[tuple[int, bytes | None]]:
@@ -77,14 +123,36 @@ def _skeleton(layout: XmlLayout, block: bytes | None) -> Iterator[tuple[int, byt
     return _around(_closed_middle(layout, block), block)
 
 
+def _shorten_skeleton(layout: XmlLayout, fragments: list[tuple]) -> tuple[list, list]:
+    """The records in the middle of glued fragments, and the fragments with that middle skipped.
+
+    The middle must be closed, and whatever was skipped in it before must lie at its top level.
+    """
+    stand_in = f"skipped-{uuid.uuid4().hex}"
+    mark = f"<{stand_in}/>".encode()
+    glued = b"".join(mark if position == _SKIPPED else data for position, data in fragments)
+    if not (middle := _closed_middle(layout, glued)):
+        return [], fragments
+    records, n_missing = [], glued[middle].count(mark)
+    for child in chain.from_iterable(xml.RootChildren().read([_as_document(glued[middle])])):
+        n_missing -= child.tag == stand_in
+        if child.tag == layout.record_tag:
+            records.append(xml.field_texts(child))
+    if n_missing:
+        return [], fragments
+    head, *tails = *glued[: middle.start].split(mark), *glued[middle.stop :].split(mark)
+    left = [fragment for tail in tails for fragment in ((_SKIPPED, b""), (_TAIL, tail))]
+    return [(None, records, True)], [(_HEAD, head), *left]
+
+
 def _read_skeleton(layout: XmlLayout, fragments: Iterable[tuple]) -> Iterator[tuple]:
     """The records in a file's fragments, and then the verdict on the whole file.
 
-    An empty element stands in for each skipped middle. If every one of those turns up directly
-    under the root, the file is as sound as its skeleton.
+    An empty element stands in for each skipped middle. If every one of those turns up below the
+    root, the file is as sound as its skeleton. Only those directly under it hold records.
     """
     stand_in = f"skipped-{uuid.uuid4().hex}"
-    document, n_missing, is_readable = xml.RootChildren(), 0, True
+    document, n_missing, n_nested, is_readable = xml.RootChildren(), 0, 0, True
 
     def chunks() -> Iterator[bytes]:
         nonlocal n_missing, is_readable
@@ -96,9 +164,12 @@ def _read_skeleton(layout: XmlLayout, fragments: Iterable[tuple]) -> Iterator[tu
 
     for children in document.read(xml.valid_chunks(chunks())):
         n_missing -= sum(child.tag == stand_in for child in children)
+        n_nested += sum(len(child.findall(f".//{stand_in}")) for child in children)
         if records := [child for child in children if child.tag == layout.record_tag]:
             yield None, [*map(xml.field_texts, records)], True
-    problem = _ENTANGLED if n_missing else xml.problem_of(document.root_tag, layout.root_tag)
+    problem = xml.problem_of(document.root_tag, layout.root_tag)
+    if n_missing > (n_nested if problem else 0):
+        problem = _ENTANGLED
     problem = problem if is_readable else UNREADABLE
     yield problem, None if problem else [], False
 
@@ -111,7 +182,11 @@ def _read_middle(layout: XmlLayout, block: bytes | None) -> Iterator[tuple]:
 
 
 def parse_files(
-    blocks: DataFrame, layout: XmlLayout = PERSON_XML, details: DataFrame | None = None
+    blocks: DataFrame,
+    layout: XmlLayout = PERSON_XML,
+    details: DataFrame | None = None,
+    *,
+    run_bits: int = RUN_BITS,
 ) -> DataFrame:
     """What `xml.parse_documents` would give for each whole file, over several rows.
 
@@ -119,8 +194,8 @@ def parse_files(
     `file_path`. A null block makes its file unreadable.
 
     A first pass only checks each middle, and a second parses those of the sound files. In the rare
-    file where a whole middle lies inside a comment or a deeper element, nothing can be skipped, and
-    one task streams through all of it.
+    file where a whole middle lies inside a comment, or in a deeper element of a sound file, nothing
+    can be skipped, and one task streams through all of it.
     """
     blocks, parts = blocks.select("file_path", "block_no", "raw_bytes"), xml.parts_type(layout)
     read_skeleton, is_verdict = partial(_read_skeleton, layout), ~F.col(xml.CONTINUED)
@@ -131,13 +206,15 @@ def parse_files(
         return rows.join(broadcast_if_small(stored(paths)), "file_path", "left_semi")
 
     skeletons = _over_blocks(blocks, partial(_skeleton, layout), _FRAGMENT)
+    of_runs, skeletons = _over_runs(skeletons, partial(_shorten_skeleton, layout), parts, run_bits)
     outcomes = stored(_over_files(skeletons, read_skeleton, parts))
     of_sound_files = of_files(blocks.drop("block_no"), outcomes, None)
     middles = _over_blocks(of_sound_files, partial(_read_middle, layout), parts)
-    parsed = middles.unionByName(of_files(outcomes, outcomes, None))
+    parsed = middles.unionByName(of_files(outcomes.unionByName(of_runs), outcomes, None))
     parsed = parsed.unionByName(outcomes.where(problem != _ENTANGLED))
     if not outcomes.where(problem == _ENTANGLED).isEmpty():
-        in_full = of_files(blocks, outcomes, _ENTANGLED).withColumn("position", F.lit(_HEAD))
+        uncut = {"nth": F.lit(0), "position": F.lit(_HEAD)}
+        in_full = of_files(blocks, outcomes, _ENTANGLED).withColumns(uncut)
         outcomes = stored(_over_files(in_full, read_skeleton, parts))
         parsed = parsed.unionByName(of_files(outcomes, outcomes, None))
         parsed = parsed.unionByName(outcomes.where(problem.isNotNull()))
@@ -155,6 +232,11 @@ def _read_middle_pieces(layout: XmlLayout, block: bytes | None) -> Iterator[tupl
     return xml.read_pieces([block[_middle(layout, block)]] if block else [], layout)
 
 
+def _shorten_pieces(layout: XmlLayout, fragments: list[tuple]) -> tuple[Iterator, Iterator]:
+    glued = b"".join(data for _, data in fragments)
+    return _read_middle_pieces(layout, glued), _loose_ends(layout, glued)
+
+
 def _read_loose_pieces(layout: XmlLayout, fragments: Iterable[tuple]) -> Iterator[tuple]:
     is_readable = True
 
@@ -167,7 +249,9 @@ def _read_loose_pieces(layout: XmlLayout, fragments: Iterable[tuple]) -> Iterato
         yield UNREADABLE, None, None
 
 
-def parse_pieces(blocks: DataFrame, layout: XmlLayout = PERSON_XML) -> DataFrame:
+def parse_pieces(
+    blocks: DataFrame, layout: XmlLayout = PERSON_XML, *, run_bits: int = RUN_BITS
+) -> DataFrame:
     """Cut XML files before each record and parse the pieces, as `xml.read_pieces` does.
 
     The root is not checked, and every start tag of a record begins a piece, even one inside a
@@ -177,4 +261,6 @@ def parse_pieces(blocks: DataFrame, layout: XmlLayout = PERSON_XML) -> DataFrame
     outcome = xml.outcome_type(layout).add("rejected_text", T.StringType())
     middles = _over_blocks(blocks.drop("block_no"), partial(_read_middle_pieces, layout), outcome)
     ends = _over_blocks(blocks, partial(_loose_ends, layout), _FRAGMENT)
-    return middles.unionByName(_over_files(ends, partial(_read_loose_pieces, layout), outcome))
+    of_runs, ends = _over_runs(ends, partial(_shorten_pieces, layout), outcome, run_bits)
+    last = _over_files(ends, partial(_read_loose_pieces, layout), outcome)
+    return middles.unionByName(of_runs).unionByName(last)

@@ -113,3 +113,38 @@ def test_text_around_the_pieces_is_never_gathered():
     tracemalloc.stop()
     assert [record for _, some, _ in outcomes for record in some] == [{"name": "n" * 200_000}, {}]
     assert peak < 5_000_000
+
+
+def test_the_length_of_the_runs_changes_no_row(spark):
+    files = exports()
+    rows = [row for path, raw in files.items() for row in cut_into_blocks(path, raw, [150, 1, 60])]
+    blocks = spark.createDataFrame(rows, TABLE_SCHEMAS["file_blocks"])
+    parsed = xml_blocks.parse_files(blocks, run_bits=3)
+    assert_same_rows(xml.explode_records(parsed, PERSON_XML), expected_rows(files))
+    pieces = xml_blocks.parse_pieces(blocks, run_bits=3)
+    whole = [(p, *row) for p, raw in files.items() for row in xml.read_pieces([raw], PERSON_XML)]
+    whole = spark.createDataFrame(
+        [(*row, text and bytes(text).decode()) for *row, text in whole], pieces.schema
+    )
+    assert_same_rows(*(xml.explode_records(found, PERSON_XML) for found in (pieces, whole)))
+
+
+@pytest.mark.parametrize(
+    "parse, n_records", [(xml_blocks.parse_files, 20_000), (xml_blocks.parse_pieces, 40_000)]
+)
+def test_little_of_a_file_is_left_to_one_task(spark, monkeypatch, parse, n_records):
+    body, over_files, n_bytes = PERSON * 20_000, xml_blocks._over_files, []
+
+    def measured(fragments, *others):
+        n_bytes.append(fragments.agg(F.sum(F.length("raw_bytes"))).first()[0])
+        return over_files(fragments, *others)
+
+    monkeypatch.setattr(xml_blocks, "_over_files", measured)
+    rows = [
+        *cut_into_blocks("sound", f"<rootTag>{body}</rootTag>".encode(), [61]),
+        *cut_into_blocks("unclosed", f"<rootTag><person>{body}</rootTag>".encode(), [5000]),
+    ]
+    parsed = parse(spark.createDataFrame(rows, TABLE_SCHEMAS["file_blocks"]))
+    counts = xml.explode_records(parsed, PERSON_XML).groupBy("problem").count()
+    assert_same_rows(counts, [(None, n_records), ("malformed", 1)])
+    assert sum(n_bytes) < len(body) / 20
