@@ -2,7 +2,7 @@
 
 No task ever holds the text of a whole long conversation. It is cut into parts by turn number. Each
 part is reduced to a 4 by 4 table of costs, those tables fix the states at the cuts, and then the
-parts are repaired and rendered independently. The result is as cheap as a repair in one piece.
+parts are repaired and rendered independently. The result is that of a repair in one piece.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,20 +84,41 @@ def _with_span(turns: DataFrame, part_turns: int) -> DataFrame:
     )
 
 
+def _with_lot(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The distinct turns, each with its `lot`: which run of `part_turns` in its span it is in.
+
+    The turns are numbered within sorted ranges, so that no span has to meet in one task.
+    """
+    order = ["turn", "role", "text"]
+    ranges = turns.distinct().repartitionByRange("span", *order)
+    ranges = stored(ranges.withColumn("range_no", F.spark_partition_id()))
+    so_far = F.sum("count").over(Window.partitionBy("span").orderBy("range_no"))
+    sizes = ranges.groupBy("span", "range_no").count()
+    starts = stored(sizes.select("span", "range_no", (so_far - F.col("count")).alias("n_before")))
+    nth = F.row_number().over(Window.partitionBy("span", "range_no").orderBy(*order)) - 1
+    lot = F.floor((F.col("n_before") + nth) / part_turns)
+    placed = ranges.join(broadcast_if_small(starts), ["span", "range_no"])
+    return placed.select("span", *order, lot.alias("lot"))
+
+
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:
     """The sorted `turns` of each part, under a `key` by which the parts of a conversation sort.
 
-    A part is a span. If ties or uneven numbering crowd one, it is divided further, by turn number
-    and then by the hash of the text.
+    A part is a span. If ties or uneven numbering crowd one, it is divided further, in the order of
+    its turns.
     """
     turns = _with_span(turns, part_turns)
-    crowded = stored(turns.groupBy("span").count().where(F.col("count") > 2 * part_turns))
-    lot = F.pmod(F.xxhash64("text"), F.ceil(F.col("count") / part_turns))
-    key = F.struct("span", F.when(lot.isNotNull(), F.col("turn")).alias("turn"), lot.alias("lot"))
-    return (
-        turns.join(broadcast_if_small(crowded), "span", "left")
-        .groupBy(key.alias("key"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
+    sizes = turns.groupBy("span").count()
+    crowded = stored(sizes.where(F.col("count") > 2 * part_turns).select("span"))
+    if crowded.isEmpty():
+        turns = turns.withColumn("lot", F.lit(None).cast("long"))
+    else:
+        crowded = broadcast_if_small(crowded)
+        divided = _with_lot(turns.join(crowded, "span", "left_semi"), part_turns)
+        others = turns.join(crowded, "span", "left_anti")
+        turns = others.unionByName(divided, allowMissingColumns=True)
+    return turns.groupBy(F.struct("span", "lot").alias("key")).agg(
+        F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")
     )
 
 
@@ -122,7 +143,7 @@ def _cuts(parts: DataFrame, costs: EditCosts) -> DataFrame:
     divided = parts.where(F.col("key.span.n").isNotNull()).select(
         F.struct("key.span.conv_id").alias("chat"), "key", F.col("turns.role").alias("roles")
     )
-    table = T.DataType.fromDDL("costs array<array<double>>")
+    table = T.DataType.fromDDL("costs array<array<array<double>>>")
     cut = T.DataType.fromDDL("part long, entry int, end int, is_last boolean")
     return stream_groups(
         expand_rows(divided, tabulate, given=["roles"], adding=table, dropping=["roles"]),
@@ -190,8 +211,8 @@ def format_chats(
 
     Repeated rows count once. A null text is empty, a null or unknown role gets the one that fits
     best, a null turn comes last, and the rows without `conv_id` are one conversation. Turns that
-    tie in number go system, user, assistant, and then by text; if ties give a part over twice its
-    size, they are first divided by hash. Among equally cheap repairs the choice is always the same.
+    tie in number go system, user, assistant, and then by text. Among equally cheap repairs the
+    choice is always the same, so `part_turns` changes neither the joined text nor the cost.
     No rows in, no rows out.
     """
     parts = _parts(_turns(conversations), part_turns)

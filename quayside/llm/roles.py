@@ -64,9 +64,27 @@ def _sweep(roles: Sequence[int], entry: int, costs: EditCosts) -> tuple[list[flo
     return best, trail
 
 
-def cost_table(roles: Sequence[int], costs: EditCosts) -> list[list[float]]:
-    """The least cost of taking a run of turns from each state to each other."""
-    return [_sweep(roles, entry, costs)[0] for entry in STATES]
+def _states_back(trail: Sequence[dict], state: int) -> list[int]:
+    """The states that lead to `state`, latest first. There are none if it cannot be reached."""
+    states = []
+    for how in reversed(trail):
+        if state not in how:
+            break
+        states.append(state := how[state][0])
+    return states
+
+
+def cost_table(roles: Sequence[int], costs: EditCosts) -> list[list[tuple[float, int]]]:
+    """The least cost of taking a run of turns from each state to each other, and that way's rank.
+
+    Among equally cheap ways to a state, one sweep over all runs would take that of the lowest rank.
+    """
+    sweeps = [_sweep(roles, entry, costs) for entry in STATES]
+    ways = [[_states_back(trail, end) for _, trail in sweeps] for end in STATES]
+    return [
+        [(best[end], sorted(ways[end]).index(ways[end][entry])) for end in STATES]
+        for entry, (best, _) in enumerate(sweeps)
+    ]
 
 
 def _best_end(best: Sequence[float], costs: EditCosts) -> int:
@@ -78,13 +96,16 @@ def closing_roles(state: int) -> tuple[int, ...]:
     return {USER: (ASSISTANT,), ASSISTANT: ()}.get(state, (USER, ASSISTANT))
 
 
-def states_between(tables: Iterable[Sequence[Sequence[float]]], costs: EditCosts) -> list[int]:
+def states_between(tables: Iterable[Sequence[Sequence[tuple]]], costs: EditCosts) -> list[int]:
     """The states of the cheapest repair before, between and after runs with these cost tables."""
     best, trail = [0.0 if state == START else math.inf for state in STATES], []
     for table in tables:
-        options = [min((best[old] + table[old][new], old) for old in STATES) for new in STATES]
-        best = [cost for cost, _ in options]
-        trail.append(bytes(old for _, old in options))
+        options = [
+            min((best[old] + cost, rank, old) for old, (cost, rank) in enumerate(ways))
+            for ways in zip(*table)
+        ]
+        best = [cost for cost, _, _ in options]
+        trail.append(bytes(old for _, _, old in options))
     states = [_best_end(best, costs)]
     for came_from in reversed(trail):
         states.append(came_from[states[-1]])

@@ -84,3 +84,23 @@ def test_turns_that_all_tie_are_still_divided(spark):
     parts = format_chats(frame(spark, "conversations", turns), part_turns=50)
     sizes = [part.n_turns for part in parts.collect()]
     assert sum(sizes) == 1000 and max(sizes) < 100
+
+
+def test_the_size_of_the_parts_changes_neither_text_nor_cost(spark):
+    draw, names = random.Random(2), ["user", "assistant", "system", None]
+    numberings = [[None] * 90, [n // 2 for n in range(90)] + [10**9], *[range(60)] * 10]
+    turns = [
+        (conv_id, number, draw.choice(names), str(draw.randrange(50)))
+        for conv_id, numbers in enumerate(numberings)
+        for number in numbers
+    ]
+
+    def joined(part_turns: int) -> dict:
+        parts = format_chats(frame(spark, "conversations", turns), part_turns=part_turns)
+        chats = {}
+        for part in sorted(parts.collect(), key=lambda part: part.part):
+            text, cost = chats.get(part.conv_id, ("", 0))
+            chats[part.conv_id] = text + part.rendered, cost + part.cost
+        return chats
+
+    assert joined(4) == joined(1000)
