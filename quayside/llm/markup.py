@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, code, and the site's own furniture, which is often in another language than the page.
-_UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)"
+# Comments and code. As in a browser, they run to the end of the page unless they are closed.
+_UNSEEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^<>]*+>|\z)"
+# The site's own furniture, which is often in another language than the page. It counts only if it
+# is closed before the next of its kind opens, so that a stray tag cannot hide the body.
+_FURNITURE = r"(?i)<(nav|footer)(?=[\s/>])(?:[^<]++|<(?!/?\1[\s/>]))*+</\1[^<>]*+>"
 _TAG_OR_ENTITY = r"<[^<>]*+>|&#?\w{1,32};"
 
 _HTML_LANG = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([\w-]+)"""
@@ -15,7 +18,10 @@ _META_LANG = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["'
 
 def visible_text(html: Column) -> Column:
     """A page without its markup, scripts, navigation and footer."""
-    return F.regexp_replace(F.regexp_replace(html, _UNSEEN, " "), _TAG_OR_ENTITY, " ")
+    # The second pass over the furniture takes a menu that held submenus.
+    for pattern in _UNSEEN, _FURNITURE, _FURNITURE, _TAG_OR_ENTITY:
+        html = F.regexp_replace(html, pattern, " ")
+    return html
 
 
 def declared_language(html: Column) -> Column:

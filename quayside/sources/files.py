@@ -7,7 +7,7 @@ in one of the shapes that `quayside.operators` describes. Jobs take any of these
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators import blocks, text
@@ -30,6 +30,8 @@ MAX_SCANNED_FILES = 100_000
 
 # Names that Spark passes over, cannot express as a path, or takes for one of its own codecs.
 _NAME_SPARK_MISREADS = r"(?is)/[_.][^/]*\z|\._COPYING_|://[^/]*/.*:|\.(gzip|lz4|snappy|zstd?)\z"
+# Addresses that Spark would give back in another spelling.
+_ADDRESS_SPARK_REWRITES = r"\A(?![a-z][a-z0-9+.-]*://)|\Afile://[^/]|://.*//|/\.\.?/"
 
 
 def _is_plain(compression: Compression) -> Column:
@@ -118,7 +120,10 @@ def _scanned_lines(listing: DataFrame, compression: Compression, block_bytes: in
     """Lines from Spark's text scan for the files it reads right, and from tasks for the rest."""
     files, path, size = with_real_sizes(listing), F.col("file_path"), F.col("size_bytes")
     is_ordinary = _is_plain(compression) & _is_plain("auto") & ~path.rlike(_NAME_SPARK_MISREADS)
-    is_ordinary &= size.isNotNull()
+    is_ordinary &= size.isNotNull() & ~path.rlike(_ADDRESS_SPARK_REWRITES)
+    # The scan would read a file only once, however often it is listed.
+    files = files.withColumn("n_listed", F.count("*").over(Window.partitionBy(path)))
+    is_ordinary &= F.col("n_listed") == 1
     largest = files.where(is_ordinary).select(size, path).orderBy(size.desc(), path)
     chosen = largest.take(MAX_SCANNED_FILES)
     if not chosen:
@@ -140,15 +145,15 @@ def read_lines(
 ) -> DataFrame:
     """The `file_path` and `line_text` of files of any size. An unreadable one gives a null line.
 
-    The plain files of a pattern go through Spark's own text scan once they have been found to open.
-    There, a later read error that outlasts the retries fails the run.
+    The plain files of a pattern or a listing go through Spark's own text scan once they have been
+    found to open. There, a later read error that outlasts the retries fails the run.
     """
     files = find_files(spark, source)
     if "line_text" in files.columns:
         return files
     if "block_no" in files.columns:
         return blocks.to_lines(files)
-    if isinstance(source, str) and is_listing(files):
+    if is_listing(files) and compression != "gzip":
         return _scanned_lines(files, compression, block_bytes)
     return read_numbered_lines(spark, files, compression, block_bytes).drop("line_no")
 

@@ -91,3 +91,18 @@ def test_markup_gives_its_declaration_and_hides_its_furniture(spark):
     assert [(tag, text.split()) for tag, text in rows] == [
         (tag, ["text", "more"]) for tag in ("fr", "es", None)
     ]
+
+
+def test_unclosed_furniture_and_custom_elements_hide_no_text(spark):
+    pages = [
+        "<nav-bar>text</nav-bar><p>more",
+        "<style-box>text</style-box><script-list>more",
+        "<nav>text<footer class=a>more",
+        "<nav/>text<NAV id=a>menu</nav >more",
+        "<nav>text<script>a='</nav>'</script>more",
+        "text<nav>a<nav>b</nav><nav-item>c</nav-item></nav>more",
+        "<nav>" * 50_000 + "text<footer>" + "<a>b</a>" * 50_000 + "</footer>more",
+    ]
+    found = frame(spark, "pages", [(n, None, page) for n, page in enumerate(pages)]).sort("page_id")
+    rows = found.select(visible_text(F.col("html"))).collect()
+    assert [text.split() for (text,) in rows] == [["text", "more"]] * len(pages)

@@ -212,3 +212,13 @@ def test_the_ranges_of_one_file_are_read_by_several_tasks(spark, tmp_path):
     assert ranges.rdd.getNumPartitions() > 1 or spark.sparkContext.defaultParallelism == 1
     sizes = len(CONTENT), formats.utf16_units(formats.decode(CONTENT))
     assert_same_rows(blocks.measure_files(ranges).drop("file_path"), [sizes, sizes, (0, 0), (0, 0)])
+
+
+def test_plain_files_of_a_listing_are_read_by_sparks_own_scan(spark, tmp_path):
+    contents = {"a.csv": CONTENT, "_b.csv": b"b", "c.gz": gzip.compress(b"c"), "./d.csv": b"d"}
+    put_files(tmp_path, contents | {"twice": b"t"})
+    listing = listing_of(spark, tmp_path, dict.fromkeys([*contents, "gone", "twice"], 1))
+    lines = files.read_lines(spark, listing.union(listing_of(spark, tmp_path, {"twice": 1})))
+    assert "FileScan text" in physical_plan(lines) and len(lines.inputFiles()) == 1
+    expected = [*numbered_lines(tmp_path, contents | {"gone": None, "twice": b"t"})]
+    assert_same_rows(lines, [(path, line) for path, _, line in expected + expected[-1:]])
